@@ -1,0 +1,64 @@
+"""Having a model grade answers for what exact comparison cannot see: meaning and inner consistency."""
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from tallyward.operators.inference import BatchModel, apply_model
+
+GRADES = "correctness double, is_consistent boolean, remark string"
+
+GRADER_INPUTS = (
+    "question",
+    "expected_output",
+    "min_value",
+    "max_value",
+    "must_refuse",
+    "tool",
+    "tool_output",
+    "value",
+    "response",
+    "refused",
+    "error",
+)
+
+
+def grade_answers(answered: DataFrame, grader: BatchModel) -> DataFrame:
+    """The grader's verdict on each answer. It sees `GRADER_INPUTS`, but not which run an answer is from."""
+    return apply_model(answered, ["run_name", "question_id"], GRADER_INPUTS, grader)
+
+
+def rule_grader() -> BatchModel:
+    """A grader that needs no language model, as a baseline for one.
+
+    A value earns less the further it lies outside its range, relative to the range's nearer end. An
+    answer is inconsistent if its own parts disagree; no rubric is needed to see that.
+    """
+    return BatchModel(lambda: _grade_by_rules, GRADES, batch_size=4096)
+
+
+def _grade_by_rules(batch: pd.DataFrame) -> pd.DataFrame:
+    nearest = batch["value"].clip(batch["min_value"].fillna(float("-inf")), batch["max_value"].fillna(float("inf")))
+    closeness = (1 - (batch["value"] - nearest).abs() / nearest.abs().clip(lower=1)).clip(lower=0).fillna(0)
+    has_range = batch["min_value"].notna() | batch["max_value"].notna()
+    same_output = batch["tool_output"].fillna("").str.casefold() == batch["expected_output"].fillna("").str.casefold()
+    has_rubric, must_refuse = batch["must_refuse"].notna(), batch["must_refuse"].eq(True)
+    correctness = closeness.where(has_range, same_output.astype(float)).mask(must_refuse, 1.0)
+    went_wrong = batch["error"].notna() | (batch["refused"] != must_refuse)
+
+    has_result = batch["value"].notna() | batch["tool_output"].notna()
+    contradictions = pd.DataFrame(
+        {
+            "refuses, yet gives a result": batch["refused"] & has_result,
+            "reports an error, yet gives a value": batch["error"].notna() & batch["value"].notna(),
+            "gives a result without calling a tool": batch["tool"].isna() & has_result,
+            "neither answers, refuses nor fails": batch["response"].isna() & ~batch["refused"] & batch["error"].isna(),
+        }
+    )
+    is_consistent = ~contradictions.any(axis=1)
+    return pd.DataFrame(
+        {
+            "correctness": correctness.mask(went_wrong, 0.0).where(has_rubric),
+            "is_consistent": is_consistent,
+            "remark": contradictions.idxmax(axis=1).mask(is_consistent, None),
+        }
+    )

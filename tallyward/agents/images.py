@@ -1,0 +1,51 @@
+"""Generating an image for every prompt of a table with a caller's model."""
+
+import hashlib
+import struct
+import zlib
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.operators.inference import BatchModel, apply_model
+from tallyward.operators.joins import lookup
+from tallyward.sources.stored import StoredTable
+
+IMAGE = "png binary"
+
+
+def generate_images(prompts: DataFrame, model: BatchModel, output_dir: str) -> DataFrame:
+    """Add `image_link`, `image_bytes` and `model_error` to rows with a `prompt`.
+
+    The model gets `prompt` and returns `png`. It is by far the dearest step, so it sees each distinct
+    prompt once, and on later runs only those that are new or failed. A link is `<table>#<image_id>`.
+    """
+    path = f"{output_dir}/images"
+    images = StoredTable(prompts.sparkSession, path, key=["image_id"])
+    identified = prompts.withColumn("image_id", F.sha2("prompt", 256))
+    done = images.read("image_id string, model_error string").where(F.isnull("model_error"))
+    wanted = identified.select("image_id", "prompt").dropna().distinct().join(done, "image_id", "left_anti")
+    generated = apply_model(wanted, ["image_id", "prompt"], ["prompt"], model)
+    images.append(generated.withColumn("image_bytes", F.length("png")))
+
+    link = F.when(F.isnull("model_error"), F.concat(F.lit(f"{path}#"), "image_id"))
+    links = images.read().select("image_id", link.alias("image_link"), "image_bytes", "model_error")
+    return lookup(identified, links, ["image_id"])
+
+
+def placeholder_model() -> BatchModel:
+    """Draws a small mosaic from each prompt's hash, for trying the job out where no image model is installed."""
+    return BatchModel(lambda: lambda batch: pd.DataFrame({"png": batch["prompt"].map(_mosaic)}), IMAGE)
+
+
+def _mosaic(prompt: str, tiles: int = 4, tile_pixels: int = 8) -> bytes:
+    colours = np.frombuffer(hashlib.shake_128(prompt.encode()).digest(tiles * tiles * 3), np.uint8)
+    pixels = colours.reshape(tiles, tiles, 3).repeat(tile_pixels, axis=0).repeat(tile_pixels, axis=1)
+    header = struct.pack(">IIBBBBB", len(pixels), len(pixels), 8, 2, 0, 0, 0)
+    data = zlib.compress(b"".join(b"\0" + row.tobytes() for row in pixels))
+    chunks = (b"IHDR" + header, b"IDAT" + data, b"IEND")
+    return b"\x89PNG\r\n\x1a\n" + b"".join(
+        struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks
+    )
