@@ -78,7 +78,8 @@ def route_questions(requests: DataFrame, model: MetricModel, clients: DataFrame,
             for kind in ("metric", "breakdown", "period", "subject", "cue")
         )
     )
-    default = Period.last_months(today, 12)
+    period = choose("period", {phrase: _as_struct(meant) for phrase, meant in periods.items()})
+    period = period.otherwise(_as_struct(Period.last_months(today, 12)))
     route = F.when(F.isnull("metric"), "DOCUMENTS").when(F.isnull("cue"), "METRICS").otherwise("BOTH")
     return named.fillna(_EVERYTHING, ["breakdown", "subject"]).select(
         "wording",
@@ -86,13 +87,19 @@ def route_questions(requests: DataFrame, model: MetricModel, clients: DataFrame,
         "subject",
         "metric",
         "breakdown",
-        choose("period", {name: period.first for name, period in periods.items()}).otherwise(default.first).alias("period_start"),
-        choose("period", {name: period.last for name, period in periods.items()}).otherwise(default.last).alias("period_end"),
+        period["first"].alias("period_start"),
+        period["last"].alias("period_end"),
     )
 
 
 def answer_questions(
-    requests: DataFrame, model: MetricModel, star: DataFrame, clients: DataFrame, index: SearchIndex, today: date, limit: int = 5
+    requests: DataFrame,
+    model: MetricModel,
+    star: DataFrame,
+    clients: DataFrame,
+    index: SearchIndex,
+    today: date,
+    limit: int = 5,
 ) -> DataFrame:
     """A row per request and figure or document that answers it; a request with neither keeps one empty row.
 
@@ -104,8 +111,9 @@ def answer_questions(
     searches = routed.where(F.col("route") != "METRICS").select(
         F.col("wording").alias("request_id"), F.col("wording").alias("question"), F.col("subject").alias("scope")
     )
-    members = index.documents.select("doc_id", _subjects().alias("scope"))
-    found = Bm25().search_scopes(index, searches, limit, members).drop("scope").withColumnRenamed("request_id", "wording")
+    members = index.documents.withColumn("scope", _subjects())
+    found = Bm25().search_scopes(index, searches, limit, members)
+    found = found.drop("scope").withColumnRenamed("request_id", "wording")
     parts = figures.unionByName(index.with_attributes(found, "title"), allowMissingColumns=True)
 
     routes = routed.select("wording", "route", F.nullif("subject", F.lit(_EVERYTHING)).alias("client_name"))
@@ -124,8 +132,9 @@ def figures_with_documents(
     )
     client = F.col("client_id")
     searches = clients.select(client.alias("request_id"), client.alias("scope"), F.lit(question).alias("question"))
-    found = Bm25().search_scopes(index, searches, limit, index.documents.select(client.alias("scope"), "doc_id"))
-    return figures.join(index.with_attributes(found, "title").withColumnRenamed("scope", "client_id"), "client_id", "left").select(
+    found = Bm25().search_scopes(index, searches, limit, index.documents.withColumn("scope", client))
+    titled = index.with_attributes(found, "title").withColumnRenamed("scope", "client_id")
+    return figures.join(titled, "client_id", "left").select(
         "client_id", F.zeroifnull("result_rank").alias("result_rank"), "total_spend", "roas", "doc_id", "title", "score"
     )
 
@@ -134,6 +143,10 @@ def _worded(requests: DataFrame) -> DataFrame:
     return requests.where(F.isnotnull("question")).select("request_id", plain_words("question").alias("wording"))
 
 
+def _as_struct(period: Period) -> Column:
+    return F.struct(F.lit(period.first).alias("first"), F.lit(period.last).alias("last"))
+
+
 def _subjects() -> Column:
     """A row about a client is also about everything."""
     return F.explode(F.array_distinct(F.array(F.lit(_EVERYTHING), "client_name")))
@@ -143,7 +156,8 @@ def _vocabulary(model: MetricModel, clients: DataFrame, periods: dict[str, Perio
     entries = [(phrase, "period", phrase) for phrase in periods] + [(cue, "cue", cue) for cue in DOCUMENT_CUES]
     for metric in model.public_metrics():
         if metric.synonyms:
-            entries += [(phrase, "metric", metric.name) for phrase in (metric.name.removeprefix("m_"), *metric.synonyms)]
+            names = (metric.name.removeprefix("m_"), *metric.synonyms)
+            entries += [(name, "metric", metric.name) for name in names]
     for dimension in model.dimensions:
         names = [name + plural for name in (dimension.name, *dimension.synonyms) for plural in ("", "s")]
         entries += [(f"{word} {name}", "breakdown", dimension.name) for word in BREAKDOWN_WORDS for name in names]

@@ -51,7 +51,7 @@ def answers_without_rubric(lines: DataFrame) -> DataFrame:
 
 
 def skipped_lines(lines: DataFrame) -> DataFrame:
-    reason = F.when(~F.col("is_readable"), "not one complete JSON object").when(F.isnull("question_id"), "no question_id")
+    reason = F.when(~F.col("is_readable"), "not one JSON object").when(F.isnull("question_id"), "no question_id")
     skipped_rubrics = rejected_lines(json_records(lines, "eval_truth", RUBRIC), reason)
     skipped_answers = rejected_lines(json_records(lines, "eval_runs", ANSWER), reason.when(F.isnull("run"), "no run"))
     return skipped_rubrics.unionByName(skipped_answers)
@@ -74,9 +74,12 @@ def score(answered: DataFrame) -> DataFrame:
 def against_baseline(answered: DataFrame, baseline: str = "baseline") -> DataFrame:
     """Whether each answer is correct, and its `change` against the baseline run: IMPROVED, REGRESSED or null."""
     is_correct = F.isnull("error") & (F.col("refused") == F.col("must_refuse")) & _value_in_range()
-    marked = answered.select("run_name", "question_id", is_correct.alias("is_correct"), F.isnotnull("error").alias("has_error"))
+    marked = answered.select(
+        "run_name", "question_id", is_correct.alias("is_correct"), F.isnotnull("error").alias("has_error")
+    )
     before = marked.where(F.col("run_name") == baseline).select("question_id", F.col("is_correct").alias("was_correct"))
-    change = F.when(F.col("is_correct") > F.col("was_correct"), "IMPROVED").when(F.col("is_correct") < F.col("was_correct"), "REGRESSED")
+    now, then = F.col("is_correct"), F.col("was_correct")
+    change = F.when(now & ~then, "IMPROVED").when(then & ~now, "REGRESSED")
     return lookup(marked, before, ["question_id"]).select(*marked.columns, change.alias("change"))
 
 

@@ -49,7 +49,8 @@ def unapproved_exports(queries: DataFrame, approved_prefix: str = "SVC_") -> Dat
 def impossible_travel(logins: DataFrame, locations: DataFrame, max_kmh: int = 900, min_km: int = 500) -> DataFrame:
     """Sign-ins too far from the user's previous one. Hops under `min_km` may be mere location error."""
     successes = logins.where((F.col("is_success") == "YES") & F.isnotnull("user_name"))
-    located = with_location(successes, "client_ip", locations).select("event_id", "user_name", "event_timestamp", "place")
+    located = with_location(successes, "client_ip", locations)
+    located = located.select("event_id", "user_name", "event_timestamp", "place")
     login = F.struct("event_id", "event_timestamp", "place")
     hops = previous_value(located, ["user_name"], ["event_timestamp", "event_id"], login, "previous")
     gap = whole_steps(F.col("event_timestamp") - F.col("previous.event_timestamp"), MICROSECOND) / 1e6

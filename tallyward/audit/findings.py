@@ -69,7 +69,9 @@ class FindingsTable:
         self._table.append(newly_pushed.withColumn("pushed", F.lit(True)).select(*self.read().columns))
 
 
-def open_scanner_findings(lines: DataFrame, now: datetime, lookback: timedelta | None = timedelta(hours=2)) -> DataFrame:
+def open_scanner_findings(
+    lines: DataFrame, now: datetime, lookback: timedelta | None = timedelta(hours=2)
+) -> DataFrame:
     """The scanner's findings whose latest record says they are open; of any age if `lookback` is None."""
     records = json_records(lines, "findings", SCANNER_FINDING).dropna(subset=["finding_id", "detected_at"])
     found = last_record(records, ["finding_id"]).where(F.col("status") == "OPEN").select(*SCANNER_FINDING)

@@ -66,7 +66,7 @@ def recent_queries(queries: DataFrame, now: datetime, lookback: timedelta = time
     details = ("start_time", "role_name", "query_type", "query_text")
     is_recent = (F.col("start_time") > moment(now - lookback)) & (F.col("start_time") <= moment(now))
     recent = queries.where(is_recent & F.isnotnull("user_name")).select("query_id", "user_name", *details)
-    numbered = number_rows(recent, ["user_name"], [F.desc("start_time"), "query_id"], "recency_rank", distinct=True)
+    numbered = number_rows(recent.distinct(), ["user_name"], [F.desc("start_time"), "query_id"], "recency_rank")
     return numbered.select("query_id", "user_name", "recency_rank", *details)
 
 

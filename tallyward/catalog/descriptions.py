@@ -1,8 +1,6 @@
 """A description for every table and column, written from what the logs show about it."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.catalog.definitions import read_definitions
@@ -18,79 +16,77 @@ _SENTENCES = {
     "tag": "Tags: %d, such as %s.",
     "source": "Sources: %d, chiefly %s.",
     "consumer": "Feeds: %d, chiefly %s.",
-    "metric": "Metrics defined on it: %d, such as \"%s\".",
+    "metric": 'Metrics defined on it: %d, such as "%s".',
     "reader": "Readers: %d, most often %s.",
     "role": "Roles that read it: %d, most often %s.",
 }
 
 
-def describe_assets(accesses: DataFrame, queries: DataFrame, lines: DataFrame, writer: BatchModel | None = None) -> DataFrame:
+def describe_assets(
+    accesses: DataFrame, queries: DataFrame, lines: DataFrame, writer: BatchModel | None = None
+) -> DataFrame:
     """One row per table (null `column_name`) and per column, with counts of what relates to it and a `description`.
 
     A `writer`, such as a language model, gets the name and that description, and its outputs are added.
     """
-    strongest = F.struct(-F.col("count"), "related")
-    per_relation = (
-        _evidence(accesses, queries, lines)
-        .groupBy(*_ASSET, "relation", "related")
-        .count()
-        .groupBy(*_ASSET)
-        .agg(
-            *(F.count(_related(name)).alias(f"{name}_count") for name in _SENTENCES),
-            *(F.min_by("related", F.when(F.isnotnull(_related(name)), strongest)).alias(name) for name in _SENTENCES),
-        )
-    )
-    opening = F.when(F.isnull("column_name"), F.format_string("Table %s.", "object_name")).otherwise(
-        F.format_string("Column %s of %s.", "column_name", "object_name")
-    )
-    sentences = (F.when(F.isnotnull(name), F.format_string(text, f"{name}_count", name)) for name, text in _SENTENCES.items())
-    described = per_relation.withColumn("description", F.concat_ws(" ", opening, *sentences)).drop(*_SENTENCES)
+    evidence = _from_reads(accesses, queries).union(_from_lineage(accesses, lines)).union(_declared(lines))
+    counted = evidence.dropna(subset="object_name").groupBy(*_ASSET, "relation", "related").count()
+
+    summaries, sentences = [], []
+    for relation, sentence in _SENTENCES.items():
+        applies = (F.col("relation") == relation) & F.isnotnull("related")
+        strength = F.when(applies, F.struct(-F.col("count"), "related"))
+        summaries += [F.count_if(applies).alias(f"{relation}_count"), F.min_by("related", strength).alias(relation)]
+        sentences.append(F.when(F.isnotnull(relation), F.format_string(sentence, f"{relation}_count", relation)))
+    opening = F.when(F.isnull("column_name"), F.format_string("Table %s.", "object_name"))
+    opening = opening.otherwise(F.format_string("Column %s of %s.", "column_name", "object_name"))
+
+    profiles = counted.groupBy(*_ASSET).agg(*summaries)
+    described = profiles.withColumn("description", F.concat_ws(" ", opening, *sentences)).drop(*_SENTENCES)
     return apply_model(described, described.columns, [*_ASSET, "description"], writer) if writer else described
 
 
-def _related(relation: str) -> Column:
-    return F.when(F.col("relation") == relation, F.col("related"))
+def _from_reads(accesses: DataFrame, queries: DataFrame) -> DataFrame:
+    """Who reads each table and column, and under which role."""
+    logged = accesses.select("query_id", "user_name", F.inline("base_objects_accessed")).distinct()
+    reads = logged.join(queries.select("query_id", "role_name").distinct(), "query_id", "left")
+    columns_and_table = F.array_union(F.coalesce("column_names", F.array()), F.array(F.lit(None)))
+    table, column = F.upper("object_name"), F.upper("column_name")
+    return _observe(
+        reads.withColumn("column_name", F.explode(columns_and_table)),
+        (table, column, "reader", F.col("user_name")),
+        (table, column, "role", F.col("role_name")),
+        (table, None, "column", column),
+    )
 
 
-def _evidence(accesses: DataFrame, queries: DataFrame, lines: DataFrame) -> DataFrame:
-    """`(object_name, column_name, relation, related)`, once for each time that it was observed."""
+def _from_lineage(accesses: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each table and column is filled from, and what it fills."""
+    source, target = F.col("source"), F.col("target")
+    source_table, target_table = (F.regexp_replace(end, r"\.[^.]*$", "") for end in (source, target))
+    source_column, target_column = (F.substring_index(end, ".", -1) for end in (source, target))
+    return _observe(
+        logged_edges(accesses).unionByName(outside_edges(lines)).where(source != target).distinct(),
+        (target_table, target_column, "source", source),
+        (target_table, None, "source", F.nullif(source_table, target_table)),
+        (target_table, None, "column", target_column),
+        (source_table, source_column, "consumer", target),
+        (source_table, None, "consumer", F.nullif(target_table, source_table)),
+        (source_table, None, "column", source_column),
+    )
 
-    def facts(rows: DataFrame, *observations: tuple) -> DataFrame:
-        names = (*_ASSET, "relation", "related")
-        structs = (F.struct(*(F.lit(part).cast("string").alias(name) for name, part in zip(names, seen))) for seen in observations)
-        return rows.select(F.inline(F.array(*structs)))
 
-    table, column, user, role = F.upper("object_name"), F.upper("column_name"), F.col("user_name"), F.col("role_name")
-    table_reads = (
-        accesses.select("query_id", "user_name", F.inline("base_objects_accessed"))
-        .distinct()
-        .join(queries.select("query_id", "role_name").distinct(), "query_id", "left")
+def _declared(lines: DataFrame) -> DataFrame:
+    """The tags and metrics that people have put on tables and columns."""
+    table, column, tag = F.upper("object_name"), F.col("column_name"), F.col("tag")
+    tags = _observe(
+        column_tags(lines), (table, column, "tag", tag), (table, None, "tag", tag), (table, None, "column", column)
     )
-    column_reads = table_reads.withColumn("column_name", F.explode("column_names")).dropna(subset="column_name")
+    return tags.unionByName(_observe(read_definitions(lines), (table, None, "metric", tidy_name("metric"))))
 
-    edges = logged_edges(accesses).unionByName(outside_edges(lines)).where(F.col("source") != F.col("target")).distinct()
-    source, target = F.col("source"), F.col("target")
-    source_table, target_table = (F.regexp_replace(end, r"\.[^.]*$", "") for end in (source, target))
-    source_column, target_column = (F.substring_index(end, ".", -1) for end in (source, target))
 
-    evidence = [
-        facts(table_reads, (table, None, "reader", user), (table, None, "role", role)),
-        facts(column_reads, (table, column, "reader", user), (table, column, "role", role), (table, None, "column", column)),
-        facts(
-            column_tags(lines),
-            (table, column, "tag", F.col("tag")),
-            (table, None, "tag", F.col("tag")),
-            (table, None, "column", column),
-        ),
-        facts(
-            edges,
-            (target_table, target_column, "source", source),
-            (target_table, None, "source", F.nullif(source_table, target_table)),
-            (target_table, None, "column", target_column),
-            (source_table, source_column, "consumer", target),
-            (source_table, None, "consumer", F.nullif(target_table, source_table)),
-            (source_table, None, "column", source_column),
-        ),
-        facts(read_definitions(lines), (table, None, "metric", tidy_name("metric"))),
-    ]
-    return reduce(DataFrame.unionByName, evidence).dropna(subset="object_name")
+def _observe(rows: DataFrame, *observations: tuple) -> DataFrame:
+    """Turn each row into several `(object_name, column_name, relation, related)` rows."""
+    names = (*_ASSET, "relation", "related")
+    fields = ([F.lit(part).cast("string").alias(name) for name, part in zip(names, seen)] for seen in observations)
+    return rows.select(F.inline(F.array(*map(F.struct, fields))))

@@ -38,7 +38,9 @@ def table_usage(accesses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("queries"), F.max("query_start_time").alias("last_read"))
     )
     return per_user.groupBy("object_name").agg(
-        F.sum("queries").alias("query_count"), F.count("user_name").alias("user_count"), F.max("last_read").alias("last_read")
+        F.sum("queries").alias("query_count"),
+        F.count("user_name").alias("user_count"),
+        F.max("last_read").alias("last_read"),
     )
 
 

@@ -30,7 +30,9 @@ def daily_usage(charges: DataFrame) -> DataFrame:
     )
 
 
-def daily_billing(charges: DataFrame, period: Period | None = None, free_share: Decimal = FREE_CLOUD_SHARE) -> DataFrame:
+def daily_billing(
+    charges: DataFrame, period: Period | None = None, free_share: Decimal = FREE_CLOUD_SHARE
+) -> DataFrame:
     """Daily usage with the cloud services allowance taken off, for all dates or one period."""
     usage = daily_usage(charges.where(period.has_time("start_time")) if period else charges).drop("charge_count")
     cloud = F.col("credits_used_cloud_services")
@@ -136,4 +138,5 @@ def month_over_month(daily: DataFrame, today: date) -> DataFrame:
 
 
 def _totals(daily: DataFrame, key: str, prefix: str = "") -> DataFrame:
-    return daily.groupBy(key).agg(*(credit_sum(name).alias(prefix + name) for name in ("credits_used", "credits_billed")))
+    credits = ("credits_used", "credits_billed")
+    return daily.groupBy(key).agg(*(credit_sum(name).alias(prefix + name) for name in credits))

@@ -8,7 +8,7 @@ the account's pace in the months before. The fit also absorbs the common growth
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import credit_sum
@@ -18,10 +18,13 @@ from tallyward.sources.workspace import materialize
 _PACES = ("pace_so_far", "earlier_pace")
 
 
-def forecast_month_end(charges: DataFrame, through: date, history_months: int = 6, monthly_decay: float = 0.7) -> DataFrame:
+def forecast_month_end(
+    charges: DataFrame, through: date, history_months: int = 6, monthly_decay: float = 0.7
+) -> DataFrame:
     """Each account's `month_to_date`, `predicted_credits` and `straight_line`, from charges up to `through` only."""
     this_month = Period.month_to_date(through)
-    months = materialize(_account_months(charges.where(F.col("start_time") < this_month.end()), through, history_months))
+    known = charges.where(F.col("start_time") < this_month.end())
+    months = materialize(_account_months(known, through, history_months))
     age = F.months_between(F.lit(this_month.first), "month")
     blend = _fit(months.where((age > 0) & (F.col("days_left") > 0)).withColumn("weight", F.pow(monthly_decay, age)))
 
@@ -37,16 +40,22 @@ def forecast_month_end(charges: DataFrame, through: date, history_months: int =
 
 
 def with_actuals(forecast: DataFrame, charges: DataFrame, month: Period) -> DataFrame:
-    actuals = charges.where(month.has_time("start_time")).groupBy("account_name").agg(credit_sum("credits_used").alias("actual"))
-    return forecast.join(actuals, "account_name", "left").withColumn("actual_credits", F.zeroifnull("actual")).drop("actual")
+    """Add `actual_credits`: what each account went on to use in the month."""
+    accounts = charges.where(month.has_time("start_time")).groupBy("account_name")
+    compared = forecast.join(accounts.agg(credit_sum("credits_used").alias("actual_credits")), "account_name", "left")
+    return compared.withColumn("actual_credits", F.zeroifnull("actual_credits"))
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
     """The median absolute error of the model beside that of the straight line."""
-    errors = {"model_error": "predicted_credits", "straight_line_error": "straight_line"}
+
+    def median_error(guess: str) -> Column:
+        return F.percentile_approx(F.abs(F.col(guess) - F.col("actual_credits")), 0.5)
+
     return forecast.agg(
         F.count("*").alias("accounts"),
-        *(F.percentile_approx(F.abs(F.col(guess) - F.col("actual_credits")), 0.5).alias(name) for name, guess in errors.items()),
+        median_error("predicted_credits").alias("model_error"),
+        median_error("straight_line").alias("straight_line_error"),
     )
 
 
@@ -60,7 +69,8 @@ def _account_months(charges: DataFrame, through: date, history_months: int) -> D
         ).alias("credits")
     )
     accounts = used.groupBy("account_name").agg(
-        F.min("month").alias("first_month"), F.map_from_entries(F.collect_list(F.struct("month", "credits"))).alias("by_month")
+        F.min("month").alias("first_month"),
+        F.map_from_entries(F.collect_list(F.struct("month", "credits"))).alias("by_month"),
     )
     calendar = F.sequence("first_month", F.lit(through.replace(day=1)), F.expr("INTERVAL 1 MONTH"))
     early, whole = (F.zeroifnull(F.col("by_month")[F.col("month")][part]) for part in ("early", "whole"))

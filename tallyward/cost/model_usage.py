@@ -47,9 +47,10 @@ def with_token_counts(requests: DataFrame) -> DataFrame:
 def recent_calls(
     requests: DataFrame, now: datetime, lookback: timedelta = timedelta(minutes=10), limit: int = 10
 ) -> DataFrame:
+    call = ("request_id", "start_time", "model_name", "user_name", "inference_region")
     return (
         with_token_counts(requests.where(within("start_time", now, lookback)))
-        .select("request_id", "start_time", "model_name", "user_name", "inference_region", "input_tokens", "output_tokens")
+        .select(*call, "input_tokens", "output_tokens")
         .orderBy(F.desc("start_time"), "request_id")
         .limit(limit)
     )

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from tallyward.cost.attribution import warehouse_charges
 from tallyward.functions.columns import choose
 from tallyward.functions.numbers import CREDITS, credit_sum
-from tallyward.functions.times import moment, span
+from tallyward.functions.times import Period, moment, span
 from tallyward.operators.joins import lookup
 from tallyward.operators.ranking import first_per_key
 
 NOTIFY, SUSPEND, SUSPEND_IMMEDIATE = "NOTIFY", "SUSPEND", "SUSPEND_IMMEDIATE"
 
 _CYCLE_DAYS = {"daily": 1, "weekly": 7}
+_LONGEST_CYCLE = timedelta(days=31)
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,11 @@ class Monitor:
         months = (F.year(day) - self.anchor.year) * 12 + F.month(day) - self.anchor.month
         return F.add_months(first_day, months - (F.add_months(first_day, months) > day).cast("int"))
 
+    def fires_at(self, action: str) -> Decimal | None:
+        """The least credits at which the monitor takes an action; None if it never does."""
+        reached = (Decimal(self.quota) * pct / 100 for pct, taken in self.triggers.items() if taken == action)
+        return min(reached, default=None)
+
     def thresholds(self) -> Column:
         """The triggers as a list of `(threshold_pct, trigger_action, threshold_credits)`."""
         return F.array(
@@ -66,7 +72,9 @@ class Monitor:
 MONITORS = (
     Monitor("ANALYTICS", 500, "monthly", {75: NOTIFY, 100: SUSPEND, 115: SUSPEND_IMMEDIATE}),
     Monitor("DEV_TEAM", 200, "monthly", {80: NOTIFY, 100: SUSPEND_IMMEDIATE}),
-    Monitor("ACCOUNT", 5000, "monthly", {70: NOTIFY, 90: NOTIFY, 100: SUSPEND, 110: SUSPEND_IMMEDIATE}, account_wide=True),
+    Monitor(
+        "ACCOUNT", 5000, "monthly", {70: NOTIFY, 90: NOTIFY, 100: SUSPEND, 110: SUSPEND_IMMEDIATE}, account_wide=True
+    ),
     Monitor("ETL_WEEKLY", 150, "weekly", {80: NOTIFY, 100: SUSPEND}),
 )
 
@@ -109,47 +117,39 @@ def fired_triggers(charges: DataFrame, monitors: Sequence[Monitor] = MONITORS) -
 
 
 def warehouse_states(charges: DataFrame, now: datetime, monitors: Sequence[Monitor] = MONITORS) -> DataFrame:
-    """Whether each warehouse may run now. Its own monitor and the account's can each suspend it."""
-    account_monitor = next(monitor for monitor in monitors if monitor.account_wide)
-    assignable = {monitor.name: monitor for monitor in monitors if not monitor.account_wide}
+    """Whether each warehouse may run now. Its own monitor and the account's can each suspend it.
+
+    A warehouse's monitor is the one on its last charge. A monitor that is not among `monitors` is
+    summed by calendar month and never suspends; the same goes for an account without a monitor.
+    """
+    account_wide = [monitor for monitor in monitors if monitor.account_wide]
+    if len(account_wide) > 1:
+        raise ValueError("an account has at most one account-wide monitor")
+    own = [monitor for monitor in monitors if not monitor.account_wide]
+    account_monitor = F.lit(account_wide[0].name if account_wide else None)
+    own_monitor = F.col("monitor_name")
     charges = warehouse_charges(charges).where(F.col("start_time") < moment(now))
     charges = charges.withColumnRenamed("resource_monitor", "monitor_name")
 
-    def is_current(monitor: Monitor) -> Column:
-        return monitor.cycle_start(F.col("start_time")) == monitor.cycle_start(moment(now))
-
-    recent = charges.where(F.col("start_time") >= moment(now - timedelta(days=31)))
-    in_own_cycle = choose("monitor_name", {name: is_current(monitor) for name, monitor in assignable.items()})
-    per_account = recent.where(is_current(account_monitor)).groupBy("account_name")
-    per_monitor = recent.where(F.coalesce(in_own_cycle, is_current(account_monitor))).groupBy("account_name", "monitor_name")
-
-    warehouses = first_per_key(
-        charges.where(F.isnotnull("warehouse_name")),
-        ["account_name", "warehouse_name"],
-        [F.desc("start_time"), F.desc("usage_id")],
-    )
-    warehouses = lookup(warehouses, per_account.agg(credit_sum("credits_used").alias("account_credits")), ["account_name"])
-    warehouses = lookup(
-        warehouses, per_monitor.agg(credit_sum("credits_used").alias("monitor_credits")), ["account_name", "monitor_name"]
-    ).select(
-        "account_name",
-        "warehouse_name",
-        "monitor_name",
-        F.zeroifnull("account_credits").alias("account_credits"),
-        F.when(F.isnotnull("monitor_name"), F.zeroifnull("monitor_credits")).alias("monitor_credits"),
-    )
-
-    own_thresholds = choose("monitor_name", {name: monitor.thresholds() for name, monitor in assignable.items()})
+    def with_usage(rows: DataFrame, key: list[str], name: Column, among: list[Monitor], column: str) -> DataFrame:
+        time, this_month = F.col("start_time"), Period.month_to_date(now.date())
+        is_current = {monitor.name: monitor.cycle_start(time) == monitor.cycle_start(moment(now)) for monitor in among}
+        recent = charges.where(time >= moment(now - _LONGEST_CYCLE))
+        current = recent.where(choose(name, is_current).otherwise(this_month.has_time(time)))
+        totals = current.groupBy(*key).agg(credit_sum("credits_used").alias(column))
+        return lookup(rows, totals, key).withColumn(column, F.when(F.isnotnull(key[-1]), F.zeroifnull(column)))
 
     def has_fired(action: str) -> Column:
-        by_account = _has_fired(account_monitor.thresholds(), "account_credits", action)
-        return by_account | _has_fired(own_thresholds, "monitor_credits", action) if assignable else by_account
+        by_account = choose(account_monitor, {monitor.name: monitor.fires_at(action) for monitor in account_wide})
+        by_own = choose(own_monitor, {monitor.name: monitor.fires_at(action) for monitor in own})
+        return (F.col("account_credits") >= by_account) | (F.col("monitor_credits") >= by_own)
 
     state = F.when(has_fired(SUSPEND_IMMEDIATE), SUSPEND_IMMEDIATE).when(has_fired(SUSPEND), SUSPEND)
-    return warehouses.withColumn("quota_state", state.otherwise("RUNNING"))
-
-
-def _has_fired(thresholds: Column, credits: str, action: str) -> Column:
-    return F.exists(
-        thresholds, lambda step: (step["trigger_action"] == action) & (F.col(credits) >= step["threshold_credits"])
+    warehouse = ["account_name", "warehouse_name"]
+    return (
+        first_per_key(charges.dropna(subset=warehouse), warehouse, [F.desc("start_time"), F.desc("usage_id")])
+        .select(*warehouse, "monitor_name")
+        .transform(with_usage, ["account_name"], account_monitor, account_wide, "account_credits")
+        .transform(with_usage, ["account_name", "monitor_name"], own_monitor, own, "monitor_credits")
+        .withColumn("quota_state", state.otherwise("RUNNING"))
     )

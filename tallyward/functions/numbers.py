@@ -12,7 +12,7 @@ CREDITS = "decimal(38,6)"
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int, times: int = 1) -> Column:
     """`times * numerator / denominator` as a double with `places` decimals; null for a zero divisor.
 
-    Decimal division rounds its own result first, which would turn 1.0049996 into 1.005000 and then
+    A decimal quotient is already rounded, which would turn 1.0049996 into 1.005000 and then into
     1.01. Integer division cuts the quotient off one digit further instead, so only one rounding
     happens. Inputs may have up to six decimals.
     """

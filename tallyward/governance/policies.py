@@ -77,13 +77,24 @@ EMAIL_MASK = Mask(hide_mailbox, ["DATA_STEWARD", "COMPLIANCE_ADMIN"])
 REVENUE_MASK = Mask(hide_value, ["FINANCE_ADMIN"])
 
 
+def rows_for_user(table: DataFrame, entitlements: DataFrame, column: str, user: str) -> DataFrame:
+    """A row policy kept per person: the rows whose `column` value `entitlements` lists under the `user_name`."""
+    allowed = entitlements.where(F.col("user_name") == user).select(column).distinct()
+    return lookup(table, allowed, [column], "left_semi")
+
+
 def viewer_totals(users: DataFrame, client_totals: DataFrame, policy: RowPolicy = REGION_ROWS) -> DataFrame:
     """What each user's dashboard adds up to under their default role.
 
     Totals are worked out once per role of the policy, which bounds the broadcast, rather than per user.
     """
-    seen = TablePolicy(policy).as_seen_by_each(client_totals.where(F.col("fact_rows") > 0), policy.roles, "default_role")
-    totals = {"visible_rows": F.sum("fact_rows"), "visible_clients": F.count("*"), "visible_spend": F.sum("total_spend")}
+    with_facts = client_totals.where(F.col("fact_rows") > 0)
+    seen = TablePolicy(policy).as_seen_by_each(with_facts, policy.roles, "default_role")
+    totals = {
+        "visible_rows": F.sum("fact_rows"),
+        "visible_clients": F.count("*"),
+        "visible_spend": F.sum("total_spend"),
+    }
     per_role = seen.groupBy("default_role").agg(*(total.alias(name) for name, total in totals.items()))
     return users.join(F.broadcast(per_role), "default_role", "left").select(
         "user_name", "default_role", *(F.zeroifnull(name).alias(name) for name in totals)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.governance.roles import AI_FULL_USER, AI_FUNCTIONS_USER, PUBLIC, is_grant_to
+from tallyward.governance.roles import AI_FULL_USER, AI_FUNCTIONS_USER, PUBLIC, roles_given_to
 from tallyward.sources.staged import csv_records, last_record, rejected_lines
 from tallyward.sources.stored import StoredTable, write_table
 from tallyward.sources.workspace import run_together
@@ -90,9 +90,8 @@ def reconcile_ai_grants(
     records = csv_records(lines, "access_levels", ["role_name", "access_level", "justification"])
     records = records.dropna(subset=["role_name", "access_level"]).withColumn("role_name", F.upper("role_name"))
     intended = last_record(records, ["role_name"]).select("role_name", "access_level", F.lit(True).alias("intended"))
-    held = grants.where(is_grant_to("ROLE") & F.col("granted_role").isin(list(levels))).select(
-        F.col("grantee_name").alias("role_name"), F.col("granted_role").alias("access_level"), F.lit(False).alias("intended")
-    )
+    held = roles_given_to("ROLE", grants).toDF("role_name", "access_level").withColumn("intended", F.lit(False))
+    held = held.where(F.col("access_level").isin(list(levels)))
     action = (
         F.when(~F.col("access_level").isin(list(levels)), "UNKNOWN_LEVEL")
         .when(F.bool_and("intended"), "GRANT")
@@ -104,9 +103,7 @@ def reconcile_ai_grants(
 
 def sign_on_problems(users: DataFrame, grants: DataFrame) -> DataFrame:
     """The users with a setting that makes single sign-on fail, with a flag for each kind."""
-    granted = grants.where(is_grant_to("USER")).select(
-        F.col("grantee_name").alias("user_name"), F.col("granted_role").alias("default_role"), F.lit(True).alias("granted")
-    )
+    granted = roles_given_to("USER", grants).toDF("user_name", "default_role").withColumn("granted", F.lit(True))
     flags = {
         "login_not_email": ~F.col("login_name").contains("@"),
         "no_default_role": F.isnull("default_role"),

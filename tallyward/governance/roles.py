@@ -36,6 +36,11 @@ def is_grant_to(kind: str, name: str | None = None) -> Column:
     return to_kind if name is None else to_kind & (F.col("grantee_name") == name)
 
 
+def roles_given_to(kind: str, grants: DataFrame) -> DataFrame:
+    """`(grantee_name, granted_role)` of the grants of a role to a USER, or to a ROLE."""
+    return grants.where(is_grant_to(kind) & F.isnotnull("granted_role")).select("grantee_name", "granted_role")
+
+
 def without(grants: DataFrame, revoked: Column) -> DataFrame:
     """The grants that would be left after a revocation."""
     return grants.where(~revoked.eqNullSafe(True))
@@ -43,7 +48,7 @@ def without(grants: DataFrame, revoked: Column) -> DataFrame:
 
 def inheritance(grants: DataFrame) -> DataFrame:
     """`(holder, role_name, depth)`: each role that a role inherits, through how few grants."""
-    edges = grants.where(is_grant_to("ROLE")).select(F.col("grantee_name").alias("source"), F.col("granted_role").alias("target"))
+    edges = roles_given_to("ROLE", grants).toDF("source", "target")
     return shortest_paths(edges).toDF("holder", "role_name", "depth")
 
 
@@ -83,11 +88,10 @@ def function_entitlements(
     relevant_roles = sorted({role for roles in function_roles.values() for role in roles})
     is_model_grant = (F.col("privilege") == "USAGE") & (F.col("granted_on") == "MODEL")
     privileged = grants.where(is_grant_to("ROLE") & (F.col("privilege").isin(relevant_privileges) | is_model_grant))
-    traits = privileged.select(
-        F.col("grantee_name").alias("role_name"), "privilege", F.when(is_model_grant, F.col("object_name")).alias("model")
-    ).unionByName(
-        literal_rows(grants.sparkSession, [(role, role) for role in relevant_roles], "role_name string, ai_role string"),
-        allowMissingColumns=True,
+    model = F.when(is_model_grant, F.col("object_name")).alias("model")
+    ai_roles = literal_rows(grants.sparkSession, [(role,) for role in relevant_roles], "role_name string")
+    traits = privileged.select(F.col("grantee_name").alias("role_name"), "privilege", model).unionByName(
+        ai_roles.withColumn("ai_role", F.col("role_name")), allowMissingColumns=True
     )
     per_user = (
         lookup(_direct_roles(users, grants), _pass_up(traits, inheritance(grants)), ["holder"])
@@ -117,7 +121,7 @@ def visible_agents(users: DataFrame, grants: DataFrame) -> DataFrame:
     usage = grants.where(
         is_grant_to("ROLE") & (F.col("privilege") == "USAGE") & F.col("granted_on").isin("AGENT", "SCHEMA", "DATABASE")
     ).select(F.col("grantee_name").alias("role_name"), F.concat("granted_on", F.lit(" "), "object_name").alias("need"))
-    acting = users.select("user_name", F.explode(distinct_entries(F.array("default_role", F.lit(PUBLIC)))).alias("holder"))
+    acting = users.withColumn("holder", F.explode(distinct_entries(F.array("default_role", F.lit(PUBLIC)))))
     usable = materialize(_pass_up(usage.dropna(), inheritance(grants)))
 
     is_listed = (F.col("privilege") == "LISTED") & (F.col("granted_on") == "AGENT")
@@ -144,14 +148,12 @@ def visible_agents(users: DataFrame, grants: DataFrame) -> DataFrame:
         openers = checked.where(F.isnull("need") | F.col("met")).drop("met")
     open_to_all = agents.where(F.size("unmet") == 0).select("agent_name", F.lit(PUBLIC).alias("holder"))
     visible = openers.select("agent_name", "holder").unionByName(open_to_all)
-    return salted_join(acting, visible, ["holder"]).select("user_name", "agent_name")
+    return salted_join(acting.select("user_name", "holder"), visible, ["holder"]).select("user_name", "agent_name")
 
 
 def _direct_roles(users: DataFrame, grants: DataFrame) -> DataFrame:
     """`(user_name, holder, depth)`: PUBLIC at depth 0 and the roles given to the user at depth 1."""
-    given = grants.where(is_grant_to("USER") & F.isnotnull("granted_role")).select(
-        F.col("grantee_name").alias("user_name"), F.col("granted_role").alias("holder"), F.lit(1).alias("depth")
-    )
+    given = roles_given_to("USER", grants).toDF("user_name", "holder").withColumn("depth", F.lit(1))
     everyone = users.select("user_name", F.lit(PUBLIC).alias("holder"), F.lit(0).alias("depth"))
     return given.join(users, "user_name", "left_semi").unionByName(everyone)
 

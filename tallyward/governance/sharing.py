@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,8 @@ from tallyward.functions.times import span
 from tallyward.governance.policies import TablePolicy
 from tallyward.operators.joins import lookup
 from tallyward.operators.ordered import previous_value
-from tallyward.sources.stored import write_tables
-from tallyward.sources.workspace import materialize
+from tallyward.sources.stored import StoredTable
+from tallyward.sources.workspace import materialize, run_together
 
 
 class PolicyViolation(PermissionError):
@@ -33,24 +33,43 @@ class AggregationPolicy:
     def aggregate(
         self, rows: DataFrame, by: Sequence[ColumnOrName], aggregates: Sequence[Column], count_as: str = "entity_count"
     ) -> DataFrame:
+        """Group and aggregate. The request only ever sees the visible columns, so not even `*` reaches the others."""
         hidden = [self.entity, *self.hidden_columns]
-        released = rows.groupBy(*by).agg(F.count_distinct(self.entity).alias(count_as), *aggregates)
         try:
-            rows.drop(*hidden).groupBy(*by).agg(F.count("*"), *aggregates)
-        except AnalysisException as needs_hidden_column:
-            raise PolicyViolation(f"the request uses one of the hidden columns {hidden}") from needs_hidden_column
-        return released.where(F.col(count_as) >= self.min_entities)
+            requested = rows.drop(*hidden).groupBy(*by).agg(*aggregates)
+        except AnalysisException as unresolved:
+            raise PolicyViolation(f"the request cannot be answered without the columns {hidden}") from unresolved
+        key, values = requested.columns[: len(by)], requested.columns[len(by) :]
+        sizes = rows.groupBy(*by).agg(F.count_distinct(self.entity)).toDF(*key, count_as)
+        if key:
+            sized = lookup(requested, sizes, key, match_nulls=True)
+        else:
+            sized = requested.withColumn(count_as, sizes.scalar())
+        released = sized.where(F.col(count_as) >= self.min_entities)
+        return released.select(*(f"`{name}`" for name in (*key, count_as, *values)))
+
+
+def publish(
+    table: DataFrame, policy: TablePolicy, consumers: Sequence[str], output_dir: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Replace each consumer role's table with what the role may see, and return the tables together.
+
+    The source is read once, and the policy is applied before anything is written, even to working space.
+    """
+    visible = materialize(policy.as_seen_by_each(table, consumers, "consumer_role"))
 
+    def publish_to(role: str) -> DataFrame:
+        share = StoredTable(table.sparkSession, f"{output_dir}/{role}", file_format=file_format)
+        share.replace(visible.where(F.col("consumer_role") == role).drop("consumer_role"))
+        return share.read().select(F.lit(role).alias("consumer_role"), "*")
 
-def publish(table: DataFrame, policy: TablePolicy, consumers: Sequence[str], output_dir: str) -> DataFrame:
-    """Replace each consumer role's Parquet table with what the role may see; return the tables together."""
-    table = materialize(table)
-    written = write_tables(output_dir, {role: policy.as_seen_by(table, role) for role in consumers})
-    labelled = (rows.select(F.lit(role).alias("consumer_role"), "*") for role, rows in written.items())
-    return reduce(DataFrame.unionByName, labelled)
+    shares = run_together(table.sparkSession, *(partial(publish_to, role) for role in consumers))
+    return reduce(DataFrame.unionByName, shares)
 
 
-def audience_overlap(impressions: DataFrame, identities: DataFrame, customers: DataFrame, min_matched: int = 5) -> DataFrame:
+def audience_overlap(
+    impressions: DataFrame, identities: DataFrame, customers: DataFrame, min_matched: int = 5
+) -> DataFrame:
     """Per campaign, how many people a publisher reached and how many of them are the advertiser's customers.
 
     Three parties bring `(campaign_id, device_id)`, `(device_id, person_id)` and `(person_id)`. Only
@@ -78,7 +97,8 @@ def last_touch_attribution(events: DataFrame, lookback: timedelta = timedelta(da
     journey = journey.select("event_id", "user_id", "ts", "event_type").distinct()
     is_touch = F.col("event_type") != "purchase"
     order = ["ts", is_touch, "event_id", F.desc("event_type")]
-    touched = previous_value(journey, ["user_id"], order, F.when(is_touch, F.struct("event_id", "event_type", "ts")), "touch")
+    as_touch = F.when(is_touch, F.struct("event_id", "event_type", "ts"))
+    touched = previous_value(journey, ["user_id"], order, as_touch, "touch")
     touch = F.when(F.col("touch.ts") >= F.col("ts") - span(lookback), F.col("touch"))
     return touched.where(~is_touch).select(
         F.col("event_id").alias("conversion_id"),

@@ -25,7 +25,9 @@ def compare_periods(
     `metrics` maps output names to metrics. The prior value is null if that period has no rows; an
     older one never stands in. Each window holds one row per period, however many rows were summed.
     """
-    periods = (F.struct(F.lit(grain).alias("grain"), F.trunc(date_column, grain).alias("period_start")) for grain in grains)
+    periods = (
+        F.struct(F.lit(grain).alias("grain"), F.trunc(date_column, grain).alias("period_start")) for grain in grains
+    )
     totals = (
         rows.select("*", F.inline(F.array(*periods)))
         .groupBy(*model.group_columns(dimensions), "grain", "period_start")

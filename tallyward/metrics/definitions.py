@@ -63,7 +63,9 @@ CAMPAIGN_METRICS = (
     _ALLOCATION,
     Ratio("m_roas", _REVENUE, _SPEND, 2, synonyms=["ROAS", "return on ad spend", "return on investment", "ROI"]),
     Ratio("m_ctr_pct", _CLICKS, _IMPRESSIONS, 3, 100, ["CTR", "click through rate", "click rate"]),
-    Ratio("m_cpm", _SPEND, _IMPRESSIONS, 2, 1000, ["CPM", "cost per thousand", "cost per mille", "cost per impression"]),
+    Ratio(
+        "m_cpm", _SPEND, _IMPRESSIONS, 2, 1000, ["CPM", "cost per thousand", "cost per mille", "cost per impression"]
+    ),
     Ratio("m_cpc", _SPEND, _CLICKS, 2, synonyms=["CPC", "cost per click", "cost per visit"]),
     Ratio("m_cvr_pct", _CONVERSIONS, _CLICKS, 2, 100, ["CVR", "conversion rate", "click to conversion rate"]),
     Ratio(

@@ -16,6 +16,7 @@ from tallyward.sources.stored import StoredTable
 
 _JSON_OPTIONS = {
     "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -38,7 +39,7 @@ class ExportWindow:
 
 
 def export_table(spark: SparkSession, feed: Feed, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/{feed.name}", file_format="json", options=_JSON_OPTIONS)
+    return StoredTable(spark, f"{output_dir}/{feed.name}", file_format="json", write_options=_JSON_OPTIONS)
 
 
 def export_feed(

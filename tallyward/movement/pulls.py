@@ -51,7 +51,7 @@ def drain_by_time(source: DataFrame, feed: Feed, landing: StoredTable) -> None:
         return {"time": last[0].isoformat(), "id": last[1], "batch_no": last[2]} if last else checkpoint
 
     first_batch = checkpoint["batch_no"] + 1 if checkpoint else 1
-    batches = number_batches(source, [time, row_id], feed.pull_batch_rows, first_batch)
+    batches = number_batches(source, [feed.time_column, feed.id_column], feed.pull_batch_rows, first_batch)
     landing.append(batches, bookmark=next_checkpoint)
 
 

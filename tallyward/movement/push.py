@@ -34,7 +34,9 @@ class PushReport:
 def as_events(findings: DataFrame, source_type: str = "warehouse:finding") -> DataFrame:
     """Add `event_time`, in epoch seconds, and `payload`, the JSON event that the receiver gets."""
     event = F.struct(
-        F.col("event_time").alias("time"), F.lit(source_type).alias("sourcetype"), F.struct(*EVENT_FIELDS).alias("event")
+        F.col("event_time").alias("time"),
+        F.lit(source_type).alias("sourcetype"),
+        F.struct(*EVENT_FIELDS).alias("event"),
     )
     timed = findings.withColumn("event_time", epoch_seconds("detected_at"))
     return timed.withColumn("payload", F.to_json(event, {"ignoreNullFields": "false"}))

@@ -93,31 +93,34 @@ def apply_to_rules(last_two: DataFrame, output_dir: str) -> DataFrame:
     """Bring the stored firewall rules in line with the published ranges, log each change, and return the rules.
 
     An account that is new to the table starts from its installed snapshot, and one without a readable
-    snapshot keeps its rules. The log is written first and under the same number as the rules, so a
-    run that stops in between logs nothing twice.
+    snapshot keeps its rules. The log is derived from what was written to the rules, under the same
+    load number, so a run that stops in between is caught up by the next.
     """
-    spark = last_two.sparkSession
-    rules = StoredTable(spark, f"{output_dir}/firewall_rules", key=["account_name"])
-    log = StoredTable(spark, f"{output_dir}/rule_log")
+    rules = StoredTable(last_two.sparkSession, f"{output_dir}/firewall_rules", key=["account_name"])
+    log = StoredTable(last_two.sparkSession, f"{output_dir}/rule_log")
+
+    def log_last_load() -> None:
+        if (number := rules.last_load()) > log.last_load():
+            by_action = F.create_map(F.lit("ADD"), "added", F.lit("REMOVE"), "removed")
+            changes = rules.read_load(number).select("*", F.explode(by_action).alias("rule_action", "changed"))
+            one_each = F.explode("changed").alias("ip_cidr_range")
+            log.append(changes.select("account_name", "landed_at", "rule_action", one_each), number)
+
     ranges = F.sort_array(distinct_entries("entries.ipv4_prefix"))
-    published = last_two.where("age = 1").select("account_name", "landed_at", ranges.alias("ip_cidr_ranges"))
+    published = last_two.where("age = 1").select("account_name", "landed_at", ranges.alias("ranges"))
     installed = last_two.where("age = 2").select("account_name", ranges.alias("installed"))
-    stored = rules.read(published.schema).select("account_name", F.col("ip_cidr_ranges").alias("stored"))
-
-    changed = published.join(stored, "account_name", "left").where(~F.equal_null("stored", "ip_cidr_ranges"))
+    stored = rules.read(published.schema).select("account_name", F.col("ranges").alias("stored"))
     before = F.coalesce("stored", "installed", F.array())
-    differences = F.create_map(
-        F.lit("ADD"), F.array_except("ip_cidr_ranges", before), F.lit("REMOVE"), F.array_except(before, "ip_cidr_ranges")
-    )
-    entries = (
-        changed.join(installed, "account_name", "left")
-        .select("account_name", "landed_at", F.explode(differences).alias("rule_action", "ranges"))
-        .select("account_name", "landed_at", "rule_action", F.explode("ranges").alias("ip_cidr_range"))
+    changed = (
+        published.join(stored, "account_name", "left")
+        .where(~F.equal_null("stored", "ranges"))
+        .join(installed, "account_name", "left")
+        .withColumns({"added": F.array_except("ranges", before), "removed": F.array_except(before, "ranges")})
     )
-    number = rules.last_load() + 1
-    log.append(entries, number)
-    rules.append(changed.drop("stored"), number)
-    return rules.read().select("account_name", F.explode("ip_cidr_ranges").alias("ip_cidr_range"))
+    log_last_load()
+    rules.append(changed.drop("stored", "installed"))
+    log_last_load()
+    return rules.read().select("account_name", F.explode("ranges").alias("ip_cidr_range"))
 
 
 def _listed_endpoints(snapshots: DataFrame) -> DataFrame:

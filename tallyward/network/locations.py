@@ -39,7 +39,9 @@ def with_location(rows: DataFrame, address: str, locations: DataFrame) -> DataFr
     return lookup(rows, places, [address], "inner")
 
 
-def policy_violations(logins: DataFrame, users: DataFrame, account_ranges: Sequence[str] = ("10.0.0.0/8",)) -> DataFrame:
+def policy_violations(
+    logins: DataFrame, users: DataFrame, account_ranges: Sequence[str] = ("10.0.0.0/8",)
+) -> DataFrame:
     """Sign-in attempts from outside the allowed ranges. A user's own list replaces the account's."""
     own_lists = users.where(F.size("allowed_ip_list") > 0).select(
         "user_name", F.transform("allowed_ip_list", ipv4_range).alias("own_ranges")

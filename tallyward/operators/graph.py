@@ -5,23 +5,25 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.joins import lookup
+from tallyward.operators.joins import lookup, salted_join
 from tallyward.sources.workspace import materialize
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
+def shortest_paths(edges: DataFrame, salt_above: int = 100_000) -> DataFrame:
     """`(source, target, depth)` for every two different nodes that a path connects.
 
     Once all paths of up to `n` edges are known, any shortest path of up to `2n` is one of exactly `n`
     followed by a known one. So the known depth doubles with each join, and only the longest paths
-    are extended ("smart" transitive closure; Ioannidis, 1986).
+    are extended ("smart" transitive closure; Ioannidis, 1986). Above `salt_above` such paths, the join
+    is salted against nodes that very many paths lead into and out of.
     """
     distinct_nodes = F.col("source") != F.col("target")
     paths = materialize(edges.where(distinct_nodes).select("source", "target", F.lit(1).alias("depth")).distinct())
     known_depth = 1
-    while not (longest := paths.where(F.col("depth") == known_depth)).isEmpty():
+    while extendable := (longest := paths.where(F.col("depth") == known_depth)).count():
+        join = salted_join if extendable > salt_above else lookup
         first_legs = longest.select("source", F.col("target").alias("via"))
-        extended = lookup(first_legs, paths.withColumnRenamed("source", "via"), ["via"], "inner")
+        extended = join(first_legs, paths.withColumnRenamed("source", "via"), ["via"], "inner")
         extended = extended.select("source", "target", (F.col("depth") + known_depth).alias("depth"))
         found = paths.unionByName(extended.where(distinct_nodes))
         paths = materialize(found.groupBy("source", "target").agg(F.min("depth").alias("depth")))

@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# No more keys than this are salted, which bounds the broadcast. Any other key has under 0.1% of the work.
-MAX_SALTED_KEYS = 1024
+# No more keys than this get a grid, which bounds the broadcast. Any other key has a negligible share
+# of the work, and is joined whole.
+MAX_SALTED_KEYS = 16384
+
+GRID_CELL = ("_row", "_column")
 
 
 def lookup(
@@ -29,34 +32,37 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join for keys that may have many rows on both sides.
 
-    Such a key yields far more rows than it reads, which adaptive execution cannot see. Each of the
-    heaviest keys is laid out as a grid: a left row joins in one grid row and a right row in one grid
-    column, so that every match happens in exactly one cell and the cells spread over the tasks.
+    Such a key yields far more rows than it reads, which adaptive execution cannot see.
+    """
+    left, right = spread_over_grid(left, right, key, rows_per_cell)
+    return left.join(right, [*key, *GRID_CELL], how).drop(*GRID_CELL)
+
+
+def spread_over_grid(
+    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_cell: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add the `GRID_CELL` columns to both sides, so that each two rows of a key meet in exactly one cell.
+
+    A heavy key is laid out as a grid with about `rows_per_cell` rows of either side per cell: a left
+    row goes to all cells of one grid row, and a right row to all of one grid column.
     """
-    sides = left.select(*key, F.lit(True).alias("_is_left")).unionByName(
-        right.select(*key, F.lit(False).alias("_is_left"))
+    left_counts, right_counts = (
+        side.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias(axis))
+        for side, axis in zip((left, right), GRID_CELL)
     )
-    left_count, right_count = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    cells = F.col("_row") * F.col("_column")
     grids = F.broadcast(
-        sides.dropna(subset=list(key))
-        .groupBy(*key)
-        .agg(
-            F.ceil(left_count / rows_per_cell).alias("_rows"),
-            F.ceil(right_count / rows_per_cell).alias("_columns"),
-            (left_count.cast("double") * right_count).alias("_matches"),
-        )
-        .where(F.col("_rows") * F.col("_columns") > 1)
-        .orderBy(F.desc("_matches"), *key)
+        left_counts.join(right_counts, list(key))
+        .withColumns({axis: F.ceil(F.col(axis) / rows_per_cell) for axis in GRID_CELL})
+        .where(cells > 1)
+        .orderBy(cells.desc(), *key)
         .limit(MAX_SALTED_KEYS)
-        .drop("_matches")
     )
-    left = place_on_grid(left.join(grids, list(key), "left"), F.xxhash64(*left.columns), "_rows", "_columns")
-    right = place_on_grid(right.join(grids, list(key), "left"), F.xxhash64(*right.columns), "_columns", "_rows")
-    return left.join(right, [*key, "_rows", "_columns"], how).drop("_rows", "_columns")
 
+    def place(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        plain_columns = [name for name, data_type in rows.dtypes if "<" not in data_type]
+        own_size, other_size = (F.coalesce(axis, F.lit(1)) for axis in (own_axis, other_axis))
+        placed = rows.join(grids, list(key), "left").withColumn(own_axis, F.pmod(F.xxhash64(*plain_columns), own_size))
+        return placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), other_size - 1)))
 
-def place_on_grid(rows: DataFrame, salt: Column, own_axis: str, other_axis: str) -> DataFrame:
-    """Turn two columns of grid sizes (null is 1) into cells: one place on a row's own axis, all on the other."""
-    own_size, other_size = (F.coalesce(axis, F.lit(1)) for axis in (own_axis, other_axis))
-    placed = rows.withColumn(own_axis, F.pmod(salt, own_size))
-    return placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), other_size - 1)))
+    return place(left, "_row", "_column"), place(right, "_column", "_row")

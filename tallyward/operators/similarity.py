@@ -18,6 +18,7 @@ def best_name_match(typed: DataFrame, known: DataFrame, threshold: float) -> Dat
     `known` has `match_id` and `name`; of equally similar names the lowest id wins. The result is exact.
     With trigrams ordered from rare to common, two names that are similar enough share one of their
     first few, so common trigrams are hardly ever joined on (prefix filtering; Xiao et al., 2008).
+    Two cheap bounds then rule out most candidates before their trigrams are compared.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -30,30 +31,39 @@ def best_name_match(typed: DataFrame, known: DataFrame, threshold: float) -> Dat
 
     prefixes = materialize(_prefixes(names.where(~is_identical), threshold))
     candidates = salted_join(
-        prefixes.where(F.isnotnull("name")).select("gram", "name", "grams", "left_over"),
-        prefixes.where(F.isnull("name")).select(
-            "gram", "match_id", F.col("grams").alias("known_grams"), F.col("left_over").alias("known_left_over")
-        ),
+        prefixes.where(F.isnotnull("name")).select("gram", "name", F.col("facts").alias("typed")),
+        prefixes.where(F.isnull("name")).select("gram", "match_id", F.col("facts").alias("known")),
         ["gram"],
     )
-    sizes = F.size("grams") + F.size("known_grams")
-    can_share_enough = F.least("left_over", "known_left_over") >= sizes * (threshold / (1 + threshold)) - _SLACK
-    shared = F.size(F.array_intersect("grams", "known_grams"))
+    sizes = F.size("typed.grams") + F.size("known.grams")
+    differing_bits = F.bit_count(F.col("typed.bits").bitwiseXOR(F.col("known.bits")))
+    most_shared = F.least("typed.left_over", "known.left_over", (sizes - differing_bits) / 2)
     similar = (
-        candidates.where(can_share_enough)
-        .select("name", "match_id", F.explode(F.array(shared / (sizes - shared))).alias("similarity"))
+        candidates.where(most_shared >= sizes * (threshold / (1 + threshold)) - _SLACK)
+        .withColumn("shared", F.explode(F.array(F.size(F.array_intersect("typed.grams", "known.grams")))))
+        .select("name", "match_id", (F.col("shared") / (sizes - F.col("shared"))).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
     return identical.unionByName(first_per_key(similar, ["name"], [F.desc("similarity"), "match_id"]))
 
 
 def _prefixes(names: DataFrame, threshold: float) -> DataFrame:
-    """A row for each of a name's rarest trigrams; `left_over` counts it and the commoner ones."""
+    """A row for each of a name's rarest trigrams, with the `facts` that bound what the name can share.
+
+    `left_over` counts that trigram and the commoner ones. `bits` has a bit set for each trigram, so
+    every bit in which two names differ stands for a trigram that they do not share.
+    """
     grams = names.select("name", "match_id", F.explode("grams").alias("gram"))
-    counted = lookup(grams, grams.groupBy("gram").count(), ["gram"])
-    ordered = counted.groupBy("name", "match_id").agg(
-        F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("gram"), 64))
+    rare_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    ordered = (
+        lookup(grams, grams.groupBy("gram").count(), ["gram"])
+        .groupBy("name", "match_id")
+        .agg(rare_first.alias("grams"), F.bit_or(bit).alias("bits"))
+    )
+    left_over = F.size("grams") - F.col("place")
+    return (
+        ordered.select("*", F.posexplode("grams").alias("place", "gram"))
+        .where(left_over >= F.size("grams") * threshold - _SLACK)
+        .select("gram", "name", "match_id", F.struct("grams", "bits", left_over.alias("left_over")).alias("facts"))
     )
-    placed = ordered.select("*", F.posexplode("grams").alias("place", "gram"))
-    placed = placed.withColumn("left_over", F.size("grams") - F.col("place")).drop("place")
-    return placed.where(F.col("left_over") >= F.size("grams") * threshold - _SLACK)

@@ -1,84 +1,57 @@
 """Exact top-k for scopes in which a probe matches much of the scope.
 
 A join would produce a row for every probe and item there, only to throw nearly all of them away.
-Instead each scope is cut into tiles of bounded size; a task scores its tile as a matrix and emits
-just each probe's best few. The overall best are among the best of the tiles.
+Instead each scope is cut into tiles; a task scores its tile in memory and emits just each probe's
+best few. The overall best are among the best of the tiles.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyward.operators.joins import lookup, place_on_grid
+from tallyward.operators.joins import GRID_CELL, spread_over_grid
 
 SCORE_PLACES = 6
 
-# Gets a tile's items and returns a function from some probes to their scores, one row per probe.
-Scorer = Callable[[pa.Array], Callable[[pa.Array], np.ndarray]]
+# Gets a tile's probes, its items and the limit. Yields its best as (probe positions, item positions, scores).
+Ranker = Callable[[pa.Array, pa.Array, int], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
-# Scores held at a time: few enough to stay in the processor's cache.
-_SCORES_AT_ONCE = 1 << 16
 
-
-def best_per_tile(
-    probes: DataFrame,
-    items: DataFrame,
-    scorer: Scorer,
-    limit: int,
-    probes_per_tile: int = 16384,
-    items_per_tile: int = 16384,
-) -> DataFrame:
+def best_per_tile(probes: DataFrame, items: DataFrame, ranker: Ranker, limit: int, tile_side: int = 32768) -> DataFrame:
     """Match `(scope, probe_id, probe)` with `(scope, item_id, item)` rows of the same scope.
 
     Returns `(scope, probe_id, item_id, score)` candidates that include each probe's best `limit`
     items of each scope, by score to `SCORE_PLACES` decimals descending and then by `item_id`.
     """
-    sides = probes.select("scope", F.lit(True).alias("is_probe")).unionByName(
-        items.select("scope", F.lit(False).alias("is_probe"))
-    )
-    grids = sides.groupBy("scope").agg(
-        F.ceil(F.count_if("is_probe") / probes_per_tile).alias("row"),
-        F.ceil(F.count_if(~F.col("is_probe")) / items_per_tile).alias("column"),
-    )
-    grids = grids.where(F.least("row", "column") > 0)
-    probe_tiles = place_on_grid(lookup(probes, grids, ["scope"], "inner"), F.xxhash64("probe_id"), "row", "column")
-    item_tiles = place_on_grid(lookup(items, grids, ["scope"], "inner"), F.xxhash64("item_id"), "column", "row")
-
-    def score_tile(tile_probes: pa.Table, tile_items: pa.Table) -> pa.Table:
-        return _score_tile(tile_probes, tile_items.sort_by("item_id"), scorer, limit)
 
+    def rank_tile(tile_probes: pa.Table, tile_items: pa.Table) -> pa.Table:
+        tile_items = tile_items.sort_by("item_id")
+        best = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        if len(tile_probes) and len(tile_items):
+            best += ranker(tile_probes["probe"].combine_chunks(), tile_items["item"].combine_chunks(), limit)
+        probe_positions, item_positions, scores = map(np.concatenate, zip(*best))
+        found = tile_probes.select(["scope", "probe_id"]).take(probe_positions)
+        found = found.append_column("item_id", tile_items["item_id"].take(item_positions))
+        return found.append_column("score", pa.array(scores))
+
+    probes, items = probes.select("scope", "probe_id", "probe"), items.select("scope", "item_id", "item")
     types = {**dict(probes.dtypes), **dict(items.dtypes), "score": "double"}
     schema = ", ".join(f"{name} {types[name]}" for name in ("scope", "probe_id", "item_id", "score"))
-    tile = ("scope", "row", "column")
-    return probe_tiles.groupBy(*tile).cogroup(item_tiles.groupBy(*tile)).applyInArrow(score_tile, schema)
+    probe_tiles, item_tiles = (
+        side.groupBy("scope", *GRID_CELL) for side in spread_over_grid(probes, items, ["scope"], tile_side)
+    )
+    return probe_tiles.cogroup(item_tiles).applyInArrow(rank_tile, schema)
 
 
-def best_columns(scores: np.ndarray, limit: int) -> np.ndarray:
-    """The columns of each row's best `limit` scores, in no order; ties go to the first columns."""
-    width = scores.shape[1]
-    # Folding the column into the score makes all keys differ, so a partial sort is exact even among copies.
+def best_places(scores: np.ndarray, positions: np.ndarray, width: int, limit: int) -> np.ndarray:
+    """Where along the last axis the best `limit` scores lie, in no order.
+
+    Ties go to the lowest of the items' `positions`, all below `width`. Folding the position into the
+    score makes all keys differ, so a partial sort is exact even among many copies.
+    """
     keys = np.rint(scores * -(10.0**SCORE_PLACES))
     keys *= width
-    keys += np.arange(width)
-    keys.partition(min(limit, width) - 1, axis=1)
-    return (keys[:, :limit] % width).astype(np.int64)
-
-
-def _score_tile(probes: pa.Table, items: pa.Table, scorer: Scorer, limit: int) -> pa.Table:
-    limit = min(limit, len(items))
-    columns = np.empty((len(probes), limit), dtype=np.int64)
-    best = np.empty((len(probes), limit))
-    if best.size:
-        score, values = scorer(items["item"].combine_chunks()), probes["probe"].combine_chunks()
-        step = max(8, _SCORES_AT_ONCE // len(items))
-        for start in range(0, len(probes), step):
-            rows = slice(start, start + step)
-            scores = score(values[rows])
-            columns[rows] = best_columns(scores, limit)
-            best[rows] = np.take_along_axis(scores, columns[rows], axis=1)
-    found = probes.select(["scope", "probe_id"]).take(np.repeat(np.arange(len(probes)), limit))
-    found = found.append_column("item_id", items["item_id"].take(columns.ravel()))
-    return found.append_column("score", pa.array(best.ravel()))
+    keys += positions
+    return keys.argpartition(min(limit, len(positions)) - 1)[..., :limit].copy()

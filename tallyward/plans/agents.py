@@ -42,11 +42,11 @@ def agent_evaluation_scores(spark: SparkSession, data_dir: str, output_dir: str
     scores = evaluation.score(evaluation.answers_with_rubrics(lines))
     written, *_ = run_together(
         spark,
-        partial(write_table, scores, f"{output_dir}/scores", ["run_name"]),
+        partial(write_table, scores.withColumn("run", F.col("run_name")), f"{output_dir}/scores", ["run"]),
         partial(write_table, evaluation.skipped_lines(lines), f"{output_dir}/skipped_lines"),
         partial(write_table, evaluation.answers_without_rubric(lines), f"{output_dir}/answers_without_rubric"),
     )
-    return written
+    return written.drop("run")
 
 
 AGENT_EVALUATION_SCORES_SQL = f"""

@@ -99,7 +99,7 @@ OPEN_FINDINGS_SQL = f"""
         SELECT {sql_parts.json_integer("j", "finding_id")} AS finding_id,
                j ->> 'detection_name' AS detection_name, j ->> 'severity' AS severity,
                j ->> 'user_name' AS user_name, j ->> 'details' AS details,
-               TRY_CAST(j ->> 'detected_at' AS TIMESTAMP) AS detected_at, j ->> 'status' AS status,
+               {sql_parts.json_time("j", "detected_at")} AS detected_at, j ->> 'status' AS status,
                TRY_CAST(j ->> 'pushed' AS BOOLEAN) AS pushed
         FROM {sql_parts.json_lines("findings")}
         WHERE finding_id IS NOT NULL AND detected_at IS NOT NULL {last_line("finding_id")})

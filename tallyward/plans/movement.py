@@ -85,7 +85,7 @@ def audit_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
 
 AUDIT_EXPORT_INGEST_SQL = f"""
     SELECT {sql_parts.json_integer("j", "session_id")} AS session_id,
-           TRY_CAST(j ->> 'created_on' AS TIMESTAMP) AS created_on, j ->> 'user_name' AS user_name,
+           {sql_parts.json_time("j", "created_on")} AS created_on, j ->> 'user_name' AS user_name,
            j ->> 'authentication_method' AS authentication_method,
            j ->> 'client_application_id' AS client_application_id,
            j ->> 'client_application_version' AS client_application_version,

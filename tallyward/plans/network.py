@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.network import allowlists, locations
 from tallyward.plans.defaults import TODAY, destination
-from tallyward.plans.sql_parts import LOGINS, ipv4, json_integer, json_lines
+from tallyward.plans.sql_parts import LOGINS, ipv4, json_integer, json_lines, json_time
 from tallyward.sources.stored import write_tables
 from tallyward.sources.tables import read_table, read_tables
 
@@ -23,8 +23,8 @@ def _entries_sql(folder: str) -> str:
 
 _RANGES = f"""(
     SELECT account_name, landed_at, age, e ->> 'ipv4_prefix' AS ip_cidr_range,
-           TRY_CAST(e ->> 'effective' AS TIMESTAMP) AS effective_date,
-           TRY_CAST(e ->> 'expires' AS TIMESTAMP) AS expiration_date
+           {json_time("e", "effective")} AS effective_date,
+           {json_time("e", "expires")} AS expiration_date
     FROM {_entries_sql("egress")} WHERE ip_cidr_range IS NOT NULL)"""
 
 _EXPIRY = """
@@ -66,7 +66,10 @@ def egress_allowlist_refresh(
     """Which outbound ranges to add, remove or keep per account; applies and logs the changes to the stored rules."""
     output_dir = destination(spark, output_dir)
     snapshots = allowlists.egress_snapshots(read_table(spark, data_dir, "stage_lines"))
-    tables = {"last_snapshots": allowlists.newest(snapshots, 2), "unreadable_snapshots": allowlists.unreadable(snapshots)}
+    tables = {
+        "last_snapshots": allowlists.newest(snapshots, 2),
+        "unreadable_snapshots": allowlists.unreadable(snapshots),
+    }
     last_two = write_tables(output_dir, tables)["last_snapshots"]
     allowlists.apply_to_rules(last_two, output_dir)
     return allowlists.rule_changes(last_two, today)

@@ -12,14 +12,13 @@ from tallyward.operators.inference import BatchModel, apply_model
 from tallyward.plans.defaults import TODAY, destination
 from tallyward.plans.sql_parts import DOCUMENTS, exact_ratio, sorted_list, terms_of
 from tallyward.search import access, classifier, documents, filters, semantic
+from tallyward.search.documents import CORPUS_ATTRIBUTES
 from tallyward.search.index import SearchIndex
 from tallyward.search.keywords import Bm25
 from tallyward.sources.stored import write_table
 from tallyward.sources.tables import read_table, read_tables
 from tallyward.sources.workspace import materialize
 
-CORPUS_ATTRIBUTES = ("doc_type", "client_name", "campaign_name", "channel_name")
-
 _REQUESTS = "(SELECT * FROM agent_requests WHERE tool_name = 'SEARCH')"
 _RANK = "row_number() OVER (PARTITION BY request_id ORDER BY round(score, 6) DESC, doc_id)::INT"
 _PERMITTED = f"""(
@@ -102,8 +101,8 @@ def search_index_build(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write the corpus and its keyword index, which `SearchIndex.load` opens in any later session."""
     output_dir = destination(spark, output_dir)
     corpus = write_table(search_corpus(spark, data_dir), f"{output_dir}/corpus")
-    index = SearchIndex.build(corpus, [*CORPUS_ATTRIBUTES, "title"]).save(f"{output_dir}/index")
-    return index.with_attributes(index.postings_with_frequency(), *CORPUS_ATTRIBUTES).select(
+    index = SearchIndex.build(corpus, [*CORPUS_ATTRIBUTES, "title"], path=f"{output_dir}/index")
+    return index.postings_with_frequency(*CORPUS_ATTRIBUTES).select(
         "term", "doc_id", "term_count", "doc_length", "doc_frequency", *CORPUS_ATTRIBUTES
     )
 
@@ -157,7 +156,7 @@ SEARCH_MULTI_ACCOUNT_SQL = f"""
 def search_by_boundary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write an isolated index per region, and send each search to the one that the caller's role may use."""
     corpus = _documents(spark, data_dir).where(F.col("data_region").isin(*access.REGION_BY_ROLE.values()))
-    index = SearchIndex.build(corpus, boundary="data_region").save(f"{destination(spark, output_dir)}/index")
+    index = SearchIndex.build(corpus, boundary="data_region", path=f"{destination(spark, output_dir)}/index")
     return access.search_own_boundary(index, _requests(spark, data_dir)).withColumnRenamed("boundary", "data_region")
 
 

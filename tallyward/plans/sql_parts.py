@@ -61,6 +61,11 @@ def json_integer(json: str, member: str) -> str:
         THEN TRY_CAST({json} ->> '{member}' AS BIGINT) END)"""
 
 
+def json_time(json: str, member: str) -> str:
+    return rf"""(CASE WHEN regexp_full_match({json} ->> '{member}', '\d{{4}}-\d\d-\d\dT[\d:.]+')
+        THEN TRY_CAST({json} ->> '{member}' AS TIMESTAMP) END)"""
+
+
 def last_line(*key: str) -> str:
     return f"QUALIFY row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY file_path DESC, line_no DESC) = 1"
 

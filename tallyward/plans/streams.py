@@ -9,7 +9,7 @@ from tallyward.plans.budgets import MONITORED_CHARGES
 from tallyward.plans.defaults import destination
 from tallyward.plans.sql_parts import DOCUMENTS, LOGINS, terms_of
 from tallyward.sources.tables import read_table
-from tallyward.streaming.logins import BruteForceWatch, LoginIngest
+from tallyward.streaming.logins import BruteForceWatch, LoginIngest, clock_lead
 from tallyward.streaming.metering import DailyMetering, QuotaWatch
 from tallyward.streaming.runner import replay
 from tallyward.streaming.search_index import IndexRefresh
@@ -34,8 +34,9 @@ def stream_brute_force(
     spark: SparkSession, data_dir: str, batches: int = 3, output_dir: str | None = None
 ) -> DataFrame:
     """Count failed sign-ins per user in sliding windows as they arrive, with a finding for each burst."""
-    job = BruteForceWatch(destination(spark, output_dir))
-    replay(read_table(spark, data_dir, "login_history"), "visible_at", job, batches)
+    logins = read_table(spark, data_dir, "login_history")
+    job = BruteForceWatch(destination(spark, output_dir), disorder=BruteForceWatch.disorder + clock_lead(logins))
+    replay(logins, "visible_at", job, batches)
     return job.read(spark)
 
 
@@ -86,11 +87,8 @@ def stream_search_index_refresh(
     """Keep the regional search indexes current as documents are edited, moved, deleted or shared anew."""
     job = IndexRefresh(destination(spark, output_dir))
     replay(read_table(spark, data_dir, "doc_revisions"), "updated_at", job, batches)
-    index = job.read(spark)
-    postings = index.with_attributes(index.postings_with_frequency(), "revision_id")
-    return postings.withColumnRenamed("boundary", "data_region").select(
-        "data_region", "term", "doc_id", "revision_id", "term_count", "doc_frequency"
-    )
+    postings = job.read(spark).postings_with_frequency("revision_id").withColumnRenamed("boundary", "data_region")
+    return postings.select("data_region", "term", "doc_id", "revision_id", "term_count", "doc_frequency")
 
 
 STREAM_SEARCH_INDEX_REFRESH_SQL = f"""

@@ -29,7 +29,7 @@ def search_as_user(
     """Search within the caller's first account; a caller without one is refused."""
     accounts = users.select("user_name", F.array_min("account_ids").alias("scope"))
     searches = requests.select("request_id", "user_name", "question").join(accounts, "user_name", "left")
-    results = ranking.search_scopes(index, searches.dropna(subset="scope"), limit, _readers(index))
+    results = ranking.search_scopes(index, searches.dropna(subset="scope"), limit, per_reader(index.documents))
     return with_refusals(results, searches.where(F.isnull("scope"))).withColumnRenamed("scope", "account_id")
 
 
@@ -38,7 +38,7 @@ def search_all_accounts(
 ) -> DataFrame:
     """Search the documents that any of the caller's accounts may read."""
     searches = per_caller_account(requests, users)
-    return merge_scopes(ranking.search_scopes(index, searches, limit, _readers(index)), limit)
+    return merge_scopes(ranking.search_scopes(index, searches, limit, per_reader(index.documents)), limit)
 
 
 def search_own_boundary(
@@ -58,7 +58,3 @@ def with_refusals(results: DataFrame, refused: DataFrame) -> DataFrame:
     """Add a row of rank 0 for each refused request, so that a refusal is not mistaken for finding nothing."""
     refusals = refused.select("request_id", F.lit(0).alias("result_rank"), F.lit(True).alias("refused"))
     return refusals.unionByName(results.withColumn("refused", F.lit(False)), allowMissingColumns=True)
-
-
-def _readers(index: SearchIndex) -> DataFrame:
-    return per_reader(index.documents).select("scope", "doc_id")

@@ -34,7 +34,10 @@ def train(documents: DataFrame, min_chi_square_per_type: float = 4.0) -> DataFra
         .groupBy("term", "doc_type")
         .count()
         .groupBy("term")
-        .agg(F.map_from_entries(F.collect_list(F.struct("doc_type", "count"))).alias("counts"), F.sum("count").alias("total"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("doc_type", "count"))).alias("counts"),
+            F.sum("count").alias("total"),
+        )
         .withColumn("types", types.agg(F.sort_array(F.collect_list(F.struct("doc_type", "volume")))).scalar())
     )
     all_volume = F.aggregate("types.volume", F.lit(0.0), lambda total, volume: total + volume)
@@ -46,7 +49,9 @@ def train(documents: DataFrame, min_chi_square_per_type: float = 4.0) -> DataFra
             (F.col("total") * (kind["volume"] / all_volume)).alias("expected"),
         ),
     )
-    chi_square = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + (cell["seen"] - cell["expected"]) ** 2 / cell["expected"])
+    chi_square = F.aggregate(
+        "cells", F.lit(0.0), lambda total, cell: total + (cell["seen"] - cell["expected"]) ** 2 / cell["expected"]
+    )
     telling = counts.withColumn("cells", cells).where(chi_square >= F.size("cells") * min_chi_square_per_type)
     weights = telling.select("term", F.inline("cells")).select(
         "term", "doc_type", F.log((F.col("seen") + 1) / (F.col("expected") + 1)).alias("weight")
@@ -83,7 +88,7 @@ def cue_word_model(cues: Mapping[str, Sequence[str]] = TYPE_CUES) -> BatchModel:
         if not batch["content_text"].str.contains(r"[^\W_]", na=False).all():
             raise ValueError("a text has no words")
         words = batch["content_text"].str.lower().str.findall(r"[^\W_]+")
-        counts = pd.DataFrame([[sum(map(text.count, cue)) for cue in cues.values()] for text in words], columns=list(cues))
+        counts = pd.DataFrame({name: [sum(map(text.count, cues[name])) for text in words] for name in cues})
         most = counts.max(axis=1)
         return pd.DataFrame({"model_label": counts.idxmax(axis=1).where(most > 0, "unknown"), "cue_count": most})
 

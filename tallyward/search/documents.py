@@ -7,6 +7,8 @@ from tallyward.operators.joins import lookup
 from tallyward.operators.ranking import first_per_key
 from tallyward.sources.stored import StoredTable
 
+CORPUS_ATTRIBUTES = ("doc_type", "client_name", "campaign_name", "channel_name")
+
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """Each document's highest revision, which may be its deletion."""
@@ -45,7 +47,8 @@ def assign_readers(documents: DataFrame, assignments: DataFrame) -> DataFrame:
     """
     lists = assignments.groupBy("doc_id").agg(F.sort_array(F.collect_set("account_id")).alias("assigned"))
     kept = F.col("authorized_ids") if "authorized_ids" in documents.columns else F.lit(None)
-    return lookup(documents, lists, ["doc_id"]).withColumn("authorized_ids", F.coalesce("assigned", kept)).drop("assigned")
+    assigned = lookup(documents, lists, ["doc_id"])
+    return assigned.withColumn("authorized_ids", F.coalesce("assigned", kept)).drop("assigned")
 
 
 def search_corpus(documents: DataFrame, clients: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -54,5 +57,5 @@ def search_corpus(documents: DataFrame, clients: DataFrame, campaigns: DataFrame
         documents.join(clients.select("client_id", "client_name"), "client_id")
         .join(campaigns.select("campaign_id", "campaign_name", "channel_name"), "campaign_id", "left")
         .fillna("N/A", ["campaign_name", "channel_name"])
-        .select("doc_id", "content_text", "title", "doc_type", "client_name", "campaign_name", "channel_name", "created_date")
+        .select("doc_id", "content_text", "title", *CORPUS_ATTRIBUTES, "created_date")
     )

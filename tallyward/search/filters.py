@@ -89,7 +89,8 @@ def search_filtered(
     passing = materialize(candidates.where(passes("search_filter", "scope")))
 
     searches = lookup(requests, passing, ["search_filter"], "inner")
-    results = ranking.search_scopes(index, searches, limit, classes.select("scope", "doc_id").distinct())
+    members = index.documents.join(classes.select("scope", "doc_id").distinct(), "doc_id")
+    results = ranking.search_scopes(index, searches, limit, members)
     refused = lookup(requests, filters.where(F.isnull("equalities")), ["search_filter"], "left_semi")
     return with_refusals(merge_scopes(results, limit), refused)
 

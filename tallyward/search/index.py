@@ -1,4 +1,8 @@
-"""The keyword index: two DataFrames, of documents and of postings."""
+"""The keyword index: a table with one row per document, holding its attributes and its counted terms.
+
+The index is divided by document rather than by term. A table of searches touches most terms anyway,
+no common term makes a hot partition, and a changed document replaces exactly one row.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,16 +13,14 @@ from pyspark.sql import functions as F
 from tallyward.functions.text import term_counts
 from tallyward.operators.joins import lookup
 from tallyward.sources.stored import StoredTable
-from tallyward.sources.workspace import materialize
+from tallyward.sources.workspace import new_dir
 
 # The one boundary of an index that is not divided.
 WHOLE_CORPUS = "all"
 
-_POSTING = ("boundary", "term", "doc_id", "term_count", "doc_length")
-
 
 def index_entries(corpus: DataFrame, attributes: Sequence[str] = (), boundary: str | None = None) -> DataFrame:
-    """One row per document, with its attributes and the counted terms of its `content_text`."""
+    """The index rows for a corpus with `doc_id` and `content_text`."""
     if unknown := [name for name in attributes if name not in corpus.columns]:
         raise ValueError(f"attributes {unknown} are not columns of the corpus")
     entries = corpus.select(
@@ -31,46 +33,43 @@ def index_entries(corpus: DataFrame, attributes: Sequence[str] = (), boundary: s
     return entries.withColumn("doc_length", length)
 
 
+def index_table(spark: SparkSession, path: str) -> StoredTable:
+    """Where index rows are stored, with a folder per boundary."""
+    return StoredTable(spark, path, key=["doc_id"], partition_by=["boundary"])
+
+
 @dataclass(frozen=True)
 class SearchIndex:
     """Each `boundary` value is an index of its own: no statistic is shared between two of them."""
 
     documents: DataFrame
-    postings: DataFrame
-
-    @classmethod
-    def build(cls, corpus: DataFrame, attributes: Sequence[str] = (), boundary: str | None = None) -> "SearchIndex":
-        """Index a corpus. The texts are read once, here; searches never touch them."""
-        return cls.of(materialize(index_entries(corpus, attributes, boundary)))
 
     @classmethod
-    def of(cls, entries: DataFrame) -> "SearchIndex":
-        return cls(entries.drop("term_counts"), entries.select("*", F.inline("term_counts")).select(*_POSTING))
+    def build(
+        cls, corpus: DataFrame, attributes: Sequence[str] = (), boundary: str | None = None, path: str | None = None
+    ) -> "SearchIndex":
+        """Index a corpus, replacing the index at `path` if one is given. Searches never read the texts again."""
+        spark = corpus.sparkSession
+        path = path or new_dir(spark, "index")
+        index_table(spark, path).replace(index_entries(corpus, attributes, boundary))
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SearchIndex":
-        rows = _table(spark, path).read()
-        documents, postings = (rows.where(F.col("part") == part) for part in ("documents", "postings"))
-        return cls(documents.drop("part", "term", "term_count"), postings.select(*_POSTING))
-
-    def save(self, path: str) -> "SearchIndex":
-        """Replace the index at `path` in one step, with a folder per boundary and postings sorted by term."""
-        spark = self.documents.sparkSession
-        rows = self.documents.withColumn("part", F.lit("documents")).unionByName(
-            self.postings.withColumn("part", F.lit("postings")), allowMissingColumns=True
-        )
-        _table(spark, path).replace(rows.sortWithinPartitions("boundary", "part", "term", "doc_id"))
-        return self.load(spark, path)
+        return cls(index_table(spark, path).read().where(F.isnotnull("boundary")))
 
-    def with_attributes(self, rows: DataFrame, *attributes: str) -> DataFrame:
-        """Add attributes of the documents to rows that have a `doc_id`, such as search results."""
-        return lookup(rows, self.documents.select("doc_id", *attributes), ["doc_id"])
+    def postings(self, *attributes: str) -> DataFrame:
+        """A row per document and distinct term in it."""
+        return self.documents.select("boundary", "doc_id", F.inline("term_counts"), "doc_length", *attributes)
 
-    def postings_with_frequency(self) -> DataFrame:
-        """The postings with `doc_frequency`: how many documents of the boundary hold the term."""
-        frequencies = self.postings.groupBy("boundary", "term").agg(F.count("*").alias("doc_frequency"))
-        return lookup(self.postings, frequencies, ["boundary", "term"])
+    def frequencies(self, within: Sequence[str] = ("boundary",)) -> DataFrame:
+        """How many documents hold each term."""
+        terms = self.documents.select(*within, F.explode("term_counts.term").alias("term"))
+        return terms.groupBy(*within, "term").agg(F.count("*").alias("doc_frequency"))
 
+    def postings_with_frequency(self, *attributes: str) -> DataFrame:
+        return lookup(self.postings(*attributes), self.frequencies(), ["boundary", "term"])
 
-def _table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, partition_by=["boundary", "part"])
+    def with_attributes(self, rows: DataFrame, *attributes: str) -> DataFrame:
+        """Add attributes of the documents to rows that have a `doc_id`, such as search results."""
+        return lookup(rows, self.documents.select("doc_id", *attributes), ["doc_id"])

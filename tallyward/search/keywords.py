@@ -1,40 +1,46 @@
 """Exact BM25 ranking (Robertson and Zaragoza, 2009) for a whole table of searches.
 
 A search runs in a *scope*: a boundary of the index, or any set of documents such as those that one
-account may read. Questions meet postings on scope and term, so access rules apply before the limit
-and forbidden documents cost nothing. A question is scored once per scope however often it was asked.
+account may read. Questions meet documents within their scope, so access rules apply before the limit
+and forbidden documents are never scored. A question is scored once per scope however often it was asked.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import terms
 from tallyward.operators.joins import lookup, salted_join
 from tallyward.operators.ranking import top_per_key
-from tallyward.operators.tiles import SCORE_PLACES, best_per_tile
+from tallyward.operators.tiles import SCORE_PLACES, best_per_tile, best_places
 from tallyward.search.index import WHOLE_CORPUS, SearchIndex
 from tallyward.sources.workspace import materialize
 
+_QUESTION = ["scope", "probe_id"]
+
 
 @dataclass(frozen=True)
 class Bm25:
     """`k1` and `b` shape the score. The other fields choose how it is computed and never change it.
 
-    An index with up to `small_index` postings is simply joined. In a larger one, a term is common if
-    over `long_list` documents and over `common_share` of its scope hold it. Questions with a common
-    term match so much of the scope that they are scored in tiles; all others go through a salted join.
+    An index of up to `small_index` documents is simply joined with the questions on their terms. In a
+    larger one, a question that should match over `broad_matches` documents, and over `broad_share`
+    of its scope, is scored in tiles; the others go through a salted join.
     """
 
     k1: float = 1.2
     b: float = 0.75
-    small_index: int = 500_000
-    long_list: int = 1024
-    common_share: float = 1 / 64
+    small_index: int = 4096
+    broad_matches: int = 64
+    broad_share: float = 1 / 4096
+    tile_side: int = 32768
 
     def search(self, index: SearchIndex, requests: DataFrame, limit: int) -> DataFrame:
         """`(request_id, result_rank, doc_id, score)` for each `question`, over an undivided index."""
@@ -45,97 +51,104 @@ class Bm25:
     ) -> DataFrame:
         """Rank documents for each `(request_id, scope, question)` row.
 
-        `members` lists the distinct `(scope, doc_id)`; without it, scopes are the index's boundaries.
+        Scopes are the index's boundaries, unless they are given as `members`: rows of `index.documents`,
+        each once for every `scope` that the document is in. The statistics then cover the whole index.
         """
-        asked = searches.select("request_id", "scope", F.sort_array(F.array_distinct(terms("question"))).alias("probe"))
-        asked = asked.withColumn("probe_id", F.unhex(F.md5(F.array_join("probe", " "))))
-        questions = asked.drop("request_id").distinct()
-        weights = self._weights(index, questions, members)
-        if index.postings.count() <= self.small_index:
-            scores = _summed(_question_terms(questions).join(weights, ["scope", "term"]))
+        if members is None:
+            members = index.documents.withColumn("scope", F.col("boundary"))
+            statistics, matched_on = _term_statistics(SearchIndex(members), ["scope"]), ["scope", "term"]
         else:
-            scopes = index.documents.select(F.col("boundary").alias("scope")) if members is None else members
-            scores = self._scores_by_reach(questions, materialize(weights), scopes, limit)
-        best = top_scores(scores, ["scope", "probe_id"], limit)
-        results = lookup(asked, best, ["scope", "probe_id"], "inner")
+            statistics, matched_on = _term_statistics(index, []), ["term"]
+        asked = searches.select("request_id", "scope", F.sort_array(F.array_distinct(terms("question"))).alias("terms"))
+        asked = asked.withColumn("probe_id", F.unhex(F.md5(F.array_join("terms", " "))))
+        wanted = asked.select(*_QUESTION, F.explode("terms").alias("term")).distinct()
+        wanted = lookup(wanted, statistics, matched_on, "inner")
+
+        if index.documents.count() <= self.small_index:
+            scores = self._summed(wanted.join(_postings(members), ["scope", "term"]))
+        else:
+            scores = self._scores_by_reach(wanted, members, limit)
+        results = lookup(asked, top_scores(scores, _QUESTION, limit), _QUESTION, "inner")
         return results.select("request_id", "result_rank", "scope", "doc_id", "score")
 
-    def _weights(self, index: SearchIndex, questions: DataFrame, members: DataFrame | None) -> DataFrame:
-        """`(scope, term, doc_id, weight)` for the terms that somebody asked for."""
-        vocabulary = _question_terms(questions).select("term").distinct()
-        postings = lookup(index.postings, vocabulary, ["term"], "left_semi")
-        sizes = index.documents.groupBy("boundary").agg(F.count("*").alias("size"), F.avg("doc_length").alias("mean_length"))
-        statistics = lookup(postings.groupBy("boundary", "term").agg(F.count("*").alias("holders")), sizes, ["boundary"])
-        rarity = F.log(1 + (F.col("size") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
-        statistics = statistics.select("boundary", "term", rarity.alias("rarity"), "mean_length")
-
-        if members is None:
-            scoped = postings.withColumn("scope", F.col("boundary"))
-        else:
-            asked_in_scope = _question_terms(questions).select("scope", "term").distinct()
-            scoped = lookup(postings.join(members, "doc_id"), asked_in_scope, ["scope", "term"], "left_semi")
-        count = F.col("term_count")
-        damping = self.k1 * (1 - self.b + self.b * F.col("doc_length") / F.col("mean_length"))
-        weight = F.col("rarity") * (self.k1 + 1) * count / (count + damping)
-        return lookup(scoped, statistics, ["boundary", "term"]).select("scope", "term", "doc_id", weight.alias("weight"))
-
-    def _scores_by_reach(self, questions: DataFrame, weights: DataFrame, scopes: DataFrame, limit: int) -> DataFrame:
-        long_lists = weights.groupBy("scope", "term").count().where(F.col("count") > self.long_list)
-        common = (
-            lookup(long_lists, scopes.groupBy("scope").agg(F.count("*").alias("size")), ["scope"])
-            .where(F.col("count") > F.col("size") * self.common_share)
-            .groupBy("scope")
-            .agg(F.collect_list("term").alias("common_terms"))
+    def _scores_by_reach(self, wanted: DataFrame, members: DataFrame, limit: int) -> DataFrame:
+        questions = wanted.groupBy(*_QUESTION).agg(
+            F.collect_list(F.struct("term", "rarity", "mean_length")).alias("probe"), F.sum("share").alias("share")
         )
-        # A scope has at most (terms per document) / common_share common terms.
-        is_broad = F.arrays_overlap("probe", "common_terms").eqNullSafe(True)
-        questions = materialize(lookup(questions, common, ["scope"]).select(*questions.columns, is_broad.alias("is_broad")))
-        narrow, broad = questions.where(~F.col("is_broad")), questions.where("is_broad").drop("is_broad")
-
-        documents = (
-            lookup(weights, _question_terms(broad).select("scope", "term").distinct(), ["scope", "term"], "left_semi")
-            .groupBy("scope", F.col("doc_id").alias("item_id"))
-            .agg(F.collect_list(F.struct("term", "weight")).alias("item"))
+        is_broad = (F.col("share") > self.broad_share) & (F.col("share") * F.col("count") > self.broad_matches)
+        sized = lookup(questions, members.groupBy("scope").count(), ["scope"], "inner")
+        questions = materialize(sized.select(*_QUESTION, "probe", is_broad.alias("is_broad")))
+
+        narrow = questions.where(~F.col("is_broad")).select(*_QUESTION, F.inline("probe"))
+        needed = materialize(narrow.select("scope", "term").distinct())
+        postings = materialize(lookup(_postings(members), needed, ["scope", "term"], "left_semi"))
+        joined = self._summed(salted_join(narrow, postings, ["scope", "term"]))
+
+        broad = questions.where("is_broad")
+        documents = lookup(members, broad.select("scope").distinct(), ["scope"], "left_semi").select(
+            "scope", F.col("doc_id").alias("item_id"), F.struct("doc_length", "term_counts").alias("item")
         )
-        tiled = best_per_tile(broad, documents, _term_scorer, limit).withColumnRenamed("item_id", "doc_id")
-        joined = _summed(salted_join(_question_terms(narrow), weights, ["scope", "term"]))
-        return joined.unionByName(tiled.where(F.col("score") > 0))
+        tiled = best_per_tile(broad, documents, partial(_rank_tile, self.k1, self.b), limit, self.tile_side)
+        return joined.unionByName(tiled.withColumnRenamed("item_id", "doc_id"))
+
+    def _summed(self, matches: DataFrame) -> DataFrame:
+        weight = _saturated(F.col("term_count"), F.col("doc_length") / F.col("mean_length"), self.k1, self.b)
+        return matches.groupBy(*_QUESTION, "doc_id").agg(F.sum(F.col("rarity") * weight).alias("score"))
 
 
 def top_scores(scores: DataFrame, key: list[str], limit: int) -> DataFrame:
     """Each key's best documents. Scores are compared after rounding, so summation order breaks no tie."""
-    return top_per_key(scores, key, [F.round("score", SCORE_PLACES).desc(), "doc_id"], limit, "result_rank")
+    return top_per_key(scores, key, [F.rint(F.col("score") * 10**SCORE_PLACES).desc(), "doc_id"], limit, "result_rank")
 
 
 def merge_scopes(results: DataFrame, limit: int) -> DataFrame:
     """One ranking per request from its rankings in several scopes; a document found twice counts once."""
-    distinct = results.groupBy("request_id", "doc_id").agg(F.max("score").alias("score"))
+    per_request = results.select("request_id", "doc_id", "score").repartition("request_id")
+    distinct = per_request.groupBy("request_id", "doc_id").agg(F.max("score").alias("score"))
     return top_scores(distinct, ["request_id"], limit).select("request_id", "result_rank", "doc_id", "score")
 
 
-def _question_terms(questions: DataFrame) -> DataFrame:
-    return questions.select("scope", "probe_id", F.explode("probe").alias("term"))
-
-
-def _summed(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("scope", "probe_id", "doc_id").agg(F.sum("weight").alias("score"))
-
-
-def _term_scorer(documents: pa.Array) -> Callable[[pa.Array], np.ndarray]:
-    """Score a tile: group its `(term, weight)` entries by term, then add up each question's lists."""
-    entries = documents.flatten()
-    coded = entries.field("term").dictionary_encode()
-    by_term = np.argsort(coded.indices.to_numpy(), kind="stable")
-    ends = np.bincount(coded.indices.to_numpy()).cumsum()
-    holders = np.split(documents.value_parent_indices().to_numpy()[by_term], ends)
-    weights = np.split(entries.field("weight").to_numpy()[by_term], ends)
-    lists = dict(zip(coded.dictionary.to_pylist(), zip(holders, weights)))
-
-    def score(questions: pa.Array) -> np.ndarray:
-        scores = np.zeros((len(questions), len(documents)))
-        for row, question in zip(scores, questions.to_pylist()):
-            for holding, weight in (lists[term] for term in question if term in lists):
-                row[holding] += weight
-        return scores
-
-    return score
+def _term_statistics(index: SearchIndex, within: list[str]) -> DataFrame:
+    corpus = F.struct(F.count("*").alias("size"), F.avg("doc_length").alias("mean_length")).alias("corpus")
+    corpora, frequencies = index.documents.groupBy(*within).agg(corpus), index.frequencies(within)
+    counted = lookup(frequencies, corpora, within) if within else frequencies.withColumn("corpus", corpora.scalar())
+    size, holders = F.col("corpus.size"), F.col("doc_frequency")
+    rarity = F.log(1 + (size - holders + 0.5) / (holders + 0.5)).alias("rarity")
+    return counted.select(*within, "term", rarity, (holders / size).alias("share"), "corpus.mean_length")
+
+
+def _postings(members: DataFrame) -> DataFrame:
+    return members.select("scope", "doc_id", "doc_length", F.inline("term_counts"))
+
+
+def _saturated(count, relative_length, k1: float, b: float):
+    """What a term's count is worth in a document; works on columns and on arrays."""
+    return (k1 + 1) * count / (count + k1 * (1 - b + b * relative_length))
+
+
+def _rank_tile(k1: float, b: float, questions: pa.Array, documents: pa.Array, limit: int) -> Iterator[tuple]:
+    """Invert the tile's documents for the asked terms, then add up each question's lists."""
+    asked, held = questions.flatten(), documents.field("term_counts")
+    vocabulary = asked.field("term").dictionary_encode()
+    codes = pc.index_in(held.flatten().field("term"), vocabulary.dictionary).fill_null(-1).to_numpy()
+    by_term = np.flatnonzero(codes >= 0)
+    by_term = by_term[codes[by_term].argsort(kind="stable")]
+    bounds = codes[by_term].searchsorted(np.arange(len(vocabulary.dictionary) + 1)).tolist()
+    holders = held.value_parent_indices().to_numpy()[by_term]
+    lengths = documents.field("doc_length").to_numpy()[holders] / asked.field("mean_length")[0].as_py()
+    weights = _saturated(held.flatten().field("term_count").to_numpy()[by_term], lengths, k1, b)
+
+    lists = [(holders[first:end], weights[first:end]) for first, end in pairwise(bounds)]
+    rarities = asked.field("rarity").tolist()
+    wanted = [(*lists[code], rarity) for code, rarity in zip(vocabulary.indices.tolist(), rarities)]
+    totals = np.zeros(len(documents))
+    for question, (first, end) in enumerate(pairwise(questions.offsets.tolist())):
+        newly_matched = []
+        for holding, weight, rarity in wanted[first:end]:
+            so_far = totals[holding]
+            newly_matched.append(holding[so_far == 0])
+            totals[holding] = so_far + rarity * weight
+        matched = np.concatenate(newly_matched)
+        scores, totals[matched] = totals[matched], 0
+        best = best_places(scores, matched, len(documents), limit)
+        yield np.full(len(best), question), matched[best], scores[best]

@@ -1,18 +1,18 @@
 """Search by the cosine similarity of embeddings, alone or fused with keywords."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.vectors import dot, unit_vector
 from tallyward.operators.joins import lookup
 from tallyward.operators.ranking import top_per_key
-from tallyward.operators.tiles import best_per_tile
+from tallyward.operators.tiles import best_per_tile, best_places
 from tallyward.search.access import per_caller_account, per_reader, search_all_accounts
 from tallyward.search.index import SearchIndex
 from tallyward.search.keywords import Bm25, merge_scopes, top_scores
@@ -25,21 +25,26 @@ MAX_CELLS = 65536
 
 
 def nearest_permitted(
-    documents: DataFrame, requests: DataFrame, users: DataFrame, limit: int, dimensions: int = DIMENSIONS, large_account: int = 256
+    documents: DataFrame,
+    requests: DataFrame,
+    users: DataFrame,
+    limit: int,
+    dimensions: int = DIMENSIONS,
+    large_account: int = 256,
 ) -> DataFrame:
     """Exactly the nearest documents among those that the caller may read.
 
     An account with few documents is joined, which bounds the rows per request; a large one is tiled.
     """
-    probes = _with_unit_vector(per_caller_account(requests, users), "probe", dimensions)
-    probes = probes.select("scope", F.col("request_id").alias("probe_id"), "probe")
-    items = _with_unit_vector(per_reader(documents), "item", dimensions).select("scope", F.col("doc_id").alias("item_id"), "item")
+    probes = _unit_vectors(per_caller_account(requests, users), "request_id", "probe", dimensions)
+    items = per_reader(_unit_vectors(documents, "doc_id", "item", dimensions)).select("scope", "item_id", "item")
     large = per_reader(documents).groupBy("scope").count().where(F.col("count") > large_account).select("scope")
 
     pairs = lookup(probes, lookup(items, large, ["scope"], "left_anti"), ["scope"], "inner")
     scores = pairs.select("scope", "probe_id", "item_id", dot("probe", "item", dimensions).alias("score"))
     if not large.isEmpty():
-        scores = scores.unionByName(best_per_tile(probes, lookup(items, large, ["scope"], "left_semi"), _cosines, limit))
+        many = lookup(items, large, ["scope"], "left_semi")
+        scores = scores.union(best_per_tile(lookup(probes, large, ["scope"], "left_semi"), many, _rank_tile, limit))
     return merge_scopes(scores.toDF("scope", "request_id", "doc_id", "score"), limit)
 
 
@@ -61,7 +66,11 @@ def search_hybrid(
 
 
 def nearest_approximately(
-    documents: DataFrame, requests: DataFrame, limit: int = 10, dimensions: int = DIMENSIONS, probes_per_doubling: float = 5
+    documents: DataFrame,
+    requests: DataFrame,
+    limit: int = 10,
+    dimensions: int = DIMENSIONS,
+    probes_per_doubling: float = 5,
 ) -> DataFrame:
     """About the nearest documents of the whole corpus, with their true `similarity`.
 
@@ -70,41 +79,40 @@ def nearest_approximately(
     for every doubling of the cells. The default finds about 97% of the true ten nearest even among
     uniformly spread vectors of 16 dimensions; raise it for more dimensions.
     """
-    items = materialize(_with_unit_vector(documents, "item", dimensions).select(F.col("doc_id").alias("item_id"), "item"))
-    probes = _with_unit_vector(requests, "probe", dimensions).select(F.col("request_id").alias("probe_id"), "probe")
+    items = materialize(_unit_vectors(documents, "doc_id", "item", dimensions).select("item_id", "item"))
     picked = items.orderBy(F.xxhash64("item_id")).limit(min(MAX_CELLS, math.isqrt(items.count()))).collect()
     centres = np.unique([row["item"] for row in picked] or [[0.0] * dimensions], axis=0)
     searched = min(len(centres), max(limit, math.ceil(probes_per_doubling * math.log2(len(centres)))))
+    shared_centres = items.sparkSession.sparkContext.broadcast(centres)
 
-    cells = _nearest_cells(items.sparkSession.sparkContext.broadcast(centres))
-    items = items.withColumn("scope", cells("item", 1)[0])
-    probes = probes.withColumn("scope", F.explode(cells("probe", searched)))
-    found = best_per_tile(probes, items, _cosines, limit).toDF("cell", "request_id", "doc_id", "similarity")
-    ranked = top_per_key(found, ["request_id"], [F.desc("similarity"), "doc_id"], limit, "result_rank")
-    return ranked.select("request_id", "result_rank", "doc_id", "similarity")
-
-
-def _with_unit_vector(rows: DataFrame, name: str, dimensions: int) -> DataFrame:
-    """The rows with a usable embedding. The generator keeps the filter from computing the vector again."""
-    return rows.withColumn(name, F.explode(F.array(unit_vector("embedding", dimensions)))).where(F.isnotnull(name))
-
-
-def _nearest_cells(centres) -> Callable[[str, int], Column]:
-    def cells(column: str, count: int) -> Column:
+    def in_nearest_cells(rows: DataFrame, column: str, count: int) -> DataFrame:
         @F.pandas_udf("array<bigint>")
         def nearest(vectors: pd.Series) -> pd.Series:
             chunks = np.array_split(np.stack(vectors), math.ceil(len(vectors) / 128))
-            found = [np.argpartition(-chunk @ centres.value.T, count - 1, axis=1)[:, :count].copy() for chunk in chunks]
-            return pd.Series(list(np.concatenate(found)))
+            cells = [(-chunk @ shared_centres.value.T).argpartition(count - 1)[:, :count].copy() for chunk in chunks]
+            return pd.Series(list(np.concatenate(cells)))
 
-        return nearest(column)
+        return rows.withColumn("scope", F.explode(nearest(column)))
+
+    probes = in_nearest_cells(_unit_vectors(requests, "request_id", "probe", dimensions), "probe", searched)
+    found = best_per_tile(probes, in_nearest_cells(items, "item", 1), _rank_tile, limit)
+    found = found.toDF("cell", "request_id", "doc_id", "similarity")
+    ranked = top_per_key(found, ["request_id"], [F.desc("similarity"), "doc_id"], limit, "result_rank")
+    return ranked.select("request_id", "result_rank", "doc_id", "similarity")
 
-    return cells
 
+def _unit_vectors(rows: DataFrame, id_column: str, name: str, dimensions: int) -> DataFrame:
+    """The rows with a usable embedding, as `name` and `<name>_id`. The generator has it computed only once."""
+    vectors = rows.withColumn(name, F.explode(F.array(unit_vector("embedding", dimensions))))
+    return vectors.where(F.isnotnull(name)).withColumnRenamed(id_column, f"{name}_id")
 
-def _cosines(items: pa.Array) -> Callable[[pa.Array], np.ndarray]:
-    def matrix(vectors: pa.Array) -> np.ndarray:
-        return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
-    transposed = np.ascontiguousarray(matrix(items).T)
-    return lambda probes: matrix(probes) @ transposed
+def _rank_tile(probes: pa.Array, items: pa.Array, limit: int) -> Iterator[tuple]:
+    """Multiply a few probes at a time with the tile's items, so that the scores stay in the processor's cache."""
+    left, right = (vectors.flatten().to_numpy().reshape(len(vectors), -1) for vectors in (probes, items))
+    step = max(8, 65536 // len(items))
+    for first in range(0, len(probes), step):
+        cosines = left[first : first + step] @ right.T
+        best = best_places(cosines, np.arange(len(items)), len(items), limit)
+        rows = np.arange(first, first + len(best)).repeat(best.shape[1])
+        yield rows, best.ravel(), np.take_along_axis(cosines, best, axis=1).ravel()

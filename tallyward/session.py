@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams emit on arrival and never wait for a watermark, so empty batches have nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Jobs with many stages would else push their own generated code out of the cache and compile it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -36,14 +36,14 @@ class StoredTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        write_options: Mapping[str, str] | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._key = list(key)
         self._partition_by = list(partition_by)
         self._format = file_format
-        self._options = dict(options or {})
+        self._write_options = dict(write_options or {})
 
     def last_load(self) -> int:
         """The number of the last finished load; 0 if the table does not exist yet."""
@@ -102,6 +102,10 @@ class StoredTable:
             bookmark = self.bookmark()
             self._write(self.read(), self.last_load(), "full", lambda _: bookmark)
 
+    def current_folders(self) -> list[str]:
+        """The folders that make up the table now, for readers that do not use this class."""
+        return [f"{self._folder.path}/{name}" for name in self._live()]
+
     def superseded_folders(self) -> list[str]:
         """Replaced and unfinished loads, which the table's owner may expire while no job is writing."""
         live = set(self._live())
@@ -109,7 +113,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str, bookmark: Callable | None) -> None:
         name = f"load={number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format(self._format).options(**self._options)
+        writer = rows.write.format(self._format).options(**self._write_options)
         writer.partitionBy(*self._partition_by).save(f"{self._folder.path}/{name}")
         value = bookmark(self._scan([name], rows.schema).drop("load")) if bookmark else None
         marker = {"schema": rows.schema.jsonValue(), "bookmark": value}
@@ -131,7 +135,7 @@ class StoredTable:
 
     def _scan(self, names: list[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or StructType.fromJson(self._marker(names[-1])["schema"])
-        reader = self._spark.read.format(self._format).options(basePath=self._folder.path, **self._options)
+        reader = self._spark.read.format(self._format).option("basePath", self._folder.path)
         reader = reader.schema(StructType(list(schema.fields)).add("load", "string"))
         return reader.load([f"{self._folder.path}/{name}" for name in names]).select(*schema.names, "load")
 

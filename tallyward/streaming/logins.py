@@ -16,6 +16,11 @@ from tallyward.streaming import runner
 # Sign-ins normally become visible within this time.
 EXPECTED_LAG = timedelta(hours=3)
 
+_EVENT = """
+    event_id bigint, event_timestamp timestamp_ntz, user_name string, client_ip string, is_success string,
+    error_code string, is_late boolean"""
+_FINDING = "user_name string, window_start timestamp_ntz, window_end timestamp_ntz, failure_count bigint"
+
 
 @dataclass(frozen=True)
 class LoginIngest:
@@ -30,20 +35,17 @@ class LoginIngest:
     expected_lag: timedelta = EXPECTED_LAG
     disorder: timedelta = timedelta(days=2)
 
-    _COLUMNS = "event_id bigint, event_timestamp timestamp_ntz, user_name string, client_ip string, is_success string, error_code string, is_late boolean"
-
     def start(self, logins: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         events = (
             logins.withColumns({"is_late": _is_late(self.expected_lag), "arrival": as_instant("visible_at")})
             .withWatermark("arrival", _duration(self.disorder))
             .dropDuplicates(["event_id", "arrival"])
-            .select(*StructType.fromDDL(self._COLUMNS).names)
+            .select(*StructType.fromDDL(_EVENT).names)
         )
-        writer = events.writeStream.format("parquet").option("path", f"{self.output_dir}/events")
-        return [runner.start(writer, f"{self.output_dir}/checkpoint", every)]
+        return [runner.start_files(events, f"{self.output_dir}/events", every)]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self._COLUMNS).parquet(f"{self.output_dir}/events")
+        return spark.read.schema(_EVENT).parquet(f"{self.output_dir}/events")
 
 
 @dataclass(frozen=True)
@@ -72,22 +74,29 @@ class BruteForceWatch:
             .groupBy("user_name", F.window("event_time", _duration(self.window), _duration(self.slide)))
             .agg(F.count("*").alias("failure_count"))
             .where(F.col("failure_count") >= self.failures)
-            .select("user_name", as_utc("window.start").alias("window_start"), as_utc("window.end").alias("window_end"), "failure_count")
+            .withColumns({"window_start": as_utc("window.start"), "window_end": as_utc("window.end")})
+            .select(*StructType.fromDDL(_FINDING).names)
         )
-        too_late = failed.where(_is_late(self.expected_lag)).writeStream.format("parquet")
+        too_late = failed.where(_is_late(self.expected_lag))
         outbox = self._outbox(logins.sparkSession)
         return [
-            runner.start_loading(findings, outbox.append, f"{self.output_dir}/checkpoint/outbox", every),
-            runner.start(too_late.option("path", f"{self.output_dir}/too_late"), f"{self.output_dir}/checkpoint/too_late", every),
+            runner.start_loading(findings, outbox.append, f"{self.output_dir}/checkpoint", every),
+            runner.start_files(too_late, f"{self.output_dir}/too_late", every),
         ]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._outbox(spark).read("user_name string, window_start timestamp_ntz, window_end timestamp_ntz, failure_count bigint")
+        return self._outbox(spark).read(_FINDING)
 
     def _outbox(self, spark: SparkSession) -> StoredTable:
         return StoredTable(spark, f"{self.output_dir}/outbox", key=["user_name", "window_start"])
 
 
+def clock_lead(logins: DataFrame) -> timedelta:
+    """How far an event of a stored log is at most dated after it became visible. Add this to `disorder`."""
+    lead = logins.agg(F.max(F.col("event_timestamp") - F.col("visible_at"))).first()[0]
+    return max(lead or timedelta(0), timedelta(0))
+
+
 def _is_late(expected_lag: timedelta) -> Column:
     return F.col("visible_at") > F.col("event_timestamp") + span(expected_lag)
 

@@ -18,7 +18,8 @@ class StreamingJob(Protocol):
 
     output_dir: str
 
-    def start(self, rows: DataFrame, /, every: str | None = None) -> list[StreamingQuery]: ...
+    def start(self, rows: DataFrame, /, every: str | None = None) -> list[StreamingQuery]:
+        """Run a batch at each interval, such as "1 minute"; or, without one, take what has landed and stop."""
 
 
 class RowsDropped(RuntimeError):
@@ -30,10 +31,9 @@ def read_files(spark: SparkSession, path: str, schema: StructType | str, file_fo
     return spark.readStream.schema(schema).format(file_format).load(path, recursiveFileLookup=True)
 
 
-def start(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
-    """Run a batch at each interval, such as "1 minute"; or, without one, take what has landed and stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+def start_files(rows: DataFrame, path: str, every: str | None) -> StreamingQuery:
+    """Append the rows to a Parquet folder, each exactly once."""
+    return _start(rows.writeStream.format("parquet").option("path", path), f"{path}_checkpoint", every)
 
 
 def start_loading(
@@ -46,7 +46,7 @@ def start_loading(
             # The table has this batch already, but the state only moves on if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    return start(changes.writeStream.outputMode("update").foreachBatch(handle), checkpoint_dir, every)
+    return _start(changes.writeStream.outputMode("update").foreachBatch(handle), checkpoint_dir, every)
 
 
 def finish(queries: Sequence[StreamingQuery]) -> None:
@@ -54,7 +54,8 @@ def finish(queries: Sequence[StreamingQuery]) -> None:
     try:
         for query in queries:
             query.awaitTermination()
-            dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+            states = (state for batch in query.recentProgress for state in batch.stateOperators)
+            dropped = sum(state.numRowsDroppedByWatermark for state in states)
             if dropped:
                 raise RowsDropped(f"{dropped} rows were behind the watermark; allow more disorder and replay them")
     finally:
@@ -88,3 +89,8 @@ def replay(log: DataFrame, arrival: str, job: StreamingJob, batches: int = 3) ->
     for number in waiting:
         area.move(f"{folder}/stretch={number}", f"landed/{number}")
         finish(job.start(stream))
+
+
+def _start(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.search.access import REGION_BY_ROLE
 from tallyward.search.documents import newer_than_stored
-from tallyward.search.index import SearchIndex, index_entries
+from tallyward.search.index import SearchIndex, index_entries, index_table
 from tallyward.sources.stored import StoredTable
 from tallyward.sources.tables import empty_table
 from tallyward.streaming import runner
@@ -36,12 +36,13 @@ class IndexRefresh:
 
     def read(self, spark: SparkSession) -> SearchIndex:
         entries = self._table(spark).read(self._entries(empty_table(spark, "doc_revisions")).schema)
-        return SearchIndex.of(entries.where(F.isnotnull("boundary")))
+        return SearchIndex(entries.where(F.isnotnull("boundary")))
 
     def _entries(self, revisions: DataFrame) -> DataFrame:
         is_indexed = ~F.col("is_deleted") & F.col("data_region").isin(list(self.regions))
-        indexed = revisions.withColumns({name: F.when(is_indexed, F.col(name)) for name in ("data_region", "content_text")})
+        blanked = {name: F.when(is_indexed, F.col(name)) for name in ("data_region", "content_text")}
+        indexed = revisions.withColumns(blanked)
         return index_entries(indexed, ["revision_id", "authorized_ids"], "data_region")
 
     def _table(self, spark: SparkSession) -> StoredTable:
-        return StoredTable(spark, f"{self.output_dir}/index", key=["doc_id"], partition_by=["boundary"])
+        return index_table(spark, f"{self.output_dir}/index")

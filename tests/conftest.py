@@ -1,9 +1,12 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tallyward.session import build_session
+from tallyward.sources.files import Folder
+from tests.odd_tables import OddTables
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +29,30 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return str(OddTables(seed=1).write(tmp_path_factory.mktemp("odd")))
+
+
+@pytest.fixture
+def stop_before_marker(monkeypatch):
+    """Make a job die after it has written a load's files into the named table, but before the load counts."""
+    write_text = Folder.write_text
+
+    @contextmanager
+    def stopping(table: str):
+        def write_or_stop(folder: Folder, name: str, text: str) -> None:
+            if folder.path.endswith(table):
+                raise InterruptedError("stopped for the test")
+            write_text(folder, name, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Folder, "write_text", write_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def configure(spark):
     """Change Spark settings for one test."""

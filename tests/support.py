@@ -1,16 +1,22 @@
 """Building small tables, and comparing results."""
 
+import io
+import json
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyward.sources.tables import SCHEMAS
+from tallyward.sources.stored import StoredTable
+from tallyward.sources.tables import SCHEMAS, literal_rows, table_path
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
@@ -22,6 +28,43 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
 
 
+def staged(spark: SparkSession, folder: str, files: dict[str, list], account: str | None = None) -> DataFrame:
+    """`stage_lines` for files that landed in the given order. A line that is no text is written as JSON."""
+    rows = [
+        {
+            "file_path": f"{folder}/{name}",
+            "line_no": number,
+            "folder": folder,
+            "account_name": account,
+            "landed_at": datetime(2026, 6, day),
+            "line_text": line if isinstance(line, str | None) else json.dumps(line),
+        }
+        for day, (name, lines) in enumerate(files.items(), 1)
+        for number, line in enumerate(lines, 1)
+    ]
+    return table(spark, "stage_lines", rows)
+
+
+def stored(spark: SparkSession, path: Path, *columns: str) -> list[tuple]:
+    return rows_of(StoredTable(spark, path).read(), *columns)
+
+
+def input_rows(data_dir: str | Path, name: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, inputs: Iterable) -> list:
+    """An expression's value for each input, in order."""
+    rows = [value if isinstance(value, tuple) else (value,) for value in inputs]
+    return literal_rows(spark, rows, schema).select(expression).toArrow()[0].to_pylist()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def run_sql(data_dir: Path, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
