@@ -26,7 +26,10 @@ from tallyward.sources.workspace import materialize
 DOCUMENT_CUES = ("why", "strategy", "brief", "briefs", "creative", "copy", "note", "notes", "context", "preferences")
 BREAKDOWN_WORDS = ("per", "by", "each", "which", "across")
 
-# The subject of a question that names no client, and the breakdown of one that asks for a single figure.
+# Pacing is about campaigns that are still running, unless a question names another segment.
+DEFAULT_SEGMENTS = {"m_budget_utilization_pct": "status=Active"}
+
+# The subject, segment or breakdown of a question that names none.
 _EVERYTHING = ""
 
 
@@ -57,9 +60,10 @@ def period_phrases(today: date) -> dict[str, Period]:
 
 
 def route_questions(requests: DataFrame, model: MetricModel, clients: DataFrame, today: date) -> DataFrame:
-    """For each distinct `wording`: its route, and the metric, breakdown, period and client that it names.
+    """For each distinct `wording`: its route, and the metric, breakdown, period, client and segment that it names.
 
-    Of several phrases of one kind the longest wins, so "cost per click" is not read as "cost".
+    Of several phrases of one kind the longest wins, so "cost per click" is not read as "cost". A segment
+    is a declared value of a dimension, such as one channel.
     """
     periods = period_phrases(today)
     vocabulary = _vocabulary(model, clients, periods)
@@ -75,7 +79,7 @@ def route_questions(requests: DataFrame, model: MetricModel, clients: DataFrame,
     named = lookup(phrases, vocabulary, ["phrase"]).groupBy("wording").agg(
         *(
             F.max_by("meaning", F.when(F.col("kind") == kind, preference)).alias(kind)
-            for kind in ("metric", "breakdown", "period", "subject", "cue")
+            for kind in ("metric", "breakdown", "period", "subject", "segment", "cue")
         )
     )
     period = choose("period", {phrase: _as_struct(meant) for phrase, meant in periods.items()})
@@ -87,6 +91,7 @@ def route_questions(requests: DataFrame, model: MetricModel, clients: DataFrame,
         "subject",
         "metric",
         "breakdown",
+        F.coalesce("segment", choose("metric", DEFAULT_SEGMENTS), F.lit(_EVERYTHING)).alias("segment"),
         period["first"].alias("period_start"),
         period["last"].alias("period_end"),
     )
@@ -157,10 +162,12 @@ def _vocabulary(model: MetricModel, clients: DataFrame, periods: dict[str, Perio
     for metric in model.public_metrics():
         if metric.synonyms:
             names = (metric.name.removeprefix("m_"), *metric.synonyms)
-            entries += [(name, "metric", metric.name) for name in names]
+            entries += [(name + plural, "metric", metric.name) for name in names for plural in ("", "s")]
     for dimension in model.dimensions:
-        names = [name + plural for name in (dimension.name, *dimension.synonyms) for plural in ("", "s")]
-        entries += [(f"{word} {name}", "breakdown", dimension.name) for word in BREAKDOWN_WORDS for name in names]
+        for name in (dimension.name, *dimension.synonyms):
+            mentions = [f"{name}s", *(f"{word} {name}" for word in BREAKDOWN_WORDS)]
+            entries += [(mention, "breakdown", dimension.name) for mention in mentions]
+        entries += [(value, "segment", f"{dimension.name}={value}") for value in dimension.values]
     declared = literal_rows(clients.sparkSession, entries, "phrase string, kind string, meaning string")
     phrases = declared.union(clients.select("client_name", F.lit("subject"), "client_name"))
     worded = phrases.withColumn("phrase", plain_words("phrase")).where(F.col("phrase") != "")
@@ -168,11 +175,17 @@ def _vocabulary(model: MetricModel, clients: DataFrame, periods: dict[str, Perio
 
 
 def _figures(routed: DataFrame, model: MetricModel, star: DataFrame) -> DataFrame:
-    """Sum the star per day for each asked subject and breakdown, and those days per asked period."""
-    cut, period = ["subject", "breakdown"], ["period_start", "period_end"]
+    """Sum the star per day for each asked subject, segment and breakdown, and those days per asked period."""
+    cut, period = ["subject", "segment", "breakdown"], ["period_start", "period_end"]
     value = choose("breakdown", {dimension.name: dimension.column().cast("string") for dimension in model.dimensions})
+    segments = {
+        f"{dimension.name}={declared}": dimension.column() == declared
+        for dimension in model.dimensions
+        for declared in dimension.values
+    }
     days = (
         lookup(star.withColumn("subject", _subjects()), routed.select(*cut).distinct(), ["subject"], "inner")
+        .where(choose("segment", {_EVERYTHING: True, **segments}))
         .groupBy(*cut, value.alias("breakdown_value"), "perf_date")
         .agg(*(F.sum(name).alias(name) for name in MEASURES))
     )
@@ -187,7 +200,7 @@ def _figures(routed: DataFrame, model: MetricModel, star: DataFrame) -> DataFram
         "wording",
         "metric",
         *period,
-        F.nullif("breakdown", F.lit(_EVERYTHING)).alias("breakdown"),
+        *(F.nullif(name, F.lit(_EVERYTHING)).alias(name) for name in ("segment", "breakdown")),
         "breakdown_value",
         choose("metric", {name: F.col(name).cast("double") for name in metrics}).alias("metric_value"),
     )

@@ -50,23 +50,18 @@ def impossible_travel(logins: DataFrame, locations: DataFrame, max_kmh: int = 90
     """Sign-ins too far from the user's previous one. Hops under `min_km` may be mere location error."""
     successes = logins.where((F.col("is_success") == "YES") & F.isnotnull("user_name"))
     located = with_location(successes, "client_ip", locations)
-    located = located.select("event_id", "user_name", "event_timestamp", "place")
+    located = located.select("event_id", "user_name", "event_timestamp", "place").distinct()
     login = F.struct("event_id", "event_timestamp", "place")
     hops = previous_value(located, ["user_name"], ["event_timestamp", "event_id"], login, "previous")
     gap = whole_steps(F.col("event_timestamp") - F.col("previous.event_timestamp"), MICROSECOND) / 1e6
-    # A repeated row directly follows its original, so this condition drops the copies without a shuffle.
-    return (
-        hops.where(F.col("previous.event_id") != F.col("event_id"))
-        .select(
-            "event_id",
-            "user_name",
-            "event_timestamp",
-            F.col("previous.event_id").alias("previous_event_id"),
-            great_circle_km(F.col("previous.place"), F.col("place")).alias("distance_km"),
-            gap.alias("gap_seconds"),
-        )
-        .where((F.col("distance_km") >= min_km) & (F.col("distance_km") * 3600 > F.col("gap_seconds") * max_kmh))
-    )
+    return hops.select(
+        "event_id",
+        "user_name",
+        "event_timestamp",
+        F.col("previous.event_id").alias("previous_event_id"),
+        great_circle_km(F.col("previous.place"), F.col("place")).alias("distance_km"),
+        gap.alias("gap_seconds"),
+    ).where((F.col("distance_km") >= min_km) & (F.col("distance_km") * 3600 > F.col("gap_seconds") * max_kmh))
 
 
 def transfer_spikes(queries: DataFrame, factor: int = 3, baseline_days: int = 7) -> DataFrame:

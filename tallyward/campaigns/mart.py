@@ -29,9 +29,9 @@ def build_mart(facts: DataFrame, campaigns: DataFrame, clients: DataFrame, today
     spark = facts.sparkSession
     run_together(
         spark,
-        partial(check_table, clients, "dim_client", "client_id", ["client_id", "client_name", "vertical", "tier"]),
-        partial(check_table, campaigns, "dim_campaign", "campaign_id", campaigns.columns),
-        partial(check_table, facts, "fact_daily_performance", "perf_id", facts.columns),
+        partial(check_table, clients, "dim_client", "client_id", ["client_comment", "data_region", "contact_email"]),
+        partial(check_table, campaigns, "dim_campaign", "campaign_id"),
+        partial(check_table, facts, "fact_daily_performance", "perf_id"),
     )
     campaigns = with_current_status(campaigns, today)
     tables = {

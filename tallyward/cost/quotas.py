@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyward.cost.attribution import warehouse_charges
 from tallyward.functions.columns import choose
-from tallyward.functions.numbers import CREDITS, credit_sum
+from tallyward.functions.numbers import CREDITS, credit_sum, percent
 from tallyward.functions.times import Period, moment, span
 from tallyward.operators.joins import lookup
 from tallyward.operators.ranking import first_per_key
@@ -116,6 +116,21 @@ def fired_triggers(charges: DataFrame, monitors: Sequence[Monitor] = MONITORS) -
     )
 
 
+def current_usage(charges: DataFrame, now: datetime, monitors: Sequence[Monitor] = MONITORS) -> DataFrame:
+    """Each monitor that has a charge in its running cycle, with its quota and what is left of it."""
+    time = F.col("start_time")
+    running_cycle = choose("monitor_name", {monitor.name: monitor.cycle_start(moment(now)) for monitor in monitors})
+    quota = choose("monitor_name", {monitor.name: monitor.quota for monitor in monitors})
+    return (
+        monitored_charges(charges.where((time >= moment(now - _LONGEST_CYCLE)) & (time < moment(now))), monitors)
+        .where(F.col("cycle_start") == running_cycle)
+        .groupBy(*CYCLE_KEY)
+        .agg(quota.alias("credit_quota"), credit_sum("credits_used").alias("used_credits"))
+        .withColumn("remaining_credits", F.greatest(quota - F.col("used_credits"), F.lit(0)))
+        .withColumn("used_pct", percent("used_credits", quota, 1))
+    )
+
+
 def warehouse_states(charges: DataFrame, now: datetime, monitors: Sequence[Monitor] = MONITORS) -> DataFrame:
     """Whether each warehouse may run now. Its own monitor and the account's can each suspend it.
 

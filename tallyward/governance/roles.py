@@ -61,6 +61,14 @@ def effective_roles(users: DataFrame, grants: DataFrame) -> DataFrame:
     return paths.groupBy("user_name", "role_name").agg(F.min("depth").alias("depth"))
 
 
+def role_holders(users: DataFrame, grants: DataFrame, watched: Sequence[str]) -> DataFrame:
+    """Each `held_through` role that gives its users one of the `watched` roles, and how many users that is."""
+    names = literal_rows(grants.sparkSession, [(role, role) for role in watched], "role_name string, watched string")
+    members = _direct_roles(users, grants).groupBy("holder").agg(F.count_distinct("user_name").alias("user_count"))
+    routes = _pass_up(names, inheritance(grants)).join(members, "holder")
+    return routes.select(F.col("watched").alias("role_name"), F.col("holder").alias("held_through"), "user_count")
+
+
 def revoke_impact(users: DataFrame, grants: DataFrame, requests: DataFrame, revoked: Column) -> DataFrame:
     """The roles that each user would lose with the `revoked` grants, beside the user's number of model calls."""
     before, after = run_together(

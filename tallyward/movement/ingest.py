@@ -9,7 +9,7 @@ from tallyward.functions import json_values
 from tallyward.operators.joins import lookup
 from tallyward.sources.staged import json_records, rejected_lines
 from tallyward.sources.stored import StoredTable
-from tallyward.sources.workspace import run_together
+from tallyward.sources.workspace import materialize, run_together
 
 SESSION = {
     "session_id": json_values.integer,
@@ -40,7 +40,7 @@ def ingest_sessions(lines: DataFrame, output_dir: str) -> DataFrame:
     def finish_last_claim() -> None:
         number = claims.last_load()
         if number > min(quarantine.last_load(), sessions.last_load()):
-            records = _checked(lookup(lines, claims.read_load(number), ["file_path"], "left_semi"))
+            records = materialize(_checked(lookup(lines, claims.read_load(number), ["file_path"], "left_semi")))
             run_together(
                 spark,
                 partial(quarantine.append, rejected_lines(records, F.col("fault")), number),
@@ -54,12 +54,14 @@ def ingest_sessions(lines: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _checked(lines: DataFrame) -> DataFrame:
-    return json_records(lines, "sessions", SESSION).withColumn(
-        "fault",
+    """The parsed lines with their `fault`. Only a faulty line keeps its text."""
+    fault = (
         F.when(~F.col("is_readable"), "not one complete JSON object")
         .when(F.isnull("session_id"), "session_id is not an integer")
-        .when(F.isnull("created_on"), "created_on is not an ISO time"),
+        .when(F.isnull("created_on"), "created_on is not an ISO time")
     )
+    text = F.when(fault.isNotNull(), F.col("line_text"))
+    return json_records(lines, "sessions", SESSION).withColumns({"fault": fault, "line_text": text})
 
 
 def _merged(records: DataFrame, sessions: StoredTable) -> DataFrame:

@@ -14,6 +14,7 @@ from tallyward.functions.times import moment
 from tallyward.movement.feeds import Feed
 from tallyward.operators.joins import lookup
 from tallyward.operators.ordered import number_batches
+from tallyward.operators.ranking import first_per_key
 from tallyward.sources.stored import StoredTable
 
 
@@ -38,7 +39,7 @@ def drain_by_time(source: DataFrame, feed: Feed, landing: StoredTable) -> None:
     """Land everything after the stored checkpoint, cut into the feed's numbered batches.
 
     The checkpoint is a time and an id, so rows that share a time are not lost at a batch's edge. All
-    batches come from one distributed sort rather than from one query each.
+    batches come from one distributed sort of just these two columns, rather than from one query each.
     """
     time, row_id = F.col(feed.time_column), F.col(feed.id_column)
     checkpoint = landing.bookmark()
@@ -51,8 +52,9 @@ def drain_by_time(source: DataFrame, feed: Feed, landing: StoredTable) -> None:
         return {"time": last[0].isoformat(), "id": last[1], "batch_no": last[2]} if last else checkpoint
 
     first_batch = checkpoint["batch_no"] + 1 if checkpoint else 1
-    batches = number_batches(source, [feed.time_column, feed.id_column], feed.pull_batch_rows, first_batch)
-    landing.append(batches, bookmark=next_checkpoint)
+    batches = number_batches(source.select(time, row_id).distinct(), [time, row_id], feed.pull_batch_rows, first_batch)
+    once_each = first_per_key(source, [feed.id_column], [time])
+    landing.append(once_each.join(batches.drop(feed.time_column), feed.id_column), bookmark=next_checkpoint)
 
 
 def batch_summary(landed: DataFrame, feed: Feed) -> DataFrame:

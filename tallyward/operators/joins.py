@@ -34,16 +34,16 @@ def salted_join(
 
     Such a key yields far more rows than it reads, which adaptive execution cannot see.
     """
-    left, right = spread_over_grid(left, right, key, rows_per_cell)
+    left, right = spread_over_grid(left, right, key, (rows_per_cell, rows_per_cell))
     return left.join(right, [*key, *GRID_CELL], how).drop(*GRID_CELL)
 
 
 def spread_over_grid(
-    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_cell: int
+    left: DataFrame, right: DataFrame, key: Sequence[str], cell_shape: tuple[int, int]
 ) -> tuple[DataFrame, DataFrame]:
     """Add the `GRID_CELL` columns to both sides, so that each two rows of a key meet in exactly one cell.
 
-    A heavy key is laid out as a grid with about `rows_per_cell` rows of either side per cell: a left
+    A heavy key is laid out as a grid whose cells hold about `cell_shape` left and right rows: a left
     row goes to all cells of one grid row, and a right row to all of one grid column.
     """
     left_counts, right_counts = (
@@ -53,7 +53,7 @@ def spread_over_grid(
     cells = F.col("_row") * F.col("_column")
     grids = F.broadcast(
         left_counts.join(right_counts, list(key))
-        .withColumns({axis: F.ceil(F.col(axis) / rows_per_cell) for axis in GRID_CELL})
+        .withColumns({axis: F.ceil(F.col(axis) / size) for axis, size in zip(GRID_CELL, cell_shape)})
         .where(cells > 1)
         .orderBy(cells.desc(), *key)
         .limit(MAX_SALTED_KEYS)

@@ -19,19 +19,20 @@ from tallyward.sources.workspace import materialize
 
 def number_rows(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number each key's rows from 1, or all rows if `key` is empty."""
-    return _numbered(_place(rows, key, order), key, name).select(*rows.columns, name)
+    placed = _place(rows, key, order)
+    stretches = placed.groupBy("_range", *key).agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
+    before = F.zeroifnull(F.sum("_size").over(_earlier_ranges(key)))
+    # Places are consecutive within a range, so a key's numbers there are its places plus one shift.
+    # Without a key that makes just one row per range.
+    shifts = stretches.select("_range", *key, (before + 1 - F.col("_first")).alias("_shift"))
+    shifted = lookup(placed, shifts if key else F.broadcast(shifts), ["_range", *key], match_nulls=True)
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
-def number_batches(rows: DataFrame, order: Sequence[str], size: int, first: int = 1) -> DataFrame:
-    """Cut the distinct rows, in ascending order, into batches of `size`, and add their `batch_no`."""
-    if rows.sparkSession.conf.get("spark.sql.requireAllClusterKeysForDistribution") == "true":
-        ranged = rows.distinct().repartitionByRange(*order)
-    else:
-        # Copies fall into the same range, so Spark drops them there without a second shuffle.
-        ranged = rows.repartitionByRange(*order).distinct()
-    numbered = _numbered(_pin(ranged.sortWithinPartitions(*order)), [], "_number")
-    batch = F.call_function("div", F.col("_number") - 1, F.lit(size)) + first
-    return numbered.select(*rows.columns, batch.alias("batch_no"))
+def number_batches(rows: DataFrame, order: Sequence[ColumnOrName], size: int, first: int = 1) -> DataFrame:
+    """Cut the rows, in order, into batches of `size`, and add their `batch_no`."""
+    batch = F.call_function("div", F.col("batch_no") - 1, F.lit(size)) + first
+    return number_rows(rows, [], order, "batch_no").withColumn("batch_no", batch)
 
 
 def previous_value(
@@ -77,25 +78,12 @@ def trailing_sum(
 
 
 def _place(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    return _pin(rows.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order))
-
-
-def _pin(ranges: DataFrame) -> DataFrame:
     """Write down each row's range and place. The bounds are sampled, and would differ in a second evaluation."""
+    ranges = rows.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order)
     positions = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     return materialize(ranges.withColumns(positions))
 
 
-def _numbered(placed: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """Places are consecutive within a range, so a key's numbers there are its places plus one shift."""
-    stretches = placed.groupBy("_range", *key).agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
-    before = F.zeroifnull(F.sum("_size").over(_earlier_ranges(key)))
-    shifts = stretches.select("_range", *key, (before + 1 - F.col("_first")).alias("_shift"))
-    # Without a key there is just one shift per range.
-    shifted = lookup(placed, shifts if key else F.broadcast(shifts), ["_range", *key], match_nulls=True)
-    return shifted.withColumn(name, F.col("_place") + F.col("_shift"))
-
-
 def _with_carry(
     placed: DataFrame, key: Sequence[str], summary: Column, accumulate: Callable[[Column], Column]
 ) -> DataFrame:

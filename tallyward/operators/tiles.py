@@ -19,11 +19,14 @@ SCORE_PLACES = 6
 Ranker = Callable[[pa.Array, pa.Array, int], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
 
-def best_per_tile(probes: DataFrame, items: DataFrame, ranker: Ranker, limit: int, tile_side: int = 32768) -> DataFrame:
+def best_per_tile(
+    probes: DataFrame, items: DataFrame, ranker: Ranker, limit: int, tile_shape: tuple[int, int]
+) -> DataFrame:
     """Match `(scope, probe_id, probe)` with `(scope, item_id, item)` rows of the same scope.
 
     Returns `(scope, probe_id, item_id, score)` candidates that include each probe's best `limit`
     items of each scope, by score to `SCORE_PLACES` decimals descending and then by `item_id`.
+    A tile holds about `tile_shape` probes and items.
     """
 
     def rank_tile(tile_probes: pa.Table, tile_items: pa.Table) -> pa.Table:
@@ -40,7 +43,7 @@ def best_per_tile(probes: DataFrame, items: DataFrame, ranker: Ranker, limit: in
     types = {**dict(probes.dtypes), **dict(items.dtypes), "score": "double"}
     schema = ", ".join(f"{name} {types[name]}" for name in ("scope", "probe_id", "item_id", "score"))
     probe_tiles, item_tiles = (
-        side.groupBy("scope", *GRID_CELL) for side in spread_over_grid(probes, items, ["scope"], tile_side)
+        side.groupBy("scope", *GRID_CELL) for side in spread_over_grid(probes, items, ["scope"], tile_shape)
     )
     return probe_tiles.cogroup(item_tiles).applyInArrow(rank_tile, schema)
 

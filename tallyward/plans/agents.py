@@ -114,4 +114,5 @@ def batch_image_generation(
     """Store an image for every logged question, with a link per request; mere placeholders without a `model`."""
     requests = read_table(spark, data_dir, "agent_requests")
     prompts = requests.select("request_id", F.trim("question").alias("prompt")).where(F.col("prompt") != "")
-    return images.generate_images(prompts, model or images.placeholder_model(), destination(spark, output_dir))
+    output_dir = destination(spark, output_dir) + ("" if model else "/placeholders")
+    return images.generate_images(prompts, model or images.placeholder_model(), output_dir)

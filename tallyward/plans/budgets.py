@@ -10,6 +10,7 @@ from tallyward.cost.budgets import Budget
 from tallyward.functions.times import Period
 from tallyward.plans.cost import REQUESTS_WITH_TOKENS
 from tallyward.plans.defaults import NOW, destination
+from tallyward.plans.sql_parts import exact_ratio
 from tallyward.sources.stored import write_table
 from tallyward.sources.tables import read_table, read_tables
 
@@ -92,6 +93,21 @@ RESOURCE_MONITOR_TRIGGERS_SQL = f"""
     WHERE used * 100 >= quota * threshold_pct GROUP BY 1, 2, 3, 4, 5"""
 
 
+def resource_monitor_usage(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """How much of each credit quota is used and left in the cycle that is running."""
+    return quotas.current_usage(read_table(spark, data_dir, "metering_history"), now)
+
+
+RESOURCE_MONITOR_USAGE_SQL = f"""
+    SELECT account_name, monitor_name, cycle_start, quota AS credit_quota, sum(credits_used) AS used_credits,
+           greatest(quota - used_credits, 0) AS remaining_credits,
+           {exact_ratio("100 * used_credits", "quota", 1)} AS used_pct
+    FROM {MONITORED_CHARGES}
+    WHERE threshold_pct = 100 AND start_time < '2026-06-18 18:00:00'
+      AND cycle_start = if(monitor_name = 'ETL_WEEKLY', DATE '2026-06-15', DATE '2026-06-01')
+    GROUP BY 1, 2, 3, 4"""
+
+
 def warehouse_quota_state(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Whether each warehouse is running, or suspended by its own quota or its account's."""
     return quotas.warehouse_states(read_table(spark, data_dir, "metering_history"), now)

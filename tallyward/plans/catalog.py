@@ -70,6 +70,15 @@ def asset_weekly_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.trailing_users(read_table(spark, data_dir, "access_history"))
 
 
+# The true numbers behind the estimates.
+EXACT_WEEKLY_USERS_SQL = f"""
+    WITH days AS (
+        SELECT DISTINCT object_name, query_start_time::DATE AS read_date, user_name
+        FROM {TABLE_READS} WHERE user_name IS NOT NULL)
+    SELECT object_name, d.read_date, count(DISTINCT w.user_name) AS weekly_users
+    FROM days d JOIN days w USING (object_name) WHERE d.read_date - w.read_date BETWEEN 0 AND 6 GROUP BY 1, 2"""
+
+
 def rank_assets(
     spark: SparkSession, data_dir: str, words: Sequence[str] = ("MART", "INVOICES", "PAYMENTS"), today: date = TODAY
 ) -> DataFrame:
@@ -78,6 +87,16 @@ def rank_assets(
     return popularity.rank_for_search(grants, accesses, definitions.modelled_tables(lines), words, today)
 
 
+# The signals that the ranking weighs.
+ASSET_SIGNALS_SQL = f"""
+    SELECT role_name, object_name,
+           len([w FOR w IN ['MART', 'INVOICES', 'PAYMENTS'] IF contains(object_name, w)])::INT AS relevance,
+           {_IS_MODELLED} AS is_modelled, coalesce(query_count, 0) AS query_count, last_read
+    FROM (SELECT DISTINCT grantee_name AS role_name, upper(object_name) AS object_name FROM role_grants
+          WHERE granted_to = 'ROLE' AND privilege = 'SELECT' AND granted_on = 'TABLE')
+    LEFT JOIN ({ASSET_POPULARITY_SQL}) USING (object_name) WHERE object_name IS NOT NULL"""
+
+
 def definition_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics that are defined in more than one way, with each formula and the teams that use it."""
     return definitions.conflicts(definitions.read_definitions(read_table(spark, data_dir, "stage_lines")))

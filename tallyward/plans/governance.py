@@ -16,6 +16,7 @@ from tallyward.sources.tables import read_table, read_tables
 
 CONSUMER_ROLES = ("GLOBAL_ANALYST", "AMER_ANALYST", "EMEA_ANALYST", "APAC_ANALYST")
 MASK_VIEWER_ROLES = ("DATA_STEWARD", "FINANCE_ADMIN", "GLOBAL_ANALYST")
+WATCHED_ROLES = ("ACCOUNTADMIN", roles.AI_FULL_USER, roles.AI_FUNCTIONS_USER)
 BENCHMARK_POLICY = sharing.AggregationPolicy("client_id", 3, hidden_columns=["campaign_id", "perf_id"])
 
 _MASKED_EMAIL = """
@@ -139,6 +140,24 @@ def effective_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 EFFECTIVE_ROLES_SQL = f"SELECT * FROM {_held_roles_sql()}"
 
 
+def powerful_role_holders(spark: SparkSession, data_dir: str, watched: Sequence[str] = WATCHED_ROLES) -> DataFrame:
+    """Through which of their own roles users come by the admin and AI roles: where a lockdown has to start."""
+    return roles.role_holders(*read_tables(spark, data_dir, "account_users", "role_grants"), watched)
+
+
+POWERFUL_ROLE_HOLDERS_SQL = f"""
+    WITH RECURSIVE routes(role_name, held_through) AS (
+        SELECT name, name FROM unnest({list(WATCHED_ROLES)}) watched(name)
+        UNION SELECT role_name, grantee_name
+        FROM routes JOIN role_grants ON granted_to = 'ROLE' AND granted_role = held_through)
+    SELECT role_name, held_through, count(*) AS user_count
+    FROM routes JOIN (
+        SELECT user_name, 'PUBLIC' AS held_through FROM account_users
+        UNION SELECT user_name, granted_role
+        FROM account_users JOIN role_grants ON granted_to = 'USER' AND grantee_name = user_name
+    ) USING (held_through) GROUP BY 1, 2"""
+
+
 def function_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AI functions and models that each user would keep once PUBLIC has lost its default AI access."""
     users, grants = read_tables(spark, data_dir, "account_users", "role_grants")

@@ -152,13 +152,17 @@ def _rehearsal_receiver(events: list[str]) -> list[bool]:
 def findings_push(
     spark: SparkSession,
     data_dir: str,
-    send: push.Sender = _rehearsal_receiver,
+    send: push.Sender | None = None,
     now: datetime = NOW,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Offer the recent open findings to a log receiver and record the accepted ones; a rehearsal without `send`."""
+    """Offer the recent open findings to a log receiver and record the accepted ones; a rehearsal without `send`.
+
+    A rehearsal keeps its records in a folder of their own, so a real run still sends those findings.
+    """
+    output_dir = destination(spark, output_dir) + ("" if send else "/rehearsal")
     findings = open_scanner_findings(read_table(spark, data_dir, "stage_lines"), now)
-    return push.push_findings(findings, send, destination(spark, output_dir)).attempts.select(
+    return push.push_findings(findings, send or _rehearsal_receiver, output_dir).attempts.select(
         "finding_id", "batch_no", "event_time", "detection_name", "severity", "user_name", "details", "delivered"
     )
 

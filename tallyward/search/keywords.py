@@ -40,7 +40,7 @@ class Bm25:
     small_index: int = 4096
     broad_matches: int = 64
     broad_share: float = 1 / 4096
-    tile_side: int = 32768
+    tile_shape: tuple[int, int] = (16384, 32768)
 
     def search(self, index: SearchIndex, requests: DataFrame, limit: int) -> DataFrame:
         """`(request_id, result_rank, doc_id, score)` for each `question`, over an undivided index."""
@@ -88,7 +88,7 @@ class Bm25:
         documents = lookup(members, broad.select("scope").distinct(), ["scope"], "left_semi").select(
             "scope", F.col("doc_id").alias("item_id"), F.struct("doc_length", "term_counts").alias("item")
         )
-        tiled = best_per_tile(broad, documents, partial(_rank_tile, self.k1, self.b), limit, self.tile_side)
+        tiled = best_per_tile(broad, documents, partial(_rank_tile, self.k1, self.b), limit, self.tile_shape)
         return joined.unionByName(tiled.withColumnRenamed("item_id", "doc_id"))
 
     def _summed(self, matches: DataFrame) -> DataFrame:

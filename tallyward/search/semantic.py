@@ -23,6 +23,8 @@ DIMENSIONS = 16
 # Bounds the cell centres, which every task holds.
 MAX_CELLS = 65536
 
+_TILE_SHAPE = (4096, 32768)
+
 
 def nearest_permitted(
     documents: DataFrame,
@@ -43,8 +45,8 @@ def nearest_permitted(
     pairs = lookup(probes, lookup(items, large, ["scope"], "left_anti"), ["scope"], "inner")
     scores = pairs.select("scope", "probe_id", "item_id", dot("probe", "item", dimensions).alias("score"))
     if not large.isEmpty():
-        many = lookup(items, large, ["scope"], "left_semi")
-        scores = scores.union(best_per_tile(lookup(probes, large, ["scope"], "left_semi"), many, _rank_tile, limit))
+        probes, items = (lookup(side, large, ["scope"], "left_semi") for side in (probes, items))
+        scores = scores.union(best_per_tile(probes, items, _rank_tile, limit, _TILE_SHAPE))
     return merge_scopes(scores.toDF("scope", "request_id", "doc_id", "score"), limit)
 
 
@@ -95,7 +97,7 @@ def nearest_approximately(
         return rows.withColumn("scope", F.explode(nearest(column)))
 
     probes = in_nearest_cells(_unit_vectors(requests, "request_id", "probe", dimensions), "probe", searched)
-    found = best_per_tile(probes, in_nearest_cells(items, "item", 1), _rank_tile, limit)
+    found = best_per_tile(probes, in_nearest_cells(items, "item", 1), _rank_tile, limit, _TILE_SHAPE)
     found = found.toDF("cell", "request_id", "doc_id", "similarity")
     ranked = top_per_key(found, ["request_id"], [F.desc("similarity"), "doc_id"], limit, "result_rank")
     return ranked.select("request_id", "result_rank", "doc_id", "similarity")

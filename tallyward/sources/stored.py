@@ -27,7 +27,10 @@ _MARKER = "_DONE"
 
 
 class StoredTable:
-    """A table at `path`. With a `key`, appended rows replace all earlier rows that have their key."""
+    """A table at `path`. With a `key`, appended rows replace all earlier rows that have their key.
+
+    The other arguments matter only for writing. The markers record them, so a reader needs just the path.
+    """
 
     def __init__(
         self,
@@ -40,10 +43,12 @@ class StoredTable:
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._key = list(key)
-        self._partition_by = list(partition_by)
-        self._format = file_format
-        self._write_options = dict(write_options or {})
+        self._layout = {
+            "key": list(key),
+            "partition_by": list(partition_by),
+            "format": file_format,
+            "write_options": dict(write_options or {}),
+        }
 
     def last_load(self) -> int:
         """The number of the last finished load; 0 if the table does not exist yet."""
@@ -56,24 +61,18 @@ class StoredTable:
 
     def read(self, schema_if_new: StructType | str | None = None) -> DataFrame:
         """The current rows. A table that does not exist yet reads as empty if its schema is given."""
-        live = self._live()
-        if not live:
-            if schema_if_new is None:
-                raise FileNotFoundError(f"no finished load in {self._folder.path}")
-            return literal_rows(self._spark, [], schema_if_new)
-        rows = self._scan(live)
-        if self._key and len(live) > 1:
-            changed = self._scan(live[1:]).groupBy(*self._key).agg(F.max("load").alias("_last"))
-            rows = lookup(rows, changed, self._key, match_nulls=True)
-            rows = rows.where(F.col("load") == F.coalesce("_last", "load"))
-        return rows.drop("load", "_last")
+        if live := self._live():
+            return self._rows(live)
+        if schema_if_new is None:
+            raise FileNotFoundError(f"no finished load in {self._folder.path}")
+        return literal_rows(self._spark, [], schema_if_new)
 
     def read_load(self, number: int) -> DataFrame:
         """The rows that one finished load brought."""
-        return self._scan([self._loads()[number]]).drop("load")
+        return self._rows([self._loads()[number]])
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, self.last_load() + 1, "full", None)
+        self._write(rows, self.last_load() + 1, "full", None, self._layout)
 
     def append(
         self,
@@ -88,7 +87,7 @@ class StoredTable:
         last = self.last_load()
         if number is not None and number <= last:
             return False
-        self._write(rows, number or last + 1, "more", bookmark)
+        self._write(rows, number or last + 1, "more", bookmark, self._layout)
         return True
 
     def append_missing(self, rows: DataFrame, identity: Sequence[str], number: int | None = None) -> bool:
@@ -97,10 +96,10 @@ class StoredTable:
         return self.append(rows.join(held, list(identity), "left_anti").select(*rows.columns), number)
 
     def compact(self) -> None:
-        """Rewrite many loads as one, keeping the rows, the load number and the bookmark."""
-        if len(self._live()) > 1:
-            bookmark = self.bookmark()
-            self._write(self.read(), self.last_load(), "full", lambda _: bookmark)
+        """Rewrite many loads as one, with the same rows, number and bookmark. A job may append meanwhile."""
+        if len(live := self._live()) > 1:
+            marker = self._marker(live[-1])
+            self._write(self._rows(live), _number(live[-1]), "full", lambda _: marker["bookmark"], marker)
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table now, for readers that do not use this class."""
@@ -111,33 +110,39 @@ class StoredTable:
         live = set(self._live())
         return [path for path in self._folder.find("load=*") if path.rsplit("/", 1)[1] not in live]
 
-    def _write(self, rows: DataFrame, number: int, kind: str, bookmark: Callable | None) -> None:
+    def _write(self, rows: DataFrame, number: int, kind: str, bookmark: Callable | None, layout: dict) -> None:
         name = f"load={number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format(self._format).options(**self._write_options)
-        writer.partitionBy(*self._partition_by).save(f"{self._folder.path}/{name}")
-        value = bookmark(self._scan([name], rows.schema).drop("load")) if bookmark else None
-        marker = {"schema": rows.schema.jsonValue(), "bookmark": value}
+        writer = rows.write.format(layout["format"]).options(**layout["write_options"])
+        writer.partitionBy(*layout["partition_by"]).save(f"{self._folder.path}/{name}")
+        marker = {**layout, "schema": rows.schema.jsonValue()}
+        marker["bookmark"] = bookmark(self._scan([name], marker).drop("load")) if bookmark else None
         self._folder.write_text(f"{name}/{_MARKER}", json.dumps(marker))
 
     def _loads(self) -> dict[int, str]:
         """Finished loads by number. A compaction shares its number with the load that it stands for."""
         names = [path.split("/")[-2] for path in self._folder.find(f"load=*/{_MARKER}")]
-        names.sort(key=lambda name: "-full-" in name)
-        return {int(name.removeprefix("load=").split("-")[0]): name for name in names}
+        return {_number(name): name for name in sorted(names, key=_is_full)}
 
     def _live(self) -> list[str]:
         loads = self._loads()
-        base = max((number for number, name in loads.items() if "-full-" in name), default=0)
+        base = max((number for number, name in loads.items() if _is_full(name)), default=0)
         return [loads[number] for number in sorted(loads) if number >= base]
 
     def _marker(self, name: str) -> dict:
         return json.loads(self._folder.read_text(f"{name}/{_MARKER}"))
 
-    def _scan(self, names: list[str], schema: StructType | None = None) -> DataFrame:
-        schema = schema or StructType.fromJson(self._marker(names[-1])["schema"])
-        reader = self._spark.read.format(self._format).option("basePath", self._folder.path)
-        reader = reader.schema(StructType(list(schema.fields)).add("load", "string"))
-        return reader.load([f"{self._folder.path}/{name}" for name in names]).select(*schema.names, "load")
+    def _rows(self, live: list[str]) -> DataFrame:
+        marker = self._marker(live[-1])
+        rows, key = self._scan(live, marker), marker["key"]
+        if key and len(live) > 1:
+            changed = self._scan(live[1:], marker).groupBy(*key).agg(F.max("load").alias("_last"))
+            rows = lookup(rows, changed, key, match_nulls=True).where(F.col("load") == F.coalesce("_last", "load"))
+        return rows.drop("load", "_last")
+
+    def _scan(self, names: list[str], marker: dict) -> DataFrame:
+        schema = StructType.fromJson(marker["schema"]).add("load", "string")
+        reader = self._spark.read.format(marker["format"]).schema(schema).option("basePath", self._folder.path)
+        return reader.load([f"{self._folder.path}/{name}" for name in names]).select(*schema.names)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -152,3 +157,11 @@ def write_tables(output_dir: str, tables: Mapping[str, DataFrame]) -> dict[str,
     spark = next(iter(tables.values())).sparkSession
     writes = (partial(write_table, rows, f"{output_dir}/{name}") for name, rows in tables.items())
     return dict(zip(tables, run_together(spark, *writes)))
+
+
+def _number(load: str) -> int:
+    return int(load.removeprefix("load=").split("-")[0])
+
+
+def _is_full(load: str) -> bool:
+    return "-full-" in load

@@ -13,8 +13,8 @@ class InvalidInput(ValueError):
     """An input table breaks its declared schema or constraints."""
 
 
-def check_table(rows: DataFrame, name: str, unique: str, required: Sequence[str]) -> None:
-    """Raise unless the rows have the declared columns of table `name`, unique ids and no missing values."""
+def check_table(rows: DataFrame, name: str, unique: str, optional: Sequence[str] = ()) -> None:
+    """Raise unless the rows have table `name`'s declared columns, unique ids, and nulls only where `optional`."""
     found = dict(rows.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
     misfits = [
@@ -25,7 +25,7 @@ def check_table(rows: DataFrame, name: str, unique: str, required: Sequence[str]
     if misfits:
         raise InvalidInput(f"{name}: {'; '.join(misfits)}")
 
-    faults = {f"null {column}": F.count_if(F.isnull(column)) for column in required}
+    faults = {f"null {column}": F.count_if(F.isnull(column)) for column in declared if column not in optional}
     faults[f"a repeated {unique}"] = F.count("*") - 1
     per_id = rows.groupBy(unique).agg(*(count.alias(fault) for fault, count in faults.items()))
     totals = per_id.agg(*(F.sum(fault).alias(fault) for fault in faults)).first().asDict()

@@ -1,7 +1,9 @@
 """Starting streams, and replaying a stored log through one."""
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 from tallyward.functions.times import epoch_micros
 from tallyward.sources.files import Folder
 
+_ROWS_PER_STATE_PARTITION = 500_000
+
 
 class StreamingJob(Protocol):
     """A job keeps its tables and checkpoints in `output_dir`, and resumes from there whenever it is started."""
@@ -72,23 +76,46 @@ def replay(log: DataFrame, arrival: str, job: StreamingJob, batches: int = 3) ->
     """
     spark = log.sparkSession
     area = Folder(spark, f"{job.output_dir}/backfill")
-    if not area.find("split"):
+    if not area.find("split.json"):
         time = epoch_micros(arrival)
-        first, last = log.agg(F.zeroifnull(F.min(time)), F.zeroifnull(F.max(time))).first()
+        rows, first, last = log.agg(F.count("*"), F.zeroifnull(F.min(time)), F.zeroifnull(F.max(time))).first()
         stretch = F.call_function("div", (time - first) * batches, F.lit(last - first + 1))
-        name = f"waiting-{uuid.uuid4().hex}"
-        log.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(f"{area.path}/{name}")
+        folder = f"waiting-{uuid.uuid4().hex}"
+        log.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(f"{area.path}/{folder}")
         area.create("landed")
-        area.write_text("split", name)
+        area.write_text("split.json", json.dumps([folder, rows]))
 
+    folder, rows = json.loads(area.read_text("split.json"))
     stream = read_files(spark, f"{area.path}/landed", log.schema)
-    folder = area.read_text("split")
+
+    def take_in() -> None:
+        with _state_sized_for(spark, rows):
+            queries = job.start(stream)
+        finish(queries)
+
     waiting = sorted(int(path.rsplit("=", 1)[1]) for path in area.find(f"{folder}/stretch=*"))
     if area.find("landed/*") or not waiting:
-        finish(job.start(stream))
+        take_in()
     for number in waiting:
         area.move(f"{folder}/stretch={number}", f"landed/{number}")
-        finish(job.start(stream))
+        take_in()
+
+
+@contextmanager
+def _state_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Streams started here get no more state partitions than the cores or the rows call for.
+
+    A stream takes the number from the shuffle setting when it first starts. Adaptive execution cannot
+    merge state partitions later, and each of them writes files in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_PARTITION)
+    spark.conf.set(setting, min(int(configured), needed))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
 
 
 def _start(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:

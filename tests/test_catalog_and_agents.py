@@ -2,6 +2,7 @@
 
 import itertools
 import zlib
+from collections import Counter
 from datetime import date, timedelta
 
 import pandas as pd
@@ -13,20 +14,16 @@ from tallyward.catalog import descriptions, popularity
 from tallyward.metrics.definitions import campaign_model
 from tallyward.operators.inference import BatchModel
 from tallyward.plans import agents, catalog
+from tallyward.plans.campaigns import CAMPAIGN_MART_BUILD_SQL
 from tallyward.plans.defaults import NOW, TODAY
-from tallyward.plans.sql_parts import STAR, TABLE_READS
 from tallyward.search.index import SearchIndex
 from tallyward.sources.stored import StoredTable
 from tallyward.sources.tables import literal_rows
-from tests.support import assert_same_rows, input_rows, rows_of, run_sql, staged, stored, table
+from tests.support import assert_matches_sql, assert_same_rows, input_rows, rows_of, run_sql, staged, stored, table
 
 
 def test_weekly_users_of_odd_rows_are_exact(spark, odd_dir):
-    reads = f"(SELECT *, query_start_time::DATE AS day FROM {TABLE_READS} WHERE user_name IS NOT NULL)"
-    exact = f"""
-        SELECT object_name, a.day, count(DISTINCT b.user_name) FROM {reads} a JOIN {reads} b USING (object_name)
-        WHERE a.day - b.day BETWEEN 0 AND 6 GROUP BY 1, 2"""
-    assert rows_of(catalog.asset_weekly_users_approx(spark, odd_dir)) == rows_of(run_sql(odd_dir, exact))
+    assert_matches_sql(catalog.asset_weekly_users_approx(spark, odd_dir), odd_dir, catalog.EXACT_WEEKLY_USERS_SQL)
 
 
 def test_weekly_users_of_a_much_read_table_are_close(spark):
@@ -42,13 +39,7 @@ def test_weekly_users_of_a_much_read_table_are_close(spark):
 
 def test_a_table_that_is_better_on_every_signal_ranks_first(spark, odd_dir):
     ranked = rows_of(catalog.rank_assets(spark, odd_dir))
-    signals = f"""
-        SELECT grantee_name, name, contains(name, 'MART')::INT + contains(name, 'INVOICES')::INT
-               + contains(name, 'PAYMENTS')::INT, name = 'DB.MART.INVOICES', count(query_id), max(query_start_time)
-        FROM (SELECT DISTINCT grantee_name, upper(object_name) AS name FROM role_grants
-              WHERE granted_to = 'ROLE' AND privilege = 'SELECT' AND granted_on = 'TABLE' AND name IS NOT NULL)
-        LEFT JOIN {TABLE_READS} ON object_name = name GROUP BY 1, 2"""
-    assert [row[:-1] for row in ranked] == rows_of(run_sql(odd_dir, signals))
+    assert [row[:-1] for row in ranked] == rows_of(run_sql(odd_dir, catalog.ASSET_SIGNALS_SQL))
     for _, rows in itertools.groupby(ranked, lambda row: row[0]):
         by_rank = {row[-1]: (*row[2:5], row[5] or NOW.min) for row in rows}
         assert sorted(by_rank) == list(range(1, len(by_rank) + 1))
@@ -82,8 +73,8 @@ def test_descriptions_say_what_the_logs_show(spark):
 
 def test_descriptions_count_the_readers_of_odd_rows(spark, odd_dir):
     tables = catalog.catalog_descriptions(spark, odd_dir).where("column_name IS NULL AND reader_count > 0")
-    exact = run_sql(odd_dir, f"SELECT object_name, count(DISTINCT user_name) FROM {TABLE_READS} GROUP BY 1")
-    assert rows_of(tables, "object_name", "reader_count") == rows_of(exact)
+    exact = run_sql(odd_dir, catalog.ASSET_POPULARITY_SQL)
+    assert rows_of(tables, "object_name", "reader_count") == rows_of(exact, "object_name", "user_count")
 
 
 def test_questions_are_routed_to_figures_documents_or_both(spark):
@@ -96,10 +87,11 @@ def test_questions_are_routed_to_figures_documents_or_both(spark):
     ]
     names = ("client_id", "channel_name", "perf_date", "spend", "clicks")
     facts = table(spark, "fact_daily_performance", [dict(zip(names, row), campaign_id=1) for row in deliveries])
-    star = join_dimensions(facts, table(spark, "dim_campaign", [{"campaign_id": 1}]), clients)
+    star = join_dimensions(facts, table(spark, "dim_campaign", [{"campaign_id": 1, "status": "Completed"}]), clients)
     texts = [(1, "Acme", "First", "spend brief"), (2, "Acme, Ltd", "Second", "the brief on loyalty")]
     corpus = literal_rows(spark, texts, "doc_id bigint, client_name string, title string, content_text string")
     questions = ["List cost per click per channel in May.", "ACME ltd: spend, and the brief?", "loyalty", "???", None]
+    questions += ["How has Display spend trended by quarter?", "Which clients are pacing badly?"]
     requests = table(spark, "agent_requests", [{"request_id": n, "question": text} for n, text in enumerate(questions)])
 
     index = SearchIndex.build(corpus, ["title", "client_name"])
@@ -112,19 +104,24 @@ def test_questions_are_routed_to_figures_documents_or_both(spark):
         (1, "BOTH", "Acme, Ltd", "m_spend", None, 35.0, None),
         (2, "DOCUMENTS", None, None, None, None, "Second"),
         (3, "DOCUMENTS", None, None, None, None, None),
+        (5, "METRICS", None, "m_spend", "2026-04-01", 10.0, None),
+        (6, "METRICS", None, None, None, None, None),
     ]
 
 
 def test_every_odd_question_is_answered_with_the_true_figures(spark, odd_dir):
     found = agents.agent_question_answers(spark, odd_dir).toArrow()
-    asked = {(row["request_id"],) for row in input_rows(odd_dir, "agent_requests") if row["question"] is not None}
-    assert set(rows_of(found, "request_id")) == asked
-    exact = f"""
-        SELECT request_id, channel_name, sum(spend)::DOUBLE FROM agent_requests, {STAR}
-        WHERE question = 'Spend per channel in May?' AND perf_date BETWEEN '2026-05-01' AND '2026-05-31'
-        GROUP BY 1, 2"""
-    figures = [row for row in rows_of(found, "request_id", "breakdown_value", "metric_value") if row[1]]
-    assert_same_rows(figures, rows_of(run_sql(odd_dir, exact)))
+    asked = {row["request_id"]: row["question"] for row in input_rows(odd_dir, "agent_requests")}
+    assert set(rows_of(found, "request_id")) == {(number,) for number in asked if asked[number] is not None}
+
+    facts, may_spend = run_sql(odd_dir, CAMPAIGN_MART_BUILD_SQL), Counter()
+    for month, channel, spend in rows_of(facts, "perf_month", "channel_name", "spend"):
+        if month == date(2026, 5, 1):
+            may_spend[channel] += spend
+    askers = [number for number in asked if asked[number] == "Spend per channel in May?"]
+    figures = [row for row in rows_of(found, "request_id", "breakdown_value", "metric_value") if row[0] in askers]
+    assert figures
+    assert_same_rows(figures, [(n, channel, float(spend)) for n in askers for channel, spend in may_spend.items()])
 
 
 def test_what_could_not_be_scored_is_reported(spark):
@@ -183,7 +180,7 @@ def test_a_prompt_is_drawn_once_and_a_failed_one_is_tried_again(spark, tmp_path)
 
     second = images.generate_images(prompts, images.placeholder_model(), str(tmp_path))
     links = dict(rows_of(second, "id", "image_link"))
-    drawn = dict(rows_of(StoredTable(spark, tmp_path / "images", key=["image_id"]).read(), "image_id", "png"))
+    drawn = dict(rows_of(StoredTable(spark, tmp_path / "images").read(), "image_id", "png"))
     dog, same_dog, cat = (drawn[links[number].split("#")[1]] for number in (1, 2, 3))
     assert dog == same_dog == b"dog" and len(drawn) == 2
     assert cat.startswith(b"\x89PNG") and len(zlib.decompress(cat[cat.index(b"IDAT") + 4 :])) == 32 * (1 + 32 * 3)

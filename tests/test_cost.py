@@ -122,6 +122,14 @@ def test_forecast_beats_the_straight_line_on_a_month_it_has_not_seen(spark, data
     assert accounts == len(rows) and reported_model_error < reported_line_error
 
 
+def test_forecast_learns_that_an_early_spike_does_not_go_on(spark):
+    days = [datetime(2025, 9, 1) + timedelta(days) for days in range(273)]
+    spikes = [(day, 300) for day in days if day.day == 3 and day.month % 2]
+    charges = charges_of(spark, *((day, 10) for day in days), *spikes)
+    [(_, so_far, predicted, straight_line)] = rows_of(forecast.forecast_month_end(charges, date(2026, 5, 10)))
+    assert (so_far, straight_line) == (400, 1240) and predicted == pytest.approx(610, rel=0.1)
+
+
 def test_forecast_ignores_later_charges(spark, odd_dir):
     charges, through = read_table(spark, odd_dir, "metering_history"), date(2026, 5, 10)
     found = rows_of(forecast.forecast_month_end(charges, through))

@@ -1,5 +1,6 @@
 import json
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -13,10 +14,10 @@ from tallyward.search.index import SearchIndex
 from tallyward.search.keywords import Bm25
 from tallyward.sources.stored import StoredTable
 from tallyward.sources.tables import literal_rows, read_table
-from tests.support import assert_matches_sql, assert_same_rows, input_rows, rows_of, stored, table
+from tests.support import assert_matches_sql, assert_same_rows, input_rows, rows_of, run_sql, stored, table
 
 # Sends the small test corpus down the routes for a large one: some questions to many tiles, the others to a join.
-AS_IF_LARGE = Bm25(small_index=0, broad_matches=6, tile_side=16)
+AS_IF_LARGE = Bm25(small_index=0, broad_matches=6, tile_shape=(8, 16))
 
 
 @pytest.fixture(scope="module")
@@ -104,8 +105,8 @@ def test_filters_nest_deeply():
 
 
 def test_routes_for_a_large_index_give_the_same_ranking(index, corpus, requests, users, odd_dir):
-    unscoped = f"SELECT * EXCLUDE (title) FROM ({plans.SEARCH_TOP_K_SQL})"
-    assert_matches_sql(AS_IF_LARGE.search(index, requests, 5), odd_dir, unscoped)
+    unscoped = AS_IF_LARGE.search(index, requests, 5)
+    assert_same_rows(rows_of(unscoped), rows_of(run_sql(odd_dir, plans.SEARCH_TOP_K_SQL), *unscoped.columns))
     by_account = access.search_all_accounts(index, requests, users, ranking=AS_IF_LARGE)
     assert_matches_sql(by_account, odd_dir, plans.SEARCH_MULTI_ACCOUNT_SQL)
     by_region = access.search_own_boundary(SearchIndex.build(corpus, [], "data_region"), requests, ranking=AS_IF_LARGE)
@@ -221,6 +222,17 @@ def test_classifier_recognises_newer_documents_and_can_be_reused(spark, data_roo
     assert rows_of(again) == rows_of(tagged, "doc_id", "predicted_type", "confidence")
 
 
+def test_classifier_finds_the_one_telling_word_among_noise(spark):
+    draw, cues = random.Random(1), {"brief": "Größe", "client_note": "広告", "creative_copy": "q3"}
+    rows = [
+        {"doc_id": n, "doc_type": kind, "content_text": " ".join([*map(str, draw.sample(range(500), 30)), cues[kind]])}
+        for n, kind in enumerate(draw.choices(list(cues), k=400))
+    ]
+    labelled = table(spark, "doc_revisions", [*rows, {"doc_id": -1, "doc_type": "brief", "content_text": ""}])
+    tagged = classifier.predict(classifier.train(labelled.where("doc_id < 300")), labelled.where("doc_id >= 300"))
+    assert rows_of(tagged, "doc_id", "predicted_type") == [(row["doc_id"], row["doc_type"]) for row in rows[300:]]
+
+
 def test_classifier_gives_equal_texts_equal_tags_and_nothing_untrained(corpus):
     tagged = classifier.predict(classifier.train(corpus, min_chi_square_per_type=0), corpus).join(corpus, "doc_id")
     rows = rows_of(tagged, "content_text", "predicted_type", "confidence")

@@ -20,9 +20,9 @@ def test_appended_rows_replace_those_with_their_key(spark, tmp_path, pairs):
     table.append(pairs(("a", 1), ("a", 2), ("b", 3), (None, 4)))
     table.append(pairs(("a", 5), (None, 6)), bookmark=lambda rows: rows.count())
     expected = [(None, 6), ("a", 5), ("b", 3)]
-    assert rows_of(table.read()) == expected
+    assert rows_of(StoredTable(spark, tmp_path).read()) == expected
 
-    table.compact()
+    StoredTable(spark, tmp_path).compact()
     assert (rows_of(table.read()), table.last_load(), table.bookmark()) == (expected, 2, 2)
     assert len(table.superseded_folders()) == 2
     assert rows_of(spark.read.parquet(*table.current_folders())) == expected
