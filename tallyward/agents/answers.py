@@ -2,7 +2,8 @@
 
 No language model is involved. A question's phrases are joined to the words that the metric model
 declares and to the clients' names. One that names a metric is answered with figures; one that asks
-for reasons or strategy, or names no metric, with documents.
+for reasons or strategy, or names no metric, with documents. A metric word with nothing to apply it
+to may just be a search term, and gets both.
 """
 
 import calendar
@@ -84,17 +85,18 @@ def route_questions(requests: DataFrame, model: MetricModel, clients: DataFrame,
     )
     period = choose("period", {phrase: _as_struct(meant) for phrase, meant in periods.items()})
     period = period.otherwise(_as_struct(Period.last_months(today, 12)))
-    route = F.when(F.isnull("metric"), "DOCUMENTS").when(F.isnull("cue"), "METRICS").otherwise("BOTH")
-    return named.fillna(_EVERYTHING, ["breakdown", "subject"]).select(
+    is_clearly_numeric = F.isnull("cue") & F.coalesce("breakdown", "period", "subject", "segment").isNotNull()
+    route = F.when(F.isnull("metric"), "DOCUMENTS").when(is_clearly_numeric, "METRICS").otherwise("BOTH")
+    return named.select(
         "wording",
         route.alias("route"),
         "subject",
         "metric",
         "breakdown",
-        F.coalesce("segment", choose("metric", DEFAULT_SEGMENTS), F.lit(_EVERYTHING)).alias("segment"),
+        F.coalesce("segment", choose("metric", DEFAULT_SEGMENTS)).alias("segment"),
         period["first"].alias("period_start"),
         period["last"].alias("period_end"),
-    )
+    ).fillna(_EVERYTHING, ["subject", "breakdown", "segment"])
 
 
 def answer_questions(

@@ -31,11 +31,13 @@ ANSWER = {
 
 
 def rubrics(lines: DataFrame) -> DataFrame:
+    """Each question's last rubric."""
     records = json_records(lines, "eval_truth", RUBRIC).dropna(subset="question_id")
     return last_record(records, ["question_id"]).select(*RUBRIC).fillna(False, "must_refuse")
 
 
 def answers(lines: DataFrame) -> DataFrame:
+    """Each run's last answer to each question."""
     records = json_records(lines, "eval_runs", ANSWER).dropna(subset=["run", "question_id"])
     latest = last_record(records, ["run", "question_id"]).select(*ANSWER)
     return latest.fillna(False, "refused").withColumnRenamed("run", "run_name")
@@ -51,6 +53,7 @@ def answers_without_rubric(lines: DataFrame) -> DataFrame:
 
 
 def skipped_lines(lines: DataFrame) -> DataFrame:
+    """The rubric and answer lines that cannot be used, with the reason."""
     reason = F.when(~F.col("is_readable"), "not one JSON object").when(F.isnull("question_id"), "no question_id")
     skipped_rubrics = rejected_lines(json_records(lines, "eval_truth", RUBRIC), reason)
     skipped_answers = rejected_lines(json_records(lines, "eval_runs", ANSWER), reason.when(F.isnull("run"), "no run"))
@@ -84,6 +87,7 @@ def against_baseline(answered: DataFrame, baseline: str = "baseline") -> DataFra
 
 
 def summarise_runs(compared: DataFrame) -> DataFrame:
+    """Each run's success rate, errors, and changes against the baseline."""
     return compared.groupBy("run_name").agg(
         F.count("*").alias("answered"),
         F.count_if("is_correct").alias("correct_count"),

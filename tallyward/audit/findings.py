@@ -39,6 +39,7 @@ def as_findings(hits: DataFrame, detection: str, severity: str, counted: str) ->
 
 
 def run_detections(logins: DataFrame, queries: DataFrame) -> DataFrame:
+    """The findings of the brute-force, reconnaissance and export detections together."""
     found = [
         as_findings(detections.brute_force(logins), "brute_force", "HIGH", "Failed sign-ins"),
         as_findings(detections.reconnaissance(queries), "reconnaissance", "MEDIUM", "Queries on the schema catalog"),

@@ -24,6 +24,7 @@ LOGGED_USER = r"user_id=([A-Z_]+)"
 
 
 def failed_logins(logins: DataFrame, now: datetime, lookback: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Recent failed attempts, newest first."""
     return (
         logins.where((F.col("is_success") == "NO") & within("event_timestamp", now, lookback))
         .select("event_id", "event_timestamp", "user_name", "client_ip", "error_code", "error_message")
@@ -57,6 +58,7 @@ def single_sign_on_logins(
 def privilege_escalations(
     grants: DataFrame, now: datetime, lookback: timedelta = timedelta(days=1), admin_roles: Sequence[str] = ADMIN_ROLES
 ) -> DataFrame:
+    """Recent grants of a powerful privilege or an admin role, newest first."""
     is_powerful = F.col("privilege").isin(*POWERFUL_PRIVILEGES) | F.col("granted_role").isin(list(admin_roles))
     return grants.where(within("created_on", now, lookback) & is_powerful).distinct().orderBy(F.desc("created_on"))
 

@@ -18,11 +18,13 @@ _CAMPAIGN_NAMES = ("campaign_name", "client_name", "channel_name")
 
 
 def roas_by_channel(facts: DataFrame, period: Period) -> DataFrame:
+    """Revenue per unit of spend, best channel first."""
     by_channel = facts.where(period.has_date("perf_date")).groupBy("channel_name")
     return by_channel.agg(_roas()).orderBy(F.desc("roas"), "channel_name")
 
 
 def ctr_by_channel(facts: DataFrame, period: Period) -> DataFrame:
+    """Clicks per hundred impressions, best channel first."""
     return (
         _clickable(facts, period)
         .groupBy("channel_name")
@@ -36,6 +38,7 @@ def ctr_by_channel(facts: DataFrame, period: Period) -> DataFrame:
 
 
 def spend_by_channel(facts: DataFrame, period: Period) -> DataFrame:
+    """Spend, revenue and return, biggest channel first."""
     return (
         facts.where(period.has_date("perf_date"))
         .groupBy("channel_name")
@@ -45,6 +48,7 @@ def spend_by_channel(facts: DataFrame, period: Period) -> DataFrame:
 
 
 def quarterly_trend(facts: DataFrame, channel: str = CONNECTED_TV) -> DataFrame:
+    """One channel's spend, impressions and cost per thousand over all quarters."""
     return (
         facts.where(F.col("channel_name") == channel)
         .groupBy(F.trunc("perf_date", "quarter").alias("perf_quarter"))
@@ -58,6 +62,7 @@ def quarterly_trend(facts: DataFrame, channel: str = CONNECTED_TV) -> DataFrame:
 
 
 def spend_by_objective(facts: DataFrame, campaigns: DataFrame, period: Period) -> DataFrame:
+    """Spend, revenue, return and delivering campaigns, biggest objective first."""
     return (
         _sums(facts.where(period.has_date("perf_date")), ["campaign_id"], "spend", "revenue")
         .join(campaigns, "campaign_id")
@@ -68,6 +73,7 @@ def spend_by_objective(facts: DataFrame, campaigns: DataFrame, period: Period) -
 
 
 def top_clients_by_roas(facts: DataFrame, clients: DataFrame, period: Period, limit: int = 10) -> DataFrame:
+    """The clients with the most revenue per unit of spend."""
     return (
         _sums(facts.where(period.has_date("perf_date")), ["client_id"], "spend", "revenue")
         .join(clients, "client_id")

@@ -31,6 +31,7 @@ def warehouse_days(charges: DataFrame, period: Period) -> DataFrame:
 
 
 def top_warehouses(charges: DataFrame, period: Period, limit: int = 25) -> DataFrame:
+    """The warehouses with the most credits, and on how many days they ran."""
     return (
         warehouse_days(charges, period)
         .groupBy("warehouse_name")

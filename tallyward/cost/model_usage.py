@@ -47,6 +47,7 @@ def with_token_counts(requests: DataFrame) -> DataFrame:
 def recent_calls(
     requests: DataFrame, now: datetime, lookback: timedelta = timedelta(minutes=10), limit: int = 10
 ) -> DataFrame:
+    """The newest calls with their token counts."""
     call = ("request_id", "start_time", "model_name", "user_name", "inference_region")
     return (
         with_token_counts(requests.where(within("start_time", now, lookback)))
@@ -57,6 +58,7 @@ def recent_calls(
 
 
 def tokens_by_model(requests: DataFrame, period: Period) -> DataFrame:
+    """Requests and tokens per model, most input first."""
     return (
         with_token_counts(requests.where(period.has_time("start_time")))
         .groupBy("model_name")
@@ -66,6 +68,7 @@ def tokens_by_model(requests: DataFrame, period: Period) -> DataFrame:
 
 
 def assistant_credits(requests: DataFrame, now: datetime, lookback: timedelta = timedelta(days=7)) -> DataFrame:
+    """Credits and requests per assistant surface and user."""
     return (
         requests.where(F.col("surface").isin(*ASSISTANT_SURFACES) & within("start_time", now, lookback))
         .groupBy("surface", "user_name")

@@ -42,13 +42,12 @@ def long_running(
     limit: int = 25,
     preview_length: int = 200,
 ) -> DataFrame:
+    """The longest successful queries, with where their time went and how their text begins."""
     return (
         _successful(queries)
         .where(period.has_time("start_time") & (F.col("total_elapsed_time") > longer_than // _MILLISECOND))
-        .dropDuplicates(["query_id"])
-        .orderBy(F.desc("total_elapsed_time"), "query_id")
-        .limit(limit)
         .select(
+            "total_elapsed_time",
             "query_id",
             "user_name",
             "warehouse_name",
@@ -61,6 +60,10 @@ def long_running(
             "partitions_total",
             F.substring("query_text", 1, preview_length).alias("query_preview"),
         )
+        .distinct()
+        .orderBy(F.desc("total_elapsed_time"), "query_id")
+        .limit(limit)
+        .drop("total_elapsed_time")
     )
 
 

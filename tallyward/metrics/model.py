@@ -76,6 +76,8 @@ class NamedFilter:
 
 @dataclass(frozen=True)
 class MetricModel:
+    """Names are matched in any case. `default_period` names the filter for requests without a date filter."""
+
     dimensions: Sequence[Dimension]
     metrics: Sequence[Total | Ratio]
     filters: Sequence[NamedFilter] = ()

@@ -6,6 +6,8 @@ from datetime import timedelta
 
 @dataclass(frozen=True)
 class Feed:
+    """An audit log. Rows with the same id are copies."""
+
     name: str
     id_column: str
     time_column: str

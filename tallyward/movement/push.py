@@ -26,6 +26,8 @@ EVENT_FIELDS = ("detection_name", "severity", "user_name", "details", "finding_i
 
 @dataclass(frozen=True)
 class PushReport:
+    """Every offered finding with whether it was `delivered`, and the two counts."""
+
     attempts: DataFrame
     pushed: int
     failed: int
@@ -42,6 +44,12 @@ def as_events(findings: DataFrame, source_type: str = "warehouse:finding") -> Da
     return timed.withColumn("payload", F.to_json(event, {"ignoreNullFields": "false"}))
 
 
+def outbox(findings: DataFrame, batch_size: int = 500) -> DataFrame:
+    """The findings that are not marked as pushed, as events in batches that are numbered from the oldest."""
+    unsent = findings.where(~F.col("pushed")).select("detected_at", *EVENT_FIELDS)
+    return as_events(number_batches(unsent, ["detected_at", "finding_id"], batch_size))
+
+
 def push_findings(findings: DataFrame, send: Sender, output_dir: str, batch_size: int = 500) -> PushReport:
     """Offer each finding that is neither marked nor recorded as pushed, and record the accepted ones.
 
@@ -49,9 +57,8 @@ def push_findings(findings: DataFrame, send: Sender, output_dir: str, batch_size
     `send` raises counts as refused; like any refused finding, it is offered again by the next run.
     """
     tracking = StoredTable(findings.sparkSession, f"{output_dir}/pushed_findings")
-    unsent = findings.where(~F.col("pushed")).select("detected_at", *EVENT_FIELDS)
-    due = unsent.join(tracking.read(unsent.select("finding_id").schema), "finding_id", "left_anti")
-    events = as_events(number_batches(due, ["detected_at", "finding_id"], batch_size))
+    recorded = tracking.read(findings.select("finding_id").schema)
+    events = outbox(findings.join(recorded, "finding_id", "left_anti"), batch_size)
 
     def deliver(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by([("detected_at", "ascending"), ("finding_id", "ascending")])

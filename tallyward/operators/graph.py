@@ -1,7 +1,5 @@
 """Reachability in directed graphs given as `(source, target)` edges. Cycles and repeats are harmless."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +29,30 @@ def shortest_paths(edges: DataFrame, salt_above: int = 100_000) -> DataFrame:
     return paths
 
 
-def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
+def nearest_origins(edges: DataFrame, origins: DataFrame, single_steps: int = 24) -> DataFrame:
     """`(node, depth, origin)` for every other node that a path leads to from a `node` of `origins`.
 
     All origins spread together, breadth first, and a node keeps only its nearest one (the least of
-    equally near ones). The work therefore grows with the edges, not with origins times nodes.
+    equally near ones). The work therefore grows with the edges, not with origins times nodes. What
+    lies deeper than `single_steps` is finished by doubling, so a long chain does not cost a job per edge.
     """
     edges = materialize(edges.select(F.col("source").alias("node"), "target").dropna().distinct())
     start = origins.select("node", F.lit(0).alias("depth"), F.col("node").alias("origin"))
     reached = frontier = materialize(start.distinct())
-    for depth in count(1):
-        steps = lookup(edges, frontier, ["node"], "inner").groupBy(F.col("target").alias("node"))
-        arrivals = steps.agg(F.lit(depth).alias("depth"), F.min("origin").alias("origin"))
-        frontier = materialize(arrivals.join(reached, "node", "left_anti"))
+
+    def advance(routes: DataFrame) -> DataFrame:
+        """The new nodes that `(node, target, length)` routes lead to from the frontier."""
+        arrival = F.struct((F.col("depth") + F.col("length")).alias("depth"), "origin")
+        targets = lookup(routes, frontier, ["node"], "inner").groupBy(F.col("target").alias("node"))
+        return targets.agg(F.min(arrival).alias("first")).select("node", "first.*").join(reached, "node", "left_anti")
+
+    for _ in range(single_steps):
+        frontier = materialize(advance(edges.withColumn("length", F.lit(1))))
         if frontier.isEmpty():
-            return reached.where(F.col("depth") > 0)
+            break
         reached = reached.unionByName(frontier)
+    else:
+        unexplored = lookup(edges, reached.select(F.col("node").alias("target")), ["target"], "left_anti")
+        paths = shortest_paths(unexplored.toDF("source", "target"))
+        reached = reached.unionByName(advance(paths.toDF("node", "target", "length")))
+    return reached.where(F.col("depth") > 0)

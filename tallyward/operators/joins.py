@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # of the work, and is joined whole.
 MAX_SALTED_KEYS = 16384
 
+# The longest side of a grid. Beyond it, cells grow rather than rows being copied more often.
+MAX_GRID_SIDE = 65536
+
 GRID_CELL = ("_row", "_column")
 
 
@@ -50,10 +53,13 @@ def spread_over_grid(
         side.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias(axis))
         for side, axis in zip((left, right), GRID_CELL)
     )
+    sides = {
+        axis: F.least(F.ceil(F.col(axis) / size), F.lit(MAX_GRID_SIDE)) for axis, size in zip(GRID_CELL, cell_shape)
+    }
     cells = F.col("_row") * F.col("_column")
     grids = F.broadcast(
         left_counts.join(right_counts, list(key))
-        .withColumns({axis: F.ceil(F.col(axis) / size) for axis, size in zip(GRID_CELL, cell_shape)})
+        .withColumns(sides)
         .where(cells > 1)
         .orderBy(cells.desc(), *key)
         .limit(MAX_SALTED_KEYS)

@@ -144,6 +144,24 @@ HISTORY_PULL_BY_RISING_TIME_SQL = f"""
     GROUP BY 1, 2"""
 
 
+def findings_outbox(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The JSON events that a push would send, for a receiver that fetches them itself."""
+    findings = open_scanner_findings(read_table(spark, data_dir, "stage_lines"), now)
+    return push.outbox(findings).select("finding_id", "batch_no", "payload")
+
+
+_DUE_FINDINGS = f"""(
+    SELECT *, (row_number() OVER (ORDER BY detected_at, finding_id) - 1) // 500 + 1 AS batch_no,
+           epoch_us(detected_at) // 1000000 AS event_time
+    FROM ({OPEN_FINDINGS_SQL}) WHERE NOT pushed)"""
+
+FINDINGS_OUTBOX_SQL = f"""
+    SELECT finding_id, batch_no,
+           json_object('time', event_time, 'sourcetype', 'warehouse:finding', 'event',
+                       struct_pack(detection_name, severity, user_name, details, finding_id))::VARCHAR AS payload
+    FROM {_DUE_FINDINGS}"""
+
+
 def _rehearsal_receiver(events: list[str]) -> list[bool]:
     """Sends nothing, and refuses every seventh id so that a rehearsal also shows what happens to failures."""
     return [json.loads(event)["event"]["finding_id"] % 7 != 0 for event in events]
@@ -168,10 +186,9 @@ def findings_push(
 
 
 FINDINGS_PUSH_SQL = f"""
-    SELECT finding_id, (row_number() OVER (ORDER BY detected_at, finding_id) - 1) // 500 + 1 AS batch_no,
-           epoch_us(detected_at) // 1000000 AS event_time, detection_name, severity, user_name, details,
+    SELECT finding_id, batch_no, event_time, detection_name, severity, user_name, details,
            finding_id % 7 <> 0 AS delivered
-    FROM ({OPEN_FINDINGS_SQL}) WHERE NOT pushed"""
+    FROM {_DUE_FINDINGS}"""
 
 
 def reassemble_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:

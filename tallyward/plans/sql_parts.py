@@ -71,6 +71,7 @@ def last_line(*key: str) -> str:
 
 
 def ipv4(text: str) -> str:
+    """A dotted address as a number, or null."""
     octets = f"TRY_CAST(string_split({text}, '.') AS BIGINT[])"
     return rf"""(CASE WHEN regexp_full_match({text}, '\d{{1,3}}(\.\d{{1,3}}){{3}}') AND list_max({octets}) < 256
         THEN (({octets}[1] * 256 + {octets}[2]) * 256 + {octets}[3]) * 256 + {octets}[4] END)"""

@@ -91,7 +91,7 @@ def test_questions_are_routed_to_figures_documents_or_both(spark):
     texts = [(1, "Acme", "First", "spend brief"), (2, "Acme, Ltd", "Second", "the brief on loyalty")]
     corpus = literal_rows(spark, texts, "doc_id bigint, client_name string, title string, content_text string")
     questions = ["List cost per click per channel in May.", "ACME ltd: spend, and the brief?", "loyalty", "???", None]
-    questions += ["How has Display spend trended by quarter?", "Which clients are pacing badly?"]
+    questions += ["How has Display spend trended by quarter?", "Which clients are pacing badly?", "loyalty cost"]
     requests = table(spark, "agent_requests", [{"request_id": n, "question": text} for n, text in enumerate(questions)])
 
     index = SearchIndex.build(corpus, ["title", "client_name"])
@@ -106,6 +106,8 @@ def test_questions_are_routed_to_figures_documents_or_both(spark):
         (3, "DOCUMENTS", None, None, None, None, None),
         (5, "METRICS", None, "m_spend", "2026-04-01", 10.0, None),
         (6, "METRICS", None, None, None, None, None),
+        (7, "BOTH", None, None, None, None, "Second"),
+        (7, "BOTH", None, "m_spend", None, 45.0, None),
     ]
 
 

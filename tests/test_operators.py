@@ -110,13 +110,16 @@ def test_shortest_paths_equal_a_breadth_first_search(spark, edges, salt_above):
     assert_same_rows(rows_of(found), expected)
 
 
-def test_each_node_gets_the_least_of_its_nearest_origins(spark, edges):
+@pytest.mark.parametrize("single_steps", [2, 24])
+def test_each_node_gets_the_least_of_its_nearest_origins(spark, edges, single_steps):
     origins, reached = [31, 30, 13, 99], defaultdict(list)
     for origin in origins:
         for node, depth in distances_from(origin, edges).items():
             reached[node].append((depth, origin))
     found = graph.nearest_origins(
-        literal_rows(spark, edges, "source int, target int"), literal_rows(spark, [(n,) for n in origins], "node int")
+        literal_rows(spark, edges, "source int, target int"),
+        literal_rows(spark, [(origin,) for origin in origins], "node int"),
+        single_steps,
     )
     assert_same_rows(rows_of(found), [(node, *min(ways)) for node, ways in reached.items() if node not in origins])
 
