@@ -35,10 +35,11 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join for keys that may have many rows on both sides.
 
-    Such a key yields far more rows than it reads, which adaptive execution cannot see.
+    Such a key yields far more rows than it reads, which adaptive execution cannot see. Neither side is
+    ever broadcast: that would undo the spreading, and Spark's size estimate misses the copied rows.
     """
     left, right = spread_over_grid(left, right, key, (rows_per_cell, rows_per_cell))
-    return left.join(right, [*key, *GRID_CELL], how).drop(*GRID_CELL)
+    return left.join(right.hint("merge"), [*key, *GRID_CELL], how).drop(*GRID_CELL)
 
 
 def spread_over_grid(

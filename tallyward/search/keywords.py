@@ -44,7 +44,9 @@ class Bm25:
 
     def search(self, index: SearchIndex, requests: DataFrame, limit: int) -> DataFrame:
         """`(request_id, result_rank, doc_id, score)` for each `question`, over an undivided index."""
-        return self.search_scopes(index, requests.withColumn("scope", F.lit(WHOLE_CORPUS)), limit).drop("scope")
+        # Spark would fold a bare literal out of the join conditions, and be left with a cross join.
+        searches = requests.withColumn("scope", F.explode(F.lit([WHOLE_CORPUS])))
+        return self.search_scopes(index, searches, limit).drop("scope")
 
     def search_scopes(
         self, index: SearchIndex, searches: DataFrame, limit: int, members: DataFrame | None = None
@@ -59,7 +61,8 @@ class Bm25:
             statistics, matched_on = _term_statistics(SearchIndex(members), ["scope"]), ["scope", "term"]
         else:
             statistics, matched_on = _term_statistics(index, []), ["term"]
-        asked = searches.select("request_id", "scope", F.sort_array(F.array_distinct(terms("question"))).alias("terms"))
+        scope = F.col("scope").cast(members.schema["scope"].dataType)
+        asked = searches.select("request_id", scope, F.sort_array(F.array_distinct(terms("question"))).alias("terms"))
         asked = asked.withColumn("probe_id", F.unhex(F.md5(F.array_join("terms", " "))))
         wanted = asked.select(*_QUESTION, F.explode("terms").alias("term")).distinct()
         wanted = lookup(wanted, statistics, matched_on, "inner")
@@ -80,8 +83,10 @@ class Bm25:
         questions = materialize(sized.select(*_QUESTION, "probe", is_broad.alias("is_broad")))
 
         narrow = questions.where(~F.col("is_broad")).select(*_QUESTION, F.inline("probe"))
-        needed = materialize(narrow.select("scope", "term").distinct())
-        postings = materialize(lookup(_postings(members), needed, ["scope", "term"], "left_semi"))
+        # Hashes are small and do not compress, so Spark's check of their size before a broadcast is a true one.
+        list_id = F.xxhash64("scope", "term")
+        needed = materialize(narrow.select(list_id.alias("needed")).distinct())
+        postings = materialize(_postings(members).join(needed, list_id == F.col("needed"), "left_semi"))
         joined = self._summed(salted_join(narrow, postings, ["scope", "term"]))
 
         broad = questions.where("is_broad")

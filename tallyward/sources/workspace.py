@@ -29,7 +29,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a table in the shared folder, and continue from there.
 
     This cuts the lineage and survives lost executors. Later steps read only the columns they need,
-    and Spark picks their joins by the table's real size.
+    and Spark picks their joins by the size of its files rather than by an estimate.
     """
     path = new_dir(rows.sparkSession, "step")
     rows.write.parquet(path)

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
+        # Makes any join without a condition an error, also in the steps that a job runs on the way.
+        "spark.sql.crossJoin.enabled": "false",
         # Results must not depend on the session's zone, so the tests use one with an odd offset and summer time.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
