@@ -47,14 +47,14 @@ def describe_assets(
 
 
 def _from_reads(accesses: DataFrame, queries: DataFrame) -> DataFrame:
-    """Who reads each table and column, and under which role."""
+    """Who reads each table, and under which roles each table and column is read."""
     logged = accesses.select("query_id", "user_name", F.inline("base_objects_accessed")).distinct()
     reads = logged.join(queries.select("query_id", "role_name").distinct(), "query_id", "left")
     columns_and_table = F.array_union(F.coalesce("column_names", F.array()), F.array(F.lit(None)))
     table, column = F.upper("object_name"), F.upper("column_name")
     return _observe(
         reads.withColumn("column_name", F.explode(columns_and_table)),
-        (table, column, "reader", F.col("user_name")),
+        (table, None, "reader", F.when(column.isNull(), F.col("user_name"))),
         (table, column, "role", F.col("role_name")),
         (table, None, "column", column),
     )

@@ -53,10 +53,12 @@ def roll_up(charges: DataFrame, today: date, output_dir: str, days: Period | Non
     With `days`, only those days are read and replaced; the table keeps the others.
     """
     table = StoredTable(charges.sparkSession, f"{output_dir}/metering_daily", key=["usage_date"])
+    # Sorted files let a report on recent days skip the older ones.
+    rows = daily_billing(charges, days).sortWithinPartitions("usage_date")
     if days:
-        table.append(daily_billing(charges, days))
+        table.append(rows)
     else:
-        table.replace(daily_billing(charges))
+        table.replace(rows)
     daily = table.read()
     reports = {
         "daily_trend": daily_trend(daily, Period.last_days(today, 30)),

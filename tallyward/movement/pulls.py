@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.times import moment
 from tallyward.movement.feeds import Feed
-from tallyward.operators.joins import lookup
 from tallyward.operators.ordered import number_batches
 from tallyward.operators.ranking import first_per_key
 from tallyward.sources.stored import StoredTable
@@ -31,8 +30,8 @@ def pull_by_id(source: DataFrame, id_column: str, landing: StoredTable, start_af
 
 
 def with_checkpoints(landed: DataFrame, id_column: str) -> DataFrame:
-    """Add `checkpoint_after`: where the pull that landed a row left the checkpoint."""
-    return lookup(landed, landed.groupBy("run_no").agg(F.max(id_column).alias("checkpoint_after")), ["run_no"])
+    """Add `checkpoint_after`: where the pull that landed a row left the checkpoint. One row per pull is broadcast."""
+    return landed.join(F.broadcast(landed.groupBy("run_no").agg(F.max(id_column).alias("checkpoint_after"))), "run_no")
 
 
 def drain_by_time(source: DataFrame, feed: Feed, landing: StoredTable) -> None:

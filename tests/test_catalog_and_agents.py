@@ -61,10 +61,11 @@ def test_descriptions_say_what_the_logs_show(spark):
         staged(spark, "column_tags", {"tags.csv": ["header", "D.S.T,EMAIL,PII"]}),
         shouting,
     )
-    read = "Readers: 1, most often ANA. Roles that read it: 1, most often R."
+    roles = "Roles that read it: 1, most often R."
+    read = f"Readers: 1, most often ANA. {roles}"
     expected = [
         "Column C of D.S.U. Sources: 1, chiefly D.S.T.EMAIL.",
-        f"Column EMAIL of D.S.T. Tags: 1, such as PII. Feeds: 1, chiefly D.S.U.C. {read}",
+        f"Column EMAIL of D.S.T. Tags: 1, such as PII. Feeds: 1, chiefly D.S.U.C. {roles}",
         f"Table D.S.T. Known columns: 1, most used EMAIL. Tags: 1, such as PII. Feeds: 1, chiefly D.S.U. {read}",
         "Table D.S.U. Known columns: 1, most used C. Sources: 1, chiefly D.S.T.",
     ]

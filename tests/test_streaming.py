@@ -13,7 +13,7 @@ from tallyward.sources.stored import StoredTable
 from tallyward.sources.tables import SCHEMAS
 from tallyward.streaming import runner
 from tallyward.streaming.logins import BruteForceWatch, LoginIngest
-from tallyward.streaming.metering import QuotaWatch
+from tallyward.streaming.metering import DailyMetering, QuotaWatch
 from tallyward.streaming.search_index import IndexRefresh
 from tests.support import assert_matches_sql, rows_of, run_sql, table
 
@@ -72,6 +72,25 @@ def test_a_crossing_comes_with_its_batch_even_if_that_is_replayed(spark, tmp_pat
     assert rows_of(job.read(spark), "threshold_pct", "credits_at_emit") == [(80, 170), (100, 200)]
 
 
+def test_a_running_stream_goes_on_across_a_compaction(spark, tmp_path):
+    def land_charge(credits: int) -> None:
+        charge = {"account_name": "A", "service_type": "S", "start_time": NOW, "credits_used": credits}
+        table(spark, "metering_history", [charge]).write.mode("append").parquet(str(tmp_path / "landing"))
+
+    land_charge(1)
+    job, charges = DailyMetering(str(tmp_path)), str(tmp_path / "landing")
+    [query] = job.start(runner.read_files(spark, charges, SCHEMAS["metering_history"]), every="100 milliseconds")
+    try:
+        for credits in (10, 100):
+            query.processAllAvailable()
+            land_charge(credits)
+            StoredTable(spark, tmp_path / "daily_credits").compact()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.read(spark), "charge_count", "credits_used") == [(3, 111)]
+
+
 def test_copies_in_later_files_are_dropped_and_late_events_kept(spark, tmp_path, land):
     job, month = LoginIngest(str(tmp_path)), timedelta(days=30)
     land(job, "login_history", failure(1), failure(1))
