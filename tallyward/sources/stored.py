@@ -68,8 +68,10 @@ class StoredTable:
         return literal_rows(self._spark, [], schema_if_new)
 
     def read_load(self, number: int) -> DataFrame:
-        """The rows that one finished load brought."""
-        return self._rows([self._loads()[number]])
+        """The rows that one append brought, also after a compaction, for as long as its folder is kept."""
+        if not (markers := self._folder.find(f"load={number:010d}-more-*/{_MARKER}")):
+            raise FileNotFoundError(f"no appended load {number} in {self._folder.path}")
+        return self._rows([markers[0].split("/")[-2]])
 
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, self.last_load() + 1, "full", None, self._layout)
@@ -106,7 +108,7 @@ class StoredTable:
         return [f"{self._folder.path}/{name}" for name in self._live()]
 
     def superseded_folders(self) -> list[str]:
-        """Replaced and unfinished loads, which the table's owner may expire while no job is writing."""
+        """Replaced and unfinished loads, which the table's owner may expire once the last job has finished."""
         live = set(self._live())
         return [path for path in self._folder.find("load=*") if path.rsplit("/", 1)[1] not in live]
 

@@ -52,6 +52,7 @@ def test_ingest_does_not_depend_on_how_files_are_split_over_runs(spark, odd_dir,
     ingest.ingest_sessions(lines.where("file_path = 'sessions/b'"), str(in_turns))
     with stop_before_marker("sessions"):
         ingest.ingest_sessions(lines.where("file_path <> 'sessions/B'"), str(in_turns))
+    StoredTable(spark, in_turns / "ingested_files").compact()
     ingest.ingest_sessions(lines, str(in_turns))
     assert_matches_sql(ingest.ingest_sessions(lines, str(in_turns)), odd_dir, plans.AUDIT_EXPORT_INGEST_SQL)
     assert stored(spark, in_turns / "quarantine") == stored(spark, at_once / "quarantine")
