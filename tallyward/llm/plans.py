@@ -7,7 +7,7 @@ Texts and token ids are reported as digests, which is enough to audit or compare
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.llm.corpus import utf8
@@ -20,6 +20,7 @@ from tallyward.llm.sharding import fill_table, write_shards
 from tallyward.llm.simhash import find_near_copies
 from tallyward.llm.substring_dedup import remove_repeats
 from tallyward.llm.tokens import token_pieces
+from tallyward.llm.toxicity import DEFAULT_THRESHOLD, screen
 from tallyward.sources.tables import table_path
 from tallyward.sources.workspace import new_dir
 
@@ -35,6 +36,15 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels without the fifth that is held out for evaluation."""
+    return read_corpus(spark, data_dir, "labels").where(~_held_out())
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place and checksum of every piece. The tokenizer's folder defaults to `$TOKENIZER_DIR`."""
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -101,6 +111,13 @@ SUBSTRING_DEDUP_SQL = r"""
     FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document. `predicted` cuts at 0.5, and `rejected` at the threshold of the document's language."""
+    screened = screen(read_corpus(spark, data_dir), training_labels(spark, data_dir))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return screened.select("doc_id", _held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints of four-word shingles are chained by at most four differing bits."""
     found = find_near_copies(read_corpus(spark, data_dir), **NEAR_COPIES)

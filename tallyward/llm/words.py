@@ -22,18 +22,22 @@ class Words:
     def __init__(self, texts: Sequence[bytes]):
         # The blanks at the end let eight bytes be read from anywhere in a text.
         self._data = b" ".join([b"", *texts, b" " * 8])
-        values = np.frombuffer(self._data, np.uint8)
-        is_blank = is_white_space(values)
+        self._eight_bytes = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
+        is_blank = is_white_space(np.frombuffer(self._data, np.uint8))
         edges = np.flatnonzero(is_blank[1:] != is_blank[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
         self.bounds = np.searchsorted(self.starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
 
+    def first_bytes(self) -> np.ndarray:
+        """Up to eight bytes of each word, as a little-endian number."""
+        masks = np.array([(1 << 8 * length) - 1 for length in range(9)], np.uint64)
+        return self._eight_bytes[self.starts] & masks.take(self.ends - self.starts, mode="clip")
+
     def xxh64(self, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
         """The XXH64 of the bytes from each start to its end."""
-        eight_bytes = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
         hashes = np.empty(len(starts), np.uint64)
         for block in (slice(first, first + _BLOCK) for first in range(0, len(starts), _BLOCK)):
-            hashes[block] = _xxh64_below_64_bytes(eight_bytes, starts[block], ends[block], seed)
+            hashes[block] = _xxh64_below_64_bytes(self._eight_bytes, starts[block], ends[block], seed)
         for long in np.flatnonzero(ends - starts >= 64).tolist():
             hashes[long] = xxhash.xxh64_intdigest(self._data[starts[long] : ends[long]], seed)
         return hashes
