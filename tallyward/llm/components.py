@@ -19,7 +19,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     while True:
         ends = links.select(F.stack(F.lit(2), "high", "low", "low", "low").alias("node", "least"))
         downward = F.count_if(F.col("least") < F.col("node")).alias("downward")
-        nodes = materialize(ends.groupBy("node").agg(F.min("least").alias("least"), downward, F.count("*").alias("all")))
+        nodes = ends.groupBy("node").agg(F.min("least").alias("least"), downward, F.count("*").alias("all"))
+        nodes = materialize(nodes)
         # In a finished star, a node that links to a smaller one has no other link.
         if not nodes.where((F.col("downward") > 0) & (F.col("all") > 1)).count():
             return links.toDF("node", "root")
