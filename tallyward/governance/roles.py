@@ -1,7 +1,7 @@
 """What users can do through the role graph.
 
 Inheritance is resolved between roles first, and users are attached last: there are far more users
-than roles, and thousands of them hold the same few.
+than roles, and thousands of them hold the same few. Every search starts from the roles that are asked about.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import choose, comma_list, distinct_entries
-from tallyward.operators.graph import shortest_paths
+from tallyward.operators.graph import reachable
 from tallyward.operators.joins import lookup, salted_join
 from tallyward.sources.tables import literal_rows
 from tallyward.sources.workspace import materialize, run_together
@@ -46,43 +46,46 @@ def without(grants: DataFrame, revoked: Column) -> DataFrame:
     return grants.where(~revoked.eqNullSafe(True))
 
 
-def inheritance(grants: DataFrame) -> DataFrame:
-    """`(holder, role_name, depth)`: each role that a role inherits, through how few grants."""
+def inherited_by(holders: DataFrame, grants: DataFrame) -> DataFrame:
+    """`(holder, role_name, depth)`: each of the given roles with itself and all it inherits, through how few grants."""
     edges = roles_given_to("ROLE", grants).toDF("source", "target")
-    return shortest_paths(edges).toDF("holder", "role_name", "depth")
+    return reachable(edges, holders.toDF("node")).withColumnsRenamed({"origin": "holder", "node": "role_name"})
 
 
 def effective_roles(users: DataFrame, grants: DataFrame) -> DataFrame:
     """`(user_name, role_name, depth)` for every role that a user holds."""
-    direct, inherited = _direct_roles(users, grants), inheritance(grants).withColumnRenamed("depth", "further")
-    held = direct.withColumnRenamed("holder", "role_name")
-    through_roles = salted_join(direct, inherited, ["holder"]).withColumn("depth", F.col("depth") + F.col("further"))
-    paths = held.unionByName(through_roles.select(*held.columns))
-    return paths.groupBy("user_name", "role_name").agg(F.min("depth").alias("depth"))
+    direct = materialize(_direct_roles(users, grants))
+    inherited = inherited_by(direct.select("holder"), grants).withColumnRenamed("depth", "further")
+    paths = salted_join(direct, inherited, ["holder"]).groupBy("user_name", "role_name")
+    return paths.agg(F.min(F.col("depth") + F.col("further")).alias("depth"))
+
+
+def users_holding(users: DataFrame, grants: DataFrame, role: str) -> DataFrame:
+    """The `user_name` of everyone who holds the role, in whatever way."""
+    holders = _pass_up(literal_rows(grants.sparkSession, [(role,)], "role_name string"), grants)
+    return lookup(_direct_roles(users, grants), holders, ["holder"], "left_semi").select("user_name").distinct()
 
 
 def role_holders(users: DataFrame, grants: DataFrame, watched: Sequence[str]) -> DataFrame:
     """Each `held_through` role that gives its users one of the `watched` roles, and how many users that is."""
     names = literal_rows(grants.sparkSession, [(role, role) for role in watched], "role_name string, watched string")
     members = _direct_roles(users, grants).groupBy("holder").agg(F.count_distinct("user_name").alias("user_count"))
-    routes = _pass_up(names, inheritance(grants)).join(members, "holder")
+    routes = _pass_up(names, grants).join(members, "holder")
     return routes.select(F.col("watched").alias("role_name"), F.col("holder").alias("held_through"), "user_count")
 
 
 def revoke_impact(users: DataFrame, grants: DataFrame, requests: DataFrame, revoked: Column) -> DataFrame:
     """The roles that each user would lose with the `revoked` grants, beside the user's number of model calls."""
-    before, after = run_together(
-        grants.sparkSession, partial(inheritance, grants), partial(inheritance, without(grants, revoked))
-    )
-    withdrawn = grants.where(revoked).select(F.col("granted_role").alias("holder")).dropna().distinct()
-    beneath = lookup(before, withdrawn, ["holder"], "left_semi").select("role_name")
-    at_risk = beneath.union(withdrawn).distinct()
+    withdrawn = grants.where(revoked).select("granted_role")
+    at_risk = inherited_by(withdrawn, grants).select("role_name", F.col("role_name").alias("lost_role"))
 
-    def holdings(in_force: DataFrame, inherited: DataFrame) -> DataFrame:
-        routes = _pass_up(at_risk.withColumn("lost_role", F.col("role_name")), inherited)
+    def holdings(in_force: DataFrame) -> DataFrame:
+        routes = _pass_up(at_risk, in_force)
         return salted_join(_direct_roles(users, in_force), routes, ["holder"]).select("user_name", "lost_role")
 
-    lost = holdings(grants, before).subtract(holdings(without(grants, revoked), after))
+    both = (partial(holdings, in_force) for in_force in (grants, without(grants, revoked)))
+    before, after = run_together(grants.sparkSession, *both)
+    lost = before.subtract(after)
     usage = requests.groupBy("user_name").agg(F.count("*").alias("request_count"))
     return lookup(lost, usage, ["user_name"]).fillna(0, "request_count")
 
@@ -102,7 +105,7 @@ def function_entitlements(
         ai_roles.withColumn("ai_role", F.col("role_name")), allowMissingColumns=True
     )
     per_user = (
-        lookup(_direct_roles(users, grants), _pass_up(traits, inheritance(grants)), ["holder"])
+        salted_join(_direct_roles(users, grants), _pass_up(traits, grants), ["holder"], "left")
         .groupBy("user_name")
         .agg(*(F.collect_set(trait).alias(f"{trait}s") for trait in ("privilege", "ai_role", "model")))
     )
@@ -130,7 +133,7 @@ def visible_agents(users: DataFrame, grants: DataFrame) -> DataFrame:
         is_grant_to("ROLE") & (F.col("privilege") == "USAGE") & F.col("granted_on").isin("AGENT", "SCHEMA", "DATABASE")
     ).select(F.col("grantee_name").alias("role_name"), F.concat("granted_on", F.lit(" "), "object_name").alias("need"))
     acting = users.withColumn("holder", F.explode(distinct_entries(F.array("default_role", F.lit(PUBLIC)))))
-    usable = materialize(_pass_up(usage.dropna(), inheritance(grants)))
+    usable = _pass_up(usage.dropna(), grants)
 
     is_listed = (F.col("privilege") == "LISTED") & (F.col("granted_on") == "AGENT")
     curated = grants.where(is_listed & (F.size(F.split("object_name", r"\.")) == 3))
@@ -140,7 +143,7 @@ def visible_agents(users: DataFrame, grants: DataFrame) -> DataFrame:
             for kind, parts in (("AGENT", 3), ("SCHEMA", 2), ("DATABASE", 1))
         )
     )
-    agents = (
+    agents = materialize(
         curated.select(F.col("object_name").alias("agent_name"), F.posexplode(needs).alias("level", "need"))
         .transform(lookup, usable.where(F.col("holder") == PUBLIC), ["need"])
         .groupBy("agent_name")
@@ -148,7 +151,7 @@ def visible_agents(users: DataFrame, grants: DataFrame) -> DataFrame:
     )
 
     # The narrowest unmet need names the candidate roles; the other two, if there are any, confirm them.
-    openers = lookup(agents.withColumn("need", F.get("unmet", 0)), usable, ["need"], "inner")
+    openers = salted_join(agents.withColumn("need", F.get("unmet", 0)), usable, ["need"])
     for place in (1, 2):
         checked = lookup(
             openers.withColumn("need", F.get("unmet", place)), usable.withColumn("met", F.lit(True)), ["holder", "need"]
@@ -166,7 +169,9 @@ def _direct_roles(users: DataFrame, grants: DataFrame) -> DataFrame:
     return given.join(users, "user_name", "left_semi").unionByName(everyone)
 
 
-def _pass_up(traits: DataFrame, inherited: DataFrame) -> DataFrame:
+def _pass_up(traits: DataFrame, grants: DataFrame) -> DataFrame:
     """Give each trait of a `role_name` to that role and to all that inherit it, as distinct `holder` rows."""
-    passed = lookup(inherited.drop("depth"), traits.distinct(), ["role_name"], "inner").drop("role_name")
-    return traits.withColumnRenamed("role_name", "holder").unionByName(passed).distinct()
+    upwards = roles_given_to("ROLE", grants).toDF("target", "source")
+    heirs = reachable(upwards, traits.select(F.col("role_name").alias("node")))
+    passed = salted_join(heirs.select("origin", "node").toDF("role_name", "holder"), traits.distinct(), ["role_name"])
+    return materialize(passed.drop("role_name").distinct())

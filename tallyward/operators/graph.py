@@ -1,58 +1,78 @@
 """Reachability in directed graphs given as `(source, target)` edges. Cycles and repeats are harmless."""
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.joins import lookup, salted_join
-from tallyward.sources.workspace import materialize
+from tallyward.sources.workspace import materialize, new_dir
+
+# A node's edges are followed in slices of about so many. A row then yields few rows in a join, so a hub
+# is spread over as many tasks as it has slices, and what skew is left shows in the size of the shuffle.
+_SLICE_EDGES = 64
+
+
+def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """`(origin, node, depth)` for every node that a path leads to from a `node` of `origins`, itself included.
 
+    Only the edges that the origins reach are ever followed.
+    """
+    return _spread(edges, origins, ["origin", "node"], DataFrame.distinct)
+
+
+def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """`(node, depth, origin)` for every other node that a path leads to from a `node` of `origins`.
 
-def shortest_paths(edges: DataFrame, salt_above: int = 100_000) -> DataFrame:
+    A node keeps only its nearest origin, the least of equally near ones. The work therefore grows with
+    the edges, not with origins times nodes.
+    """
+
+    def least_origin(arrivals: DataFrame) -> DataFrame:
+        return arrivals.groupBy("node", "slices").agg(F.min("origin").alias("origin"))
+
+    return _spread(edges, origins, ["node"], least_origin).where("depth > 0").select("node", "depth", "origin")
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """`(source, target, depth)` for every two different nodes that a path connects.
 
     Once all paths of up to `n` edges are known, any shortest path of up to `2n` is one of exactly `n`
-    followed by a known one. So the known depth doubles with each join, and only the longest paths
-    are extended ("smart" transitive closure; Ioannidis, 1986). Above `salt_above` such paths, the join
-    is salted against nodes that very many paths lead into and out of.
+    followed by a known one. So the known depth doubles with each join, only the longest paths are
+    extended ("smart" transitive closure; Ioannidis, 1986), and only new pairs are written.
     """
-    distinct_nodes = F.col("source") != F.col("target")
-    paths = materialize(edges.where(distinct_nodes).select("source", "target", F.lit(1).alias("depth")).distinct())
+    distinct_nodes, pair = F.col("source") != F.col("target"), ["source", "target"]
+    paths = newest = materialize(edges.where(distinct_nodes).select(*pair, F.lit(1).alias("depth")).distinct())
     known_depth = 1
-    while extendable := (longest := paths.where(F.col("depth") == known_depth)).count():
-        join = salted_join if extendable > salt_above else lookup
+    while not (longest := newest.where(F.col("depth") == known_depth)).isEmpty():
         first_legs = longest.select("source", F.col("target").alias("via"))
-        extended = join(first_legs, paths.withColumnRenamed("source", "via"), ["via"], "inner")
-        extended = extended.select("source", "target", (F.col("depth") + known_depth).alias("depth"))
-        found = paths.unionByName(extended.where(distinct_nodes))
-        paths = materialize(found.groupBy("source", "target").agg(F.min("depth").alias("depth")))
-        known_depth *= 2
+        extended = salted_join(first_legs, paths.withColumnRenamed("source", "via"), ["via"]).where(distinct_nodes)
+        shortest = extended.groupBy(*pair).agg((F.min("depth") + known_depth).alias("depth"))
+        newest = materialize(shortest.join(paths.hint("merge"), pair, "left_anti"))
+        paths, known_depth = paths.unionByName(newest), known_depth * 2
     return paths
 
 
-def nearest_origins(edges: DataFrame, origins: DataFrame, single_steps: int = 24) -> DataFrame:
-    """`(node, depth, origin)` for every other node that a path leads to from a `node` of `origins`.
+def _spread(edges: DataFrame, origins: DataFrame, key: list[str], one_per_key: Callable) -> DataFrame:
+    """Breadth first until nothing new is reached. Each depth is written once, as a folder of one table."""
+    spark = edges.sparkSession
+    edges = edges.select(F.col("source").alias("node"), "target").dropna().distinct()
+    slices = materialize(edges.groupBy("node").agg(F.ceil(F.count("*") / _SLICE_EDGES).alias("slices")))
+    own_slice = F.pmod(F.xxhash64("target"), "slices").alias("slice")
+    sliced = lookup(edges, slices, ["node"]).select("node", "target", own_slice)
+    steps = materialize(lookup(sliced, slices.toDF("target", "target_slices"), ["target"]))
 
-    All origins spread together, breadth first, and a node keeps only its nearest one (the least of
-    equally near ones). The work therefore grows with the edges, not with origins times nodes. What
-    lies deeper than `single_steps` is finished by doubling, so a long chain does not cost a job per edge.
-    """
-    edges = materialize(edges.select(F.col("source").alias("node"), "target").dropna().distinct())
-    start = origins.select("node", F.lit(0).alias("depth"), F.col("node").alias("origin"))
-    reached = frontier = materialize(start.distinct())
-
-    def advance(routes: DataFrame) -> DataFrame:
-        """The new nodes that `(node, target, length)` routes lead to from the frontier."""
-        arrival = F.struct((F.col("depth") + F.col("length")).alias("depth"), "origin")
-        targets = lookup(routes, frontier, ["node"], "inner").groupBy(F.col("target").alias("node"))
-        return targets.agg(F.min(arrival).alias("first")).select("node", "first.*").join(reached, "node", "left_anti")
-
-    for _ in range(single_steps):
-        frontier = materialize(advance(edges.withColumn("length", F.lit(1))))
-        if frontier.isEmpty():
-            break
-        reached = reached.unionByName(frontier)
-    else:
-        unexplored = lookup(edges, reached.select(F.col("node").alias("target")), ["target"], "left_anti")
-        paths = shortest_paths(unexplored.toDF("source", "target"))
-        reached = reached.unionByName(advance(paths.toDF("node", "target", "length")))
-    return reached.where(F.col("depth") > 0)
+    frontier = lookup(origins.select(F.col("node").alias("origin"), "node").dropna().distinct(), slices, ["node"])
+    path, schema = new_dir(spark, "reached"), frontier.withColumn("depth", F.lit(0)).schema
+    for depth in count():
+        frontier.write.parquet(f"{path}/depth={depth}")
+        reached = spark.read.schema(schema).parquet(path)
+        leading_on = reached.where((F.col("depth") == depth) & F.isnotnull("slices"))
+        if leading_on.isEmpty():
+            return reached.drop("slices")
+        each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+        visits = leading_on.select("origin", "node", each_slice)
+        # A broadcast would leave all slices of a hub in the task that holds the hub.
+        arrivals = visits.join(steps.hint("merge"), ["node", "slice"]).select("origin", "target", "target_slices")
+        frontier = one_per_key(arrivals.toDF("origin", "node", "slices")).join(reached, key, "left_anti")

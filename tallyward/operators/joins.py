@@ -5,12 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# No more keys than this get a grid, which bounds the broadcast. Any other key has a negligible share
-# of the work, and is joined whole.
-MAX_SALTED_KEYS = 16384
-
-# The longest side of a grid. Beyond it, cells grow rather than rows being copied more often.
-MAX_GRID_SIDE = 65536
+from tallyward.sources.workspace import materialize
 
 GRID_CELL = ("_row", "_column")
 
@@ -54,22 +49,13 @@ def spread_over_grid(
         side.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias(axis))
         for side, axis in zip((left, right), GRID_CELL)
     )
-    sides = {
-        axis: F.least(F.ceil(F.col(axis) / size), F.lit(MAX_GRID_SIDE)) for axis, size in zip(GRID_CELL, cell_shape)
-    }
-    cells = F.col("_row") * F.col("_column")
-    grids = F.broadcast(
-        left_counts.join(right_counts, list(key))
-        .withColumns(sides)
-        .where(cells > 1)
-        .orderBy(cells.desc(), *key)
-        .limit(MAX_SALTED_KEYS)
-    )
+    sides = {axis: F.ceil(F.col(axis) / size) for axis, size in zip(GRID_CELL, cell_shape)}
+    grids = materialize(left_counts.join(right_counts, list(key)).withColumns(sides).where("_row * _column > 1"))
 
     def place(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         plain_columns = [name for name, data_type in rows.dtypes if "<" not in data_type]
         own_size, other_size = (F.coalesce(axis, F.lit(1)) for axis in (own_axis, other_axis))
-        placed = rows.join(grids, list(key), "left").withColumn(own_axis, F.pmod(F.xxhash64(*plain_columns), own_size))
+        placed = lookup(rows, grids, key).withColumn(own_axis, F.pmod(F.xxhash64(*plain_columns), own_size))
         return placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), other_size - 1)))
 
     return place(left, "_row", "_column"), place(right, "_column", "_row")

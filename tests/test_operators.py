@@ -3,8 +3,10 @@
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from tallyward.operators.inference import BatchModel, apply_model
 from tallyward.operators.joins import GRID_CELL, lookup, salted_join, spread_over_grid
 from tallyward.operators.similarity import best_name_match
 from tallyward.sources.tables import literal_rows
+from tallyward.sources.workspace import shared_dir
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -103,15 +106,28 @@ def edges() -> list[tuple]:
     return [*chain, *chain[:3], (19, 15), (2, 6), (4, 4), (30, 7), (31, 7), (3, None), *((7, n) for n in range(40, 50))]
 
 
-@pytest.mark.parametrize("salt_above", [0, 10**6])
-def test_shortest_paths_equal_a_breadth_first_search(spark, edges, salt_above):
-    found = graph.shortest_paths(literal_rows(spark, edges, "source int, target int"), salt_above)
+def test_shortest_paths_equal_a_breadth_first_search(spark, edges):
+    found = graph.shortest_paths(literal_rows(spark, edges, "source int, target int"))
     expected = {(a, b, depth) for a, _ in edges for b, depth in distances_from(a, edges).items() if depth}
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize("single_steps", [2, 24])
-def test_each_node_gets_the_least_of_its_nearest_origins(spark, edges, single_steps):
+def test_a_search_follows_only_the_edges_that_its_origins_reach(spark, edges, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    own_hub = [(17, node) for node in range(100, 400)]
+    unrelated_hub = [edge for node in range(1000, 3000) for edge in ((node, 999), (999, node + 2000))]
+    written_before = set(Path(shared_dir(spark)).rglob("*.parquet"))
+    found = graph.reachable(
+        literal_rows(spark, edges + own_hub + unrelated_hub, "source int, target int"),
+        literal_rows(spark, [(15,), (17,), (17,), (99,), (None,)], "node int"),
+    )
+    expected = [(a, b, depth) for a in (15, 17, 99) for b, depth in distances_from(a, edges + own_hub).items()]
+    assert_same_rows(rows_of(found, "origin", "node", "depth"), expected)
+    written = set(Path(shared_dir(spark)).rglob("*.parquet")) - written_before
+    assert sum(pq.read_metadata(file).num_rows for file in written) < 2 * len(unrelated_hub)
+
+
+def test_each_node_gets_the_least_of_its_nearest_origins(spark, edges):
     origins, reached = [31, 30, 13, 99], defaultdict(list)
     for origin in origins:
         for node, depth in distances_from(origin, edges).items():
@@ -119,7 +135,6 @@ def test_each_node_gets_the_least_of_its_nearest_origins(spark, edges, single_st
     found = graph.nearest_origins(
         literal_rows(spark, edges, "source int, target int"),
         literal_rows(spark, [(origin,) for origin in origins], "node int"),
-        single_steps,
     )
     assert_same_rows(rows_of(found), [(node, *min(ways)) for node, ways in reached.items() if node not in origins])
 
