@@ -1 +1 @@
-"""The table work around chat agents: answering, scoring and batch model calls."""
+"""The table work around chat agents: answering questions and scoring answers."""

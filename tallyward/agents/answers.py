@@ -1,17 +1,16 @@
 """Answering a table of business questions from the metric model, the documents or both.
 
-No language model is involved. A question's phrases are joined to the words that the metric model
-declares and to the clients' names. One that names a metric is answered with figures; one that asks
-for reasons or strategy, or names no metric, with documents. A metric word with nothing to apply it
-to may just be a search term, and gets both.
+A question that names a metric is answered with figures, one for each metric, period, client and segment
+in it. One that asks for reasons or strategy, or names no metric, gets documents. One with a qualifier
+that is not understood gets documents and the words in question, but no figure.
 """
 
-import calendar
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.agents.questions import asks, read_questions
 from tallyward.campaigns.mart import MEASURES
 from tallyward.functions.columns import choose
 from tallyward.functions.numbers import money_sum, ratio
@@ -20,83 +19,16 @@ from tallyward.functions.times import Period
 from tallyward.metrics.model import MetricModel
 from tallyward.operators.joins import lookup, salted_join
 from tallyward.search.index import SearchIndex
-from tallyward.search.keywords import Bm25
+from tallyward.search.keywords import Bm25, merge_scopes
 from tallyward.sources.tables import literal_rows
 from tallyward.sources.workspace import materialize
 
-DOCUMENT_CUES = ("why", "strategy", "brief", "briefs", "creative", "copy", "note", "notes", "context", "preferences")
-BREAKDOWN_WORDS = ("per", "by", "each", "which", "across")
+# The search scope of a question that names no client.
+_ALL_CLIENTS = ""
 
-# Pacing is about campaigns that are still running, unless a question names another segment.
-DEFAULT_SEGMENTS = {"m_budget_utilization_pct": "status=Active"}
-
-# The subject, segment or breakdown of a question that names none.
-_EVERYTHING = ""
-
-
-def period_phrases(today: date) -> dict[str, Period]:
-    """The ways in which a question can name a period. A month or season means its latest occurrence."""
-
-    def latest_start(month: int) -> date:
-        return date(today.year - (month > today.month), month, 1)
-
-    def months_from(first: date, count: int) -> Period:
-        year, month = divmod(first.year * 12 + first.month - 2 + count, 12)
-        return Period(first, min(today, Period.whole_month(date(year, month + 1, 1)).last))
-
-    phrases = {
-        "this month": Period.month_to_date(today),
-        "this quarter": Period.quarter_to_date(today),
-        "this year": Period.year_to_date(today),
-        "last month": Period.previous_month(today),
-        "last 30 days": Period.last_days(today, 30),
-        "two years": Period.last_months(today, 24),
-    }
-    for month in calendar.Month:
-        phrases[f"in {month.name}"] = months_from(latest_start(month), 1)
-        phrases[f"since {month.name}"] = Period(latest_start(month), today)
-    for season, month in {"spring": 3, "summer": 6, "autumn": 9, "winter": 12}.items():
-        phrases[season] = months_from(latest_start(month), 3)
-    return phrases
-
-
-def route_questions(requests: DataFrame, model: MetricModel, clients: DataFrame, today: date) -> DataFrame:
-    """For each distinct `wording`: its route, and the metric, breakdown, period, client and segment that it names.
-
-    Of several phrases of one kind the longest wins, so "cost per click" is not read as "cost". A segment
-    is a declared value of a dimension, such as one channel.
-    """
-    periods = period_phrases(today)
-    vocabulary = _vocabulary(model, clients, periods)
-    longest = vocabulary.agg(F.max(F.size(F.split("phrase", " ")))).scalar()
-    wordings = _worded(requests).select("wording").distinct()
-    phrases = (
-        wordings.withColumns({"words": F.split("wording", " "), "longest": longest})
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least("longest", F.size("words") - F.col("start") + 1))))
-        .select("wording", "start", "length", F.array_join(F.slice("words", "start", "length"), " ").alias("phrase"))
-    )
-    preference = F.struct("length", -F.col("start"))
-    named = lookup(phrases, vocabulary, ["phrase"]).groupBy("wording").agg(
-        *(
-            F.max_by("meaning", F.when(F.col("kind") == kind, preference)).alias(kind)
-            for kind in ("metric", "breakdown", "period", "subject", "segment", "cue")
-        )
-    )
-    period = choose("period", {phrase: _as_struct(meant) for phrase, meant in periods.items()})
-    period = period.otherwise(_as_struct(Period.last_months(today, 12)))
-    is_clearly_numeric = F.isnull("cue") & F.coalesce("breakdown", "period", "subject", "segment").isNotNull()
-    route = F.when(F.isnull("metric"), "DOCUMENTS").when(is_clearly_numeric, "METRICS").otherwise("BOTH")
-    return named.select(
-        "wording",
-        route.alias("route"),
-        "subject",
-        "metric",
-        "breakdown",
-        F.coalesce("segment", choose("metric", DEFAULT_SEGMENTS)).alias("segment"),
-        period["first"].alias("period_start"),
-        period["last"].alias("period_end"),
-    ).fillna(_EVERYTHING, ["subject", "breakdown", "segment"])
+_FIGURE = """
+    wording string, metric string, period_start date, period_end date, selection string, breakdown string,
+    breakdown_value string, metric_value double"""
 
 
 def answer_questions(
@@ -110,21 +42,25 @@ def answer_questions(
 ) -> DataFrame:
     """A row per request and figure or document that answers it; a request with neither keeps one empty row.
 
-    `star` holds the model's rows, and `index` has the attributes `title` and `client_name`.
+    `star` holds the model's rows, and `index` has the attributes `title` and `client_name`. A figure says
+    which period and `selection` it is for, and has no value if nothing was delivered there.
     """
-    routed = materialize(route_questions(requests, model, clients, today))
-    figures = _figures(routed.where(F.col("route") != "DOCUMENTS"), model, star)
+    questions = materialize(read_questions(_worded(requests).select("wording").distinct(), model, clients, today))
+    figures = _figures(materialize(asks(questions, model)), model, star)
 
-    searches = routed.where(F.col("route") != "METRICS").select(
-        F.col("wording").alias("request_id"), F.col("wording").alias("question"), F.col("subject").alias("scope")
+    searches = questions.where(F.col("route") != "METRICS").select(
+        F.col("wording").alias("request_id"),
+        F.col("topic").alias("question"),
+        F.explode_outer("clients").alias("scope"),
     )
-    members = index.documents.withColumn("scope", _subjects())
-    found = Bm25().search_scopes(index, searches, limit, members)
-    found = found.drop("scope").withColumnRenamed("request_id", "wording")
-    parts = figures.unionByName(index.with_attributes(found, "title"), allowMissingColumns=True)
+    scopes = F.array_distinct(F.array(F.lit(_ALL_CLIENTS), "client_name"))
+    members = index.documents.withColumn("scope", F.explode(scopes))
+    found = merge_scopes(Bm25().search_scopes(index, searches.fillna(_ALL_CLIENTS, "scope"), limit, members), limit)
+    documents = index.with_attributes(found.withColumnRenamed("request_id", "wording"), "title")
 
-    routes = routed.select("wording", "route", F.nullif("subject", F.lit(_EVERYTHING)).alias("client_name"))
-    return lookup(_worded(requests), routes.join(parts, "wording", "left"), ["wording"]).drop("wording")
+    parts = figures.unionByName(documents, allowMissingColumns=True)
+    answers = materialize(questions.select("wording", "route", "unresolved").join(parts, "wording", "left"))
+    return salted_join(_worded(requests), answers, ["wording"]).drop("wording")
 
 
 def figures_with_documents(
@@ -150,59 +86,64 @@ def _worded(requests: DataFrame) -> DataFrame:
     return requests.where(F.isnotnull("question")).select("request_id", plain_words("question").alias("wording"))
 
 
-def _as_struct(period: Period) -> Column:
-    return F.struct(F.lit(period.first).alias("first"), F.lit(period.last).alias("last"))
-
-
-def _subjects() -> Column:
-    """A row about a client is also about everything."""
-    return F.explode(F.array_distinct(F.array(F.lit(_EVERYTHING), "client_name")))
-
-
-def _vocabulary(model: MetricModel, clients: DataFrame, periods: dict[str, Period]) -> DataFrame:
-    entries = [(phrase, "period", phrase) for phrase in periods] + [(cue, "cue", cue) for cue in DOCUMENT_CUES]
-    for metric in model.public_metrics():
-        if metric.synonyms:
-            names = (metric.name.removeprefix("m_"), *metric.synonyms)
-            entries += [(name + plural, "metric", metric.name) for name in names for plural in ("", "s")]
-    for dimension in model.dimensions:
-        for name in (dimension.name, *dimension.synonyms):
-            mentions = [f"{name}s", *(f"{word} {name}" for word in BREAKDOWN_WORDS)]
-            entries += [(mention, "breakdown", dimension.name) for mention in mentions]
-        entries += [(value, "segment", f"{dimension.name}={value}") for value in dimension.values]
-    declared = literal_rows(clients.sparkSession, entries, "phrase string, kind string, meaning string")
-    phrases = declared.union(clients.select("client_name", F.lit("subject"), "client_name"))
-    worded = phrases.withColumn("phrase", plain_words("phrase")).where(F.col("phrase") != "")
-    return worded.groupBy("phrase", "kind").agg(F.min("meaning").alias("meaning"))
-
-
-def _figures(routed: DataFrame, model: MetricModel, star: DataFrame) -> DataFrame:
-    """Sum the star per day for each asked subject, segment and breakdown, and those days per asked period."""
-    cut, period = ["subject", "segment", "breakdown"], ["period_start", "period_end"]
-    value = choose("breakdown", {dimension.name: dimension.column().cast("string") for dimension in model.dimensions})
-    segments = {
-        f"{dimension.name}={declared}": dimension.column() == declared
-        for dimension in model.dimensions
-        for declared in dimension.values
-    }
-    days = (
-        lookup(star.withColumn("subject", _subjects()), routed.select(*cut).distinct(), ["subject"], "inner")
-        .where(choose("segment", {_EVERYTHING: True, **segments}))
-        .groupBy(*cut, value.alias("breakdown_value"), "perf_date")
-        .agg(*(F.sum(name).alias(name) for name in MEASURES))
-    )
+def _figures(asked: DataFrame, model: MetricModel, star: DataFrame) -> DataFrame:
+    """The figures for `asks`. Facts are summed at every asked grain in one pass, before they meet any ask.
+
+    Only the distinct periods and the distinct choices of dimensions are collected, which the vocabulary bounds.
+    """
+    periods = asked.select("first", "last").distinct().collect()
+    if not periods:
+        return literal_rows(star.sparkSession, [], _FIGURE)
+    cuts = [tuple(cut) for cut in asked.select("selection.dimension", "breakdowns").distinct().collect()]
+    cut, ask = ["selection", "breakdowns"], ["selection", "breakdowns", "first", "last"]
     metrics = [metric.name for metric in model.public_metrics()]
-    totals = (
-        lookup(days, routed.select(*cut, *period).distinct(), cut, "inner")
-        .where(F.col("perf_date").between(F.col("period_start"), F.col("period_end")))
-        .groupBy(*cut, *period, "breakdown_value")
+    totals = materialize(
+        lookup(_sums_by_stretch(star, model, periods, cuts), asked.select(*ask).distinct(), cut, "inner")
+        .where(F.col("stretch").between(F.col("first"), F.col("last")))
+        .groupBy(*ask, "breakdown_values")
         .agg(*model.metric_columns(metrics))
     )
-    return salted_join(routed, totals, [*cut, *period]).select(
+    selection = F.transform("selection", lambda one: F.concat(one.dimension, F.lit("="), one.value))
+    return salted_join(asked, totals, ask, "left").select(
         "wording",
         "metric",
-        *period,
-        *(F.nullif(name, F.lit(_EVERYTHING)).alias(name) for name in ("segment", "breakdown")),
-        "breakdown_value",
+        F.col("first").alias("period_start"),
+        F.col("last").alias("period_end"),
+        _listed(selection).alias("selection"),
+        _listed(F.col("breakdowns")).alias("breakdown"),
+        _listed(F.col("breakdown_values")).alias("breakdown_value"),
         choose("metric", {name: F.col(name).cast("double") for name in metrics}).alias("metric_value"),
     )
+
+
+def _sums_by_stretch(star: DataFrame, model: MetricModel, periods: list, cuts: list[tuple[list, list]]) -> DataFrame:
+    """Sums for each cut of selected and breakdown dimensions, per stretch of days that no period begins or ends in."""
+    edges = sorted({edge for first, last in periods for edge in (first, last + timedelta(1))})
+    stretch = F.coalesce(*(F.when(F.col("perf_date") >= edge, edge) for edge in reversed(edges))).alias("stretch")
+    used = sorted({name for selected, breakdowns in cuts for name in selected + breakdowns})
+    values = (model.dimension(name).column().cast("string").alias(name) for name in used)
+    sums = [F.sum(name).alias(name) for name in MEASURES]
+    covered = Period(edges[0], edges[-1] - timedelta(1))
+    finest = star.where(covered.has_date("perf_date")).groupBy(stretch, *values).agg(*sums)
+
+    def grain_id(names: list[str]) -> int:
+        return sum(1 << bit for bit, name in enumerate(reversed(used)) if name not in names)
+
+    grains = {grain_id(selected + breakdowns): sorted({*selected, *breakdowns}) for selected, breakdowns in cuts}
+    by_grain = finest.groupingSets([["stretch", *names] for names in grains.values()], "stretch", *used)
+    served = literal_rows(
+        star.sparkSession,
+        [(grain_id(selected + breakdowns), selected, breakdowns) for selected, breakdowns in cuts],
+        "grain bigint, selected array<string>, breakdowns array<string>",
+    )
+
+    def value_of(name: Column) -> Column:
+        return choose(name, {known: F.col(known) for known in used}).cast("string")
+
+    selection = F.transform("selected", lambda name: F.struct(name.alias("dimension"), value_of(name).alias("value")))
+    labels = {"selection": selection, "breakdown_values": F.transform("breakdowns", value_of)}
+    return by_grain.agg(F.grouping_id().alias("grain"), *sums).join(served, "grain").withColumns(labels)
+
+
+def _listed(parts: Column) -> Column:
+    return F.when(F.size(parts) > 0, F.array_join(parts, "; ", "unknown"))

@@ -43,9 +43,9 @@ def answers(lines: DataFrame) -> DataFrame:
     return latest.fillna(False, "refused").withColumnRenamed("run", "run_name")
 
 
-def answers_with_rubrics(lines: DataFrame, keep_unverified: bool = False) -> DataFrame:
+def answers_with_rubrics(lines: DataFrame) -> DataFrame:
     """Each run's last answer to a question, beside the question's last rubric."""
-    return lookup(answers(lines), rubrics(lines), ["question_id"], "left" if keep_unverified else "inner")
+    return lookup(answers(lines), rubrics(lines), ["question_id"], "inner")
 
 
 def answers_without_rubric(lines: DataFrame) -> DataFrame:

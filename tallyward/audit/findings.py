@@ -6,11 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.audit import detections
+from tallyward.audit import detections, reports
 from tallyward.functions import json_values
-from tallyward.functions.times import epoch_micros, within
+from tallyward.functions.columns import ColumnOrName, as_column
+from tallyward.functions.times import Period, epoch_micros, moment, within
+from tallyward.movement.push import Delivery, PushReport
 from tallyward.sources.staged import json_records, last_record
-from tallyward.sources.stored import StoredTable
+from tallyward.sources.stored import PartitionedTable
+
+_STORED_FINDING = """
+    detection_name string, user_name string, detected_at timestamp_ntz, event_count bigint, offers int,
+    pushed_at timestamp_ntz, finding_id string, severity string, details string"""
 
 SCANNER_FINDING = {
     "finding_id": json_values.integer,
@@ -48,26 +54,64 @@ def run_detections(logins: DataFrame, queries: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def run_all_detections(
+    logins: DataFrame,
+    queries: DataFrame,
+    accesses: DataFrame,
+    grants: DataFrame,
+    locations: DataFrame,
+    sensitive: DataFrame,
+    now: datetime,
+) -> DataFrame:
+    """Those of `run_detections`, and the findings on travel, transfers, roles, sensitive reads and grants."""
+
+    def merged(hits: DataFrame, time: ColumnOrName, user: str = "user_name") -> DataFrame:
+        moments = hits.groupBy(F.col(user).alias("user_name"), as_column(time).alias("detected_at"))
+        return moments.agg(F.count("*").alias("event_count"))
+
+    travel = merged(detections.impossible_travel(logins, locations), "event_timestamp")
+    spikes = merged(detections.transfer_spikes(queries), F.date_add("transfer_date", 1).cast("timestamp_ntz"))
+    roles = merged(detections.unexpected_roles(queries, now.date() - timedelta(weeks=1)), "first_seen")
+    reads = merged(detections.sensitive_reads(accesses, sensitive), "query_start_time")
+    powers = merged(reports.privilege_escalations(grants, now), "created_on", "grantee_name")
+    found = [
+        run_detections(logins, queries),
+        as_findings(travel, "impossible_travel", "HIGH", "Sign-ins too far from the one before"),
+        as_findings(spikes, "transfer_spike", "MEDIUM", "Days with far more data sent than usual"),
+        as_findings(roles, "unexpected_role", "LOW", "Roles never used before"),
+        as_findings(reads, "sensitive_access", "LOW", "Reads of personal data"),
+        as_findings(powers, "privilege_escalation", "HIGH", "Powerful grants"),
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 class FindingsTable:
-    """One row per finding, with a mark that tells whether it was pushed to the log receiver."""
+    """One row per finding, with how often it was offered to the log receiver and when that accepted it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, key=["finding_id"])
+        month = F.trunc(F.to_date("detected_at"), "month").alias("detected_month")
+        self._table = PartitionedTable(spark, path, _STORED_FINDING, ["finding_id"], month)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def merge(self, findings: DataFrame) -> None:
         """Insert new findings as not pushed. Late log rows update a finding's count but not its mark."""
-        stored = self._table.read(findings.withColumn("pushed", F.lit(False)).schema)
-        known = stored.select("finding_id", F.col("event_count").alias("stored_count"), "pushed")
+        known = self.read().select("finding_id", F.col("event_count").alias("stored_count"), "offers", "pushed_at")
         changed = findings.join(known, "finding_id", "left").where(~F.equal_null("event_count", "stored_count"))
-        self._table.append(changed.select(*findings.columns, "pushed").fillna(False, "pushed"))
+        self._table.upsert(changed.fillna(0, "offers"))
+
+    def push(self, delivery: Delivery, now: datetime, lookback: timedelta = timedelta(hours=2)) -> PushReport:
+        """Offer the recent findings that are not marked as pushed, and mark those that the receiver accepts."""
+        months = Period((now - lookback).date(), now.date()).months()
+
+        def mark(attempts: DataFrame) -> None:
+            offered = self._table.read(months).join(attempts.select("finding_id", "delivered"), "finding_id")
+            marks = {"offers": F.col("offers") + 1, "pushed_at": F.when(F.col("delivered"), moment(now))}
+            self._table.upsert(offered.withColumns(marks))
 
-    def mark_pushed(self, accepted: DataFrame) -> None:
-        """Mark the findings whose `finding_id` is in `accepted`."""
-        newly_pushed = self.read().where(~F.col("pushed")).join(accepted, "finding_id", "left_semi")
-        self._table.append(newly_pushed.withColumn("pushed", F.lit(True)).select(*self.read().columns))
+        due = self._table.read(months).where(F.isnull("pushed_at") & within("detected_at", now, lookback))
+        return delivery.offer(due, mark)
 
 
 def open_scanner_findings(

@@ -18,7 +18,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run = commands.add_parser("run", help="run a plan, and show or save its result")
     run.add_argument("plan", help="a name from the list")
     run.add_argument("data_dir", help="the folder of the input tables")
-    run.add_argument("--now", type=_utc_time, help="the time to run as of, in UTC, such as 2026-06-18T18:00")
+    run.add_argument("--now", type=_utc_time, help="a UTC time such as 2026-06-18T18:00; by default the clock's")
+    run.add_argument("--index-dir", help="where a search index is written, or read from")
     run.add_argument("--output-dir", help="where the plan keeps its tables; use the same one to continue")
     run.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"], help="for --save")
@@ -32,14 +33,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"there is no plan called {options.plan}")
     plan = plans[options.plan]
     accepted = inspect.signature(plan).parameters
+    times = {"now": lambda now: now, "today": datetime.date, "through": datetime.date, "schedule": lambda now: [now]}
     settings = {}
-    for flag, value, meanings in (
-        ("--output-dir", options.output_dir, {"output_dir": str}),
-        ("--now", options.now, {"now": lambda now: now, "today": datetime.date, "through": datetime.date}),
+    for flag, given, default, meanings in (
+        ("--output-dir", options.output_dir, None, {"output_dir": str}),
+        ("--index-dir", options.index_dir, None, {"index_dir": str}),
+        ("--now", options.now, datetime.now(UTC).replace(tzinfo=None), times),
     ):
-        if value and not meanings.keys() & accepted.keys():
+        if given and not meanings.keys() & accepted.keys():
             parser.error(f"{options.plan} does not take {flag}")
-        settings |= {name: convert(value) for name, convert in meanings.items() if value and name in accepted}
+        if value := given or default:
+            settings |= {name: convert(value) for name, convert in meanings.items() if name in accepted}
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyward").setLevel(logging.INFO)

@@ -3,12 +3,13 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyward.functions.numbers import CREDITS, credit_sum, percent
 from tallyward.functions.times import Period
-from tallyward.sources.stored import StoredTable, write_tables
+from tallyward.sources.stored import PartitionedTable, write_tables
 
 WAREHOUSE_METERING = "WAREHOUSE_METERING"
 WAREHOUSE_SERVICES = (WAREHOUSE_METERING, "WAREHOUSE_METERING_READER")
@@ -47,16 +48,21 @@ def daily_billing(
     )
 
 
+def daily_table(spark: SparkSession, path: str, schema: StructType) -> PartitionedTable:
+    """A table of daily rows with a folder per month."""
+    return PartitionedTable(spark, path, schema, DAILY_KEY, F.trunc("usage_date", "month").alias("usage_month"))
+
+
 def roll_up(charges: DataFrame, today: date, output_dir: str, days: Period | None = None) -> DataFrame:
     """Write the daily billing table and its three standing reports, and return the table.
 
-    With `days`, only those days are read and replaced; the table keeps the others.
+    With `days`, only those days are read and replaced, even by nothing; the table keeps the others.
     """
-    table = StoredTable(charges.sparkSession, f"{output_dir}/metering_daily", key=["usage_date"])
-    # Sorted files let a report on recent days skip the older ones.
-    rows = daily_billing(charges, days).sortWithinPartitions("usage_date")
+    rows = daily_billing(charges, days)
+    table = daily_table(charges.sparkSession, f"{output_dir}/metering_daily", rows.schema)
     if days:
-        table.append(rows)
+        other_days = table.read(days.months()).where(~days.has_date("usage_date"))
+        table.replace(other_days.unionByName(rows), days.months())
     else:
         table.replace(rows)
     daily = table.read()

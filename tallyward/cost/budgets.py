@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import credit_sum
-from tallyward.sources.stored import StoredTable
+from tallyward.sources.stored import append_missing
 
 
 @dataclass(frozen=True)
@@ -57,9 +57,8 @@ def notifications(projections: DataFrame, budget: Budget = Budget()) -> DataFram
 
 def log_alerts(projections: DataFrame, output_dir: str, budget: Budget = Budget()) -> DataFrame:
     """Append the alerts that the notification log does not hold yet, and return the log."""
-    log = StoredTable(projections.sparkSession, f"{output_dir}/notification_log")
-    log.append_missing(notifications(projections, budget), ["integration_name", "account_name", "usage_date"])
-    return log.read()
+    identity = ["integration_name", "account_name", "usage_date"]
+    return append_missing(notifications(projections, budget), f"{output_dir}/notification_log", identity)
 
 
 def latest_notifications(log: DataFrame, integration: str, limit: int = 20) -> DataFrame:

@@ -91,8 +91,12 @@ def congested_hours(queries: DataFrame, period: Period, limit: int = 24) -> Data
     the waiting time inside it over its length: the mean number of queries in the queue.
     """
     wait_end = F.col("start_time") + span(_MILLISECOND) * F.col("queued_overload_time")
+    # The longest wait tells how far back the scan has to go; finding it reads a single column.
+    longest_ms = queries.agg(F.max("queued_overload_time")).first()[0] or 0
+    days_back = min(max(longest_ms, 0) // (timedelta(days=1) // _MILLISECOND) + 1, period.first.toordinal() - 1)
     waits = (
-        queries.where(F.isnotnull("warehouse_name") & (F.col("queued_overload_time") > 0))
+        queries.where(Period(period.first - timedelta(days_back), period.last).has_time("start_time"))
+        .where(F.isnotnull("warehouse_name") & (F.col("queued_overload_time") > 0))
         .select(
             "query_id",
             "warehouse_name",

@@ -14,7 +14,9 @@ from tallyward.functions.columns import ColumnOrName, let
 
 JsonSchema = Mapping[str, Callable[[Column], Column]]
 
-_END_MARK = "end of the value"
+# Without this setting, a key that is repeated anywhere in a text makes all of it unreadable.
+ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?\z"
 
 
@@ -22,13 +24,14 @@ def parse(json_text: ColumnOrName) -> Column:
     """The text as a variant, or null unless it is exactly one complete JSON value.
 
     Spark ignores whatever follows the first value, so the text is read as the first element of an
-    array whose second element has to be the end mark.
+    array whose second element has to be the text's own hash, which the text cannot have brought along.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(f',"{_END_MARK}"]')))
+    end_mark = F.xxhash64(json_text).cast("string")
+    framed = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(',"'), end_mark, F.lit('"]')))
     return let(
         framed,
         lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.try_variant_get(pair, "$[0]", "variant")
+            F.try_variant_get(pair, "$[1]", "string") == end_mark, F.try_variant_get(pair, "$[0]", "variant")
         ),
     )
 

@@ -40,11 +40,6 @@ def epoch_seconds(time: ColumnOrName) -> Column:
     return whole_steps(as_column(time) - moment(EPOCH), timedelta(seconds=1))
 
 
-def as_instant(time: ColumnOrName) -> Column:
-    """A zone-free UTC time as the zoned `timestamp` that watermarks need."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def as_utc(instant: ColumnOrName) -> Column:
     """A zoned `timestamp` as zone-free UTC."""
     return moment(EPOCH) + span(MICROSECOND) * F.unix_micros(instant)
@@ -104,6 +99,11 @@ class Period:
     def previous_month(cls, today: date) -> "Period":
         return cls.whole_month(today.replace(day=1) - timedelta(days=1))
 
+    def months(self) -> list[date]:
+        """The first day of each month that the period touches."""
+        first, last = (day.year * 12 + day.month - 1 for day in (self.first, self.last))
+        return [date(month // 12, month % 12 + 1, 1) for month in range(first, last + 1)]
+
     def has_date(self, day: ColumnOrName) -> Column:
         return as_column(day).between(F.lit(self.first), F.lit(self.last))
 

@@ -17,15 +17,3 @@ def unit_vector(embedding: ColumnOrName, dimensions: int) -> Column:
             (F.size(values) == dimensions) & (norm > 0), F.transform(values, lambda value: value / norm)
         ),
     )
-
-
-def dot(left: str, right: str, dimensions: int) -> Column:
-    """The dot product of two vector columns, spelled out so that it stays in generated code."""
-
-    def total(first: int, end: int) -> str:
-        if end - first == 1:
-            return f"`{left}`[{first}] * `{right}`[{first}]"
-        middle = (first + end) // 2
-        return f"({total(first, middle)} + {total(middle, end)})"
-
-    return F.expr(total(0, dimensions))

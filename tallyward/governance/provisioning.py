@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyward.governance.roles import AI_FULL_USER, AI_FUNCTIONS_USER, PUBLIC, roles_given_to
 from tallyward.sources.staged import csv_records, last_record, rejected_lines
-from tallyward.sources.stored import StoredTable, write_table
+from tallyward.sources.stored import append_missing, write_table
 from tallyward.sources.workspace import run_together
 
 log = logging.getLogger(__name__)
@@ -64,6 +64,7 @@ def provision_users(lines: DataFrame, users: DataFrame, output_dir: str, warehou
     new_users = newcomers.select("user_name", "login_name", "display_name", "email").withColumns(
         {"default_role": F.lit(CHAT_ROLE), "default_warehouse": F.lit(warehouse), "disabled": F.lit("false")}
     )
+    all_users = users.unionByName(new_users, allowMissingColumns=True)
     provisioned = outcomes.where(F.col("outcome") != "WRONG_LOGIN")
     access = provisioned.select(
         "user_name", F.lit(CHAT_ROLE).alias("granted_role"), F.lit(CHAT_INTERFACE).alias("allowed_interface")
@@ -71,12 +72,8 @@ def provision_users(lines: DataFrame, users: DataFrame, output_dir: str, warehou
     *_, count = run_together(
         spark,
         partial(write_table, rejected_lines(roster, reason), f"{output_dir}/quarantine"),
-        partial(
-            StoredTable(spark, f"{output_dir}/account_users").append_missing,
-            users.unionByName(new_users, allowMissingColumns=True),
-            ["user_name"],
-        ),
-        partial(StoredTable(spark, f"{output_dir}/user_access").append_missing, access.distinct(), access.columns),
+        partial(append_missing, all_users, f"{output_dir}/account_users", ["user_name"]),
+        partial(append_missing, access.distinct(), f"{output_dir}/user_access", access.columns),
         provisioned.count,
     )
     log.info("provisioned %d people", count)

@@ -5,16 +5,15 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import ColumnOrName
 from tallyward.functions.times import span
 from tallyward.governance.policies import TablePolicy
+from tallyward.metrics.model import MetricModel, UnknownName
 from tallyward.operators.joins import lookup
 from tallyward.operators.ordered import previous_value
-from tallyward.sources.stored import StoredTable
+from tallyward.sources.stored import write_table
 from tallyward.sources.workspace import materialize, run_together
 
 
@@ -24,29 +23,25 @@ class PolicyViolation(PermissionError):
 
 @dataclass(frozen=True)
 class AggregationPolicy:
-    """Only groups with enough different entities are released, and hidden columns cannot be used at all."""
+    """Only groups with enough different entities are released.
+
+    A request picks dimensions, sums and ratios from `offered` by name. It cannot bring expressions of its
+    own, with which it could list a group's rows or sum just one of them.
+    """
 
     entity: str
     min_entities: int
-    hidden_columns: Sequence[str] = ()
+    offered: MetricModel
 
     def aggregate(
-        self, rows: DataFrame, by: Sequence[ColumnOrName], aggregates: Sequence[Column], count_as: str = "entity_count"
+        self, rows: DataFrame, by: Sequence[str], metrics: Sequence[str], count_as: str = "entity_count"
     ) -> DataFrame:
-        """Group and aggregate. The request only ever sees the visible columns, so not even `*` reaches the others."""
-        hidden = [self.entity, *self.hidden_columns]
         try:
-            requested = rows.drop(*hidden).groupBy(*by).agg(*aggregates)
-        except AnalysisException as unresolved:
-            raise PolicyViolation(f"the request cannot be answered without the columns {hidden}") from unresolved
-        key, values = requested.columns[: len(by)], requested.columns[len(by) :]
-        sizes = rows.groupBy(*by).agg(F.count_distinct(self.entity)).toDF(*key, count_as)
-        if key:
-            sized = lookup(requested, sizes, key, match_nulls=True)
-        else:
-            sized = requested.withColumn(count_as, sizes.scalar())
-        released = sized.where(F.col(count_as) >= self.min_entities)
-        return released.select(*(f"`{name}`" for name in (*key, count_as, *values)))
+            groups, values = self.offered.group_columns(map(str, by)), self.offered.metric_columns(map(str, metrics))
+        except UnknownName as unknown:
+            raise PolicyViolation(str(unknown)) from unknown
+        totals = rows.groupBy(*groups).agg(F.count_distinct(self.entity).alias(count_as), *values)
+        return totals.where(F.col(count_as) >= self.min_entities)
 
 
 def publish(
@@ -55,13 +50,14 @@ def publish(
     """Replace each consumer role's table with what the role may see, and return the tables together.
 
     The source is read once, and the policy is applied before anything is written, even to working space.
+    A consumer's folder, `<output_dir>/<role>`, never holds anything but its current share.
     """
     visible = materialize(policy.as_seen_by_each(table, consumers, "consumer_role"))
 
     def publish_to(role: str) -> DataFrame:
-        share = StoredTable(table.sparkSession, f"{output_dir}/{role}", file_format=file_format)
-        share.replace(visible.where(F.col("consumer_role") == role).drop("consumer_role"))
-        return share.read().select(F.lit(role).alias("consumer_role"), "*")
+        share = visible.where(F.col("consumer_role") == role).drop("consumer_role")
+        written = write_table(share, f"{output_dir}/{role}", file_format=file_format)
+        return written.select(F.lit(role).alias("consumer_role"), "*")
 
     shares = run_together(table.sparkSession, *(partial(publish_to, role) for role in consumers))
     return reduce(DataFrame.unionByName, shares)

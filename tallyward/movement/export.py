@@ -9,10 +9,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyward.functions.times import MICROSECOND, ceil_time, floor_time, moment, span, whole_steps
 from tallyward.movement.feeds import Feed
-from tallyward.sources.stored import StoredTable
+from tallyward.sources.stored import Landing
+from tallyward.sources.tables import empty_table
 
 _JSON_OPTIONS = {
     "compression": "gzip",
@@ -38,8 +40,13 @@ class ExportWindow:
         return floor_time(F.col(feed.time_column) + span(self.lookback), feed.export_every)
 
 
-def export_table(spark: SparkSession, feed: Feed, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/{feed.name}", file_format="json", write_options=_JSON_OPTIONS)
+def export_folder(spark: SparkSession, feed: Feed, output_dir: str) -> Landing:
+    return Landing(spark, f"{output_dir}/{feed.name}", "json", **_JSON_OPTIONS)
+
+
+def record_schema(spark: SparkSession, feed: Feed) -> StructType:
+    run_time = F.lit(None).cast("timestamp_ntz").alias("run_time")
+    return empty_table(spark, feed.name).select(run_time, feed.id_column, feed.time_column, *feed.audit_columns).schema
 
 
 def export_feed(
@@ -50,17 +57,18 @@ def export_feed(
     window: ExportWindow = ExportWindow(),
     skip_empty_accesses: bool = False,
 ) -> DataFrame:
-    """Carry out every run that is due and not yet finished; return all records that the files now hold.
+    """Carry out every run that is due and not yet finished; return the `run_summary` of all runs so far.
 
-    Each row works out its own runs, so catching up on any number of them is one pass over the log.
-    The records and the time through which they reach are committed together.
+    Each row works out its own runs, so catching up on any number of them is one pass over the log. Their
+    files appear in the feed's folder all at once, together with the time through which they reach, and
+    only those files are read back for the summary.
     """
-    table = export_table(rows.sparkSession, feed, output_dir)
+    exports = export_folder(rows.sparkSession, feed, output_dir)
+    summaries = Landing(rows.sparkSession, f"{output_dir}/run_summaries/{feed.name}")
     first, last = window.first_run(feed), F.least(window.last_run(feed), moment(now))
-    if bookmark := table.bookmark():
-        finished = datetime.fromisoformat(bookmark)
-        if finished >= now:
-            return table.read()
+    finished = datetime.min
+    if checkpoint := exports.checkpoint():
+        finished = datetime.fromisoformat(checkpoint["through"])
         rows = rows.where(F.col(feed.time_column) > moment(finished - window.lookback))
         first = F.greatest(first, ceil_time(moment(finished + MICROSECOND), feed.export_every))
     if skip_empty_accesses and "direct_objects_accessed" in rows.columns:
@@ -69,8 +77,11 @@ def export_feed(
     columns = (feed.id_column, feed.time_column, *feed.audit_columns)
     due = rows.select(*columns, first.alias("first"), last.alias("last")).where("first <= last").distinct()
     records = due.select(F.explode(F.sequence("first", "last", span(feed.export_every))).alias("run_time"), *columns)
-    table.append(records, bookmark=lambda _: now.isoformat())
-    return table.read()
+    if now > finished:
+        exports.append(records, lambda _: {"through": now.isoformat()})
+    for load in exports.loads_ahead_of(summaries):
+        summaries.append(run_summary(exports.read(records.schema, load), feed))
+    return summaries.read(run_summary(records, feed).schema)
 
 
 def run_summary(records: DataFrame, feed: Feed) -> DataFrame:

@@ -1,15 +1,21 @@
-"""Taking overlapping JSON exports of sessions into a table with one row per session."""
+"""Taking overlapping JSON exports into tables with one row per session, event or query.
 
-from functools import partial
+Each stored row remembers the last load that was merged into it, so a merge that is made again after a
+stop counts no copy twice.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions import json_values
+from tallyward.movement.export import export_folder, record_schema
+from tallyward.movement.feeds import Feed
 from tallyward.operators.joins import lookup
+from tallyward.operators.ranking import first_per_key
 from tallyward.sources.staged import json_records, rejected_lines
-from tallyward.sources.stored import StoredTable
-from tallyward.sources.workspace import materialize, run_together
+from tallyward.sources.stored import Landing, PartitionedTable, bucket_of
+from tallyward.sources.tables import literal_rows
+from tallyward.sources.workspace import materialize
 
 SESSION = {
     "session_id": json_values.integer,
@@ -25,32 +31,56 @@ _COPY_ORDER = ("landed_at", "file_path", "line_no")
 _DETAILS = tuple(name for name in SESSION if name != "session_id")
 
 
-def ingest_sessions(lines: DataFrame, output_dir: str) -> DataFrame:
+def ingest_sessions(lines: DataFrame, output_dir: str, buckets: int = 16) -> DataFrame:
     """Take in the files that were not taken in before, and return the session table.
 
-    A run first claims its files under the next load number, and then writes the quarantine and the
-    sessions under the same number. A claim that a stopped run left unfinished is finished first.
+    Their lines are parsed once, into a load of `received_lines`. That load is then merged into the
+    sessions, and counts as finished when the quarantine has its bad lines.
     """
     spark = lines.sparkSession
-    claims = StoredTable(spark, f"{output_dir}/ingested_files")
-    quarantine = StoredTable(spark, f"{output_dir}/quarantine")
-    sessions = StoredTable(spark, f"{output_dir}/sessions", key=["session_id"])
-    lines = lines.where(F.col("folder") == "sessions")
-
-    def finish_last_claim() -> None:
-        number = claims.last_load()
-        if number > min(quarantine.last_load(), sessions.last_load()):
-            records = materialize(_checked(lookup(lines, claims.read_load(number), ["file_path"], "left_semi")))
-            run_together(
-                spark,
-                partial(quarantine.append, rejected_lines(records, F.col("fault")), number),
-                partial(sessions.append, _merged(records.where(F.isnull("fault")), sessions), number),
-            )
-
-    finish_last_claim()
-    claims.append_missing(lines.select("file_path").distinct(), ["file_path"])
-    finish_last_claim()
-    return sessions.read().drop(*_COPY_ORDER)
+    received, quarantine = (Landing(spark, f"{output_dir}/{name}") for name in ("received_lines", "quarantine"))
+    schema = _checked(lines).schema
+    known_files = received.read(schema).select("file_path").distinct()
+    received.append(_checked(lookup(lines, known_files, ["file_path"], "left_anti")))
+
+    def as_sessions(records: DataFrame, load: int) -> DataFrame:
+        first_landed_at = F.col("landed_at").alias("first_landed_at")
+        return records.where(F.isnull("fault")).select(*SESSION, *_COPY_ORDER, *_one_copy(load), first_landed_at)
+
+    columns = as_sessions(received.read(schema), 0).schema
+    bucket = bucket_of("session_id", buckets)
+    sessions = PartitionedTable(spark, f"{output_dir}/sessions", columns, ["session_id"], bucket)
+    for load in received.loads_ahead_of(quarantine):
+        records = received.read(schema, load)
+        last_copy = F.max(F.struct(*_COPY_ORDER, *_DETAILS))
+        _merge(as_sessions(records, load), sessions, load, "session_id", last_copy, "first_landed_at")
+        quarantine.append(rejected_lines(records, F.col("fault")))
+    return sessions.read().drop(*_COPY_ORDER, "last_load")
+
+
+def first_sightings(lines: DataFrame) -> DataFrame:
+    """Each session as its first valid line gives it, with that line's landing time as `visible_at`."""
+    first_lines = first_per_key(_checked(lines).where(F.isnull("fault")), ["session_id"], _COPY_ORDER)
+    return first_lines.select(*SESSION, F.col("landed_at").alias("visible_at"))
+
+
+def ingest_exports(spark: SparkSession, feed: Feed, export_dir: str, output_dir: str) -> DataFrame:
+    """Take in the feed's new export files, and return its table: one row per id, with `copies` and `first_run`."""
+    exports = export_folder(spark, feed, export_dir)
+    ingested = Landing(spark, f"{output_dir}/ingested_files/{feed.name}")
+    schema = record_schema(spark, feed)
+
+    def as_rows(records: DataFrame, load: int) -> DataFrame:
+        return records.select(*schema.names[1:], *_one_copy(load), F.col("run_time").alias("first_run"))
+
+    columns, day = as_rows(literal_rows(spark, [], schema), 0).schema, F.to_date(feed.time_column).alias("event_date")
+    table = PartitionedTable(spark, f"{output_dir}/{feed.name}", columns, [feed.id_column], day)
+    for load in exports.loads_ahead_of(ingested):
+        records = exports.read(schema, load)
+        any_copy = F.any_value(F.struct(feed.time_column, *feed.audit_columns))
+        _merge(materialize(as_rows(records, load)), table, load, feed.id_column, any_copy, "first_run")
+        ingested.append(literal_rows(spark, [(path,) for path in records.inputFiles()], "file_path string"))
+    return table.read().drop("last_load")
 
 
 def _checked(lines: DataFrame) -> DataFrame:
@@ -64,19 +94,18 @@ def _checked(lines: DataFrame) -> DataFrame:
     return json_records(lines, "sessions", SESSION).withColumns({"fault": fault, "line_text": text})
 
 
-def _merged(records: DataFrame, sessions: StoredTable) -> DataFrame:
-    """The new state of the sessions in `records`. It keeps where its last copy stood, so order is immaterial."""
-    arrived = records.select(
-        *SESSION, *_COPY_ORDER, F.lit(1).cast("bigint").alias("copies"), F.col("landed_at").alias("first_landed_at")
-    )
-    stored = lookup(sessions.read(arrived.schema), arrived.select("session_id").distinct(), ["session_id"], "left_semi")
-    return (
-        arrived.unionByName(stored)
-        .groupBy("session_id")
-        .agg(
-            F.max(F.struct(*_COPY_ORDER, *_DETAILS)).alias("last_copy"),
-            F.sum("copies").alias("copies"),
-            F.min("first_landed_at").alias("first_landed_at"),
-        )
-        .select("session_id", "last_copy.*", "copies", "first_landed_at")
+def _one_copy(load: int) -> tuple[Column, Column]:
+    return F.lit(1).cast("bigint").alias("copies"), F.lit(load).alias("last_load")
+
+
+def _merge(arrived: DataFrame, table: PartitionedTable, load: int, key: str, record: Column, first_seen: str) -> None:
+    """Add a load's copies to the table. `record` is the aggregate that picks a key's other columns, as a struct."""
+    stored = table.read(table.partitions_of(arrived)).withColumn("merged_load", F.col("last_load"))
+    merged = arrived.unionByName(stored, allowMissingColumns=True).groupBy(key).agg(
+        record.alias("record"),
+        F.sum("copies").alias("copies"),
+        F.min(first_seen).alias(first_seen),
+        F.max("last_load").alias("last_load"),
+        F.zeroifnull(F.max("merged_load")).alias("merged_load"),
     )
+    table.upsert(merged.where((F.col("last_load") == load) & (F.col("merged_load") < load)).select("*", "record.*"))

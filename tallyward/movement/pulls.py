@@ -1,59 +1,81 @@
 """Incremental copies into landing tables, by a rising id or a rising time.
 
-The source can be any DataFrame, and the comparison with the checkpoint is pushed down into it. The
-checkpoint is the landing table's bookmark, so rows and checkpoint become visible in the same step.
-A cursor never sees rows that turn up behind it; use the windowed export where that matters.
+The source can be any DataFrame, and the comparison with the checkpoint is pushed down into it. A load's
+rows and its checkpoint become visible in the same step. A cursor never sees rows that turn up behind
+it; use the windowed export where that matters.
 """
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.times import moment
+from tallyward.functions.times import MICROSECOND, ceil_time, moment
 from tallyward.movement.feeds import Feed
+from tallyward.operators.joins import lookup
 from tallyward.operators.ordered import number_batches
 from tallyward.operators.ranking import first_per_key
-from tallyward.sources.stored import StoredTable
+from tallyward.sources.stored import Landing
 
 
-def pull_by_id(source: DataFrame, id_column: str, landing: StoredTable, start_after: int = 0) -> int:
-    """Land the rows above the stored checkpoint, each once, with their `run_no`; return the new checkpoint."""
-    stored = landing.bookmark()
-    checkpoint = start_after if stored is None else stored
-    new_rows = source.where(F.col(id_column) > checkpoint).distinct()
-    landing.append(
-        new_rows.withColumn("run_no", F.lit(landing.last_load() + 1)),
-        bookmark=lambda landed: landed.agg(F.coalesce(F.max(id_column), F.lit(checkpoint))).first()[0],
-    )
-    return landing.bookmark()
+def pull_by_id(source: DataFrame, id_column: str, landing: Landing, schedule: Iterable[datetime]) -> DataFrame:
+    """Make the pulls that are later than the last one made, and return the landing table.
+
+    A pull lands, each once, the rows above the checkpoint whose `visible_at` has come. They get its
+    `run_no`, and as `checkpoint_after` the highest id that it landed.
+    """
+    for time in sorted(schedule):
+        last_time, last_id = _last_pull(landing)
+        if time > last_time:
+            due = source.where((F.col(id_column) > last_id) & (F.col("visible_at") <= moment(time))).drop("visible_at")
+            _land(due.distinct().withColumn("run_no", F.lit(landing.loads() + 1)), id_column, landing, time)
+    landed = landing.read(source.drop("visible_at").withColumn("run_no", F.lit(0)).schema)
+    return lookup(landed, landed.groupBy("run_no").agg(F.max(id_column).alias("checkpoint_after")), ["run_no"])
 
 
-def with_checkpoints(landed: DataFrame, id_column: str) -> DataFrame:
-    """Add `checkpoint_after`: where the pull that landed a row left the checkpoint. One row per pull is broadcast."""
-    return landed.join(F.broadcast(landed.groupBy("run_no").agg(F.max(id_column).alias("checkpoint_after"))), "run_no")
+def catch_up_by_id(source: DataFrame, id_column: str, landing: Landing, every: timedelta, now: datetime) -> DataFrame:
+    """Make all outstanding pulls of a regular schedule in one pass, over a source with one row per id.
+
+    Returns every row that some pull has seen, with that `pull_time`, whether it `landed` or was passed
+    over, and `checkpoint_after`.
+    """
+    last_time, last_id = _last_pull(landing)
+    seen = source.withColumn("pull_time", ceil_time("visible_at", every)).drop("visible_at")
+    has_come = F.col("pull_time") <= moment(now)
+    if now > last_time:
+        pull_time = F.greatest("pull_time", ceil_time(moment(last_time + MICROSECOND), every))
+        due = seen.where(F.col(id_column) > last_id).withColumn("pull_time", pull_time).where(has_come)
+        is_above = F.col(id_column) > F.col("highest")
+        _land(_with_highest(due, F.col(id_column), -1).where(is_above).drop("highest"), id_column, landing, now)
+
+    landed = landing.read(seen.schema).select(id_column, F.col("pull_time").alias("landed_by"))
+    outcome = {"landed": F.isnotnull("landed_by"), "pull_time": F.coalesce("landed_by", "pull_time")}
+    report = seen.where(has_come).join(landed, id_column, "left").withColumns(outcome).drop("landed_by")
+    report = _with_highest(report, F.when(F.col("landed"), F.col(id_column)), Window.currentRow)
+    return report.withColumnRenamed("highest", "checkpoint_after")
 
 
-def drain_by_time(source: DataFrame, feed: Feed, landing: StoredTable) -> None:
-    """Land everything after the stored checkpoint, cut into the feed's numbered batches.
+def drain_by_time(source: DataFrame, feed: Feed, landing: Landing) -> DataFrame:
+    """Land everything after the stored checkpoint in the feed's numbered batches, and return the landing table.
 
     The checkpoint is a time and an id, so rows that share a time are not lost at a batch's edge. All
     batches come from one distributed sort of just these two columns, rather than from one query each.
     """
     time, row_id = F.col(feed.time_column), F.col(feed.id_column)
-    checkpoint = landing.bookmark()
-    if checkpoint:
+    if checkpoint := landing.checkpoint():
         reached = moment(datetime.fromisoformat(checkpoint["time"]))
         source = source.where((time >= reached) & ((time > reached) | (row_id > checkpoint["id"])))
 
-    def next_checkpoint(landed: DataFrame) -> dict | None:
+    def next_checkpoint(landed: DataFrame) -> dict:
         last = landed.select(time, row_id, "batch_no").orderBy(time.desc(), row_id.desc()).first()
         return {"time": last[0].isoformat(), "id": last[1], "batch_no": last[2]} if last else checkpoint
 
-    first_batch = checkpoint["batch_no"] + 1 if checkpoint else 1
+    first_batch = checkpoint.get("batch_no", 0) + 1
     batches = number_batches(source.select(time, row_id).distinct(), [time, row_id], feed.pull_batch_rows, first_batch)
-    once_each = first_per_key(source, [feed.id_column], [time])
-    landing.append(once_each.join(batches.drop(feed.time_column), feed.id_column), bookmark=next_checkpoint)
+    numbered = first_per_key(source, [feed.id_column], [time]).join(batches.drop(feed.time_column), feed.id_column)
+    landing.append(numbered, next_checkpoint)
+    return landing.read(numbered.schema)
 
 
 def batch_summary(landed: DataFrame, feed: Feed) -> DataFrame:
@@ -67,3 +89,20 @@ def batch_summary(landed: DataFrame, feed: Feed) -> DataFrame:
         F.max(cursor)["id"].alias(f"last_{feed.id_column}"),
     )
     return batches.select(F.lit(feed.name).alias("feed"), "*")
+
+
+def _last_pull(landing: Landing) -> tuple[datetime, int]:
+    checkpoint = landing.checkpoint()
+    return (datetime.fromisoformat(checkpoint["time"]), checkpoint["id"]) if checkpoint else (datetime.min, 0)
+
+
+def _land(rows: DataFrame, id_column: str, landing: Landing, time: datetime) -> None:
+    highest = F.coalesce(F.max(id_column), F.lit(_last_pull(landing)[1]))
+    landing.append(rows, lambda landed: {"time": time.isoformat(), "id": landed.agg(highest).first()[0]})
+
+
+def _with_highest(rows: DataFrame, ids: Column, through: int) -> DataFrame:
+    """Add the `highest` of the ids in earlier pulls, or 0. The window runs over one row per pull."""
+    so_far = Window.orderBy("pull_time").rowsBetween(Window.unboundedPreceding, through)
+    pulls = rows.groupBy("pull_time").agg(F.max(ids).alias("highest"))
+    return lookup(rows, pulls.withColumn("highest", F.zeroifnull(F.max("highest").over(so_far))), ["pull_time"])

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.times import epoch_seconds
 from tallyward.operators.ordered import number_batches
-from tallyward.sources.stored import StoredTable
-from tallyward.sources.workspace import materialize
+from tallyward.sources.stored import Landing, append_missing, read_stored
+from tallyward.sources.workspace import materialize, new_dir
 
 log = logging.getLogger(__name__)
 
@@ -45,34 +45,59 @@ def as_events(findings: DataFrame, source_type: str = "warehouse:finding") -> Da
 
 
 def outbox(findings: DataFrame, batch_size: int = 500) -> DataFrame:
-    """The findings that are not marked as pushed, as events in batches that are numbered from the oldest."""
-    unsent = findings.where(~F.col("pushed")).select("detected_at", *EVENT_FIELDS)
-    return as_events(number_batches(unsent, ["detected_at", "finding_id"], batch_size))
+    """The findings as events, in batches that are numbered from the oldest."""
+    rows = findings.select("detected_at", *EVENT_FIELDS)
+    return as_events(number_batches(rows, ["detected_at", "finding_id"], batch_size))
 
 
-def push_findings(findings: DataFrame, send: Sender, output_dir: str, batch_size: int = 500) -> PushReport:
-    """Offer each finding that is neither marked nor recorded as pushed, and record the accepted ones.
+@dataclass(frozen=True)
+class Delivery:
+    """Batches go out oldest first, in waves of `parallel_batches`; with 1, strictly one after the other.
+
+    A batch for which `send` raises counts as refused.
+    """
 
-    Batches are numbered from the oldest finding, and several tasks send at once. A batch for which
-    `send` raises counts as refused; like any refused finding, it is offered again by the next run.
+    send: Sender
+    batch_size: int = 500
+    parallel_batches: int = 32
+
+    def offer(self, findings: DataFrame, record: Callable[[DataFrame], object]) -> PushReport:
+        """Offer each finding once. `record` gets each wave's attempts before the next wave starts."""
+        send = self.send
+
+        def deliver(batch: pa.Table) -> pa.Table:
+            batch = batch.sort_by([("detected_at", "ascending"), ("finding_id", "ascending")])
+            try:
+                delivered = pa.array(send(batch["payload"].to_pylist()), pa.bool_()).fill_null(False)
+                return batch.append_column("delivered", delivered)
+            except Exception:
+                log.exception("a batch of %d findings could not be sent", len(batch))
+                return batch.append_column("delivered", pa.array([False] * len(batch)))
+
+        events = materialize(outbox(findings, self.batch_size))
+        schema = events.withColumn("delivered", F.lit(None).cast("boolean")).schema
+        # Written down at once, because every further action on the unwritten result would send again.
+        waves = Landing(findings.sparkSession, f"{new_dir(findings.sparkSession, 'push')}/attempts")
+        for first in range(1, (events.agg(F.max("batch_no")).first()[0] or 0) + 1, self.parallel_batches):
+            wave = events.where(F.col("batch_no").between(first, first + self.parallel_batches - 1))
+            batches = wave.repartition(self.parallel_batches, "batch_no").groupBy("batch_no")
+            waves.append(batches.applyInArrow(deliver, schema))
+            record(waves.read(schema, waves.loads()))
+        attempts = waves.read(schema)
+        pushed, failed = attempts.agg(F.count_if("delivered"), F.count_if(~F.col("delivered"))).first()
+        log.info("findings pushed: %d, failed: %d", pushed, failed)
+        return PushReport(attempts, pushed, failed)
+
+
+def push_findings(findings: DataFrame, delivery: Delivery, output_dir: str) -> PushReport:
+    """Offer each finding that is neither marked nor recorded as `pushed`, and record the accepted ones.
+
+    A refused finding is offered again by the next run.
     """
-    tracking = StoredTable(findings.sparkSession, f"{output_dir}/pushed_findings")
-    recorded = tracking.read(findings.select("finding_id").schema)
-    events = outbox(findings.join(recorded, "finding_id", "left_anti"), batch_size)
-
-    def deliver(batch: pa.Table) -> pa.Table:
-        batch = batch.sort_by([("detected_at", "ascending"), ("finding_id", "ascending")])
-        try:
-            delivered = pa.array(send(batch["payload"].to_pylist()), pa.bool_()).fill_null(False)
-            return batch.append_column("delivered", delivered)
-        except Exception:
-            log.exception("a batch of %d findings could not be sent", len(batch))
-            return batch.append_column("delivered", pa.array([False] * len(batch)))
-
-    # Written down at once, because every further action on the unwritten result would send again.
-    schema = events.withColumn("delivered", F.lit(None).cast("boolean")).schema
-    attempts = materialize(events.groupBy("batch_no").applyInArrow(deliver, schema))
-    tracking.append(attempts.where("delivered").select("finding_id"))
-    pushed, failed = attempts.agg(F.count_if("delivered"), F.count_if(~F.col("delivered"))).first()
-    log.info("findings pushed: %d, failed: %d", pushed, failed)
-    return PushReport(attempts, pushed, failed)
+    path = f"{output_dir}/pushed_findings"
+    recorded = read_stored(findings.sparkSession, path, findings.select("finding_id").schema)
+
+    def record(attempts: DataFrame) -> None:
+        append_missing(attempts.where("delivered").select("finding_id"), path, ["finding_id"])
+
+    return delivery.offer(findings.where(~F.col("pushed")).join(recorded, "finding_id", "left_anti"), record)

@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyward.functions import json_values
 from tallyward.functions.columns import distinct_entries
 from tallyward.operators.joins import lookup
 from tallyward.operators.ranking import top_per_key
 from tallyward.sources.staged import json_snapshots, rejected_lines
-from tallyward.sources.stored import StoredTable
+from tallyward.sources.stored import Landing, read_stored, write_table
 
 ENDPOINT = {"type": json_values.text, "host": json_values.text, "port": json_values.integer}
 EGRESS_RANGE = {"ipv4_prefix": json_values.text, "effective": json_values.iso_time, "expires": json_values.iso_time}
@@ -18,6 +19,10 @@ EGRESS_RANGE = {"ipv4_prefix": json_values.text, "effective": json_values.iso_ti
 _ENDPOINT_KEY = ["account_name", "endpoint_type", "host", "port"]
 _RULE_KEY = ["account_name", "ip_cidr_range"]
 
+_RULES = """
+    account_name string, landed_at timestamp_ntz, ranges array<string>, added array<string>, removed array<string>,
+    log_load int"""
+
 
 def endpoint_snapshots(lines: DataFrame) -> DataFrame:
     return json_snapshots(lines, "endpoints", ENDPOINT)
@@ -93,34 +98,36 @@ def apply_to_rules(last_two: DataFrame, output_dir: str) -> DataFrame:
     """Bring the stored firewall rules in line with the published ranges, log each change, and return the rules.
 
     An account that is new to the table starts from its installed snapshot, and one without a readable
-    snapshot keeps its rules. The log is derived from what was written to the rules, under the same
-    load number, so a run that stops in between is caught up by the next.
+    snapshot keeps its rules. Changed rules are stored with their changes and the log load that is to hold
+    them, so a run that stops between the two tables is caught up by the next.
     """
-    rules = StoredTable(last_two.sparkSession, f"{output_dir}/firewall_rules", key=["account_name"])
-    log = StoredTable(last_two.sparkSession, f"{output_dir}/rule_log")
+    spark, path = last_two.sparkSession, f"{output_dir}/firewall_rules"
+    log = Landing(spark, f"{output_dir}/rule_log")
 
-    def log_last_load() -> None:
-        if (number := rules.last_load()) > log.last_load():
+    def log_last_changes(rules: DataFrame) -> None:
+        if not (unlogged := rules.where(F.col("log_load") > log.loads())).isEmpty():
             by_action = F.create_map(F.lit("ADD"), "added", F.lit("REMOVE"), "removed")
-            changes = rules.read_load(number).select("*", F.explode(by_action).alias("rule_action", "changed"))
+            changes = unlogged.select("*", F.explode(by_action).alias("rule_action", "changed"))
             one_each = F.explode("changed").alias("ip_cidr_range")
-            log.append(changes.select("account_name", "landed_at", "rule_action", one_each), number)
+            log.append(changes.select("account_name", "landed_at", "rule_action", one_each))
 
+    rules = read_stored(spark, path, StructType.fromDDL(_RULES))
+    log_last_changes(rules)
     ranges = F.sort_array(distinct_entries("entries.ipv4_prefix"))
     published = last_two.where("age = 1").select("account_name", "landed_at", ranges.alias("ranges"))
     installed = last_two.where("age = 2").select("account_name", ranges.alias("installed"))
-    stored = rules.read(published.schema).select("account_name", F.col("ranges").alias("stored"))
     before = F.coalesce("stored", "installed", F.array())
     changed = (
-        published.join(stored, "account_name", "left")
+        published.join(rules.select("account_name", F.col("ranges").alias("stored")), "account_name", "left")
         .where(~F.equal_null("stored", "ranges"))
         .join(installed, "account_name", "left")
         .withColumns({"added": F.array_except("ranges", before), "removed": F.array_except(before, "ranges")})
+        .withColumn("log_load", F.lit(log.loads() + 1))
+        .select(*rules.columns)
     )
-    log_last_load()
-    rules.append(changed.drop("stored", "installed"))
-    log_last_load()
-    return rules.read().select("account_name", F.explode("ranges").alias("ip_cidr_range"))
+    rules = write_table(rules.join(changed, "account_name", "left_anti").unionByName(changed), path)
+    log_last_changes(rules)
+    return rules.select("account_name", F.explode("ranges").alias("ip_cidr_range"))
 
 
 def _listed_endpoints(snapshots: DataFrame) -> DataFrame:

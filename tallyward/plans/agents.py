@@ -1,4 +1,4 @@
-"""Plans around chat agents: answering questions, evaluating answers, and batch model calls."""
+"""Plans around chat agents: answering questions and evaluating answers."""
 
 from datetime import date
 from functools import partial
@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.agents import answers, evaluation, grading, images
+from tallyward.agents import answers, evaluation
 from tallyward.campaigns.mart import join_dimensions
 from tallyward.metrics.definitions import campaign_model
-from tallyward.operators.inference import BatchModel
 from tallyward.plans.campaigns import STAR_TABLES
 from tallyward.plans.defaults import TODAY, destination
 from tallyward.plans.sql_parts import json_lines, last_line, terms_of
@@ -92,27 +91,31 @@ SUGGEST_VERIFIED_QUESTIONS_SQL = f"""
     WHERE len(words) > 0 GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 50"""
 
 
-def agent_question_answers(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Answer every logged question with figures from the metric model, with documents, or with both."""
-    requests, revisions = read_tables(spark, data_dir, "agent_requests", "doc_revisions")
-    facts, campaigns, clients = read_tables(spark, data_dir, *STAR_TABLES)
-    corpus = search_corpus(current_documents(revisions), clients, campaigns)
-    index = SearchIndex.build(corpus, ["title", "client_name"])
-    star = join_dimensions(facts, campaigns, clients)
-    return answers.answer_questions(requests, campaign_model(today), star, clients, index, today)
-
+def agent_question_answers(
+    spark: SparkSession, data_dir: str, today: date = TODAY, index_dir: str | None = None
+) -> DataFrame:
+    """Answer every logged model request with figures from the metric model, with documents, or with both.
 
-def grade_answer_consistency(spark: SparkSession, data_dir: str, grader: BatchModel | None = None) -> DataFrame:
-    """Have a model grade every recorded answer for correctness and consistency; by default a rule-based one."""
-    answered = evaluation.answers_with_rubrics(read_table(spark, data_dir, "stage_lines"), keep_unverified=True)
-    return grading.grade_answers(answered, grader or grading.rule_grader())
+    `index_dir` names an index that `search_index_build` wrote; without it the plan builds one.
+    """
+    return _answer(read_table(spark, data_dir, "agent_requests"), data_dir, today, index_dir)
 
 
-def batch_image_generation(
-    spark: SparkSession, data_dir: str, model: BatchModel | None = None, output_dir: str | None = None
+def business_question_answers(
+    spark: SparkSession, data_dir: str, today: date = TODAY, index_dir: str | None = None
 ) -> DataFrame:
-    """Store an image for every logged question, with a link per request; mere placeholders without a `model`."""
-    requests = read_table(spark, data_dir, "agent_requests")
-    prompts = requests.select("request_id", F.trim("question").alias("prompt")).where(F.col("prompt") != "")
-    output_dir = destination(spark, output_dir) + ("" if model else "/placeholders")
-    return images.generate_images(prompts, model or images.placeholder_model(), output_dir)
+    """Answer the questions typed to the campaign assistant in the same way, marking those that are not understood."""
+    questions = read_table(spark, data_dir, "business_questions").withColumnRenamed("question_id", "request_id")
+    return _answer(questions, data_dir, today, index_dir).withColumnRenamed("request_id", "question_id")
+
+
+def _answer(requests: DataFrame, data_dir: str, today: date, index_dir: str | None) -> DataFrame:
+    spark = requests.sparkSession
+    facts, campaigns, clients = read_tables(spark, data_dir, *STAR_TABLES)
+    if index_dir:
+        index = SearchIndex.load(spark, index_dir)
+    else:
+        corpus = search_corpus(current_documents(read_table(spark, data_dir, "doc_revisions")), clients, campaigns)
+        index = SearchIndex.build(corpus, ["title", "client_name"])
+    star = join_dimensions(facts, campaigns, clients)
+    return answers.answer_questions(requests, campaign_model(today), star, clients, index, today)

@@ -1,17 +1,23 @@
 """Audit plans: reports on the logs, and detections."""
 
+import json
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.audit import detections, findings, reports
 from tallyward.catalog.lineage import tagged_columns
+from tallyward.movement.push import Delivery, Sender
 from tallyward.network.locations import read_locations
 from tallyward.plans import sql_parts
 from tallyward.plans.defaults import NOW, TODAY, destination
 from tallyward.plans.sql_parts import ACCESSES, LOGINS, QUERIES, ipv4, last_line, sorted_list
 from tallyward.sources.tables import read_table, read_tables
 
+PUSH_LEADS = (timedelta(minutes=15), timedelta(0))
+
 _LAST_DAY = "BETWEEN '2026-06-17 18:00:00' AND '2026-06-18 18:00:00'"
 _LAST_HOUR = "BETWEEN '2026-06-18 17:00:00' AND '2026-06-18 18:00:00'"
 
@@ -146,7 +152,7 @@ def security_findings_run(spark: SparkSession, data_dir: str, output_dir: str |
     """Run the brute-force, reconnaissance and export detections, and merge what they find into one table."""
     table = findings.FindingsTable(spark, f"{destination(spark, output_dir)}/findings")
     table.merge(findings.run_detections(*read_tables(spark, data_dir, "login_history", "query_history")))
-    return table.read().drop("pushed")
+    return table.read().drop("offers", "pushed_at")
 
 
 SECURITY_FINDINGS_RUN_SQL = f"""
@@ -226,3 +232,76 @@ DETECT_SENSITIVE_ACCESS_SQL = f"""
     FROM (SELECT *, upper(entry.object_name) AS object_name, upper(unnest(entry.column_names)) AS column_name
           FROM (SELECT *, unnest(base_objects_accessed) AS entry FROM access_history))
     JOIN {sql_parts.SENSITIVE_COLUMNS} USING (object_name, column_name)"""
+
+
+def _rehearsal_receiver(is_first_push: bool, events: list[str]) -> list[bool]:
+    """Sends nothing, and refuses some findings by their minute so that a rehearsal also shows the retries."""
+    return [json.loads(event)["time"] // 60 % 60 % (3 if is_first_push else 7) != 0 for event in events]
+
+
+def security_detect_and_push(
+    spark: SparkSession,
+    data_dir: str,
+    send: Sender | None = None,
+    now: datetime = NOW,
+    push_leads: Sequence[timedelta] = PUSH_LEADS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run all eight detections into the findings table, push the recent ones, and mark those that were accepted.
+
+    There is a push at each of the `push_leads` before `now`. Without `send` this is a rehearsal, which keeps
+    its table in a folder of its own.
+    """
+    table = findings.FindingsTable(spark, destination(spark, output_dir) + ("" if send else "/rehearsal") + "/findings")
+    *logs, lines = read_tables(
+        spark, data_dir, "login_history", "query_history", "access_history", "role_grants", "stage_lines"
+    )
+    table.merge(findings.run_all_detections(*logs, read_locations(lines), tagged_columns(lines), now))
+    for number, lead in enumerate(push_leads):
+        table.push(Delivery(send or partial(_rehearsal_receiver, number == 0)), now - lead)
+    return table.read()
+
+
+def _merged_hits_sql(detection: str, severity: str, counted: str, hits: str, time: str, user: str = "user_name") -> str:
+    return f"""
+    SELECT '{detection}', {user}, {time} AS detected_at, count(*),
+           sha256(concat_ws('|', '{detection}', epoch_us(detected_at), {user})), '{severity}', '{counted}: ' || count(*)
+    FROM ({hits}) GROUP BY 2, 3"""
+
+
+_ALL_FINDINGS = " UNION ALL ".join(
+    [
+        SECURITY_FINDINGS_RUN_SQL,
+        _merged_hits_sql(
+            "impossible_travel",
+            "HIGH",
+            "Sign-ins too far from the one before",
+            DETECT_IMPOSSIBLE_TRAVEL_SQL,
+            "event_timestamp",
+        ),
+        _merged_hits_sql(
+            "transfer_spike",
+            "MEDIUM",
+            "Days with far more data sent than usual",
+            DETECT_TRANSFER_SPIKE_SQL,
+            "(transfer_date + 1)::TIMESTAMP",
+        ),
+        _merged_hits_sql("unexpected_role", "LOW", "Roles never used before", DETECT_UNEXPECTED_ROLE_SQL, "first_seen"),
+        _merged_hits_sql(
+            "sensitive_access", "LOW", "Reads of personal data", DETECT_SENSITIVE_ACCESS_SQL, "query_start_time"
+        ),
+        _merged_hits_sql(
+            "privilege_escalation", "HIGH", "Powerful grants", PRIVILEGE_ESCALATIONS_SQL, "created_on", "grantee_name"
+        ),
+    ]
+)
+
+SECURITY_DETECT_AND_PUSH_SQL = f"""
+    SELECT detection_name, user_name, detected_at, event_count, in_first::INT + in_second::INT AS offers,
+           CASE WHEN taken_first THEN TIMESTAMP '2026-06-18 17:45:00'
+                WHEN in_second AND minute(detected_at) % 7 <> 0 THEN TIMESTAMP '2026-06-18 18:00:00' END AS pushed_at,
+           finding_id, severity, details
+    FROM (SELECT *, detected_at BETWEEN '2026-06-18 15:45:00' AND '2026-06-18 17:45:00' AS in_first,
+                 in_first AND minute(detected_at) % 3 <> 0 AS taken_first,
+                 NOT taken_first AND detected_at BETWEEN '2026-06-18 16:00:00' AND '2026-06-18 18:00:00' AS in_second
+          FROM ({_ALL_FINDINGS}))"""

@@ -1,5 +1,6 @@
 """Plans that hold usage against budgets, quotas and limits. They decide; acting on it is up to the caller."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from tallyward.plans.sql_parts import exact_ratio
 from tallyward.sources.stored import write_table
 from tallyward.sources.tables import read_table, read_tables
 
+# A warning by mail, and a page once the budget itself is about to be missed.
+BUDGETS = (Budget(), Budget(threshold_pct=110, integration="budget_pager"))
+
 MONITORED_CHARGES = """(
     SELECT *, date_trunc(if(monitor_name = 'ETL_WEEKLY', 'week', 'month'), start_time)::DATE AS cycle_start
     FROM metering_history
@@ -48,10 +52,18 @@ BUDGET_FORECAST_ALERTS_SQL = """
           FROM (SELECT *, start_time::DATE AS usage_date FROM metering_history) GROUP BY 1, 2)"""
 
 
-def notification_history(spark: SparkSession, data_dir: str, budget: Budget = Budget()) -> DataFrame:
-    """The 20 latest budget alerts for one notification integration."""
-    projections = budgets.project_month_end(read_table(spark, data_dir, "metering_history"), budget)
-    return budgets.latest_notifications(budgets.notifications(projections, budget), budget.integration)
+def notification_history(
+    spark: SparkSession,
+    data_dir: str,
+    integration: str = Budget.integration,
+    watched: Sequence[Budget] = BUDGETS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Bring the stored notification log up to date for all budgets, and list one integration's latest 20 entries."""
+    charges, output_dir = read_table(spark, data_dir, "metering_history"), destination(spark, output_dir)
+    for budget in watched:
+        budgets.log_alerts(budgets.project_month_end(charges, budget), output_dir, budget)
+    return budgets.latest_notifications(spark.read.parquet(f"{output_dir}/notification_log"), integration)
 
 
 NOTIFICATION_HISTORY_SQL = f"""

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.campaigns.mart import client_quarters, client_totals
-from tallyward.functions.numbers import money_sum, ratio
-from tallyward.governance import policies, provisioning, roles, sharing
+from tallyward.catalog.definitions import modelled_tables
+from tallyward.catalog.lineage import tagged_columns
+from tallyward.catalog.popularity import table_reads
+from tallyward.functions.numbers import MONEY
+from tallyward.governance import exposure, policies, provisioning, roles, sharing
 from tallyward.governance.policies import EMAIL_MASK, REGION_ROWS, REVENUE_MASK, TablePolicy
+from tallyward.metrics.model import Dimension, MetricModel, Ratio, Total
+from tallyward.plans import sql_parts
 from tallyward.plans.defaults import destination
 from tallyward.plans.sql_parts import csv_lines, exact_ratio, last_line, sorted_list
 from tallyward.sources.stored import write_table
@@ -17,7 +22,17 @@ from tallyward.sources.tables import read_table, read_tables
 CONSUMER_ROLES = ("GLOBAL_ANALYST", "AMER_ANALYST", "EMEA_ANALYST", "APAC_ANALYST")
 MASK_VIEWER_ROLES = ("DATA_STEWARD", "FINANCE_ADMIN", "GLOBAL_ANALYST")
 WATCHED_ROLES = ("ACCOUNTADMIN", roles.AI_FULL_USER, roles.AI_FUNCTIONS_USER)
-BENCHMARK_POLICY = sharing.AggregationPolicy("client_id", 3, hidden_columns=["campaign_id", "perf_id"])
+
+_SPEND, _REVENUE = Total("total_spend", "spend", MONEY), Total("total_revenue", "revenue", MONEY)
+_MONTH = Dimension("perf_month", expression="trunc(perf_date, 'month')")
+BENCHMARK_POLICY = sharing.AggregationPolicy(
+    entity="client_id",
+    min_entities=3,
+    offered=MetricModel(
+        [Dimension("channel_name"), _MONTH],
+        [_SPEND, _REVENUE, Ratio("roas", _REVENUE, _SPEND, 2), Total("fact_rows", "1", "bigint")],
+    ),
+)
 
 _MASKED_EMAIL = """
     if(contains(contact_email[2:], '@'), '***@' || string_split(contact_email, '@')[-1], contact_email)"""
@@ -95,16 +110,9 @@ VIEWER_ROW_ACCESS_SQL = f"""
 
 def restricted_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly channel benchmarks, released only where at least three clients stand behind them."""
-    return BENCHMARK_POLICY.aggregate(
-        read_table(spark, data_dir, "fact_daily_performance"),
-        by=["channel_name", F.trunc("perf_date", "month").alias("perf_month")],
-        aggregates=[
-            money_sum("spend").alias("total_spend"),
-            money_sum("revenue").alias("total_revenue"),
-            ratio(F.sum("revenue"), F.sum("spend"), 2).alias("roas"),
-        ],
-        count_as="client_count",
-    )
+    facts = read_table(spark, data_dir, "fact_daily_performance")
+    metrics = ["total_spend", "total_revenue", "roas"]
+    return BENCHMARK_POLICY.aggregate(facts, ["channel_name", "perf_month"], metrics, count_as="client_count")
 
 
 RESTRICTED_AGGREGATE_SQL = f"""
@@ -140,6 +148,45 @@ def effective_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 EFFECTIVE_ROLES_SQL = f"SELECT * FROM {_held_roles_sql()}"
 
 
+def row_access_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's daily usage figures, over only their own queries and those of their teams."""
+    return exposure.usage_per_viewer(*read_tables(spark, data_dir, "account_users", "role_grants", "query_history"))
+
+
+ROW_ACCESS_PER_PERSON_SQL = f"""
+    WITH seen AS (
+        SELECT h.user_name AS viewer, query_id
+        FROM {_held_roles_sql()} h JOIN query_history USING (role_name) WHERE role_name <> 'PUBLIC'
+        UNION SELECT user_name, query_id FROM account_users JOIN query_history USING (user_name))
+    SELECT viewer, start_time::DATE AS usage_date, count(*) AS visible_queries,
+           count(*) FILTER (user_name = viewer) AS own_queries,
+           coalesce(sum(total_elapsed_time), 0)::BIGINT AS elapsed_ms
+    FROM seen JOIN {sql_parts.QUERIES} USING (query_id) GROUP BY 1, 2"""
+
+
+def agent_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that an agent could read with its caller's default role: unmodelled, personal or unused."""
+    users, grants, lines = read_tables(spark, data_dir, "account_users", "role_grants", "stage_lines")
+    reads = table_reads(read_table(spark, data_dir, "access_history"))
+    return exposure.agent_exposure(users, grants, modelled_tables(lines), tagged_columns(lines), reads)
+
+
+AGENT_EXPOSURE_AUDIT_SQL = f"""
+    WITH RECURSIVE acting(role_name, held) AS (
+        SELECT default_role, unnest([default_role, 'PUBLIC']) FROM account_users WHERE default_role IS NOT NULL
+        UNION SELECT role_name, granted_role
+        FROM acting JOIN role_grants ON granted_to = 'ROLE' AND grantee_name = held)
+    SELECT *,
+           EXISTS (FROM {sql_parts.json_lines("metric_definitions")}
+                   WHERE upper(j ->> 'object_name') = e.object_name) AS modelled,
+           (SELECT count(*) FROM {sql_parts.SENSITIVE_COLUMNS} t WHERE t.object_name = e.object_name) AS pii_columns,
+           (SELECT count(DISTINCT query_id) FROM {sql_parts.TABLE_READS} r JOIN account_users USING (user_name)
+            WHERE r.object_name = e.object_name AND default_role = e.role_name) AS read_count
+    FROM (SELECT DISTINCT role_name, upper(object_name) AS object_name
+          FROM acting JOIN role_grants ON granted_to = 'ROLE' AND grantee_name = held
+          WHERE granted_on = 'TABLE' AND privilege IN ('SELECT', 'OWNERSHIP') AND object_name IS NOT NULL) e"""
+
+
 def powerful_role_holders(spark: SparkSession, data_dir: str, watched: Sequence[str] = WATCHED_ROLES) -> DataFrame:
     """Through which of their own roles users come by the admin and AI roles: where a lockdown has to start."""
     return roles.role_holders(*read_tables(spark, data_dir, "account_users", "role_grants"), watched)

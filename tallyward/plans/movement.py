@@ -2,23 +2,22 @@
 
 import json
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.audit.findings import open_scanner_findings
-from tallyward.functions.times import moment
 from tallyward.movement import export, ingest, pulls, push
 from tallyward.movement.feeds import ACCESSES, FEEDS, LOGINS, QUERIES, Feed
 from tallyward.plans import sql_parts
 from tallyward.plans.audit import OPEN_FINDINGS_SQL
 from tallyward.plans.defaults import NOW, destination
-from tallyward.sources.staged import reassemble_files
-from tallyward.sources.stored import StoredTable
+from tallyward.sources.staged import file_parts, reassemble_files
+from tallyward.sources.stored import Landing
 from tallyward.sources.tables import read_table
-from tallyward.sources.workspace import run_together
+from tallyward.sources.workspace import materialize, run_together
 
 PULL_TIMES = (datetime(2026, 6, 1, 12), NOW, datetime(2026, 6, 21))
 
@@ -49,8 +48,7 @@ def audit_window_export(
 
     def run(feed: Feed) -> DataFrame:
         rows = read_table(spark, data_dir, feed.name)
-        records = export.export_feed(rows, feed, now, output_dir, skip_empty_accesses=skip_empty_accesses)
-        return export.run_summary(records, feed)
+        return export.export_feed(rows, feed, now, output_dir, skip_empty_accesses=skip_empty_accesses)
 
     return reduce(DataFrame.unionByName, run_together(spark, *(partial(run, feed) for feed in FEEDS)))
 
@@ -62,6 +60,43 @@ AUDIT_WINDOW_EXPORT_SQL = f"""
     WHERE event_time >= run_time - INTERVAL 3 HOUR AND run_time <= '2026-06-18 18:00:00' GROUP BY 1, 2"""
 
 
+def audit_export_round_trip(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, output_dir: str | None = None
+) -> DataFrame:
+    """Export the audit logs, read the files back into tables with one row per id, and list what arrived."""
+    output_dir = destination(spark, output_dir)
+
+    def run(feed: Feed) -> DataFrame:
+        export.export_feed(read_table(spark, data_dir, feed.name), feed, now, f"{output_dir}/exports")
+        table = ingest.ingest_exports(spark, feed, f"{output_dir}/exports", f"{output_dir}/tables")
+        record_id = F.col(feed.id_column).cast("string")
+        event_time = F.col(feed.time_column)
+        return table.withColumns({"feed": F.lit(feed.name), "record_id": record_id, "event_time": event_time})
+
+    tables = run_together(spark, *(partial(run, feed) for feed in FEEDS))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).select(
+        "feed",
+        "record_id",
+        "event_time",
+        "user_name",
+        "client_ip",
+        "query_text",
+        F.array_size("base_objects_accessed").alias("base_object_count"),
+        "copies",
+        "first_run",
+    )
+
+
+AUDIT_EXPORT_ROUND_TRIP_SQL = f"""
+    SELECT feed, id AS record_id, event_time, coalesce(l.user_name, q.user_name, a.user_name) AS user_name,
+           client_ip, query_text, len(base_objects_accessed)::INT AS base_object_count, copies, first_run
+    FROM (SELECT feed, id, event_time, count(*) AS copies, min(run_time) AS first_run FROM {_FEED_RUNS}
+          WHERE event_time >= run_time - INTERVAL 3 HOUR AND run_time <= '2026-06-18 18:00:00' GROUP BY 1, 2, 3)
+    LEFT JOIN (SELECT 'login_history' AS feed, event_id::VARCHAR AS id, * FROM {sql_parts.LOGINS}) l USING (feed, id)
+    LEFT JOIN (SELECT 'query_history' AS feed, query_id AS id, * FROM {sql_parts.QUERIES}) q USING (feed, id)
+    LEFT JOIN (SELECT 'access_history' AS feed, query_id AS id, * FROM {sql_parts.ACCESSES}) a USING (feed, id)"""
+
+
 def export_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many audit rows arrive too late for every export window, and the lookback that would catch them."""
     gaps = (export.export_gaps(read_table(spark, data_dir, feed.name), feed) for feed in FEEDS)
@@ -100,14 +135,11 @@ AUDIT_EXPORT_INGEST_SQL = f"""
 def login_pull_by_rising_id(
     spark: SparkSession, data_dir: str, schedule: Sequence[datetime] = PULL_TIMES, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the outstanding pulls of a schedule, each copying the sign-ins above the stored event id."""
-    logins = read_table(spark, data_dir, LOGINS.name)
+    """Make a schedule's pulls that are later than the last one, each copying the sign-ins above the stored id."""
     columns = [LOGINS.time_column, *LOGINS.audit_columns, "client_version"]
-    landing = StoredTable(spark, f"{destination(spark, output_dir)}/{LOGINS.name}")
-    for pull_time in schedule[landing.last_load() :]:
-        visible = logins.where(F.col("visible_at") <= moment(pull_time))
-        pulls.pull_by_id(visible.select("event_id", *columns), "event_id", landing)
-    landed = pulls.with_checkpoints(landing.read(), "event_id")
+    logins = read_table(spark, data_dir, LOGINS.name).select("event_id", *columns, "visible_at")
+    landing = Landing(spark, f"{destination(spark, output_dir)}/{LOGINS.name}")
+    landed = pulls.pull_by_id(logins, "event_id", landing, schedule)
     return landed.select("event_id", "run_no", "checkpoint_after", *columns)
 
 
@@ -123,14 +155,41 @@ LOGIN_PULL_BY_RISING_ID_SQL = f"""
     FROM {sql_parts.LOGINS} JOIN pulls ON visible_at <= pull_time AND event_id > checkpoint_before"""
 
 
+def session_pull_by_rising_id(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, output_dir: str | None = None
+) -> DataFrame:
+    """Catch up on the quarter-hourly pulls of sessions by rising id, and show which ones the checkpoint passed over."""
+    sessions = ingest.first_sightings(read_table(spark, data_dir, "stage_lines"))
+    landing = Landing(spark, f"{destination(spark, output_dir)}/pulled_sessions")
+    seen = pulls.catch_up_by_id(materialize(sessions), "session_id", landing, timedelta(minutes=15), now)
+    session_id, *details = ingest.SESSION
+    return seen.select(session_id, "pull_time", "landed", "checkpoint_after", *details)
+
+
+SESSION_PULL_BY_RISING_ID_SQL = f"""
+    WITH seen AS (
+        SELECT {sql_parts.json_integer("j", "session_id")} AS session_id,
+               {sql_parts.json_time("j", "created_on")} AS created_on, j,
+               time_bucket(INTERVAL 15 MINUTE, landed_at - INTERVAL 1 MICROSECOND) + INTERVAL 15 MINUTE AS pull_time
+        FROM {sql_parts.json_lines("sessions")} WHERE session_id IS NOT NULL AND created_on IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY landed_at, file_path, line_no) = 1)
+    SELECT session_id, pull_time,
+           session_id > (SELECT greatest(max(session_id), 0) FROM seen WHERE pull_time < s.pull_time) AS landed,
+           (SELECT greatest(max(session_id), 0) FROM seen WHERE pull_time <= s.pull_time) AS checkpoint_after,
+           created_on, j ->> 'user_name' AS user_name, j ->> 'authentication_method' AS authentication_method,
+           j ->> 'client_application_id' AS client_application_id,
+           j ->> 'client_application_version' AS client_application_version,
+           j ->> 'client_net_address' AS client_net_address
+    FROM seen s WHERE pull_time <= '2026-06-18 18:00:00'"""
+
+
 def history_pull_by_rising_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drain the query and access logs into landing tables in fixed-size batches, and list the batches."""
     output_dir = destination(spark, output_dir)
 
     def drain(feed: Feed) -> DataFrame:
-        landing = StoredTable(spark, f"{output_dir}/{feed.name}")
-        pulls.drain_by_time(read_table(spark, data_dir, feed.name), feed, landing)
-        return pulls.batch_summary(landing.read(), feed)
+        landing = Landing(spark, f"{output_dir}/{feed.name}")
+        return pulls.batch_summary(pulls.drain_by_time(read_table(spark, data_dir, feed.name), feed, landing), feed)
 
     return reduce(DataFrame.unionByName, run_together(spark, partial(drain, QUERIES), partial(drain, ACCESSES)))
 
@@ -147,7 +206,7 @@ HISTORY_PULL_BY_RISING_TIME_SQL = f"""
 def findings_outbox(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The JSON events that a push would send, for a receiver that fetches them itself."""
     findings = open_scanner_findings(read_table(spark, data_dir, "stage_lines"), now)
-    return push.outbox(findings).select("finding_id", "batch_no", "payload")
+    return push.outbox(findings.where(~F.col("pushed"))).select("finding_id", "batch_no", "payload")
 
 
 _DUE_FINDINGS = f"""(
@@ -180,7 +239,7 @@ def findings_push(
     """
     output_dir = destination(spark, output_dir) + ("" if send else "/rehearsal")
     findings = open_scanner_findings(read_table(spark, data_dir, "stage_lines"), now)
-    return push.push_findings(findings, send or _rehearsal_receiver, output_dir).attempts.select(
+    return push.push_findings(findings, push.Delivery(send or _rehearsal_receiver), output_dir).attempts.select(
         "finding_id", "batch_no", "event_time", "detection_name", "severity", "user_name", "details", "delivered"
     )
 
@@ -200,3 +259,14 @@ REASSEMBLE_STAGED_FILES_SQL = """
     SELECT file_path, count(*) AS line_count,
            string_agg(rtrim(line_text, ' '), chr(10) ORDER BY line_no) AS file_text
     FROM stage_lines WHERE rtrim(line_text, ' ') <> '' GROUP BY 1"""
+
+
+def staged_file_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every file in the landing area in numbered parts, which suits files of any size."""
+    return file_parts(read_table(spark, data_dir, "stage_lines"))
+
+
+STAGED_FILE_PARTS_SQL = """
+    SELECT file_path, line_no // 4096 AS part_no, count(*) AS line_count,
+           string_agg(rtrim(line_text, ' '), chr(10) ORDER BY line_no) AS text
+    FROM stage_lines WHERE rtrim(line_text, ' ') <> '' GROUP BY 1, 2"""

@@ -1,5 +1,10 @@
-"""Document plans: the store, the index, the kinds of search, and tagging."""
+"""Document plans: the store, the index, the kinds of search, and tagging.
 
+A search plan that is given `index_dir` searches the index that `secure_index_build` left there and never
+reads the documents. Without it, the plan first builds an index of its own.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +22,9 @@ from tallyward.search.index import SearchIndex
 from tallyward.search.keywords import Bm25
 from tallyward.sources.stored import write_table
 from tallyward.sources.tables import read_table, read_tables
-from tallyward.sources.workspace import materialize
+from tallyward.sources.workspace import materialize, new_dir
+
+FILTER_ATTRIBUTES = ("doc_type", "data_region", "authorized_ids")
 
 _REQUESTS = "(SELECT * FROM agent_requests WHERE tool_name = 'SEARCH')"
 _RANK = "row_number() OVER (PARTITION BY request_id ORDER BY round(score, 6) DESC, doc_id)::INT"
@@ -55,6 +62,12 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "agent_requests").where(F.col("tool_name") == "SEARCH")
 
 
+def _index(spark: SparkSession, data_dir: str, index_dir: str | None, *attributes: str) -> SearchIndex:
+    if index_dir:
+        return SearchIndex.load(spark, index_dir)
+    return SearchIndex.build(_documents(spark, data_dir), attributes)
+
+
 def document_store_merge(
     spark: SparkSession, data_dir: str, backlog_until: date = date(2026, 3, 1), output_dir: str | None = None
 ) -> DataFrame:
@@ -84,6 +97,18 @@ DOCUMENT_STORE_MERGE_SQL = f"""
     FROM {DOCUMENTS}"""
 
 
+def acl_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's readers once the assignments have replaced the access lists of the documents that they name."""
+    assigned = documents.assign_readers(_documents(spark, data_dir), read_table(spark, data_dir, "doc_assignments"))
+    return assigned.select("doc_id", comma_list("authorized_ids").alias("readers"))
+
+
+ACL_ASSIGN_SQL = f"""
+    SELECT doc_id, {sorted_list("coalesce(assigned, authorized_ids)")} AS readers
+    FROM {DOCUMENTS}
+    LEFT JOIN (SELECT doc_id, list(account_id) AS assigned FROM doc_assignments GROUP BY 1) USING (doc_id)"""
+
+
 def search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current documents with their client, campaign and channel: the input of the search index."""
     clients, campaigns = read_tables(spark, data_dir, "dim_client", "dim_campaign")
@@ -114,9 +139,30 @@ SEARCH_INDEX_BUILD_SQL = f"""
     FROM {_postings_sql("corpus")} JOIN corpus USING (doc_id)"""
 
 
-def search_top_k(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def secure_index_build(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Write an index with access lists, filter attributes, texts and vectors, and list its term statistics."""
+    attributes = [*FILTER_ATTRIBUTES, "client_id", "title", "content_text", "embedding"]
+    return SearchIndex.build(_documents(spark, data_dir), attributes, path=index_dir).statistics.drop("boundary")
+
+
+SECURE_INDEX_BUILD_SQL = f"""
+    SELECT DISTINCT term, doc_frequency, corpus.* FROM {_postings_sql()},
+    (SELECT count(*) AS corpus_size, avg(len({terms_of("content_text")})) AS mean_length FROM {DOCUMENTS}) corpus"""
+
+
+def secure_search_stored_index(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("title", "content_text"), index_dir: str | None = None
+) -> DataFrame:
+    """Search a stored index under the caller's account and the request's filter together, returning chosen columns."""
+    if index_dir is None:
+        secure_index_build(spark, data_dir, index_dir := new_dir(spark, "index"))
+    users = read_table(spark, data_dir, "account_users")
+    return filters.search_securely(SearchIndex.load(spark, index_dir), _requests(spark, data_dir), users, columns)
+
+
+def search_top_k(spark: SparkSession, data_dir: str, limit: int = 5, index_dir: str | None = None) -> DataFrame:
     """The best documents of the whole corpus for every search request."""
-    index = SearchIndex.build(_documents(spark, data_dir), ["title"])
+    index = _index(spark, data_dir, index_dir, "title")
     results = index.with_attributes(Bm25().search(index, _requests(spark, data_dir), limit), "title")
     return results.select("request_id", "result_rank", "doc_id", "title", "score")
 
@@ -126,9 +172,9 @@ SEARCH_TOP_K_SQL = f"""
     FROM {_bm25_sql()} JOIN {DOCUMENTS} USING (doc_id) QUALIFY result_rank <= 5"""
 
 
-def search_as_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_as_user(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Search within the account that the user table maps each caller to; unmapped callers are refused."""
-    index = SearchIndex.build(_documents(spark, data_dir), ["authorized_ids"])
+    index = _index(spark, data_dir, index_dir, "authorized_ids")
     return access.search_as_user(index, _requests(spark, data_dir), read_table(spark, data_dir, "account_users"))
 
 
@@ -142,9 +188,9 @@ SEARCH_AS_USER_SQL = f"""
     UNION ALL SELECT request_id, 0, true, NULL, NULL, NULL FROM callers WHERE account_id IS NULL"""
 
 
-def search_multi_account(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_multi_account(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Search all the documents that any of the caller's accounts may read."""
-    index = SearchIndex.build(_documents(spark, data_dir), ["authorized_ids"])
+    index = _index(spark, data_dir, index_dir, "authorized_ids")
     return access.search_all_accounts(index, _requests(spark, data_dir), read_table(spark, data_dir, "account_users"))
 
 
@@ -174,15 +220,15 @@ SEARCH_BY_BOUNDARY_SQL = f"""
     WHERE coalesce(role_name, '') NOT IN ('AMER_ANALYST', 'EMEA_ANALYST', 'APAC_ANALYST')"""
 
 
-def search_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_filtered(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Search under the nested attribute filter that each request brings; invalid filters are refused."""
-    index = SearchIndex.build(_documents(spark, data_dir), ["doc_type", "data_region", "authorized_ids"])
+    index = _index(spark, data_dir, index_dir, *FILTER_ATTRIBUTES)
     return filters.search_filtered(index, _requests(spark, data_dir))
 
 
-def search_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_hybrid(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Search the caller's documents by keywords and by meaning, and fuse the two rankings."""
-    index = SearchIndex.build(_documents(spark, data_dir), ["authorized_ids", "embedding"])
+    index = _index(spark, data_dir, index_dir, "authorized_ids", "embedding")
     return semantic.search_hybrid(index, _requests(spark, data_dir), read_table(spark, data_dir, "account_users"))
 
 
@@ -210,11 +256,15 @@ def search_semantic_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_with_documents(
-    spark: SparkSession, data_dir: str, question: str = "budget pacing concern", today: date = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    question: str = "budget pacing concern",
+    today: date = TODAY,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Each client's figures for this quarter, with its five documents that bear most on a question."""
     facts, clients = read_tables(spark, data_dir, "fact_daily_performance", "dim_client")
-    index = SearchIndex.build(_documents(spark, data_dir), ["client_id", "title"])
+    index = _index(spark, data_dir, index_dir, "client_id", "title")
     return figures_with_documents(facts, clients, index, Period.quarter_to_date(today), question)
 
 

@@ -23,12 +23,17 @@ def per_caller_account(requests: DataFrame, users: DataFrame) -> DataFrame:
     return mapped.withColumn("scope", F.explode(distinct_entries("account_ids")))
 
 
+def with_first_account(requests: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
+    """Each request's id, question and other `columns`, with its user's least account as its `scope`, if any."""
+    accounts = users.select("user_name", F.array_min("account_ids").alias("scope"))
+    return requests.select("request_id", "user_name", "question", *columns).join(accounts, "user_name", "left")
+
+
 def search_as_user(
     index: SearchIndex, requests: DataFrame, users: DataFrame, limit: int = 10, ranking: Bm25 = Bm25()
 ) -> DataFrame:
     """Search within the caller's first account; a caller without one is refused."""
-    accounts = users.select("user_name", F.array_min("account_ids").alias("scope"))
-    searches = requests.select("request_id", "user_name", "question").join(accounts, "user_name", "left")
+    searches = with_first_account(requests, users)
     results = ranking.search_scopes(index, searches.dropna(subset="scope"), limit, per_reader(index.documents))
     return with_refusals(results, searches.where(F.isnull("scope"))).withColumnRenamed("scope", "account_id")
 

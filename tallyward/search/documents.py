@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.joins import lookup
 from tallyward.operators.ranking import first_per_key
-from tallyward.sources.stored import StoredTable
+from tallyward.sources.stored import PartitionedTable, bucket_of
+from tallyward.sources.tables import SCHEMAS
 
 CORPUS_ATTRIBUTES = ("doc_type", "client_name", "campaign_name", "channel_name")
 
+# A merge rewrites the buckets of the changed documents, so a large store should be given many more.
+BUCKETS = 16
+
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """Each document's highest revision, which may be its deletion."""
@@ -19,9 +23,9 @@ def current_documents(revisions: DataFrame) -> DataFrame:
     return latest_revisions(revisions).where(~F.col("is_deleted"))
 
 
-def newer_than_stored(revisions: DataFrame, table: StoredTable) -> DataFrame:
+def newer_than_stored(revisions: DataFrame, table: DataFrame) -> DataFrame:
     """The latest revisions that are higher than what a table keyed by `doc_id` holds."""
-    stored = table.read("doc_id bigint, revision_id bigint").select("doc_id", F.col("revision_id").alias("stored"))
+    stored = table.select("doc_id", F.col("revision_id").alias("stored"))
     compared = latest_revisions(revisions).join(stored, "doc_id", "left")
     return compared.where(F.isnull("stored") | (F.col("revision_id") > F.col("stored"))).select(*revisions.columns)
 
@@ -29,12 +33,12 @@ def newer_than_stored(revisions: DataFrame, table: StoredTable) -> DataFrame:
 class DocumentStore:
     """The stored document table. Deletions stay in it as markers, so a late older revision cannot undo them."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, key=["doc_id"])
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self._table = PartitionedTable(spark, path, SCHEMAS["doc_revisions"], ["doc_id"], bucket_of("doc_id", buckets))
 
     def merge(self, revisions: DataFrame) -> None:
-        """Insert, replace and delete. Only the documents that change are written."""
-        self._table.append(newer_than_stored(revisions, self._table))
+        """Insert, replace and delete."""
+        self._table.upsert(newer_than_stored(revisions, self._table.read()))
 
     def documents(self) -> DataFrame:
         return self._table.read().where(~F.col("is_deleted"))

@@ -8,6 +8,7 @@ negation, so all documents of a passing class pass, whatever else they meet.
 """
 
 import json
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,12 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import distinct_entries
-from tallyward.operators.joins import lookup
-from tallyward.search.access import with_refusals
+from tallyward.operators.joins import lookup, salted_join
+from tallyward.search.access import with_first_account, with_refusals
 from tallyward.search.index import SearchIndex
 from tallyward.search.keywords import Bm25, merge_scopes
 from tallyward.sources.workspace import materialize
 
+# The four kinds of pieces that a filter consists of. Here a space stands for any JSON white space.
+_TEXT = r'"(?:[^"\\]|\\.)*+"'
+_PIECE = re.compile(
+    (
+        rf" (?:\{{ (?P<test>{_TEXT}) : \{{ (?P<name>{_TEXT}) : (?P<value>{_TEXT}) \}} \}}"
+        rf"|\{{ (?P<link>{_TEXT}) : \[|(?P<end>\] \}})|(?P<comma>,)) "
+    ).replace(" ", r"[ \t\n\r]*+")
+)
+
 
 class _Reading(NamedTuple):
     """A filter's conditions, written `attribute=text`, and whether given ones satisfy it."""
@@ -41,30 +51,36 @@ class FilterAttributes:
     lists: Sequence[str] = ("authorized_ids",)
 
     def read(self, search_filter: str, met: Collection[str] = ()) -> _Reading | None:
-        """Evaluate a filter, innermost object first; None if anything in it is not allowed."""
-
-        def fold(node: dict):
-            match list(node.items()):
-                case [("@eq" | "@contains" as test, dict() as pair)] if len(pair) == 1:
-                    [(name, value)] = pair.items()
-                    if isinstance(value, str) and name in (self.single if test == "@eq" else self.lists):
-                        found = [frozenset([f"{name}={value}"]), frozenset()]
-                        return _Reading(f"{name}={value}" in met, *(found if test == "@eq" else found[::-1]), False)
-                case [("@and" | "@or" as link, [_, *_] as parts)] if all(isinstance(part, _Reading) for part in parts):
-                    passes, equalities, entries, several = zip(*parts)
-                    return _Reading(
-                        all(passes) if link == "@and" else any(passes),
-                        frozenset().union(*equalities),
-                        frozenset().union(*entries),
-                        any(several) or (link == "@and" and sum(map(bool, entries)) > 1),
-                    )
-            return node
-
-        try:
-            reading = json.loads(search_filter, object_hook=fold)
-        except (ValueError, RecursionError):
+        """Evaluate a filter of any depth; None if anything in it is not allowed.
+
+        A JSON library would recurse and so limit the depth; this keeps the open lists on a stack.
+        """
+        allowed, found = {"@eq": self.single, "@contains": self.lists}, {"@eq": set(), "@contains": set()}
+        # For each open list its link, and for each of its parts whether it passes and how many entries it needs.
+        stack: list[tuple[str, list[tuple[bool, int]]]] = [("", [])]
+        position, expects_filter = 0, True
+        while piece := _PIECE.match(search_filter, position):
+            try:
+                texts = piece.group("test", "name", "value", "link")
+                test, name, value, link = (text and json.loads(text) for text in texts)
+            except ValueError:
+                return None
+            if expects_filter and link in ("@and", "@or"):
+                stack.append((link, []))
+            elif expects_filter and name in allowed.get(test, ()):
+                found[test].add(f"{name}={value}")
+                stack[-1][1].append((f"{name}={value}" in met, int(test == "@contains")))
+            elif expects_filter or len(stack) == 1 or not (piece["end"] or piece["comma"]):
+                return None
+            elif piece["end"]:
+                closed, parts = stack.pop()
+                passes, entries = zip(*parts)
+                stack[-1][1].append((all(passes), sum(entries)) if closed == "@and" else (any(passes), max(entries)))
+            position, expects_filter = piece.end(), bool(link or piece["comma"])
+        if expects_filter or len(stack) > 1 or position < len(search_filter):
             return None
-        return reading if isinstance(reading, _Reading) else None
+        [(passes, entries)] = stack[0][1]
+        return _Reading(passes, frozenset(found["@eq"]), frozenset(found["@contains"]), entries > 1)
 
 
 def search_filtered(
@@ -85,7 +101,7 @@ def search_filtered(
 
     wanted = filters.select("search_filter", F.explode(F.concat("equalities", "entry_groups")).alias("reached_by"))
     offered = classes.select("scope", F.explode("reached_by").alias("reached_by")).distinct()
-    candidates = lookup(wanted, offered, ["reached_by"], "inner").select("search_filter", "scope").distinct()
+    candidates = salted_join(wanted, offered, ["reached_by"]).select("search_filter", "scope").distinct()
     passing = materialize(candidates.where(passes("search_filter", "scope")))
 
     searches = lookup(requests, passing, ["search_filter"], "inner")
@@ -95,6 +111,37 @@ def search_filtered(
     return with_refusals(merge_scopes(results, limit), refused)
 
 
+def search_securely(
+    index: SearchIndex,
+    requests: DataFrame,
+    users: DataFrame,
+    columns: Sequence[str] = (),
+    attributes: FilterAttributes = FilterAttributes(),
+    limit: int = 10,
+) -> DataFrame:
+    """Rank the documents that the caller's first account may read and that pass the request's filter, if any.
+
+    Results carry the chosen `columns` of the index. A caller without an account, or else with an invalid
+    filter, gets one row with a `refusal`. The filter is checked on its own and only then put under an
+    `@and` with the account, so nothing in it can widen access.
+    """
+    index.require(columns)
+
+    @F.pandas_udf("boolean")
+    def is_valid(texts: pd.Series) -> pd.Series:
+        return pd.Series([pd.isna(text) or attributes.read(text) is not None for text in texts], dtype=bool)
+
+    refusal = F.when(F.isnull("scope"), "NO_ACCOUNT").when(~is_valid("search_filter"), "BAD_FILTER")
+    checked = materialize(with_first_account(requests, users, "search_filter").withColumn("refusal", refusal))
+    own_documents = F.to_json(F.struct(F.struct(F.col("scope").alias("authorized_ids")).alias("@contains")))
+    forced = F.concat(F.lit('{"@and":['), F.concat_ws(",", own_documents, "search_filter"), F.lit("]}"))
+    searches = checked.where(F.isnull("refusal")).select("request_id", "question", forced.alias("search_filter"))
+    with_access = FilterAttributes(attributes.single, sorted({*attributes.lists, "authorized_ids"}))
+    found = index.with_attributes(search_filtered(index, searches, with_access, limit), *columns)
+    refused = checked.dropna(subset="refusal").select("request_id", F.lit(0).alias("result_rank"), "refusal")
+    return refused.unionByName(found, allowMissingColumns=True).select(*refused.columns, "doc_id", *columns, "score")
+
+
 def _conditions(filters: DataFrame, attributes: FilterAttributes) -> DataFrame:
     """Add a filter's equalities and its list entries, in groups that have to be tested together; null if invalid."""
 
@@ -135,8 +182,9 @@ def _classes(documents: DataFrame, filters: DataFrame, attributes: FilterAttribu
         "doc_id",
         F.transform("equalities", lambda equality: F.array(equality)).alias("reached_by"),
     )
-    groups = filters.select(F.explode("entry_groups").alias("group")).distinct().withColumn("entry", F.explode("group"))
-    listed = lookup(described.withColumn("entry", F.explode("entries")), groups, ["entry"], "inner").select(
+    groups = filters.select(F.explode("entry_groups").alias("group")).distinct()
+    groups = groups.select("group", F.xxhash64("group").alias("group_hash"), F.explode("group").alias("entry"))
+    listed = salted_join(described.withColumn("entry", F.explode("entries")), groups, ["entry"]).select(
         F.to_json(F.concat("equalities", F.array_intersect("group", "entries"))).alias("scope"),
         "doc_id",
         F.array("group").alias("reached_by"),

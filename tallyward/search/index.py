@@ -1,7 +1,8 @@
 """The keyword index: a table with one row per document, holding its attributes and its counted terms.
 
 The index is divided by document rather than by term. A table of searches touches most terms anyway,
-no common term makes a hot partition, and a changed document replaces exactly one row.
+no common term makes a hot partition, and a changed document replaces exactly one row. A second
+table holds the statistics that ranking needs, so a search counts nothing again.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.text import term_counts
 from tallyward.operators.joins import lookup
-from tallyward.sources.stored import StoredTable
+from tallyward.sources.stored import replace_folder
 from tallyward.sources.workspace import new_dir
 
 # The one boundary of an index that is not divided.
@@ -33,43 +34,67 @@ def index_entries(corpus: DataFrame, attributes: Sequence[str] = (), boundary: s
     return entries.withColumn("doc_length", length)
 
 
-def index_table(spark: SparkSession, path: str) -> StoredTable:
-    """Where index rows are stored, with a folder per boundary."""
-    return StoredTable(spark, path, key=["doc_id"], partition_by=["boundary"])
-
-
 @dataclass(frozen=True)
 class SearchIndex:
     """Each `boundary` value is an index of its own: no statistic is shared between two of them."""
 
     documents: DataFrame
+    statistics: DataFrame
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> "SearchIndex":
+        """Count for each term its `doc_frequency`, beside its boundary's `corpus_size` and `mean_length`."""
+        sizes = entries.groupBy("boundary").agg(
+            F.count("*").alias("corpus_size"), F.avg("doc_length").alias("mean_length")
+        )
+        terms = entries.select("boundary", F.explode("term_counts.term").alias("term"))
+        frequencies = terms.groupBy("boundary", "term").agg(F.count("*").alias("doc_frequency"))
+        return cls(entries, lookup(frequencies, sizes, ["boundary"]))
 
     @classmethod
     def build(
         cls, corpus: DataFrame, attributes: Sequence[str] = (), boundary: str | None = None, path: str | None = None
     ) -> "SearchIndex":
         """Index a corpus, replacing the index at `path` if one is given. Searches never read the texts again."""
-        spark = corpus.sparkSession
-        path = path or new_dir(spark, "index")
-        index_table(spark, path).replace(index_entries(corpus, attributes, boundary))
-        return cls.load(spark, path)
+        path = path or new_dir(corpus.sparkSession, "index")
+        entries = index_entries(corpus, attributes, boundary).where(F.isnotnull("boundary"))
+        # A partitioned table without rows has no file from which a reader could learn its columns.
+        folders = ["boundary_folder"] if boundary and not corpus.dropna(subset=boundary).isEmpty() else []
+
+        def write_both(staged: str) -> None:
+            _write(entries, f"{staged}/documents", folders)
+            written = cls.of(_read(corpus.sparkSession, f"{staged}/documents"))
+            _write(written.statistics, f"{staged}/statistics", folders)
+
+        replace_folder(corpus.sparkSession, path, write_both)
+        return cls.load(corpus.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SearchIndex":
-        return cls(index_table(spark, path).read().where(F.isnotnull("boundary")))
+        return cls(_read(spark, f"{path}/documents"), _read(spark, f"{path}/statistics"))
 
     def postings(self, *attributes: str) -> DataFrame:
         """A row per document and distinct term in it."""
         return self.documents.select("boundary", "doc_id", F.inline("term_counts"), "doc_length", *attributes)
 
-    def frequencies(self, within: Sequence[str] = ("boundary",)) -> DataFrame:
-        """How many documents hold each term."""
-        terms = self.documents.select(*within, F.explode("term_counts.term").alias("term"))
-        return terms.groupBy(*within, "term").agg(F.count("*").alias("doc_frequency"))
-
     def postings_with_frequency(self, *attributes: str) -> DataFrame:
-        return lookup(self.postings(*attributes), self.frequencies(), ["boundary", "term"])
+        frequencies = self.statistics.select("boundary", "term", "doc_frequency")
+        return lookup(self.postings(*attributes), frequencies, ["boundary", "term"])
 
     def with_attributes(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add attributes of the documents to rows that have a `doc_id`, such as search results."""
+        self.require(attributes)
         return lookup(rows, self.documents.select("doc_id", *attributes), ["doc_id"])
+
+    def require(self, attributes: Sequence[str]) -> None:
+        if unknown := [name for name in attributes if name not in self.documents.columns]:
+            raise ValueError(f"the index does not hold the columns {unknown}")
+
+
+def _write(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
+    """The boundary stays in the files as well, because a folder's name does not tell its type."""
+    rows.withColumns(dict.fromkeys(folders, F.col("boundary"))).write.partitionBy(*folders).parquet(path)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path, recursiveFileLookup=True)

@@ -3,44 +3,32 @@
 A search runs in a *scope*: a boundary of the index, or any set of documents such as those that one
 account may read. Questions meet documents within their scope, so access rules apply before the limit
 and forbidden documents are never scored. A question is scored once per scope however often it was asked.
+
+Questions are joined to the postings of their terms, pruned as in MaxScore (Turtle and Flood, 1995): a
+question's strongest term sets a score that its results must reach, and a posting that cannot lift a
+document that far is never joined. Usually that leaves out the long lists of common words altogether.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import terms
 from tallyward.operators.joins import lookup, salted_join
 from tallyward.operators.ranking import top_per_key
-from tallyward.operators.tiles import SCORE_PLACES, best_per_tile, best_places
+from tallyward.operators.tiles import SCORE_PLACES
 from tallyward.search.index import WHOLE_CORPUS, SearchIndex
 from tallyward.sources.workspace import materialize
 
 _QUESTION = ["scope", "probe_id"]
+_LIST = ["scope", "term"]
 
 
 @dataclass(frozen=True)
 class Bm25:
-    """`k1` and `b` shape the score. The other fields choose how it is computed and never change it.
-
-    An index of up to `small_index` documents is simply joined with the questions on their terms. In a
-    larger one, a question that should match over `broad_matches` documents, and over `broad_share`
-    of its scope, is scored in tiles; the others go through a salted join.
-    """
-
     k1: float = 1.2
     b: float = 0.75
-    small_index: int = 4096
-    broad_matches: int = 64
-    broad_share: float = 1 / 4096
-    tile_shape: tuple[int, int] = (16384, 32768)
 
     def search(self, index: SearchIndex, requests: DataFrame, limit: int) -> DataFrame:
         """`(request_id, result_rank, doc_id, score)` for each `question`, over an undivided index."""
@@ -51,54 +39,32 @@ class Bm25:
     def search_scopes(
         self, index: SearchIndex, searches: DataFrame, limit: int, members: DataFrame | None = None
     ) -> DataFrame:
-        """Rank documents for each `(request_id, scope, question)` row.
+        """Rank documents for each `(request_id, scope, question)` row, by the statistics of their boundary.
 
         Scopes are the index's boundaries, unless they are given as `members`: rows of `index.documents`,
-        each once for every `scope` that the document is in. The statistics then cover the whole index.
+        each once for every `scope` that the document is in.
         """
         if members is None:
             members = index.documents.withColumn("scope", F.col("boundary"))
-            statistics, matched_on = _term_statistics(SearchIndex(members), ["scope"]), ["scope", "term"]
-        else:
-            statistics, matched_on = _term_statistics(index, []), ["term"]
         scope = F.col("scope").cast(members.schema["scope"].dataType)
         asked = searches.select("request_id", scope, F.sort_array(F.array_distinct(terms("question"))).alias("terms"))
         asked = asked.withColumn("probe_id", F.unhex(F.md5(F.array_join("terms", " "))))
         wanted = asked.select(*_QUESTION, F.explode("terms").alias("term")).distinct()
-        wanted = lookup(wanted, statistics, matched_on, "inner")
 
-        if index.documents.count() <= self.small_index:
-            scores = self._summed(wanted.join(_postings(members), ["scope", "term"]))
-        else:
-            scores = self._scores_by_reach(wanted, members, limit)
+        impacts = materialize(self._impacts(index, members, wanted))
+        scores = _completed(_candidates(wanted, impacts, limit), impacts)
         results = lookup(asked, top_scores(scores, _QUESTION, limit), _QUESTION, "inner")
         return results.select("request_id", "result_rank", "scope", "doc_id", "score")
 
-    def _scores_by_reach(self, wanted: DataFrame, members: DataFrame, limit: int) -> DataFrame:
-        questions = wanted.groupBy(*_QUESTION).agg(
-            F.collect_list(F.struct("term", "rarity", "mean_length")).alias("probe"), F.sum("share").alias("share")
-        )
-        is_broad = (F.col("share") > self.broad_share) & (F.col("share") * F.col("count") > self.broad_matches)
-        sized = lookup(questions, members.groupBy("scope").count(), ["scope"], "inner")
-        questions = materialize(sized.select(*_QUESTION, "probe", is_broad.alias("is_broad")))
-
-        narrow = questions.where(~F.col("is_broad")).select(*_QUESTION, F.inline("probe"))
-        # Hashes are small and do not compress, so Spark's check of their size before a broadcast is a true one.
-        list_id = F.xxhash64("scope", "term")
-        needed = materialize(narrow.select(list_id.alias("needed")).distinct())
-        postings = materialize(_postings(members).join(needed, list_id == F.col("needed"), "left_semi"))
-        joined = self._summed(salted_join(narrow, postings, ["scope", "term"]))
-
-        broad = questions.where("is_broad")
-        documents = lookup(members, broad.select("scope").distinct(), ["scope"], "left_semi").select(
-            "scope", F.col("doc_id").alias("item_id"), F.struct("doc_length", "term_counts").alias("item")
-        )
-        tiled = best_per_tile(broad, documents, partial(_rank_tile, self.k1, self.b), limit, self.tile_shape)
-        return joined.unionByName(tiled.withColumnRenamed("item_id", "doc_id"))
-
-    def _summed(self, matches: DataFrame) -> DataFrame:
-        weight = _saturated(F.col("term_count"), F.col("doc_length") / F.col("mean_length"), self.k1, self.b)
-        return matches.groupBy(*_QUESTION, "doc_id").agg(F.sum(F.col("rarity") * weight).alias("score"))
+    def _impacts(self, index: SearchIndex, members: DataFrame, wanted: DataFrame) -> DataFrame:
+        """`(scope, term, doc_id, impact)`: what each asked term adds to the score of each document that has it."""
+        postings = members.select("scope", "boundary", "doc_id", "doc_length", F.inline("term_counts"))
+        postings = lookup(postings, wanted.select(*_LIST).distinct(), _LIST, "left_semi")
+        count, holders = F.col("term_count"), F.col("doc_frequency")
+        rarity = F.log(1 + (F.col("corpus_size") - holders + 0.5) / (holders + 0.5))
+        damping = self.k1 * (1 - self.b + self.b * F.col("doc_length") / F.col("mean_length"))
+        impact = (rarity * (self.k1 + 1) * count / (count + damping)).alias("impact")
+        return lookup(postings, index.statistics, ["boundary", "term"]).select(*_LIST, "doc_id", impact)
 
 
 def top_scores(scores: DataFrame, key: list[str], limit: int) -> DataFrame:
@@ -113,47 +79,37 @@ def merge_scopes(results: DataFrame, limit: int) -> DataFrame:
     return top_scores(distinct, ["request_id"], limit).select("request_id", "result_rank", "doc_id", "score")
 
 
-def _term_statistics(index: SearchIndex, within: list[str]) -> DataFrame:
-    corpus = F.struct(F.count("*").alias("size"), F.avg("doc_length").alias("mean_length")).alias("corpus")
-    corpora, frequencies = index.documents.groupBy(*within).agg(corpus), index.frequencies(within)
-    counted = lookup(frequencies, corpora, within) if within else frequencies.withColumn("corpus", corpora.scalar())
-    size, holders = F.col("corpus.size"), F.col("doc_frequency")
-    rarity = F.log(1 + (size - holders + 0.5) / (holders + 0.5)).alias("rarity")
-    return counted.select(*within, "term", rarity, (holders / size).alias("share"), "corpus.mean_length")
-
-
-def _postings(members: DataFrame) -> DataFrame:
-    return members.select("scope", "doc_id", "doc_length", F.inline("term_counts"))
-
-
-def _saturated(count, relative_length, k1: float, b: float):
-    """What a term's count is worth in a document; works on columns and on arrays."""
-    return (k1 + 1) * count / (count + k1 * (1 - b + b * relative_length))
-
-
-def _rank_tile(k1: float, b: float, questions: pa.Array, documents: pa.Array, limit: int) -> Iterator[tuple]:
-    """Invert the tile's documents for the asked terms, then add up each question's lists."""
-    asked, held = questions.flatten(), documents.field("term_counts")
-    vocabulary = asked.field("term").dictionary_encode()
-    codes = pc.index_in(held.flatten().field("term"), vocabulary.dictionary).fill_null(-1).to_numpy()
-    by_term = np.flatnonzero(codes >= 0)
-    by_term = by_term[codes[by_term].argsort(kind="stable")]
-    bounds = codes[by_term].searchsorted(np.arange(len(vocabulary.dictionary) + 1)).tolist()
-    holders = held.value_parent_indices().to_numpy()[by_term]
-    lengths = documents.field("doc_length").to_numpy()[holders] / asked.field("mean_length")[0].as_py()
-    weights = _saturated(held.flatten().field("term_count").to_numpy()[by_term], lengths, k1, b)
-
-    lists = [(holders[first:end], weights[first:end]) for first, end in pairwise(bounds)]
-    rarities = asked.field("rarity").tolist()
-    wanted = [(*lists[code], rarity) for code, rarity in zip(vocabulary.indices.tolist(), rarities)]
-    totals = np.zeros(len(documents))
-    for question, (first, end) in enumerate(pairwise(questions.offsets.tolist())):
-        newly_matched = []
-        for holding, weight, rarity in wanted[first:end]:
-            so_far = totals[holding]
-            newly_matched.append(holding[so_far == 0])
-            totals[holding] = so_far + rarity * weight
-        matched = np.concatenate(newly_matched)
-        scores, totals[matched] = totals[matched], 0
-        best = best_places(scores, matched, len(documents), limit)
-        yield np.full(len(best), question), matched[best], scores[best]
+def _candidates(wanted: DataFrame, impacts: DataFrame, limit: int) -> DataFrame:
+    """The postings through which a document could be among a question's best, with its `weaker` and `stronger` terms.
+
+    At least `limit` documents score as much as any one list's `limit`-th impact. A document is charged to
+    the strongest term that it has, so only the weaker terms can still add to that posting.
+    """
+    heads = top_per_key(impacts, _LIST, [F.desc("impact")], limit, "place").groupBy(*_LIST)
+    assured = F.zeroifnull(F.max(F.when(F.col("place") == limit, F.col("impact"))))
+    lists = heads.agg(F.max("impact").alias("best"), assured.alias("assured"))
+
+    question = Window.partitionBy(*_QUESTION)
+    weaker = question.orderBy("best", "term").rowsBetween(Window.unboundedPreceding, -1)
+    stronger = question.orderBy("best", "term").rowsBetween(1, Window.unboundedFollowing)
+    needed = F.max("assured").over(question) - F.zeroifnull(F.sum("best").over(weaker)) - 2 * 10**-SCORE_PLACES
+    probes = lookup(wanted, lists, _LIST, "inner").select(
+        *wanted.columns,
+        "best",
+        needed.alias("needed"),
+        F.collect_list("term").over(weaker).alias("weaker"),
+        F.collect_list("term").over(stronger).alias("stronger"),
+    )
+    probes = materialize(probes.where("best >= needed").drop("best"))
+    least_needed = probes.groupBy(*_LIST).agg(F.min("needed").alias("least_needed"))
+    useful = lookup(impacts, least_needed, _LIST, "inner").where("impact >= least_needed").drop("least_needed")
+    return salted_join(probes, useful, _LIST).where("impact >= needed")
+
+
+def _completed(candidates: DataFrame, impacts: DataFrame) -> DataFrame:
+    """The whole score of each question and candidate document, once."""
+    held = F.map_from_entries(F.collect_list(F.struct("term", "impact"))).alias("held")
+    described = lookup(candidates, impacts.groupBy("scope", "doc_id").agg(held), ["scope", "doc_id"])
+    has_stronger = F.exists("stronger", lambda term: F.try_element_at("held", term).isNotNull())
+    score = F.aggregate("weaker", "impact", lambda total, term: total + F.zeroifnull(F.try_element_at("held", term)))
+    return described.where(~has_stronger).select(*_QUESTION, "doc_id", score.alias("score"))

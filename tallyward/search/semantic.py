@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.vectors import dot, unit_vector
-from tallyward.operators.joins import lookup
+from tallyward.functions.vectors import unit_vector
 from tallyward.operators.ranking import top_per_key
 from tallyward.operators.tiles import best_per_tile, best_places
 from tallyward.search.access import per_caller_account, per_reader, search_all_accounts
@@ -20,33 +19,16 @@ from tallyward.sources.workspace import materialize
 
 DIMENSIONS = 16
 
-# Bounds the cell centres, which every task holds.
-MAX_CELLS = 65536
-
 _TILE_SHAPE = (4096, 32768)
 
 
 def nearest_permitted(
-    documents: DataFrame,
-    requests: DataFrame,
-    users: DataFrame,
-    limit: int,
-    dimensions: int = DIMENSIONS,
-    large_account: int = 256,
+    documents: DataFrame, requests: DataFrame, users: DataFrame, limit: int, dimensions: int = DIMENSIONS
 ) -> DataFrame:
-    """Exactly the nearest documents among those that the caller may read.
-
-    An account with few documents is joined, which bounds the rows per request; a large one is tiled.
-    """
+    """Exactly the nearest documents among those that the caller may read. A large account is cut into tiles."""
     probes = _unit_vectors(per_caller_account(requests, users), "request_id", "probe", dimensions)
     items = per_reader(_unit_vectors(documents, "doc_id", "item", dimensions)).select("scope", "item_id", "item")
-    large = per_reader(documents).groupBy("scope").count().where(F.col("count") > large_account).select("scope")
-
-    pairs = lookup(probes, lookup(items, large, ["scope"], "left_anti"), ["scope"], "inner")
-    scores = pairs.select("scope", "probe_id", "item_id", dot("probe", "item", dimensions).alias("score"))
-    if not large.isEmpty():
-        probes, items = (lookup(side, large, ["scope"], "left_semi") for side in (probes, items))
-        scores = scores.union(best_per_tile(probes, items, _rank_tile, limit, _TILE_SHAPE))
+    scores = best_per_tile(probes, items, _rank_tile, limit, _TILE_SHAPE)
     return merge_scopes(scores.toDF("scope", "request_id", "doc_id", "score"), limit)
 
 
@@ -73,16 +55,18 @@ def nearest_approximately(
     limit: int = 10,
     dimensions: int = DIMENSIONS,
     probes_per_doubling: float = 5,
+    max_cells: int = 65536,
 ) -> DataFrame:
     """About the nearest documents of the whole corpus, with their true `similarity`.
 
     The square root of the documents are picked as centres, and each document goes to the cell of its
     nearest centre. A request searches the cells of its nearest centres: `probes_per_doubling` of them
     for every doubling of the cells. The default finds about 97% of the true ten nearest even among
-    uniformly spread vectors of 16 dimensions; raise it for more dimensions.
+    uniformly spread vectors of 16 dimensions; raise it for more dimensions. `max_cells` bounds the
+    centres that every task holds; beyond it cells grow, and every document is still in one.
     """
     items = materialize(_unit_vectors(documents, "doc_id", "item", dimensions).select("item_id", "item"))
-    picked = items.orderBy(F.xxhash64("item_id")).limit(min(MAX_CELLS, math.isqrt(items.count()))).collect()
+    picked = items.orderBy(F.xxhash64("item_id")).limit(min(max_cells, math.isqrt(items.count()))).collect()
     centres = np.unique([row["item"] for row in picked] or [[0.0] * dimensions], axis=0)
     searched = min(len(centres), max(limit, math.ceil(probes_per_doubling * math.log2(len(centres)))))
     shared_centres = items.sparkSession.sparkContext.broadcast(centres)

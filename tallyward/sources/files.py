@@ -15,6 +15,10 @@ class Folder:
         """The full paths that match a glob pattern, sorted."""
         return sorted(found.getPath().toString() for found in self._system.globStatus(self._at(pattern)) or [])
 
+    def names(self, pattern: str) -> list[str]:
+        """The last steps of the paths that match."""
+        return [path.rsplit("/", 1)[1] for path in self.find(pattern)]
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:
@@ -35,6 +39,7 @@ class Folder:
         self._system.mkdirs(self._at(name))
 
     def move(self, name: str, new_name: str) -> None:
+        self._system.mkdirs(self._at(new_name).getParent())
         if not self._system.rename(self._at(name), self._at(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 

@@ -1,7 +1,7 @@
 """Typed records from the landing area, which holds uploaded and exported files as numbered lines.
 
 The readers ignore blank lines and keep all others. An unreadable line has `is_readable` false and
-null in every field, so that a job can skip it or set it aside.
+null in every field, so that a job can skip it or set it aside. Of a repeated JSON key the last counts.
 """
 
 from collections.abc import Sequence
@@ -97,6 +97,7 @@ def rejected_lines(records: DataFrame, reason: Column) -> DataFrame:
 
 def _parse(lines: DataFrame, folder: str, record: Column) -> DataFrame:
     """Add `_record` through a generator, below which no filter is pushed to parse a line again."""
+    lines.sparkSession.conf.set(json_values.ALLOW_REPEATED_KEYS, "true")
     filled = lines.where((F.col("folder") == folder) & F.col("line_text").rlike(r"\S"))
     return filled.withColumn("_record", F.explode(F.array(record)))
 

@@ -1,157 +1,41 @@
-"""Output tables that a failed or repeated job cannot damage.
+"""Output tables as plain folders, which give any reader just the current rows.
 
-Every write is an ordinary Spark write into a new folder, followed by a marker file:
-
-    <table>/load=0000000001-full-3f9a1c2e/part-*.parquet, _DONE
-    <table>/load=0000000002-more-b07d44e1/part-*.parquet, _DONE
-
-The table is its last marked `full` load and the marked `more` loads after it. Nothing is ever
-overwritten or removed, so readers are never disturbed. One job writes to a table at a time.
+Spark writes new files under `_staging`, beside the table, and they are renamed into place once they are
+complete. So a job that stops leaves the table as it was, and may read the table that it rewrites.
+What they replace is kept under `_replaced`, as nothing is ever deleted. One job writes to a table at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyward.operators.joins import lookup
 from tallyward.sources.files import Folder
 from tallyward.sources.tables import literal_rows
-from tallyward.sources.workspace import run_together
+from tallyward.sources.workspace import materialize, run_together
 
-_MARKER = "_DONE"
+_CHECKPOINT = "_checkpoint.json"
 
 
-class StoredTable:
-    """A table at `path`. With a `key`, appended rows replace all earlier rows that have their key.
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> DataFrame:
+    """Replace the table at `path` and return its rows as written."""
+    table = _TableFolder(rows.sparkSession, path, file_format)
+    table.put_in_place(table.stage(rows, partition_by))
+    return table.scan(rows.schema).select(*rows.columns)
 
-    The other arguments matter only for writing. The markers record them, so a reader needs just the path.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        write_options: Mapping[str, str] | None = None,
-    ):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._layout = {
-            "key": list(key),
-            "partition_by": list(partition_by),
-            "format": file_format,
-            "write_options": dict(write_options or {}),
-        }
-
-    def last_load(self) -> int:
-        """The number of the last finished load; 0 if the table does not exist yet."""
-        return max(self._loads(), default=0)
-
-    def bookmark(self):
-        """The value stored with the last load, such as how far a feed was read; None without one."""
-        loads = self._loads()
-        return self._marker(loads[max(loads)])["bookmark"] if loads else None
-
-    def read(self, schema_if_new: StructType | str | None = None) -> DataFrame:
-        """The current rows. A table that does not exist yet reads as empty if its schema is given."""
-        if live := self._live():
-            return self._rows(live)
-        if schema_if_new is None:
-            raise FileNotFoundError(f"no finished load in {self._folder.path}")
-        return literal_rows(self._spark, [], schema_if_new)
-
-    def read_load(self, number: int) -> DataFrame:
-        """The rows that one append brought, also after a compaction, for as long as its folder is kept."""
-        if not (markers := self._folder.find(f"load={number:010d}-more-*/{_MARKER}")):
-            raise FileNotFoundError(f"no appended load {number} in {self._folder.path}")
-        return self._rows([markers[0].split("/")[-2]])
-
-    def replace(self, rows: DataFrame) -> None:
-        self._write(rows, self.last_load() + 1, "full", None, self._layout)
-
-    def append(
-        self,
-        rows: DataFrame,
-        number: int | None = None,
-        bookmark: Callable[[DataFrame], object] | None = None,
-    ) -> bool:
-        """Add a load, unless the table has already reached `number`; tell whether it was written.
-
-        `bookmark` gets the written rows and returns a JSON value that becomes visible with them.
-        """
-        last = self.last_load()
-        if number is not None and number <= last:
-            return False
-        self._write(rows, number or last + 1, "more", bookmark, self._layout)
-        return True
-
-    def append_missing(self, rows: DataFrame, identity: Sequence[str], number: int | None = None) -> bool:
-        """Append the rows whose `identity` the table does not hold yet."""
-        held = self.read(rows.schema).select(*identity)
-        return self.append(rows.join(held, list(identity), "left_anti").select(*rows.columns), number)
-
-    def compact(self) -> None:
-        """Rewrite many loads as one, with the same rows, number and bookmark. A job may append meanwhile."""
-        if len(live := self._live()) > 1:
-            marker = self._marker(live[-1])
-            self._write(self._rows(live), _number(live[-1]), "full", lambda _: marker["bookmark"], marker)
-
-    def current_folders(self) -> list[str]:
-        """The folders that make up the table now, for readers that do not use this class."""
-        return [f"{self._folder.path}/{name}" for name in self._live()]
-
-    def superseded_folders(self) -> list[str]:
-        """Replaced and unfinished loads, which the table's owner may expire once the last job has finished."""
-        live = set(self._live())
-        return [path for path in self._folder.find("load=*") if path.rsplit("/", 1)[1] not in live]
-
-    def _write(self, rows: DataFrame, number: int, kind: str, bookmark: Callable | None, layout: dict) -> None:
-        name = f"load={number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format(layout["format"]).options(**layout["write_options"])
-        writer.partitionBy(*layout["partition_by"]).save(f"{self._folder.path}/{name}")
-        marker = {**layout, "schema": rows.schema.jsonValue()}
-        marker["bookmark"] = bookmark(self._scan([name], marker).drop("load")) if bookmark else None
-        self._folder.write_text(f"{name}/{_MARKER}", json.dumps(marker))
-
-    def _loads(self) -> dict[int, str]:
-        """Finished loads by number. A compaction shares its number with the load that it stands for."""
-        names = [path.split("/")[-2] for path in self._folder.find(f"load=*/{_MARKER}")]
-        return {_number(name): name for name in sorted(names, key=_is_full)}
-
-    def _live(self) -> list[str]:
-        loads = self._loads()
-        base = max((number for number, name in loads.items() if _is_full(name)), default=0)
-        return [loads[number] for number in sorted(loads) if number >= base]
-
-    def _marker(self, name: str) -> dict:
-        return json.loads(self._folder.read_text(f"{name}/{_MARKER}"))
-
-    def _rows(self, live: list[str]) -> DataFrame:
-        marker = self._marker(live[-1])
-        rows, key = self._scan(live, marker), marker["key"]
-        if key and len(live) > 1:
-            changed = self._scan(live[1:], marker).groupBy(*key).agg(F.max("load").alias("_last"))
-            rows = lookup(rows, changed, key, match_nulls=True).where(F.col("load") == F.coalesce("_last", "load"))
-        return rows.drop("load", "_last")
-
-    def _scan(self, names: list[str], marker: dict) -> DataFrame:
-        schema = StructType.fromJson(marker["schema"]).add("load", "string")
-        reader = self._spark.read.format(marker["format"]).schema(schema).option("basePath", self._folder.path)
-        return reader.load([f"{self._folder.path}/{name}" for name in names]).select(*schema.names)
-
-
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at `path` and return its rows as written."""
-    table = StoredTable(rows.sparkSession, path, partition_by=partition_by)
-    table.replace(rows.hint("rebalance", *partition_by) if partition_by else rows)
-    return table.read()
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Replace several tables at once by what `write` puts under the path that it is given."""
+    folder = _TableFolder(spark, path)
+    staged = folder.new_staging_name()
+    write(f"{folder.parent.path}/{staged}")
+    folder.put_in_place(staged)
 
 
 def write_tables(output_dir: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -161,9 +45,141 @@ def write_tables(output_dir: str, tables: Mapping[str, DataFrame]) -> dict[str,
     return dict(zip(tables, run_together(spark, *writes)))
 
 
-def _number(load: str) -> int:
-    return int(load.removeprefix("load=").split("-")[0])
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a Parquet table; none if it does not exist yet."""
+    return _TableFolder(spark, path).scan(schema)
+
 
+def append_missing(rows: DataFrame, path: str, identity: Sequence[str]) -> DataFrame:
+    """Append the rows whose `identity` the table does not hold yet, which is safe to repeat; return the table."""
+    held = read_stored(rows.sparkSession, path, rows.schema).select(*identity)
+    rows.join(held, list(identity), "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+    return read_stored(rows.sparkSession, path, rows.schema)
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """A partition for tables whose changes follow no date. A table has to keep its number of buckets."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket")
+
+
+class PartitionedTable:
+    """A Parquet table with a folder per value of `partition`, a named date or number that follows from the key.
+
+    A change reads and writes only the folders that it touches. Making it again after a stop completes it.
+    """
 
-def _is_full(load: str) -> bool:
-    return "-full-" in load
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], partition: Column):
+        self._folder, self._key, self._partition = _TableFolder(spark, path), list(key), partition
+        self._schema = literal_rows(spark, [], schema).select("*", partition).schema
+        *self._columns, self._partition_name = self._schema.names
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        self._move_ready_partitions()
+        rows = self._folder.scan(self._schema)
+        chosen = rows if partitions is None else rows.where(F.col(self._partition_name).isin(list(partitions)))
+        return chosen.select(*self._columns)
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        return [value for (value,) in rows.select(self._partition).distinct().collect()]
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add one row for each key that the table does not hold yet."""
+        held = self.read(self.partitions_of(rows)).select(*self._key)
+        missing = self._located(rows.dropDuplicates(self._key).join(held, self._key, "left_anti"))
+        by_folder = missing.hint("rebalance", self._partition_name)
+        by_folder.write.mode("append").partitionBy(self._partition_name).parquet(self._folder.path)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store the rows in place of any that have their key."""
+        rows = materialize(rows.select(*self._columns))
+        if touched := self.partitions_of(rows):
+            self.replace(self.read(touched).join(rows, self._key, "left_anti").unionByName(rows), touched)
+
+    def replace(self, rows: DataFrame, partitions: Iterable | None = None) -> None:
+        """Make the rows the whole content of these partitions, or of the table."""
+        self._move_ready_partitions()
+        staged = self._folder.stage(self._located(rows), [self._partition_name])
+        if partitions is None:
+            self._folder.put_in_place(staged)
+            return
+        for value in partitions:
+            self._folder.parent.create(f"{staged}/{self._partition_name}={value}")
+        self._folder.parent.move(staged, self._ready)
+        self._move_ready_partitions()
+
+    @property
+    def _ready(self) -> str:
+        return f"_staging/{self._folder.name}/ready"
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._columns, self._partition)
+
+    def _move_ready_partitions(self) -> None:
+        """Also finishes the renames of a job that stopped among them."""
+        if self._folder.parent.find(self._ready):
+            for name in self._folder.parent.names(f"{self._ready}/*=*"):
+                self._folder.put_in_place(f"{self._ready}/{name}", name)
+            self._folder.set_aside(self._ready)
+
+
+class Landing:
+    """A table that only grows. Each load appears whole, as the folder `load=<n>`, together with its checkpoint."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", **options: str):
+        self._folder = _TableFolder(spark, path, file_format, **options)
+
+    def loads(self) -> int:
+        return len(self._folder.parent.find(f"{self._folder.name}/load=*"))
+
+    def loads_ahead_of(self, follower: "Landing") -> range:
+        """The loads that another table, which gets one load for each of this one, has yet to follow."""
+        return range(follower.loads() + 1, self.loads() + 1)
+
+    def checkpoint(self) -> dict:
+        """What the last load recorded, such as how far its source was read; empty before the first."""
+        loads = self.loads()
+        file = f"{self._folder.name}/load={loads}/{_CHECKPOINT}"
+        return json.loads(self._folder.parent.read_text(file)) if loads else {}
+
+    def read(self, schema: StructType, load: int | None = None) -> DataFrame:
+        return self._folder.scan(schema, load and f"{self._folder.name}/load={load}").select(*schema.names)
+
+    def append(self, rows: DataFrame, checkpoint: Callable[[DataFrame], dict] | None = None) -> None:
+        """Add the next load. `checkpoint` gets the rows as written."""
+        staged = self._folder.stage(rows)
+        reached = checkpoint(self._folder.scan(rows.schema, staged)) if checkpoint else {}
+        self._folder.parent.write_text(f"{staged}/{_CHECKPOINT}", json.dumps(reached))
+        self._folder.put_in_place(staged, f"load={self.loads() + 1}")
+
+
+class _TableFolder:
+    """Folders are named relative to `parent`, the folder that holds the table."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", **options: str):
+        self.path = str(path).rstrip("/")
+        parent, separator, self.name = self.path.rpartition("/")
+        self.parent = Folder(spark, parent if separator else ".")
+        self._spark, self._options = spark, {"format": file_format, **options}
+
+    def scan(self, schema: StructType, folder: str | None = None) -> DataFrame:
+        if not self.parent.find(folder := folder or self.name):
+            return literal_rows(self._spark, [], schema)
+        return self._spark.read.load(f"{self.parent.path}/{folder}", schema=schema, **self._options)
+
+    def new_staging_name(self) -> str:
+        return f"_staging/{self.name}/{uuid.uuid4().hex}"
+
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        staged = self.new_staging_name()
+        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+        writer.save(f"{self.parent.path}/{staged}", **self._options)
+        return staged
+
+    def put_in_place(self, staged: str, subfolder: str | None = None) -> None:
+        target = f"{self.name}/{subfolder}" if subfolder else self.name
+        if self.parent.find(target):
+            self.set_aside(target)
+        self.parent.move(staged, target)
+
+    def set_aside(self, folder: str) -> None:
+        self.parent.move(folder, f"_replaced/{self.name}/{uuid.uuid4().hex}")

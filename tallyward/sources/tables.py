@@ -66,6 +66,8 @@ SCHEMAS = {
     "customer": "c_custkey bigint, c_nationkey int, c_acctbal double",
     "nation": "n_nationkey int, n_regionkey int",
     "region": "r_regionkey int, r_name string",
+    "doc_assignments": "assignment_id bigint, doc_id bigint, account_id string",
+    "business_questions": "question_id bigint, asked_at timestamp_ntz, user_name string, question string",
 }
 
 

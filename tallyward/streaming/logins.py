@@ -1,4 +1,8 @@
-"""Streams over exported sign-in events."""
+"""Streams over exported sign-in events.
+
+Neither has a watermark, which one misdated event could push past all real traffic. Each batch is
+compared with the stored events of its own dates instead, so files may land in any order, however late.
+"""
 
 from dataclasses import dataclass
 from datetime import timedelta
@@ -6,11 +10,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tallyward.audit.detections import login_failures
-from tallyward.functions.times import as_instant, as_utc, span
-from tallyward.sources.stored import StoredTable
+from tallyward.functions.times import MICROSECOND, ceil_time, floor_time, span
+from tallyward.sources.stored import PartitionedTable
+from tallyward.sources.workspace import materialize
 from tallyward.streaming import runner
 
 # Sign-ins normally become visible within this time.
@@ -20,41 +24,33 @@ _EVENT = """
     event_id bigint, event_timestamp timestamp_ntz, user_name string, client_ip string, is_success string,
     error_code string, is_late boolean"""
 _FINDING = "user_name string, window_start timestamp_ntz, window_end timestamp_ntz, failure_count bigint"
+_WINDOW = ["user_name", "window_start"]
 
 
 @dataclass(frozen=True)
 class LoginIngest:
-    """Keeps a table with one row per event.
-
-    The watermark follows `visible_at`, which all copies of an event share, rather than the event's
-    time. So events are kept however late they became visible, and the state still holds only the ids
-    of the last `disorder`: how far files may land out of order.
-    """
+    """Keeps a table with one row per event, and a folder per date."""
 
     output_dir: str
     expected_lag: timedelta = EXPECTED_LAG
-    disorder: timedelta = timedelta(days=2)
 
-    def start(self, logins: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        events = (
-            logins.withColumns({"is_late": _is_late(self.expected_lag), "arrival": as_instant("visible_at")})
-            .withWatermark("arrival", _duration(self.disorder))
-            .dropDuplicates(["event_id", "arrival"])
-            .select(*StructType.fromDDL(_EVENT).names)
-        )
-        return [runner.start_files(events, f"{self.output_dir}/events", every)]
+    def start(self, logins: DataFrame, every: str | None = None) -> StreamingQuery:
+        def store(batch: DataFrame) -> None:
+            _event_table(batch.sparkSession, f"{self.output_dir}/events").insert(batch)
+
+        return runner.start(_with_lateness(logins, self.expected_lag), store, self.output_dir, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(_EVENT).parquet(f"{self.output_dir}/events")
+        return _event_table(spark, f"{self.output_dir}/events").read()
 
 
 @dataclass(frozen=True)
 class BruteForceWatch:
     """Keeps an outbox with one finding per user and sliding window that has enough failed sign-ins.
 
-    A finding is raised as soon as its window qualifies and updated as more failures arrive. Failures
-    that became visible later than `expected_lag` are set aside; a window's state is kept for that lag
-    plus `disorder`.
+    Each batch stores its new failures and counts again the windows that they fall into, so a finding is
+    raised at once and updated as more arrive. Failures that became visible later than `expected_lag` are
+    set aside.
     """
 
     output_dir: str
@@ -62,44 +58,43 @@ class BruteForceWatch:
     window: timedelta = timedelta(minutes=10)
     slide: timedelta = timedelta(minutes=5)
     expected_lag: timedelta = EXPECTED_LAG
-    disorder: timedelta = timedelta(days=2)
-
-    def start(self, logins: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        failed = login_failures(logins)
-        findings = (
-            failed.where(~_is_late(self.expected_lag))
-            .select("event_id", "user_name", as_instant("event_timestamp").alias("event_time"))
-            .withWatermark("event_time", _duration(self.expected_lag + self.disorder))
-            .dropDuplicates(["event_id", "event_time"])
-            .groupBy("user_name", F.window("event_time", _duration(self.window), _duration(self.slide)))
-            .agg(F.count("*").alias("failure_count"))
-            .where(F.col("failure_count") >= self.failures)
-            .withColumns({"window_start": as_utc("window.start"), "window_end": as_utc("window.end")})
-            .select(*StructType.fromDDL(_FINDING).names)
-        )
-        too_late = failed.where(_is_late(self.expected_lag))
-        outbox = self._outbox(logins.sparkSession)
-        return [
-            runner.start_loading(findings, outbox.append, f"{self.output_dir}/checkpoint", every),
-            runner.start_files(too_late, f"{self.output_dir}/too_late", every),
-        ]
+
+    def start(self, logins: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self.slide > self.window:
+            raise ValueError("windows must not slide by more than their length")
+        failed = _with_lateness(login_failures(logins), self.expected_lag)
+        return runner.start(failed, self._take_in, self.output_dir, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._outbox(spark).read(_FINDING)
+        return self._outbox(spark).read()
+
+    def _take_in(self, batch: DataFrame) -> None:
+        spark, batch = batch.sparkSession, materialize(batch)
+        punctual, failures = batch.where(~F.col("is_late")), _event_table(spark, f"{self.output_dir}/failures")
+        _event_table(spark, f"{self.output_dir}/too_late").insert(batch.where("is_late"))
+        failures.insert(punctual)
 
-    def _outbox(self, spark: SparkSession) -> StoredTable:
-        return StoredTable(spark, f"{self.output_dir}/outbox", key=["user_name", "window_start"])
+        reach = range(-self.window.days - 1, self.window.days + 2)
+        nearby = failures.read({day + timedelta(days) for day in failures.partitions_of(punctual) for days in reach})
+        counts = nearby.select("user_name", self._starts()).groupBy(*_WINDOW).agg(F.count("*").alias("failure_count"))
+        touched = punctual.select("user_name", self._starts()).distinct()
+        bursts = counts.where(F.col("failure_count") >= self.failures).join(touched, _WINDOW, "left_semi")
+        self._outbox(spark).upsert(bursts.withColumn("window_end", F.col("window_start") + span(self.window)))
 
+    def _starts(self) -> Column:
+        """A row for each window that holds the event."""
+        earliest = ceil_time(F.col("event_timestamp") - span(self.window - MICROSECOND), self.slide)
+        starts = F.sequence(earliest, floor_time("event_timestamp", self.slide), span(self.slide))
+        return F.explode(starts).alias("window_start")
 
-def clock_lead(logins: DataFrame) -> timedelta:
-    """How far an event of a stored log is at most dated after it became visible. Add this to `disorder`."""
-    lead = logins.agg(F.max(F.col("event_timestamp") - F.col("visible_at"))).first()[0]
-    return max(lead or timedelta(0), timedelta(0))
+    def _outbox(self, spark: SparkSession) -> PartitionedTable:
+        month = F.trunc(F.to_date("window_start"), "month").alias("window_month")
+        return PartitionedTable(spark, f"{self.output_dir}/outbox", _FINDING, _WINDOW, month)
 
 
-def _is_late(expected_lag: timedelta) -> Column:
-    return F.col("visible_at") > F.col("event_timestamp") + span(expected_lag)
+def _event_table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, _EVENT, ["event_id"], F.to_date("event_timestamp").alias("event_date"))
 
 
-def _duration(length: timedelta) -> str:
-    return f"{length // timedelta(seconds=1)} seconds"
+def _with_lateness(logins: DataFrame, expected_lag: timedelta) -> DataFrame:
+    return logins.withColumn("is_late", F.col("visible_at") > F.col("event_timestamp") + span(expected_lag))

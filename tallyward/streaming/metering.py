@@ -1,7 +1,8 @@
 """Streams over hourly charges.
 
 Charges count however late they come, so neither stream has a watermark. Their state is one total per
-account and day or cycle, which does not grow with the number of charges.
+account and day or cycle, which does not grow with the number of charges. It stays in the number of
+`state_partitions` that a stream first started with; each of them writes files in every batch.
 """
 
 from collections.abc import Sequence
@@ -11,29 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyward.cost.billing import DAILY_KEY, daily_usage
+from tallyward.cost.billing import daily_table, daily_usage
 from tallyward.cost.quotas import CYCLE_KEY, MONITORS, Monitor, monitored_charges, thresholds_reached
 from tallyward.functions.numbers import credit_sum
-from tallyward.sources.stored import StoredTable
+from tallyward.sources.stored import PartitionedTable, append_missing, read_stored
 from tallyward.sources.tables import empty_table
 from tallyward.streaming import runner
 
 
 @dataclass(frozen=True)
 class DailyMetering:
-    """Keeps the daily credits table current; each batch writes only the days that it changed."""
+    """Keeps the daily credits table current; each batch rewrites only the months that it changed."""
 
     output_dir: str
+    state_partitions: int = 8
 
-    def start(self, charges: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        upsert = self._table(charges.sparkSession).append
-        return [runner.start_loading(daily_usage(charges), upsert, f"{self.output_dir}/checkpoint", every)]
+    def start(self, charges: DataFrame, every: str | None = None) -> StreamingQuery:
+        def store(days: DataFrame) -> None:
+            self._table(days.sparkSession).upsert(days)
+
+        with runner.state_partitions(charges.sparkSession, self.state_partitions):
+            return runner.start(daily_usage(charges), store, self.output_dir, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._table(spark).read(daily_usage(empty_table(spark, "metering_history")).schema)
+        return self._table(spark).read()
 
-    def _table(self, spark: SparkSession) -> StoredTable:
-        return StoredTable(spark, f"{self.output_dir}/daily_credits", key=DAILY_KEY)
+    def _table(self, spark: SparkSession) -> PartitionedTable:
+        schema = daily_usage(empty_table(spark, "metering_history")).schema
+        return daily_table(spark, f"{self.output_dir}/daily_credits", schema)
 
 
 @dataclass(frozen=True)
@@ -46,23 +52,21 @@ class QuotaWatch:
 
     output_dir: str
     monitors: Sequence[Monitor] = MONITORS
+    state_partitions: int = 8
 
-    def start(self, charges: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        table = self._table(charges.sparkSession)
-
-        def append_new(reached: DataFrame, number: int) -> bool:
-            return table.append_missing(reached, [*CYCLE_KEY, "threshold_pct"], number)
+    def start(self, charges: DataFrame, every: str | None = None) -> StreamingQuery:
+        def store(reached: DataFrame) -> None:
+            append_missing(reached, f"{self.output_dir}/crossings", [*CYCLE_KEY, "threshold_pct"])
 
-        return [runner.start_loading(self._reached(charges), append_new, f"{self.output_dir}/checkpoint", every)]
+        with runner.state_partitions(charges.sparkSession, self.state_partitions):
+            return runner.start(self._reached(charges), store, self.output_dir, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._table(spark).read(self._reached(empty_table(spark, "metering_history")).schema)
+        schema = self._reached(empty_table(spark, "metering_history")).schema
+        return read_stored(spark, f"{self.output_dir}/crossings", schema)
 
     def _reached(self, charges: DataFrame) -> DataFrame:
         cycles = monitored_charges(charges.where(F.col("credits_used") > 0), self.monitors).groupBy(*CYCLE_KEY)
         totals = cycles.agg(credit_sum("credits_used").alias("credits_at_emit"))
         reached = thresholds_reached(totals, "credits_at_emit", self.monitors)
         return reached.select(*CYCLE_KEY, "threshold_pct", "trigger_action", "credits_at_emit")
-
-    def _table(self, spark: SparkSession) -> StoredTable:
-        return StoredTable(spark, f"{self.output_dir}/crossings")

@@ -2,69 +2,40 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyward.functions.times import epoch_micros
 from tallyward.sources.files import Folder
 
-_ROWS_PER_STATE_PARTITION = 500_000
-
 
 class StreamingJob(Protocol):
     """A job keeps its tables and checkpoints in `output_dir`, and resumes from there whenever it is started."""
 
     output_dir: str
 
-    def start(self, rows: DataFrame, /, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, rows: DataFrame, /, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as "1 minute"; or, without one, take what has landed and stop."""
 
 
-class RowsDropped(RuntimeError):
-    """Rows came so far out of order that a watermark discarded them."""
-
-
 def read_files(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
     """A stream of the files that land anywhere under `path`, each read once."""
     return spark.readStream.schema(schema).format(file_format).load(path, recursiveFileLookup=True)
 
 
-def start_files(rows: DataFrame, path: str, every: str | None) -> StreamingQuery:
-    """Append the rows to a Parquet folder, each exactly once."""
-    return _start(rows.writeStream.format("parquet").option("path", path), f"{path}_checkpoint", every)
-
-
-def start_loading(
-    changes: DataFrame, load: Callable[[DataFrame, int], bool], checkpoint_dir: str, every: str | None
+def start(
+    changes: DataFrame, store: Callable[[DataFrame], object], output_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Hand each batch of changed rows to `load`, with the load number that makes a replayed batch harmless."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not load(batch, batch_id + 1):
-            # The table has this batch already, but the state only moves on if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-
-    return _start(changes.writeStream.outputMode("update").foreachBatch(handle), checkpoint_dir, every)
-
-
-def finish(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for streams that stop by themselves, and raise rather than let dropped rows go unnoticed."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-            states = (state for batch in query.recentProgress for state in batch.stateOperators)
-            dropped = sum(state.numRowsDroppedByWatermark for state in states)
-            if dropped:
-                raise RowsDropped(f"{dropped} rows were behind the watermark; allow more disorder and replay them")
-    finally:
-        for query in queries:
-            query.stop()
+    """Hand each batch of new or changed rows to `store`. After a stop it may get its last batch again."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
+    return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
 
 
 def replay(log: DataFrame, arrival: str, job: StreamingJob, batches: int = 3) -> None:
@@ -76,48 +47,31 @@ def replay(log: DataFrame, arrival: str, job: StreamingJob, batches: int = 3) ->
     """
     spark = log.sparkSession
     area = Folder(spark, f"{job.output_dir}/backfill")
-    if not area.find("split.json"):
+    if not area.find("waiting"):
         time = epoch_micros(arrival)
-        rows, first, last = log.agg(F.count("*"), F.zeroifnull(F.min(time)), F.zeroifnull(F.max(time))).first()
+        first, last = log.agg(F.zeroifnull(F.min(time)), F.zeroifnull(F.max(time))).first()
         stretch = F.call_function("div", (time - first) * batches, F.lit(last - first + 1))
-        folder = f"waiting-{uuid.uuid4().hex}"
+        folder = f"splitting-{uuid.uuid4().hex}"
         log.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(f"{area.path}/{folder}")
         area.create("landed")
-        area.write_text("split.json", json.dumps([folder, rows]))
+        area.move(folder, "waiting")
 
-    folder, rows = json.loads(area.read_text("split.json"))
     stream = read_files(spark, f"{area.path}/landed", log.schema)
-
-    def take_in() -> None:
-        with _state_sized_for(spark, rows):
-            queries = job.start(stream)
-        finish(queries)
-
-    waiting = sorted(int(path.rsplit("=", 1)[1]) for path in area.find(f"{folder}/stretch=*"))
+    waiting = sorted(int(name.removeprefix("stretch=")) for name in area.names("waiting/stretch=*"))
     if area.find("landed/*") or not waiting:
-        take_in()
+        job.start(stream).awaitTermination()
     for number in waiting:
-        area.move(f"{folder}/stretch={number}", f"landed/{number}")
-        take_in()
+        area.move(f"waiting/stretch={number}", f"landed/{number}")
+        job.start(stream).awaitTermination()
 
 
 @contextmanager
-def _state_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Streams started here get no more state partitions than the cores or the rows call for.
-
-    A stream takes the number from the shuffle setting when it first starts. Adaptive execution cannot
-    merge state partitions later, and each of them writes files in every batch.
-    """
+def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A stream that is first started in here keeps its state in so many partitions."""
     setting = "spark.sql.shuffle.partitions"
     configured = spark.conf.get(setting)
-    needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_PARTITION)
-    spark.conf.set(setting, min(int(configured), needed))
+    spark.conf.set(setting, partitions)
     try:
         yield
     finally:
         spark.conf.set(setting, configured)
-
-
-def _start(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()

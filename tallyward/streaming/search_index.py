@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.search.access import REGION_BY_ROLE
-from tallyward.search.documents import newer_than_stored
-from tallyward.search.index import SearchIndex, index_entries, index_table
-from tallyward.sources.stored import StoredTable
+from tallyward.search.documents import BUCKETS, newer_than_stored
+from tallyward.search.index import SearchIndex, index_entries
+from tallyward.sources.stored import PartitionedTable, bucket_of
 from tallyward.sources.tables import empty_table
 from tallyward.streaming import runner
 
 
 @dataclass(frozen=True)
 class IndexRefresh:
-    """Stores one index entry per document, and rewrites only the entries of documents that changed.
+    """Stores one index entry per document, and indexes only the documents that changed.
 
     An edit, a move, a deletion and a new access list are thus all the same step. A document that
     belongs in no index keeps an entry without terms, which stops an older revision from bringing it back.
@@ -25,18 +25,17 @@ class IndexRefresh:
 
     output_dir: str
     regions: Sequence[str] = tuple(REGION_BY_ROLE.values())
+    buckets: int = BUCKETS
 
-    def start(self, revisions: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        table = self._table(revisions.sparkSession)
+    def start(self, revisions: DataFrame, every: str | None = None) -> StreamingQuery:
+        def apply_changes(batch: DataFrame) -> None:
+            table = self._table(batch.sparkSession)
+            table.upsert(self._entries(newer_than_stored(batch, table.read())))
 
-        def apply_changes(batch: DataFrame, number: int) -> bool:
-            return table.append(self._entries(newer_than_stored(batch, table)), number)
-
-        return [runner.start_loading(revisions, apply_changes, f"{self.output_dir}/checkpoint", every)]
+        return runner.start(revisions, apply_changes, self.output_dir, every)
 
     def read(self, spark: SparkSession) -> SearchIndex:
-        entries = self._table(spark).read(self._entries(empty_table(spark, "doc_revisions")).schema)
-        return SearchIndex(entries.where(F.isnotnull("boundary")))
+        return SearchIndex.of(self._table(spark).read().where(F.isnotnull("boundary")))
 
     def _entries(self, revisions: DataFrame) -> DataFrame:
         is_indexed = ~F.col("is_deleted") & F.col("data_region").isin(list(self.regions))
@@ -44,5 +43,7 @@ class IndexRefresh:
         indexed = revisions.withColumns(blanked)
         return index_entries(indexed, ["revision_id", "authorized_ids"], "data_region")
 
-    def _table(self, spark: SparkSession) -> StoredTable:
-        return index_table(spark, f"{self.output_dir}/index")
+    def _table(self, spark: SparkSession) -> PartitionedTable:
+        schema = self._entries(empty_table(spark, "doc_revisions")).schema
+        bucket = bucket_of("doc_id", self.buckets)
+        return PartitionedTable(spark, f"{self.output_dir}/index", schema, ["doc_id"], bucket)

@@ -37,19 +37,19 @@ def odd_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def stop_before_marker(monkeypatch):
-    """Make a job die after it has written a load's files into the named table, but before the load counts."""
-    write_text = Folder.write_text
+def stop_before_rename(monkeypatch):
+    """Make a job die when it has written new files for the named table, but not yet put them in place."""
+    move = Folder.move
 
     @contextmanager
     def stopping(table: str):
-        def write_or_stop(folder: Folder, name: str, text: str) -> None:
-            if folder.path.endswith(table):
+        def move_or_stop(folder: Folder, name: str, new_name: str) -> None:
+            if table in new_name.split("/"):
                 raise InterruptedError("stopped for the test")
-            write_text(folder, name, text)
+            move(folder, name, new_name)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-            patch.setattr(Folder, "write_text", write_or_stop)
+            patch.setattr(Folder, "move", move_or_stop)
             yield
 
     return stopping

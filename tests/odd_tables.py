@@ -8,6 +8,7 @@ import json
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -289,7 +290,8 @@ class OddTables:
             allowed_ip_list=lambda: self.some([*RANGES, "0.0.0.0/0"]),
             credit_limits=[None, *self.rows(5, cli=[-1, 0, 10, None], desktop=[0, 20], web=[-7, 30, None])],
         )
-        return [row | {"user_name": name} for row, name in zip(rows, names)]
+        homes = cycle(["W", "w", "X", "W", "unused", None])
+        return [row | {"user_name": name, "default_warehouse": home} for row, name, home in zip(rows, names, homes)]
 
     def role_grants(self):
         def grants(count: int, privilege: list, granted_on: str, **columns) -> list[dict]:
@@ -432,6 +434,14 @@ class OddTables:
     def region(self):
         return [{"r_regionkey": 0, "r_name": "EAST"}, {"r_regionkey": 1, "r_name": "WEST"}]
 
+    def doc_assignments(self):
+        return self.rows(80, "assignment_id", doc_id=[1] * 20 + [*range(100)], account_id=ACCOUNTS)
+
+    def business_questions(self):
+        questions = ["Spend per channel in May?", " SPEND  per channel, in may", "Clicks in euros", "the brief"]
+        questions += ["", None]
+        return self.rows(30, "question_id", asked_at=self.time, user_name=USERS, question=questions)
+
 
 def _amounts(listed: str) -> list[Decimal]:
     return [Decimal(amount) for amount in listed.split()]

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyward.sources.stored import StoredTable
 from tallyward.sources.tables import SCHEMAS, literal_rows, table_path
 
 
@@ -46,7 +45,8 @@ def staged(spark: SparkSession, folder: str, files: dict[str, list], account: st
 
 
 def stored(spark: SparkSession, path: Path, *columns: str) -> list[tuple]:
-    return rows_of(StoredTable(spark, path).read(), *columns)
+    """What any reader finds in a folder."""
+    return rows_of(spark.read.parquet(str(path)), *columns)
 
 
 def input_rows(data_dir: str | Path, name: str) -> list[dict]:

@@ -22,9 +22,10 @@ def star_tables(spark, odd_dir):
 
 
 def test_a_second_build_replaces_the_mart(spark, star_tables, tmp_path):
-    first, second = (mart.build_mart(*star_tables, TODAY, str(tmp_path)) for _ in range(2))
-    assert rows_of(first.kpi) == rows_of(second.kpi)
-    counts = {"dim_client": 9, "dim_campaign": 20, "fact_daily_performance": 300, "campaign_kpi": first.kpi.count()}
+    first = rows_of(mart.build_mart(*star_tables, TODAY, str(tmp_path)).kpi)
+    second = mart.build_mart(*star_tables, TODAY, str(tmp_path))
+    assert first == rows_of(second.kpi) == stored(spark, tmp_path / "campaign_kpi", *second.kpi.columns)
+    counts = {"dim_client": 9, "dim_campaign": 20, "fact_daily_performance": 300, "campaign_kpi": len(first)}
     assert second.row_counts == counts
     statuses = stored(spark, tmp_path / "dim_campaign", "end_date", "status")
     assert all(status == ("Active" if end >= TODAY else "Completed") for end, status in statuses)

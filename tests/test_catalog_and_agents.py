@@ -1,14 +1,13 @@
 """The questions, answers and table names here are made up for the tests."""
 
 import itertools
-import zlib
 from collections import Counter
 from datetime import date, timedelta
 
 import pandas as pd
 import pytest
 
-from tallyward.agents import answers, evaluation, grading, images
+from tallyward.agents import answers, evaluation
 from tallyward.campaigns.mart import join_dimensions
 from tallyward.catalog import descriptions, popularity
 from tallyward.metrics.definitions import campaign_model
@@ -17,9 +16,18 @@ from tallyward.plans import agents, catalog
 from tallyward.plans.campaigns import CAMPAIGN_MART_BUILD_SQL
 from tallyward.plans.defaults import NOW, TODAY
 from tallyward.search.index import SearchIndex
-from tallyward.sources.stored import StoredTable
 from tallyward.sources.tables import literal_rows
-from tests.support import assert_matches_sql, assert_same_rows, input_rows, rows_of, run_sql, staged, stored, table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    in_order,
+    input_rows,
+    rows_of,
+    run_sql,
+    staged,
+    stored,
+    table,
+)
 
 
 def test_weekly_users_of_odd_rows_are_exact(spark, odd_dir):
@@ -78,38 +86,104 @@ def test_descriptions_count_the_readers_of_odd_rows(spark, odd_dir):
     assert rows_of(tables, "object_name", "reader_count") == rows_of(exact, "object_name", "user_count")
 
 
-def test_questions_are_routed_to_figures_documents_or_both(spark):
+MAY, JUNE, A_YEAR = ("2026-05-01", "2026-05-31"), ("2026-06-01", "2026-06-18"), ("2025-06-18", "2026-06-18")
+DISPLAY, PAID_SEARCH = "channel_name=Display", "channel_name=Paid Search"
+# Each question's figures, as (metric, first day, last day, selection, breakdown value, value).
+FIGURES = {
+    "List cost per click per channel in May.": [
+        ("m_cpc", *MAY, None, "Display", 2.5),
+        ("m_cpc", *MAY, None, "Paid Search", None),
+    ],
+    "Spend in May 2025": [("m_spend", "2025-05-01", "2025-05-31", None, None, 700)],
+    "spend last quarter, in Q1": [("m_spend", "2026-01-01", "2026-03-31", None, None, 200)],
+    "Spend yesterday?": [("m_spend", "2026-06-17", "2026-06-17", None, None, None)],
+    "Display and Paid Search spend and clicks in May": [
+        ("m_clicks", *MAY, DISPLAY, None, 4),
+        ("m_clicks", *MAY, PAID_SEARCH, None, 0),
+        ("m_spend", *MAY, DISPLAY, None, 10),
+        ("m_spend", *MAY, PAID_SEARCH, None, 30),
+    ],
+    "Total spend this month vs. last month": [("m_spend", *MAY, None, None, 40), ("m_spend", *JUNE, None, None, 5)],
+    "ACME ltd: spend, and the brief?": [("m_spend", *A_YEAR, "client_name=Acme, Ltd", None, 35)],
+    "Display spend for Acme and the notes about spring": [
+        ("m_spend", *A_YEAR, f"{DISPLAY}; client_name=Acme", None, 210)
+    ],
+    "How has Display spend trended by quarter?": [
+        ("m_spend", *A_YEAR, DISPLAY, "2026-01-01", 200),
+        ("m_spend", *A_YEAR, DISPLAY, "2026-04-01", 10),
+    ],
+    "Spend by client and channel this month": [("m_spend", *JUNE, None, "Paid Search; Acme, Ltd", 5)],
+    "Which channel has the highest spend this month?": [("m_spend", *JUNE, None, "Paid Search", 5)],
+    "Which clients are pacing badly?": [("m_budget_utilization_pct", *A_YEAR, "status=Active", None, None)],
+}
+# Each question's route, the words that are not understood, and the documents found.
+ROUTES = {
+    "Spend in May 2025": ("METRICS", None, []),
+    "ACME ltd: spend, and the brief?": ("BOTH", None, ["Second"]),
+    "loyalty": ("DOCUMENTS", None, ["Second"]),
+    "Which brief mentions spend?": ("DOCUMENTS", None, ["First"]),
+    "???": ("DOCUMENTS", None, []),
+    "loyalty cost": ("UNRESOLVED", "loyalty", ["Second"]),
+    "Clicks for Acne": ("UNRESOLVED", "acne", []),
+    "CTR without Display by weekday": ("UNRESOLVED", "without weekday", []),
+    "Highest revenue in May 2031": ("UNRESOLVED", "highest 2031", []),
+}
+
+
+@pytest.fixture(scope="module")
+def answered(spark) -> dict[str, list[dict]]:
     named = [{"client_id": 1, "client_name": "Acme"}, {"client_id": 2, "client_name": "Acme, Ltd"}]
     clients = table(spark, "dim_client", named)
     deliveries = [
+        (1, "Display", date(2025, 5, 2), 700, 0),
+        (1, "Display", date(2026, 3, 31), 200, 0),
         (1, "Display", date(2026, 5, 31), 10, 4),
-        (2, "Audio", date(2026, 5, 1), 30, 0),
-        (2, "Audio", TODAY, 5, 1),
+        (2, "Paid Search", date(2026, 5, 1), 30, 0),
+        (2, "Paid Search", TODAY, 5, 1),
     ]
     names = ("client_id", "channel_name", "perf_date", "spend", "clicks")
     facts = table(spark, "fact_daily_performance", [dict(zip(names, row), campaign_id=1) for row in deliveries])
     star = join_dimensions(facts, table(spark, "dim_campaign", [{"campaign_id": 1, "status": "Completed"}]), clients)
     texts = [(1, "Acme", "First", "spend brief"), (2, "Acme, Ltd", "Second", "the brief on loyalty")]
     corpus = literal_rows(spark, texts, "doc_id bigint, client_name string, title string, content_text string")
-    questions = ["List cost per click per channel in May.", "ACME ltd: spend, and the brief?", "loyalty", "???", None]
-    questions += ["How has Display spend trended by quarter?", "Which clients are pacing badly?", "loyalty cost"]
+    questions = [*(FIGURES | ROUTES), None]
     requests = table(spark, "agent_requests", [{"request_id": n, "question": text} for n, text in enumerate(questions)])
-
     index = SearchIndex.build(corpus, ["title", "client_name"])
-    found = answers.answer_questions(requests, campaign_model(TODAY), star, clients, index, TODAY)
-    columns = ("request_id", "route", "client_name", "metric", "breakdown_value", "metric_value", "title")
-    assert rows_of(found, *columns) == [
-        (0, "METRICS", None, "m_cpc", "Audio", None, None),
-        (0, "METRICS", None, "m_cpc", "Display", 2.5, None),
-        (1, "BOTH", "Acme, Ltd", None, None, None, "Second"),
-        (1, "BOTH", "Acme, Ltd", "m_spend", None, 35.0, None),
-        (2, "DOCUMENTS", None, None, None, None, "Second"),
-        (3, "DOCUMENTS", None, None, None, None, None),
-        (5, "METRICS", None, "m_spend", "2026-04-01", 10.0, None),
-        (6, "METRICS", None, None, None, None, None),
-        (7, "BOTH", None, None, None, None, "Second"),
-        (7, "BOTH", None, "m_spend", None, 45.0, None),
+    found = answers.answer_questions(requests, campaign_model(TODAY), star, clients, index, TODAY).toArrow().to_pylist()
+    return {text: [row for row in found if row["request_id"] == number] for number, text in enumerate(questions)}
+
+
+@pytest.mark.parametrize("question", FIGURES)
+def test_a_question_gets_every_figure_that_it_asks_for(answered, question):
+    figures = [
+        (row["metric"], str(row["period_start"]), str(row["period_end"]))
+        + (row["selection"], row["breakdown_value"], row["metric_value"])
+        for row in answered[question]
+        if row["metric"]
     ]
+    assert in_order(figures) == FIGURES[question]
+
+
+@pytest.mark.parametrize("question", ROUTES)
+def test_questions_are_routed_and_get_no_figure_unless_understood(answered, question):
+    route, unresolved, titles = ROUTES[question]
+    rows = answered[question]
+    assert {(row["route"], row["unresolved"]) for row in rows} == {(route, unresolved)}
+    assert [row["title"] for row in rows if row["title"]] == titles
+    assert any(row["metric"] for row in rows) == (route in ("METRICS", "BOTH"))
+    assert not answered[None]
+
+
+def test_typed_questions_that_differ_only_in_spelling_get_the_same_route(spark, odd_dir):
+    routes = dict(rows_of(agents.business_question_answers(spark, odd_dir), "question_id", "route"))
+    assert {(row["question"], routes.get(row["question_id"])) for row in input_rows(odd_dir, "business_questions")} == {
+        ("Spend per channel in May?", "METRICS"),
+        (" SPEND  per channel, in may", "METRICS"),
+        ("Clicks in euros", "UNRESOLVED"),
+        ("the brief", "DOCUMENTS"),
+        ("", "DOCUMENTS"),
+        (None, None),
+    }
 
 
 def test_every_odd_question_is_answered_with_the_true_figures(spark, odd_dir):
@@ -142,48 +216,3 @@ def test_changed_questions_are_stored(spark, data_root, tmp_path):
     assert changes
     for run, improved, regressed in rows_of(runs, "run_name", "improved", "regressed"):
         assert (changes.count((run, "IMPROVED")), changes.count((run, "REGRESSED"))) == (improved, regressed)
-
-
-def test_rule_grader_gives_partial_credit_and_spots_contradictions(spark):
-    rubrics = [{"question_id": "sum", "min_value": 100, "max_value": 200}, {"question_id": "off", "must_refuse": True}]
-    usual = {"question_id": "sum", "tool": "ANALYST", "response": "Here it is."}
-    given = {
-        "a": {"value": 150},
-        "b": {"value": 250},
-        "c": {"value": 150, "refused": True},
-        "d": {"question_id": "off", "refused": True},
-        "e": {"question_id": "unverified", "value": 1, "tool": None},
-        "f": {"response": None},
-    }
-    runs = staged(spark, "eval_runs", {"runs": [usual | answer | {"run": run} for run, answer in given.items()]})
-    lines = staged(spark, "eval_truth", {"rubrics": rubrics}).union(runs)
-    answered = evaluation.answers_with_rubrics(lines, keep_unverified=True)
-    assert rows_of(grading.grade_answers(answered, grading.rule_grader()), "run_name", "correctness", "remark") == [
-        ("a", 1.0, None),
-        ("b", 0.75, None),
-        ("c", 0.0, "refuses, yet gives a result"),
-        ("d", 1.0, None),
-        ("e", None, "gives a result without calling a tool"),
-        ("f", 0.0, "neither answers, refuses nor fails"),
-    ]
-
-
-def test_rule_grader_copes_with_odd_answers(spark, odd_dir):
-    assert set(rows_of(agents.grade_answer_consistency(spark, odd_dir), "model_error")) == {(None,)}
-
-
-def test_a_prompt_is_drawn_once_and_a_failed_one_is_tried_again(spark, tmp_path):
-    def no_cats(batch: pd.DataFrame) -> pd.DataFrame:
-        assert "cat" not in set(batch["prompt"])
-        return pd.DataFrame({"png": batch["prompt"].str.encode("utf-8")})
-
-    prompts = literal_rows(spark, [(1, "dog"), (2, "dog"), (3, "cat"), (4, None)], "id int, prompt string")
-    first = images.generate_images(prompts, BatchModel(lambda: no_cats, images.IMAGE), str(tmp_path))
-    assert [link is not None for _, link in rows_of(first, "id", "image_link")] == [True, True, False, False]
-
-    second = images.generate_images(prompts, images.placeholder_model(), str(tmp_path))
-    links = dict(rows_of(second, "id", "image_link"))
-    drawn = dict(rows_of(StoredTable(spark, tmp_path / "images").read(), "image_id", "png"))
-    dog, same_dog, cat = (drawn[links[number].split("#")[1]] for number in (1, 2, 3))
-    assert dog == same_dog == b"dog" and len(drawn) == 2
-    assert cat.startswith(b"\x89PNG") and len(zlib.decompress(cat[cat.index(b"IDAT") + 4 :])) == 32 * (1 + 32 * 3)

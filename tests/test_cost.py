@@ -12,7 +12,6 @@ from tallyward.functions.times import Period
 from tallyward.plans import budgets as budget_plans
 from tallyward.plans import cost as cost_plans
 from tallyward.plans.defaults import NOW, TODAY
-from tallyward.sources.stored import StoredTable
 from tallyward.sources.tables import read_table
 from tests.support import assert_matches_sql, evaluate, input_rows, rows_of, stored, table
 
@@ -30,6 +29,8 @@ def test_a_rerun_replaces_only_its_days(spark, tmp_path):
     corrected = charges_of(spark, (first, 10), (second, 20), (second, 1))
     daily = billing.roll_up(corrected, TODAY, str(tmp_path), days=Period(second.date(), second.date()))
     assert rows_of(daily, "usage_date", "credits_used") == [(first.date(), 1), (second.date(), 21)]
+    billing.roll_up(charges_of(spark), TODAY, str(tmp_path), days=Period(date(2026, 5, 31), first.date()))
+    assert stored(spark, tmp_path / "metering_daily", "usage_date", "credits_used") == [(second.date(), 21)]
 
 
 @pytest.mark.parametrize(
@@ -50,7 +51,7 @@ def test_a_rerun_replaces_only_its_days(spark, tmp_path):
 def test_side_reports_are_stored(spark, odd_dir, tmp_path, plan, reports):
     plan(spark, odd_dir, output_dir=str(tmp_path))
     for name, sql in reports.items():
-        assert assert_matches_sql(StoredTable(spark, tmp_path / name).read(), odd_dir, sql) > 0
+        assert assert_matches_sql(spark.read.parquet(str(tmp_path / name)), odd_dir, sql) > 0
 
 
 def test_an_alert_is_logged_once_and_not_while_muted(spark, tmp_path):
@@ -62,6 +63,13 @@ def test_an_alert_is_logged_once_and_not_while_muted(spark, tmp_path):
     assert logged == [0, 1, 1]
 
 
+def test_notification_history_shows_what_the_log_holds_for_an_integration(spark, odd_dir, tmp_path):
+    paged = budget_plans.notification_history(spark, odd_dir, "budget_pager", output_dir=str(tmp_path))
+    assert {message.split(", ")[-1] for (message,) in rows_of(paged, "message")} == {"above 110% of 1000"}
+    assert len(set(stored(spark, tmp_path / "notification_log", "integration_name"))) == 2
+    assert budget_plans.notification_history(spark, odd_dir, "unknown", [], str(tmp_path)).isEmpty()
+
+
 def test_warehouses_share_a_quota(spark):
     first, second = datetime(2026, 6, 1), datetime(2026, 6, 2)
     charges = charges_of(spark, (first, 400, "W1", "TEAM"), (second, 200, "W2", "TEAM"), (second, 900, "W3", None))

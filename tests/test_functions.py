@@ -35,7 +35,8 @@ def test_times_are_aligned_without_a_time_zone(spark):
     assert_maps(spark, times.floor_time("t", half_hour), "t timestamp_ntz", floors)
     ceilings = {before_1970: datetime(1970, 1, 1), datetime(2026, 1, 1): datetime(2026, 1, 1)}
     assert_maps(spark, times.ceil_time("t", half_hour), "t timestamp_ntz", ceilings)
-    assert_maps(spark, times.as_utc(times.as_instant("t")), "t timestamp_ntz", {time: time for time in floors})
+    instant = F.timestamp_micros(times.epoch_micros("t"))
+    assert_maps(spark, times.as_utc(instant), "t timestamp_ntz", {time: time for time in floors})
 
 
 def test_periods_at_the_ends_of_months_and_years():

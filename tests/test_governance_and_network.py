@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyward.governance import policies, provisioning, roles, sharing
 from tallyward.network import allowlists
 from tallyward.plans import governance, network
-from tallyward.sources.stored import StoredTable
 from tallyward.sources.tables import literal_rows, read_table
 from tests.support import rows_of, staged, stored, table
 
@@ -26,11 +25,11 @@ def test_a_consumers_files_hold_only_what_it_may_see(spark, tmp_path, file_forma
     rows = [("AMER", "ana@client.example"), ("EMEA", "bo@client.example"), (None, "abc")]
     source = literal_rows(spark, rows, "data_region string, contact_email string")
     policy = policies.TablePolicy(policies.REGION_ROWS, {"contact_email": policies.EMAIL_MASK})
-    for _ in range(2):
-        published = sharing.publish(source, policy, governance.CONSUMER_ROLES, str(tmp_path), file_format)
+    for in_force in (policies.TablePolicy(), policy, policy):
+        published = sharing.publish(source, in_force, governance.CONSUMER_ROLES, str(tmp_path), file_format)
     assert published.count() == 5
-    for role, expected in {"AMER_ANALYST": {("AMER", "***@client.example")}, "APAC_ANALYST": set()}.items():
-        assert set(rows_of(spark.read.load(str(tmp_path / role), file_format), *source.columns)) == expected
+    for role, expected in {"AMER_ANALYST": [("AMER", "***@client.example")], "APAC_ANALYST": []}.items():
+        assert rows_of(spark.read.load(str(tmp_path / role), file_format, recursiveFileLookup=True)) == expected
 
 
 def test_rows_can_be_granted_per_person(spark):
@@ -42,28 +41,30 @@ def test_rows_can_be_granted_per_person(spark):
 
 
 @pytest.mark.parametrize(
-    ("by", "aggregate"),
+    ("by", "metric"),
     [
-        ("client_id", "sum(spend)"),
-        ("CAMPAIGN_ID % 2", "sum(spend)"),
+        ("client_id", "total_spend"),
+        ("CAMPAIGN_ID % 2", "total_spend"),
         ("channel_name", "max(perf_id)"),
+        ("channel_name", "max(struct(*))"),
+        ("channel_name", "collect_list(spend)"),
         ("channel_name", "sum(if(client_id = 1, spend, 0))"),
+        ("channel_name", "sum(if(perf_date = '2026-06-01', spend, 0))"),
     ],
 )
-def test_a_request_that_names_a_hidden_column_is_refused(spark, odd_dir, by, aggregate):
-    facts = read_table(spark, odd_dir, "fact_daily_performance")
-    with pytest.raises(sharing.PolicyViolation):
-        governance.BENCHMARK_POLICY.aggregate(facts, [F.expr(by)], [F.expr(aggregate)])
+def test_a_request_for_anything_but_the_offered_names_is_refused(spark, by, metric):
+    facts = table(spark, "fact_daily_performance", [])
+    for as_given in (str, F.expr):
+        with pytest.raises(sharing.PolicyViolation):
+            governance.BENCHMARK_POLICY.aggregate(facts, [by], [as_given(metric)])
 
 
 @pytest.mark.parametrize("by", [[], ["channel_name"]])
-def test_a_wildcard_does_not_reach_hidden_columns(spark, by):
-    ids = [{"client_id": 777000 + n, "campaign_id": 777100, "perf_id": 777200 + n, "clicks": 42} for n in range(3)]
-    everything = [F.expr("max(struct(*))"), F.expr("max(concat_ws(',', *))")]
-    facts = table(spark, "fact_daily_performance", ids)
-    released = str(rows_of(governance.BENCHMARK_POLICY.aggregate(facts, by, everything)))
-    assert "42" in released and "777" not in released
-    assert governance.BENCHMARK_POLICY.aggregate(facts.limit(2), by, everything).isEmpty()
+def test_a_group_needs_enough_different_clients(spark, by):
+    facts = table(spark, "fact_daily_performance", [{"client_id": client, "spend": 2} for client in (1, 1, 2, 3)])
+    released = governance.BENCHMARK_POLICY.aggregate(facts, by, ["total_spend"])
+    assert rows_of(released, "entity_count", "total_spend") == [(3, 8)]
+    assert governance.BENCHMARK_POLICY.aggregate(facts.where("client_id < 3"), by, ["total_spend"]).isEmpty()
 
 
 def test_overlap_counts_people_and_withholds_small_audiences(spark):
@@ -115,7 +116,7 @@ def test_provisioning_twice_adds_nothing(spark, tmp_path):
     assert stored(spark, tmp_path / "quarantine", "line_no", "reason") == rejected
 
 
-def test_firewall_rules_follow_the_published_ranges(spark, tmp_path, stop_before_marker):
+def test_firewall_rules_follow_the_published_ranges(spark, tmp_path, stop_before_rename):
     def apply(*snapshots: str | None):
         """Each snapshot lists one range per letter; None stands for one that was cut short."""
         lines = ["[{" if letters is None else [{"ipv4_prefix": letter} for letter in letters] for letters in snapshots]
@@ -124,7 +125,7 @@ def test_firewall_rules_follow_the_published_ranges(spark, tmp_path, stop_before
         return "".join(letter for _, letter in rows_of(rules))
 
     assert apply("ab", "bc") == apply("ab", "bc", None) == apply(None) == "bc"
-    with stop_before_marker("rule_log"):
+    with stop_before_rename("rule_log"):
         apply("cd")
     assert apply("cd", "") == ""
     logged = stored(spark, tmp_path / "rule_log", "rule_action", "ip_cidr_range")
@@ -133,7 +134,7 @@ def test_firewall_rules_follow_the_published_ranges(spark, tmp_path, stop_before
 
 def test_current_endpoints_and_unreadable_snapshots_are_stored(spark, odd_dir, tmp_path):
     history = network.endpoint_allowlist(spark, odd_dir, output_dir=str(tmp_path))
-    current = StoredTable(spark, tmp_path / "current_endpoints").read()
+    current = spark.read.parquet(str(tmp_path / "current_endpoints"))
     assert rows_of(current) == rows_of(history.where("is_current"), *current.columns)
     reasons = set(stored(spark, tmp_path / "unreadable_snapshots", "reason"))
     assert reasons == {("no account",), ("not a JSON array of objects",)}

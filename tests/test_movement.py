@@ -5,29 +5,45 @@ import json
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from tallyward.audit import findings
+from tallyward.functions.times import moment
 from tallyward.movement import export, ingest, pulls, push
-from tallyward.movement.feeds import ACCESSES, QUERIES
+from tallyward.movement.feeds import ACCESSES, LOGINS, QUERIES
+from tallyward.plans import audit
 from tallyward.plans import movement as plans
 from tallyward.plans.defaults import NOW
-from tallyward.sources.stored import StoredTable
-from tallyward.sources.tables import read_table
-from tests.support import assert_matches_sql, rows_of, staged, stored, table
+from tallyward.sources.stored import Landing
+from tallyward.sources.tables import literal_rows, read_table
+from tests.support import assert_matches_sql, rows_of, run_sql, staged, stored, table
 
 
-def test_exports_resume_without_touching_finished_files(spark, odd_dir, tmp_path, stop_before_marker):
+def test_exports_resume_without_touching_finished_files(spark, odd_dir, tmp_path, stop_before_rename):
     def run(now: datetime):
         return plans.audit_window_export(spark, odd_dir, now, output_dir=str(tmp_path))
 
     run(NOW - timedelta(hours=1))
     finished = {file: file.read_bytes() for file in tmp_path.rglob("*.json.gz")}
-    with stop_before_marker("query_history"):
+    with stop_before_rename("query_history"):
         run(NOW - timedelta(minutes=20))
     run(NOW)
     assert_matches_sql(run(NOW), odd_dir, plans.AUDIT_WINDOW_EXPORT_SQL)
     assert finished and all(file.read_bytes() == content for file, content in finished.items())
+    on_disk = spark.read.json(str(tmp_path / "query_history"), "run_time timestamp_ntz").groupBy("run_time").count()
+    runs = rows_of(run_sql(odd_dir, plans.AUDIT_WINDOW_EXPORT_SQL), "feed", "run_time", "row_count")
+    assert rows_of(on_disk) == [(time, count) for feed, time, count in runs if feed == "query_history"]
+
+
+def test_exports_are_ingested_once_however_the_runs_are_split(spark, odd_dir, tmp_path, stop_before_rename):
+    logins, exports, tables = read_table(spark, odd_dir, LOGINS.name), str(tmp_path / "out"), str(tmp_path / "in")
+    export.export_feed(logins, LOGINS, NOW - timedelta(hours=1), exports)
+    with stop_before_rename("load=1"):
+        ingest.ingest_exports(spark, LOGINS, exports, tables)
+    export.export_feed(logins, LOGINS, NOW, exports)
+    for _ in range(2):
+        ingest.ingest_exports(spark, LOGINS, exports, tables)
+    exported = rows_of(run_sql(odd_dir, plans.AUDIT_EXPORT_ROUND_TRIP_SQL), "feed", "record_id", "copies", "first_run")
+    expected = sorted((int(number), *rest) for feed, number, *rest in exported if feed == LOGINS.name)
+    assert stored(spark, tmp_path / "in" / LOGINS.name, "event_id", "copies", "first_run") == expected
 
 
 def test_exported_records_read_back_exactly(spark, tmp_path):
@@ -38,49 +54,79 @@ def test_exported_records_read_back_exactly(spark, tmp_path):
     rows = table(spark, "access_history", accesses)
     columns = ("query_id", "query_start_time", *ACCESSES.audit_columns)
 
-    records = export.export_feed(rows, ACCESSES, NOW, str(tmp_path / "all"))
-    assert rows_of(records, *columns) == rows_of(rows, *columns)
+    def exported(folder: str, **options):
+        export.export_feed(rows, ACCESSES, NOW, str(tmp_path / folder), **options)
+        return export.export_folder(spark, ACCESSES, str(tmp_path / folder)).read(export.record_schema(spark, ACCESSES))
+
+    assert rows_of(exported("all"), *columns) == rows_of(rows, *columns)
     lines = [json.loads(line) for file in tmp_path.rglob("*.json.gz") for line in gzip.open(file)]
     assert [list(line) for line in lines] == [["run_time", *columns]] * 2
-    with_objects = export.export_feed(rows, ACCESSES, NOW, str(tmp_path / "some"), skip_empty_accesses=True)
-    assert rows_of(with_objects, "query_id") == [("a",)]
+    assert rows_of(exported("some", skip_empty_accesses=True), "query_id") == [("a",)]
 
 
-def test_ingest_does_not_depend_on_how_files_are_split_over_runs(spark, odd_dir, tmp_path, stop_before_marker):
+def test_ingest_does_not_depend_on_how_files_are_split_over_runs(spark, odd_dir, tmp_path, stop_before_rename):
     lines, at_once, in_turns = read_table(spark, odd_dir, "stage_lines"), tmp_path / "once", tmp_path / "turns"
     ingest.ingest_sessions(lines, str(at_once))
     ingest.ingest_sessions(lines.where("file_path = 'sessions/b'"), str(in_turns))
-    with stop_before_marker("sessions"):
+    with stop_before_rename("sessions"):
         ingest.ingest_sessions(lines.where("file_path <> 'sessions/B'"), str(in_turns))
-    StoredTable(spark, in_turns / "ingested_files").compact()
+    with stop_before_rename("quarantine"):
+        ingest.ingest_sessions(lines, str(in_turns))
     ingest.ingest_sessions(lines, str(in_turns))
     assert_matches_sql(ingest.ingest_sessions(lines, str(in_turns)), odd_dir, plans.AUDIT_EXPORT_INGEST_SQL)
-    assert stored(spark, in_turns / "quarantine") == stored(spark, at_once / "quarantine")
+    rejected = ("file_path", "line_no", "reason", "line_text")
+    assert stored(spark, in_turns / "quarantine", *rejected) == stored(spark, at_once / "quarantine", *rejected)
     assert len(set(stored(spark, at_once / "quarantine", "reason"))) == 3
 
 
-def test_id_pulls_continue_from_the_stored_checkpoint(spark, odd_dir, tmp_path, stop_before_marker):
+def test_id_pulls_continue_from_the_stored_checkpoint(spark, odd_dir, tmp_path, stop_before_rename):
     plans.login_pull_by_rising_id(spark, odd_dir, plans.PULL_TIMES[:1], str(tmp_path))
-    with stop_before_marker("login_history"):
+    with stop_before_rename("login_history"):
         plans.login_pull_by_rising_id(spark, odd_dir, output_dir=str(tmp_path))
-    landed = plans.login_pull_by_rising_id(spark, odd_dir, output_dir=str(tmp_path))
+    plans.login_pull_by_rising_id(spark, odd_dir, plans.PULL_TIMES[:2], str(tmp_path))
+    landed = plans.login_pull_by_rising_id(spark, odd_dir, plans.PULL_TIMES[2:], str(tmp_path))
     assert_matches_sql(landed, odd_dir, plans.LOGIN_PULL_BY_RISING_ID_SQL)
 
 
 def test_an_empty_pull_keeps_the_checkpoint(spark, tmp_path):
-    landing = StoredTable(spark, tmp_path)
-    assert [pulls.pull_by_id(spark.range(end), "id", landing) for end in (1, 5, 3)] == [0, 4, 4]
-    assert rows_of(landing.read()) == [(1, 2), (2, 2), (3, 2), (4, 2)]
+    landing, checkpoints = Landing(spark, tmp_path / "landing"), []
+    for hours, end in enumerate((1, 5, 3)):
+        source = spark.range(end).withColumn("visible_at", moment(NOW))
+        pulls.pull_by_id(source, "id", landing, [NOW + timedelta(hours=hours)])
+        checkpoints.append(landing.checkpoint()["id"])
+    assert checkpoints == [0, 4, 4]
+    assert stored(spark, tmp_path / "landing", "id", "run_no") == [(1, 2), (2, 2), (3, 2), (4, 2)]
+
+
+def test_a_session_that_turns_up_behind_the_checkpoint_is_passed_over(spark, tmp_path, stop_before_rename):
+    quarter, landing = timedelta(minutes=15), Landing(spark, tmp_path / "landing")
+    minutes = {0: 0, 5: 0, 2: -14, 4: 1, 7: 15, 6: 16, 8: 31, 9: 46}
+    rows = [(number, NOW + timedelta(minutes=minute)) for number, minute in minutes.items()]
+    source = literal_rows(spark, rows, "id bigint, visible_at timestamp_ntz")
+    pulls.catch_up_by_id(source, "id", landing, quarter, NOW + timedelta(minutes=5))
+    with stop_before_rename("landing"):
+        pulls.catch_up_by_id(source, "id", landing, quarter, NOW + quarter)
+    seen = pulls.catch_up_by_id(source, "id", landing, quarter, NOW + 3 * quarter)
+    assert rows_of(seen, "id", "pull_time", "landed", "checkpoint_after") == [
+        (0, NOW, False, 5),
+        (2, NOW, True, 5),
+        (4, NOW + quarter, False, 7),
+        (5, NOW, True, 5),
+        (6, NOW + 2 * quarter, False, 7),
+        (7, NOW + quarter, True, 7),
+        (8, NOW + 3 * quarter, True, 8),
+    ]
+    assert stored(spark, tmp_path / "landing", "id") == [(2,), (5,), (7,), (8,)]
 
 
 def test_rows_that_share_a_time_survive_batch_edges_and_restarts(spark, tmp_path):
-    feed, landing = replace(QUERIES, pull_batch_rows=2), StoredTable(spark, tmp_path)
+    feed, landing = replace(QUERIES, pull_batch_rows=2), Landing(spark, tmp_path / "landing")
     time = datetime(2025, 10, 5, 2, 30, 0, 1)
     for ids in ("", "abca", "abcde", "abcde"):
         source = table(spark, "query_history", [{"query_id": letter, "start_time": time} for letter in ids])
-        pulls.drain_by_time(source, feed, landing)
-    assert rows_of(landing.read(), "query_id", "batch_no") == [("a", 1), ("b", 1), ("c", 2), ("d", 3), ("e", 3)]
-    assert landing.bookmark() == {"time": "2025-10-05T02:30:00.000001", "id": "e", "batch_no": 3}
+        landed = pulls.drain_by_time(source, feed, landing)
+    assert rows_of(landed, "query_id", "batch_no") == [("a", 1), ("b", 1), ("c", 2), ("d", 3), ("e", 3)]
+    assert landing.checkpoint() == {"time": "2025-10-05T02:30:00.000001", "id": "e", "batch_no": 3}
 
 
 def scanner_findings(spark, count: int):
@@ -105,16 +151,17 @@ def test_only_refused_findings_are_offered_again(spark, tmp_path):
         return [finding_id != 3 for finding_id in ids]
 
     due = scanner_findings(spark, 5)
-    first = push.push_findings(due, picky, str(tmp_path), batch_size=2)
+    first = push.push_findings(due, push.Delivery(picky, batch_size=2, parallel_batches=1), str(tmp_path))
     assert (first.pushed, first.failed) == (3, 2)
-    assert sorted(file.name for file in received.iterdir()) == ["0", "2-1", "4-3"]
+    in_order_sent = sorted(received.iterdir(), key=lambda file: file.stat().st_mtime_ns)
+    assert [file.name for file in in_order_sent] == ["4-3", "2-1", "0"]
     assert json.loads((received / "0").read_text()) == {
         "time": 1781805600,
         "sourcetype": "warehouse:finding",
         "event": {"detection_name": None, "severity": None, "user_name": None, "details": None, "finding_id": 0},
     }
     for offered in ([(0,), (3,)], []):
-        report = push.push_findings(due, lambda events: [True] * len(events), str(tmp_path))
+        report = push.push_findings(due, push.Delivery(lambda events: [True] * len(events)), str(tmp_path))
         assert rows_of(report.attempts, "finding_id") == offered
 
 
@@ -127,8 +174,21 @@ def test_merged_findings_keep_their_id_and_pushed_mark(spark, tmp_path):
 
     merged = findings.FindingsTable(spark, str(tmp_path / "findings"))
     merged.merge(detected(ANA=5, BO=4))
-    report = push.push_findings(merged.read(), lambda events: [True] * len(events), str(tmp_path))
-    merged.mark_pushed(report.attempts.where(F.col("delivered")))
+    merged.push(push.Delivery(lambda events: [True] * len(events)), NOW)
     for _ in range(2):
         merged.merge(detected(ANA=6, BO=5))
-    assert rows_of(merged.read(), "user_name", "event_count", "pushed") == [("ANA", 6, True), ("BO", 5, False)]
+    assert rows_of(merged.read(), "user_name", "event_count", "pushed_at") == [("ANA", 6, NOW), ("BO", 5, None)]
+
+
+def test_detecting_and_pushing_again_offers_only_what_was_refused(spark, odd_dir, tmp_path):
+    def run(refused: str) -> list[tuple]:
+        def send(events: list[str]) -> list[bool]:
+            return [json.loads(event)["event"]["detection_name"] != refused for event in events]
+
+        audit.security_detect_and_push(spark, odd_dir, send, push_leads=[timedelta(0)], output_dir=str(tmp_path))
+        return stored(spark, tmp_path / "findings", "finding_id", "detection_name", "offers", "pushed_at")
+
+    first, second = run(refused="sensitive_access"), run(refused="")
+    assert len({detection for _, detection, _, _ in first}) == 8
+    assert {detection for _, detection, offers, pushed in first if offers and not pushed} == {"sensitive_access"}
+    assert second == [(*row[:2], 2, NOW) if row[2:] == (1, None) else row for row in first]

@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -55,6 +56,8 @@ def test_period_and_columns_reach_the_scan(spark, odd_dir, configure):
     assert "ReadSchema: struct<channel_name:string,perf_date:date,spend:decimal(12,2),revenue:decimal(14,2)>" in plan
     plan = physical_plan(PLANS["ai_services_monthly"](spark, odd_dir))
     assert "EqualTo(service_type,AI_SERVICES)" in plan and "GreaterThanOrEqual(start_time,2025-06-18" in plan
+    plan = physical_plan(PLANS["queue_load_hourly"](spark, odd_dir))
+    assert "GreaterThanOrEqual(start_time,2026-06-08" in plan and "LessThan(start_time,2026-06-19" in plan
 
 
 def test_top_k_per_group_is_cut_before_the_shuffle(spark, odd_dir):
@@ -72,6 +75,19 @@ def test_command_line_runs_a_plan_as_of_a_time(spark, odd_dir, tmp_path, monkeyp
     assert set(rows_of(spark.read.parquet(str(tmp_path / "result")), "status")) == {("Completed",)}
 
 
+def test_command_line_runs_as_of_the_clock_by_default(spark, monkeypatch):
+    given = []
+
+    def plan(spark, data_dir, now=None):
+        given.append(now)
+        return spark.range(0)
+
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "all_plans", lambda: {"plan": plan})
+    cli.main(["run", "plan", "."])
+    assert abs(datetime.now(UTC) - given[0].replace(tzinfo=UTC)) < timedelta(minutes=5)
+
+
 @pytest.mark.parametrize("arguments", [["no_such_plan", "."], ["funnel_measures", ".", "--now", "2026-01-01"]])
 def test_command_line_refuses_what_it_cannot_honour(arguments):
     with pytest.raises(SystemExit):

@@ -2,6 +2,7 @@ import json
 import math
 import random
 import re
+import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,15 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward.plans import search as plans
-from tallyward.search import access, classifier, documents, filters, semantic
+from tallyward.search import access, classifier, documents, filters, keywords, semantic
 from tallyward.search.index import SearchIndex
 from tallyward.search.keywords import Bm25
-from tallyward.sources.stored import StoredTable
 from tallyward.sources.tables import literal_rows, read_table
-from tests.support import assert_matches_sql, assert_same_rows, input_rows, rows_of, run_sql, stored, table
-
-# Sends the small test corpus down the routes for a large one: some questions to many tiles, the others to a join.
-AS_IF_LARGE = Bm25(small_index=0, broad_matches=6, tile_shape=(8, 16))
+from tests.support import assert_matches_sql, assert_same_rows, input_rows, rows_of, stored, table
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +58,9 @@ def passes(node, document: dict) -> bool:
     raise ValueError(node)
 
 
-def filtered_by_brute_force(data_dir) -> list[tuple]:
+def filtered_by_brute_force(data_dir, accounts: dict | None = None) -> list[tuple]:
+    """With each user's account, requests without a filter count too, and only readable documents are ranked."""
+
     def words(text: str | None) -> Counter:
         return Counter(re.findall(r"[^\W_]+", (text or "").lower()))
 
@@ -74,12 +73,16 @@ def filtered_by_brute_force(data_dir) -> list[tuple]:
         return rarity * 2.2 * counts[term] / (counts[term] + 1.2 * (0.25 + 0.75 * counts.total() / mean_length))
 
     results = []
-    for request in (row for row in searches(data_dir) if row["search_filter"] is not None):
+    for request in (row for row in searches(data_dir) if accounts or row["search_filter"] is not None):
+        wish, account = request["search_filter"], (accounts or {}).get(request["user_name"])
         try:
-            allowed = [(row, counts) for row, counts in counted if passes(json.loads(request["search_filter"]), row)]
+            allowed = [(row, counts) for row, counts in counted if wish is None or passes(json.loads(wish), row)]
+            if accounts and account is None:
+                raise ValueError("no account")
         except ValueError:
             results.append((request["request_id"], 0, True, None, None))
             continue
+        allowed = [(row, counts) for row, counts in allowed if not accounts or account in (row["authorized_ids"] or [])]
         asked = words(request["question"])
         scores = {row["doc_id"]: sum(weight(term, counts) for term in asked) for row, counts in allowed}
         best = sorted((doc for doc in scores if scores[doc]), key=lambda doc: (-round(scores[doc], 6), doc))[:10]
@@ -92,30 +95,67 @@ def test_filtered_search_equals_brute_force(spark, data_root):
     assert_same_rows(rows_of(plans.search_filtered(spark, data_dir)), filtered_by_brute_force(data_dir))
 
 
-@pytest.mark.parametrize("ranking", [Bm25(), AS_IF_LARGE])
-def test_filtered_search_equals_brute_force_on_odd_rows(index, requests, odd_dir, ranking):
-    found = filters.search_filtered(index, requests, ranking=ranking)
-    assert_same_rows(rows_of(found), filtered_by_brute_force(odd_dir))
+def test_filtered_search_equals_brute_force_on_odd_rows(index, requests, odd_dir, as_if_large):
+    assert_same_rows(rows_of(filters.search_filtered(index, requests)), filtered_by_brute_force(odd_dir))
 
 
-def test_filters_nest_deeply():
-    nested = '{"@and": [{"@or": [' * 400 + '{"@eq": {"doc_type": "brief"}}' + "]}]}" * 400
+def test_filters_nest_to_any_depth():
+    nested = '{"@and": [{"@or": [' * 10000 + '{"@eq": {"doc_type": "brief"}}' + "]}]}" * 10000
     assert filters.FilterAttributes().read(nested, ["doc_type=brief"]).passes
     assert not filters.FilterAttributes().read(nested, ["doc_type=Brief"]).passes
 
 
-def test_routes_for_a_large_index_give_the_same_ranking(index, corpus, requests, users, odd_dir):
-    unscoped = AS_IF_LARGE.search(index, requests, 5)
-    assert_same_rows(rows_of(unscoped), rows_of(run_sql(odd_dir, plans.SEARCH_TOP_K_SQL), *unscoped.columns))
-    by_account = access.search_all_accounts(index, requests, users, ranking=AS_IF_LARGE)
-    assert_matches_sql(by_account, odd_dir, plans.SEARCH_MULTI_ACCOUNT_SQL)
-    by_region = access.search_own_boundary(SearchIndex.build(corpus, [], "data_region"), requests, ranking=AS_IF_LARGE)
-    assert_matches_sql(by_region.withColumnRenamed("boundary", "data_region"), odd_dir, plans.SEARCH_BY_BOUNDARY_SQL)
+@pytest.mark.parametrize(
+    "text", ["", "X,X", "X X", "X]}", '{"@or":[X,]}', '{"@or":[,X]}', '{"@or":[X X]}', '{"@or":[X', '{"":[X]}', "[X]"]
+)
+def test_a_filter_is_exactly_one_json_object(text):
+    assert filters.FilterAttributes().read(text.replace("X", '{"@eq":{"doc_type":"a"}}')) is None
+
+
+def test_a_stored_index_is_searched_under_account_and_filter_without_the_documents(spark, odd_dir, tmp_path):
+    index_dir = str(tmp_path / "index")
+    plans.secure_index_build(spark, odd_dir, index_dir)
+    for name in ("agent_requests", "account_users"):
+        shutil.copy(f"{odd_dir}/{name}.parquet", tmp_path)
+    found = plans.secure_search_stored_index(spark.newSession(), str(tmp_path), ["content_text"], index_dir)
+
+    accounts = {
+        user["user_name"]: min(set(user["account_ids"] or []) - {None}, default=None)
+        for user in input_rows(odd_dir, "account_users")
+    }
+    reasons = {
+        row["request_id"]: "NO_ACCOUNT" if accounts.get(row["user_name"]) is None else "BAD_FILTER"
+        for row in searches(odd_dir)
+    }
+    texts = {row["doc_id"]: row["content_text"] for row in live_documents(odd_dir)}
+    expected = [
+        (request, rank, reasons[request] if refused else None, doc, texts.get(doc), score)
+        for request, rank, refused, doc, score in filtered_by_brute_force(odd_dir, accounts)
+    ]
+    assert_same_rows(rows_of(found), expected)
+    with pytest.raises(ValueError, match="colour"):
+        plans.secure_search_stored_index(spark, str(tmp_path), ["colour"], index_dir)
+
+
+def test_no_filter_widens_access(spark):
+    readers = {1: ["mine"], 2: ["theirs"], 3: ["mine", "theirs"]}
+    rows = [{"doc_id": doc, "content_text": "plan", "authorized_ids": listed} for doc, listed in readers.items()]
+    index = SearchIndex.build(table(spark, "doc_revisions", rows), plans.FILTER_ATTRIBUTES)
+    mine, theirs = (json.dumps({"@contains": {"authorized_ids": account}}) for account in ("mine", "theirs"))
+    wishes = [None, theirs, f'{{"@or": [{mine}, {theirs}]}}', f'{mine}], "@and": [{theirs}', f"{mine}, {theirs}"]
+    usual = {"user_name": "ANA", "question": "plan"}
+    asked = [usual | {"request_id": n, "search_filter": wish} for n, wish in enumerate(wishes)]
+    users = table(spark, "account_users", [{"user_name": "ANA", "account_ids": ["theirs", "mine"]}])
+    found = filters.search_securely(index, table(spark, "agent_requests", asked), users)
+    expected = [(0, 1, None), (0, 3, None), (1, 3, None), (2, 1, None), (2, 3, None)]
+    assert rows_of(found, "request_id", "doc_id", "refusal") == expected + [(n, None, "BAD_FILTER") for n in (3, 4)]
 
 
-def test_large_accounts_give_the_same_neighbours(corpus, requests, users):
-    joined, tiled = (semantic.nearest_permitted(corpus, requests, users, 7, large_account=size) for size in (999, 15))
-    assert_same_rows(rows_of(tiled), rows_of(joined))
+def test_a_common_word_is_not_joined_when_a_rare_one_decides(spark):
+    impacts = [("all", "the", doc, 0.1) for doc in range(1000)] + [("all", "rare", doc, 5.0) for doc in range(3)]
+    wanted = literal_rows(spark, [("all", 1, "the"), ("all", 1, "rare")], "scope string, probe_id int, term string")
+    impacts = literal_rows(spark, impacts, "scope string, term string, doc_id int, impact double")
+    assert [keywords._candidates(wanted, impacts, limit).count() for limit in (3, 4)] == [3, 1003]
 
 
 def test_a_request_cannot_bring_its_own_account(index, requests, users, odd_dir):
@@ -139,25 +179,26 @@ def test_an_attribute_must_be_a_corpus_column(corpus):
 
 def test_a_regional_index_holds_only_its_own_documents(spark, odd_dir, tmp_path):
     plans.search_by_boundary(spark, odd_dir, output_dir=str(tmp_path))
-    folders = {folder.name.removeprefix("boundary="): folder for folder in tmp_path.glob("index/*/boundary=*")}
+    folders = {folder.name.split("=")[1]: folder for folder in tmp_path.glob("index/documents/*=*")}
     assert set(folders) == {"AMER", "EMEA", "APAC"}
     for region, folder in folders.items():
         expected = [(row["doc_id"],) for row in live_documents(odd_dir) if row["data_region"] == region]
         assert_same_rows(rows_of(spark.read.parquet(str(folder)), "doc_id"), expected)
 
 
-def test_the_store_is_the_same_for_any_order_of_loads(spark, odd_dir, corpus, tmp_path, stop_before_marker):
+def test_the_store_is_the_same_for_any_order_of_loads(spark, odd_dir, corpus, tmp_path, stop_before_rename):
     revisions = read_table(spark, odd_dir, "doc_revisions")
     store = documents.DocumentStore(spark, str(tmp_path / "store"))
     newer, older = revisions.where("revision_id >= 70"), revisions.where("revision_id < 70")
     store.merge(newer)
     before = rows_of(store.documents(), "revision_id")
-    with stop_before_marker("store"):
+    with stop_before_rename("store"):
         store.merge(older)
     assert rows_of(store.documents(), "revision_id") == before
     store.merge(older)
+    files = set(tmp_path.rglob("*.parquet"))
     store.merge(newer)
-    assert StoredTable(spark, tmp_path / "store").read_load(3).isEmpty()
+    assert set(tmp_path.rglob("*.parquet")) == files
     assert store.documents().dtypes == revisions.dtypes
     columns = ("revision_id", "authorized_ids")
     assert rows_of(store.documents(), *columns) == rows_of(corpus, *columns)
@@ -218,7 +259,7 @@ def test_classifier_recognises_newer_documents_and_can_be_reused(spark, data_roo
     assert recognised == pytest.approx(accuracy * len(rows))
 
     texts = documents.current_documents(read_table(spark, data_dir, "doc_revisions")).select("doc_id", "content_text")
-    again = classifier.predict(StoredTable(spark, tmp_path / "model").read(), texts.join(tagged, "doc_id", "left_semi"))
+    again = classifier.predict(spark.read.parquet(str(tmp_path / "model")), texts.join(tagged, "doc_id", "left_semi"))
     assert rows_of(again) == rows_of(tagged, "doc_id", "predicted_type", "confidence")
 
 

@@ -3,11 +3,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyward.functions import json_values
 from tallyward.sources import staged as landing
 from tallyward.sources import workspace
-from tallyward.sources.stored import StoredTable
+from tallyward.sources.files import Folder
+from tallyward.sources.stored import Landing, PartitionedTable, append_missing, write_table
 from tallyward.sources.tables import literal_rows
-from tests.support import rows_of, staged
+from tests.support import rows_of, staged, stored
 
 
 @pytest.fixture
@@ -15,45 +17,70 @@ def pairs(spark):
     return lambda *rows: literal_rows(spark, rows, "key string, value int")
 
 
-def test_appended_rows_replace_those_with_their_key(spark, tmp_path, pairs):
-    table = StoredTable(spark, tmp_path, key=["key"])
-    table.append(pairs(("a", 1), ("a", 2), ("b", 3), (None, 4)))
-    table.append(pairs(("a", 5), (None, 6)), bookmark=lambda rows: rows.count())
-    expected = [(None, 6), ("a", 5), ("b", 3)]
-    assert rows_of(StoredTable(spark, tmp_path).read()) == expected
-
-    StoredTable(spark, tmp_path).compact()
-    assert (rows_of(table.read()), table.last_load(), table.bookmark()) == (expected, 2, 2)
-    assert len(table.superseded_folders()) == 2
-    assert rows_of(spark.read.parquet(*table.current_folders())) == expected
-    table.append(pairs(("b", 7)))
-    assert rows_of(table.read()) == [(None, 6), ("a", 5), ("b", 7)]
-
-
-def test_a_numbered_load_is_written_once(spark, tmp_path, pairs):
-    table = StoredTable(spark, tmp_path)
-    assert [table.append(pairs(("a", 1)), number) for number in (1, 1, 3, 2)] == [True, False, True, False]
-    assert table.read().count() == 2
-
-
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, pairs, stop_before_marker):
-    table = StoredTable(spark, tmp_path / "table")
-    table.replace(pairs(("old", 1)))
-    with stop_before_marker("table"):
-        table.replace(pairs(("lost", 2)))
-    assert rows_of(table.read()) == [("old", 1)]
-    table.replace(pairs(("new", 3)))
-    assert rows_of(table.read()) == [("new", 3)]
-
-
-def test_empty_and_missing_tables(spark, tmp_path, pairs):
-    table = StoredTable(spark, tmp_path, partition_by=["key"])
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    table.replace(pairs())
-    assert (table.read().columns, table.read().count()) == (["key", "value"], 0)
-    table.replace(pairs(("007", 1)))
-    assert rows_of(table.read()) == [("007", 1)]
+@pytest.fixture
+def by_length(spark, tmp_path):
+    length = F.length("key").alias("length")
+    return PartitionedTable(spark, tmp_path / "table", "key string, value int", ["key"], length)
+
+
+def test_a_change_rewrites_only_the_partitions_that_it_touches(spark, tmp_path, pairs, by_length):
+    by_length.upsert(pairs(("a", 1), ("b", 2), ("cc", 3)))
+    untouched = list(tmp_path.glob("table/length=2/*"))
+    by_length.upsert(pairs(("a", 4), ("ddd", 5)))
+    by_length.insert(pairs(("a", 6), ("e", 7), ("e", 7)))
+    expected = [("a", 4), ("b", 2), ("cc", 3), ("ddd", 5), ("e", 7)]
+    assert rows_of(by_length.read()) == stored(spark, tmp_path / "table", "key", "value") == expected
+    assert untouched and all(file.exists() for file in untouched)
+    by_length.replace(pairs(("ff", 8)), partitions=[1, 2])
+    assert stored(spark, tmp_path / "table", "key", "value") == [("ddd", 5), ("ff", 8)]
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_change_that_stops_at_any_rename_is_made_wholly_or_not_at_all(pairs, by_length, monkeypatch, renames):
+    by_length.upsert(pairs(("a", 1), ("b", 1), ("cc", 1)))
+    move, allowed = Folder.move, iter(range(renames))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move", lambda *arguments: (next(allowed), move(*arguments)))
+        by_length.upsert(pairs(("a", 2), ("cc", 2)))
+    value = 2 if renames else 1
+    assert rows_of(by_length.read()) == [("a", value), ("b", 1), ("cc", value)]
+
+
+def test_missing_rows_are_appended_once(spark, tmp_path, pairs):
+    for rows in ([], [("a", 1)], [("a", 2), ("b", 3)], [("b", 3)]):
+        append_missing(pairs(*rows), str(tmp_path / "table"), ["key"])
+    assert stored(spark, tmp_path / "table") == [("a", 1), ("b", 3)]
+
+
+def test_a_load_appears_together_with_its_checkpoint(spark, tmp_path, pairs, stop_before_rename):
+    table = Landing(spark, tmp_path / "table")
+    table.append(pairs(("a", 1)), lambda rows: {"rows": rows.count()})
+    with stop_before_rename("table"):
+        table.append(pairs(("lost", 2), ("lost", 3)), lambda rows: {"rows": rows.count()})
+    assert (stored(spark, tmp_path / "table"), table.checkpoint()) == ([("a", 1, 1)], {"rows": 1})
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, pairs, stop_before_rename):
+    write_table(pairs(("old", 1)), tmp_path / "table")
+    with stop_before_rename("table"):
+        write_table(pairs(("lost", 2)), tmp_path / "table")
+    assert stored(spark, tmp_path / "table") == [("old", 1)]
+    write_table(pairs(("new", 3)), tmp_path / "table")
+    assert stored(spark, tmp_path / "table") == [("new", 3)]
+    assert stored(spark, next(tmp_path.glob("_replaced/table/*"))) == [("old", 1)]
+
+
+def test_empty_and_missing_tables(tmp_path, pairs, by_length):
+    assert by_length.read().isEmpty()
+    empty = write_table(pairs(), tmp_path / "other", ["key"])
+    assert (empty.columns, empty.count()) == (["key", "value"], 0)
+    assert rows_of(write_table(pairs(("007", 1)), tmp_path / "other", ["key"])) == [("007", 1)]
+
+
+def test_a_json_line_is_one_whole_object_in_which_keys_may_repeat(spark):
+    texts = ['{"n": 1},"end of the value"', '{"n": 2},"0"]', '{"n": 3, "other": {"k": 1, "k": 2}}', '{"n": 0, "n": 4}']
+    records = landing.json_records(staged(spark, "upload", {"f": texts}), "upload", {"n": json_values.integer})
+    assert rows_of(records, "line_no", "n") == [(1, None), (2, None), (3, 3), (4, 4)]
 
 
 def test_working_space_is_the_shared_folder(spark):

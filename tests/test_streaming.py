@@ -1,7 +1,7 @@
 """Streams give the batch result wherever their batches are cut, and wherever they are stopped."""
 
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from tallyward.plans import streams
 from tallyward.plans.defaults import NOW
 from tallyward.search.access import search_as_user
-from tallyward.sources.stored import StoredTable
 from tallyward.sources.tables import SCHEMAS
 from tallyward.streaming import runner
 from tallyward.streaming.logins import BruteForceWatch, LoginIngest
 from tallyward.streaming.metering import DailyMetering, QuotaWatch
 from tallyward.streaming.search_index import IndexRefresh
-from tests.support import assert_matches_sql, rows_of, run_sql, table
+from tests.support import assert_matches_sql, rows_of, run_sql, stored, table
 
 
 @pytest.fixture
@@ -27,7 +26,7 @@ def land(spark, tmp_path):
     def land_file(job: runner.StreamingJob, name: str, *rows: dict) -> None:
         file = folder / f"{len(list(folder.iterdir()))}.json"
         file.write_text("\n".join(json.dumps(row, default=lambda time: time.isoformat()) for row in rows))
-        runner.finish(job.start(runner.read_files(spark, str(folder), SCHEMAS[name], "json")))
+        job.start(runner.read_files(spark, str(folder), SCHEMAS[name], "json")).awaitTermination()
 
     return land_file
 
@@ -45,8 +44,8 @@ def failure(event_id: int, lag: timedelta = timedelta(0), at=NOW) -> dict:
     ],
     ids=["metering", "brute_force", "index"],
 )
-def test_a_backfill_that_died_in_a_batch_goes_on(spark, odd_dir, tmp_path, stop_before_marker, plan, table_name, sql):
-    with stop_before_marker(table_name):
+def test_a_backfill_that_died_in_a_batch_goes_on(spark, odd_dir, tmp_path, stop_before_rename, plan, table_name, sql):
+    with stop_before_rename(table_name):
         plan(spark, odd_dir, batches=2, output_dir=str(tmp_path))
     assert_matches_sql(plan(spark, odd_dir, batches=2, output_dir=str(tmp_path)), odd_dir, sql)
 
@@ -72,23 +71,22 @@ def test_a_crossing_comes_with_its_batch_even_if_that_is_replayed(spark, tmp_pat
     assert rows_of(job.read(spark), "threshold_pct", "credits_at_emit") == [(80, 170), (100, 200)]
 
 
-def test_a_running_stream_goes_on_across_a_compaction(spark, tmp_path):
+def test_a_running_stream_keeps_one_current_row_per_day(spark, tmp_path):
     def land_charge(credits: int) -> None:
         charge = {"account_name": "A", "service_type": "S", "start_time": NOW, "credits_used": credits}
         table(spark, "metering_history", [charge]).write.mode("append").parquet(str(tmp_path / "landing"))
 
     land_charge(1)
     job, charges = DailyMetering(str(tmp_path)), str(tmp_path / "landing")
-    [query] = job.start(runner.read_files(spark, charges, SCHEMAS["metering_history"]), every="100 milliseconds")
+    query = job.start(runner.read_files(spark, charges, SCHEMAS["metering_history"]), every="100 milliseconds")
     try:
         for credits in (10, 100):
             query.processAllAvailable()
             land_charge(credits)
-            StoredTable(spark, tmp_path / "daily_credits").compact()
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(job.read(spark), "charge_count", "credits_used") == [(3, 111)]
+    assert stored(spark, tmp_path / "daily_credits", "charge_count", "credits_used") == [(3, 111)]
 
 
 def test_copies_in_later_files_are_dropped_and_late_events_kept(spark, tmp_path, land):
@@ -96,8 +94,18 @@ def test_copies_in_later_files_are_dropped_and_late_events_kept(spark, tmp_path,
     land(job, "login_history", failure(1), failure(1))
     land(job, "login_history", failure(1), failure(2, lag=month, at=NOW - month))
     assert rows_of(job.read(spark), "event_id", "is_late") == [(1, False), (2, True)]
-    with pytest.raises(runner.RowsDropped):
-        land(job, "login_history", failure(3, at=NOW - month))
+    land(job, "login_history", failure(3, at=NOW - month), failure(2, lag=month, at=NOW - month))
+    assert stored(spark, tmp_path / "events", "event_id") == [(1,), (2,), (3,)]
+
+
+def test_neither_a_future_dated_failure_nor_an_old_file_hides_a_burst(spark, tmp_path, land):
+    job, midnight = BruteForceWatch(str(tmp_path)), datetime(2026, 5, 1)
+    just_before = midnight - timedelta(minutes=1)
+    land(job, "login_history", failure(99, lag=-timedelta(days=5), at=NOW + timedelta(days=5)))
+    land(job, "login_history", *map(failure, range(6)), *(failure(n, at=just_before) for n in (10, 11, 12)))
+    land(job, "login_history", *(failure(n, at=midnight) for n in (13, 14)))
+    expected = [(midnight - timedelta(minutes=5), 5), (NOW - timedelta(minutes=5), 6), (NOW, 6)]
+    assert stored(spark, tmp_path / "outbox", "window_start", "failure_count") == expected
 
 
 def test_a_burst_adds_up_over_files_and_too_late_failures_are_set_aside(spark, tmp_path, land):
@@ -114,13 +122,15 @@ def test_index_follows_moves_deletions_and_new_readers(spark, tmp_path, land):
         usual = {"content_text": "plan", "data_region": "AMER", "authorized_ids": ["old"], "is_deleted": False}
         return usual | {"doc_id": doc_id, "revision_id": revision_id} | changes
 
-    job = IndexRefresh(str(tmp_path))
+    job = IndexRefresh(str(tmp_path), buckets=1000)
     land(job, "doc_revisions", revision(1, 1), revision(2, 5, is_deleted=True), revision(3, 3))
+    before = set(tmp_path.glob("index/*/*.parquet"))
     moved = revision(1, 6, data_region="EMEA", authorized_ids=["new"])
     land(job, "doc_revisions", moved, revision(2, 2), revision(3, 3))
     index = job.read(spark)
     assert rows_of(index.postings(), "boundary", "doc_id") == [("AMER", 3), ("EMEA", 1)]
-    assert rows_of(StoredTable(spark, tmp_path / "index").read_load(2), "doc_id") == [(1,)]
+    rewritten = map(str, set(tmp_path.glob("index/*/*.parquet")) - before)
+    assert rows_of(spark.read.parquet(*rewritten), "doc_id") == [(1,)]
 
     requests = table(spark, "agent_requests", [{"request_id": 1, "user_name": "ANA", "question": "plan"}])
     users = table(spark, "account_users", [{"user_name": "ANA", "account_ids": ["new"]}])
