@@ -6,7 +6,11 @@ import numpy as np
 
 
 class KdTree:
-    """Each node has the bounding box of its points and splits them at the median of their widest coordinate."""
+    """Each node has the bounding box of its points and splits them at the median of their widest coordinate.
+
+    The splits also divide all of space into one cell per leaf, so a tree over a sample can place other
+    points. A leaf is named by its first member. Copies of one point may fill several leaves.
+    """
 
     def __init__(self, points: np.ndarray, leaf_size: int = 256, members: np.ndarray | None = None):
         self.members = np.arange(len(points)) if members is None else members
@@ -19,6 +23,7 @@ class KdTree:
         self.axis = int(np.argmax(self.high - self.low))
         halves = np.array_split(self.members[np.argsort(own[:, self.axis], kind="stable")], 2)
         self.children = [KdTree(points, leaf_size, half) for half in halves]
+        self.split = (self.children[0].high[self.axis] + self.children[1].low[self.axis]) / 2
 
     def shell(self, queries: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Leaf by leaf, the `(query, point)` positions whose squared distance is above `inner` and at most `outer`.
@@ -28,8 +33,7 @@ class KdTree:
         pending = [(self, np.flatnonzero(inner < outer))]
         while pending:
             node, active = pending.pop()
-            gaps = np.maximum(node.low - queries[active], queries[active] - node.high).clip(min=0)
-            active = active[_squares(gaps) <= outer[active]]
+            active = active[_distance_to_box(queries[active], node.low, node.high) <= outer[active]]
             if len(active) and node.children:
                 pending += [(child, active) for child in node.children]
             elif len(active):
@@ -39,15 +43,39 @@ class KdTree:
 
     def reach(self, queries: np.ndarray, count: int) -> np.ndarray:
         """For each query, a squared distance that covers `count` points of its own leaf, or all of them."""
-        if not self.children:
-            return np.sort(_distances(queries, self.points), axis=1)[:, min(count, len(self.points)) - 1]
         found = np.empty(len(queries))
-        is_low = queries[:, self.axis] <= self.children[0].high[self.axis]
-        for child, side in zip(self.children, (is_low, ~is_low)):
-            if side.any():
-                found[side] = child.reach(queries[side], count)
+        for leaf, own in self._descend(queries, np.arange(len(queries))):
+            found[own] = np.sort(_distances(queries[own], leaf.points), axis=1)[:, min(count, len(leaf.points)) - 1]
         return found
 
+    def cell_of(self, points: np.ndarray) -> np.ndarray:
+        cells = np.empty(len(points), np.int64)
+        for leaf, own in self._descend(points, np.arange(len(points))):
+            cells[own] = leaf.members[0]
+        return cells
+
+    def cells_within(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell with the positions of the queries that are within their squared radius of it."""
+        everywhere = np.full(len(self.low), np.inf)
+        pending = [(self, -everywhere, everywhere, np.arange(len(queries)))]
+        while pending:
+            node, low, high, active = pending.pop()
+            active = active[_distance_to_box(queries[active], low, high) <= radii[active]]
+            if len(active) and node.children:
+                on_axis = np.arange(len(low)) == node.axis
+                pending.append((node.children[0], low, np.where(on_axis, node.split, high), active))
+                pending.append((node.children[1], np.where(on_axis, node.split, low), high, active))
+            elif len(active):
+                yield node.members[0], active
+
+    def _descend(self, points: np.ndarray, own: np.ndarray) -> Iterator[tuple["KdTree", np.ndarray]]:
+        if not self.children:
+            yield self, own
+        elif len(own):
+            is_low = points[own, self.axis] <= self.split
+            yield from self.children[0]._descend(points, own[is_low])
+            yield from self.children[1]._descend(points, own[~is_low])
+
 
 def _squares(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
@@ -55,3 +83,7 @@ def _squares(vectors: np.ndarray) -> np.ndarray:
 
 def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return _squares(queries)[:, None] + _squares(points) - 2 * queries @ points.T
+
+
+def _distance_to_box(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return _squares(np.maximum(low - points, points - high).clip(min=0))

@@ -1,31 +1,30 @@
-"""Approximate nearest neighbours by cosine, through stable projections and a kd-tree (Sun et al., 2014).
+"""Approximate nearest neighbours by cosine, through low-dimensional stable projections and a kd-tree.
 
-Under a Gaussian projection to `m` dimensions, a squared distance is multiplied by a chi-square variable
-with `m` degrees of freedom. A query therefore takes points from the kd-tree in growing shells of projected
-distance and verifies them on the original vectors. It stops once a point as near as its current k-th
-neighbour would, with the wanted confidence, have turned up already.
-
-The vectors are hashed by id into shards of bounded size, so copies of one vector spread evenly. Every
-block of queries visits every shard, and only each query's best few leave a shard.
+The top of the tree is fitted on a sample and divides the projected vectors into cells, which Spark
+spreads over tasks; the levels below are built in the task that searches a cell. A query searches its own
+cell first. The k-th neighbour found there gives the radius at which the chi-square test would stop it,
+and the query goes on only to the cells within that radius. How many those are depends on how much
+nearer its neighbours are than other vectors: few among clustered vectors, nearly all among random ones.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.corpus import run_starts
 from tallyward.llm.kd_tree import KdTree
+from tallyward.llm.projected_search import Vectors, chi_square_quantile, search_shard, stop_radius
 from tallyward.operators.joins import GRID_CELL, spread_over_grid
 from tallyward.operators.ranking import top_per_key
 from tallyward.sources.workspace import materialize
 
-# Shells overlap by this much, so that rounding cannot let a point slip between two.
-_OVERLAP = 1e-9
+_SHARD = ["length", "cell"]
 
 
 @dataclass(frozen=True)
@@ -34,121 +33,123 @@ class Search:
 
     neighbours: int = 5
     confidence: float = 0.95
-    projections: int = 16
-    shard_size: int = 16384
-    block_size: int = 512
-    seed: int = 0
+    block_size: int = 4096
 
 
-def nearest_neighbours(queries: DataFrame, vectors: DataFrame, search: Search = Search()) -> DataFrame:
-    """`(query_id, rank, vec_id, score)` for tables of `(vec_id, embedding)`; ties go to the smaller id.
+@dataclass(frozen=True)
+class VectorIndex:
+    """Tables of `(vec_id, embedding)` are indexed and searched alike.
 
-    The score is the cosine of the original vectors in double precision. A query never finds its own id,
-    and gets all candidates if they are too few. Rows take no part if their id or vector is null, or the
-    vector is zero or has a null or non-finite component. Only vectors of one length are compared, and
-    of several usable rows with one id the smallest vector counts.
+    Rows take no part if their id or vector is null, or the vector is zero or has a null or non-finite
+    component. Only vectors of one length are compared, and of several usable rows with one id the
+    smallest vector counts.
     """
-    stop_ratio = chi_square_quantile(search.confidence, search.projections)
-
-    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        if len(block) and len(shard):
-            found = _search(_Vectors(block, search), _Vectors(shard, search), search.neighbours, stop_ratio)
-        return pa.table(list(found), names=["query_id", "vec_id", "score"])
 
-    sides = spread_over_grid(_usable(queries), _usable(vectors), ["length"], (search.block_size, search.shard_size))
-    blocks, shards = (side.groupBy("length", *GRID_CELL) for side in sides)
-    found = blocks.cogroup(shards).applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
-    best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], search.neighbours, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    rows: DataFrame
+    top: KdTree
+    projections: int
+    cell_size: int
+    seed: int
+
+    @classmethod
+    def build(
+        cls, vectors: DataFrame, projections: int = 16, cell_size: int = 8192, sample_size: int = 32768, seed: int = 0
+    ) -> Self:
+        """Index every row, in cells that are fitted on at most `sample_size` of them.
+
+        A cell that comes out much larger than `cell_size`, as that of a much-copied vector does, is
+        searched in several shards.
+        """
+        rows = _projected(vectors, projections, seed)
+        sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).select("projected").toArrow()
+        points = _matrix(sample["projected"]) if len(sample) else np.zeros((1, projections))
+        top = KdTree(points, leaf_size=max(cell_size * len(points) // max(rows.count(), 1), 4))
+        return cls(materialize(_in_cells(rows, top)), top, projections, cell_size, seed)
+
+    def search(self, queries: DataFrame, search: Search = Search()) -> DataFrame:
+        """`(query_id, rank, vec_id, score)`, where ties go to the smaller id.
+
+        The score is the cosine of the original vectors in double precision. A query never finds its own
+        id, and gets all candidates if they are too few.
+        """
+        top, stop_ratio = self.top, chi_square_quantile(search.confidence, self.projections)
+        queries = _in_cells(_projected(queries, self.projections, self.seed), top)
+
+        def best(found: DataFrame) -> DataFrame:
+            return top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], search.neighbours, "rank")
+
+        def visit_other_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                radii, homes = stop_radius(batch["floor"].to_numpy(), stop_ratio), batch["cell"].to_numpy()
+                for cell, near in top.cells_within(_matrix(batch["projected"]), radii):
+                    visitors = batch.take(near[homes[near] != cell])
+                    yield visitors.set_column(batch.column_names.index("cell"), "cell", pa.repeat(cell, len(visitors)))
+
+        at_home = materialize(best(self._search_cells(queries.withColumn("floor", F.lit(-math.inf)), search)))
+        floor = F.when(F.count("*") == search.neighbours, F.min("score")).alias("floor")
+        floored = queries.join(at_home.groupBy(F.col("query_id").alias("vec_id")).agg(floor), "vec_id", "left")
+        visits = materialize(floored.fillna({"floor": -math.inf})).mapInArrow(visit_other_cells, floored.schema)
+        found = at_home.drop("rank").unionByName(self._search_cells(visits, search))
+        return best(found).select("query_id", "rank", "vec_id", "score")
+
+    def recall(self, queries: DataFrame, search: Search = Search()) -> float | None:
+        """The share of the true neighbours that the search finds; None if there are none."""
+        truth = self.search(queries, replace(search, confidence=1.0)).select("query_id", "vec_id")
+        compared = truth.join(self.search(queries, search), ["query_id", "vec_id"], "left")
+        return compared.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
+
+    def _search_cells(self, visits: DataFrame, search: Search) -> DataFrame:
+        stop_ratio = chi_square_quantile(search.confidence, self.projections)
+
+        def search_block(block: pa.Table, shard: pa.Table) -> pa.Table:
+            found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+            if len(block) and len(shard):
+                shard = shard.sort_by("vec_id")
+                asked = _vectors(block), _matrix(block["projected"]), block["floor"].to_numpy()
+                tree = KdTree(_matrix(shard["projected"]))
+                found = search_shard(*asked, _vectors(shard), tree, search.neighbours, stop_ratio)
+            return pa.table(list(found), names=["query_id", "vec_id", "score"])
+
+        sides = spread_over_grid(visits, self.rows, _SHARD, (search.block_size, 2 * self.cell_size))
+        blocks, shards = (side.groupBy(*_SHARD, *GRID_CELL) for side in sides)
+        return blocks.cogroup(shards).applyInArrow(search_block, "query_id bigint, vec_id bigint, score double")
+
+
+def nearest_neighbours(queries: DataFrame, vectors: DataFrame, search: Search = Search(), **layout: int) -> DataFrame:
+    """Index the vectors and search them once; see `VectorIndex`."""
+    return VectorIndex.build(vectors, **layout).search(queries, search)
+
+
+def _projected(rows: DataFrame, projections: int, seed: int) -> DataFrame:
+    """`(vec_id, embedding, length, projected)` for the rows that take part."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length in batch["length"].unique():
+                alike = batch.filter(pc.equal(batch["length"], length))
+                values = _vectors(alike).project(projections, seed).ravel()
+                bounds = np.arange(0, len(values) + 1, projections)
+                yield alike.append_column("projected", pa.ListArray.from_arrays(bounds, values))
 
+    vector = F.col("embedding")
+    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
+    usable = rows.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda value: value != 0))
+    unique = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min(vector).alias("embedding"))
+    unique = unique.withColumn("length", F.size(vector))
+    schema = unique.withColumn("projected", F.lit(None).cast("array<double>")).schema
+    return materialize(unique.mapInArrow(project, schema))
 
-def measure_recall(queries: DataFrame, vectors: DataFrame, search: Search = Search()) -> float | None:
-    """The share of the true neighbours that the search finds; None if there are none."""
-    truth = nearest_neighbours(queries, vectors, replace(search, confidence=1.0)).select("query_id", "vec_id")
-    compared = truth.join(nearest_neighbours(queries, vectors, search), ["query_id", "vec_id"], "left")
-    return compared.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
 
+def _in_cells(rows: DataFrame, top: KdTree) -> DataFrame:
+    def cell_of(projected: pa.Array) -> pa.Array:
+        return pa.array(top.cell_of(_matrix(projected)))
 
-def chi_square_quantile(probability: float, degrees: int) -> float:
-    """By bisection on the series of the regularised lower incomplete gamma function."""
+    return rows.withColumn("cell", F.arrow_udf(cell_of, "bigint")("projected"))
 
-    def distribution(value: float) -> float:
-        powers = (degrees / 2 + term for term in range(int(value) + 60))
-        return sum(math.exp(power * math.log(value / 2) - value / 2 - math.lgamma(power + 1)) for power in powers)
 
-    if probability >= 1:
-        return math.inf
-    low, high = 0.0, 4.0 * degrees + 100
-    for _ in range(50):
-        middle = (low + high) / 2
-        low, high = (middle, high) if distribution(middle) < probability else (low, middle)
-    return high
+def _vectors(rows: pa.Table | pa.RecordBatch) -> Vectors:
+    return Vectors(rows["vec_id"].to_numpy(), _matrix(rows["embedding"]))
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    vector = F.col("embedding")
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    usable = rows.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda value: value != 0))
-    unique = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min(vector).alias("embedding"))
-    return materialize(unique.withColumn("length", F.size(vector)))
-
-
-class _Vectors:
-    """Rows in order of their ids, with the projections of their unit vectors."""
-
-    def __init__(self, rows: pa.Table, search: Search):
-        rows = rows.sort_by("vec_id")
-        self.ids = rows["vec_id"].to_numpy()
-        values = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
-        # Scaling by a power of two is exact, and keeps squares from overflowing or vanishing.
-        self.values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-        self.norms = np.linalg.norm(self.values, axis=1)
-        directions = np.random.default_rng(search.seed).standard_normal((values.shape[1], search.projections))
-        self.projected = (self.values / self.norms[:, None]) @ directions
-
-
-class _Best:
-    """Each query's best points so far, best first. Positions are in id order, so the lower one wins a tie."""
-
-    def __init__(self, queries: _Vectors, points: _Vectors, count: int):
-        self._queries, self._points = queries, points
-        self.scores = np.full((len(queries.ids), count), -np.inf)
-        self.positions = np.tile(len(points.ids) + np.arange(count), (len(queries.ids), 1))
-
-    def verify(self, candidates: Iterable[tuple[np.ndarray, np.ndarray]]) -> None:
-        queries, points = self._queries, self._points
-        for rows, positions in candidates:
-            products = np.empty(len(rows))
-            step = max(65536 // points.values.shape[1], 1)
-            for part in (slice(start, start + step) for start in range(0, len(rows), step)):
-                products[part] = np.einsum("ij,ij->i", queries.values[rows[part]], points.values[positions[part]])
-            scores = products / (queries.norms[rows] * points.norms[positions])
-            last_score, last_position = self.scores[rows, -1], self.positions[rows, -1]
-            better = (scores > last_score) | ((scores == last_score) & (positions < last_position))
-            better &= queries.ids[rows] != points.ids[positions]
-            self._admit(rows[better], positions[better], scores[better])
-
-    def _admit(self, rows: np.ndarray, positions: np.ndarray, scores: np.ndarray) -> None:
-        new = (self.positions[rows] != positions[:, None]).all(axis=1)
-        changed, count = np.unique(rows[new]), self.scores.shape[1]
-        rows = np.concatenate([np.repeat(changed, count), rows[new]])
-        positions = np.concatenate([self.positions[changed].ravel(), positions[new]])
-        scores = np.concatenate([self.scores[changed].ravel(), scores[new]])
-        order = np.lexsort((positions, -scores, rows))
-        kept = order[run_starts(rows[order])[:, None] + np.arange(count)]
-        self.positions[changed], self.scores[changed] = positions[kept], scores[kept]
-
-
-def _search(queries: _Vectors, points: _Vectors, count: int, stop_ratio: float) -> tuple[np.ndarray, ...]:
-    tree, best = KdTree(points.projected), _Best(queries, points, count)
-    searched = np.full(len(queries.ids), -np.inf)
-    wanted = np.maximum(tree.reach(queries.projected, count + 1), 0) + _OVERLAP
-    while (searching := searched < wanted).any():
-        best.verify(tree.shell(queries.projected, np.where(searching, searched - _OVERLAP, np.inf), wanted))
-        searched = np.maximum(searched, wanted)
-        # The chi-square test holds once the search has covered `stop_ratio` times the k-th squared distance.
-        enough = stop_ratio * np.maximum(2 - 2 * best.scores[:, -1], _OVERLAP)
-        wanted = np.where(np.isinf(enough), enough, np.minimum(enough, np.maximum(2 * searched, enough / 4)))
-    rows, ranks = np.nonzero(np.isfinite(best.scores))
-    return queries.ids[rows], points.ids[best.positions[rows, ranks]], best.scores[rows, ranks]
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().astype(np.float64).reshape(len(lists), -1)

@@ -5,7 +5,8 @@ import pytest
 
 from tallyward.llm import plans
 from tallyward.llm.kd_tree import KdTree
-from tallyward.llm.neighbours import Search, chi_square_quantile, measure_recall, nearest_neighbours
+from tallyward.llm.neighbours import Search, VectorIndex, nearest_neighbours
+from tallyward.llm.projected_search import chi_square_quantile
 from tallyward.sources.tables import literal_rows
 from tests.support import assert_same_rows, input_rows, rows_of
 
@@ -39,14 +40,15 @@ def test_full_confidence_is_exact_across_shards_and_among_copies(spark, as_if_la
     vectors = np.random.default_rng(1).normal(size=(1500, 8))
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    table, search = vectors_of(spark, rows), Search(confidence=1, shard_size=600, block_size=16)
-    found = nearest_neighbours(table.where("vec_id % 50 = 0"), table, search)
+    table, search = vectors_of(spark, rows), Search(confidence=1, block_size=16)
+    found = nearest_neighbours(table.where("vec_id % 50 = 0"), table, search, cell_size=300)
     assert_same_rows(rows_of(found), by_brute_force(rows, 50))
 
 
 def test_a_lower_confidence_stops_sooner(spark):
     table = vectors_of(spark, list(enumerate(np.random.default_rng(2).normal(size=(2000, 32)).tolist())))
-    hasty, careful = (measure_recall(table.limit(100), table, Search(confidence=level)) for level in (0.3, 0.95))
+    index = VectorIndex.build(table, cell_size=250, sample_size=400)
+    hasty, careful = (index.recall(table.limit(100), Search(confidence=level)) for level in (0.3, 0.95))
     assert 0.3 <= hasty < 0.8 and careful >= 0.92
 
 
@@ -63,6 +65,16 @@ def test_no_vectors_have_no_neighbours(spark):
     assert nearest_neighbours(vectors_of(spark, [(1, [1.0])]), vectors_of(spark, [])).isEmpty()
 
 
+def test_a_query_visits_every_cell_with_a_point_in_its_radius_and_few_others():
+    draw = np.random.default_rng(4)
+    points = np.repeat(draw.normal(size=(200, 16)), 10, axis=0) + draw.normal(0, 0.01, (2000, 16))
+    tree, queries = KdTree(points[::3], leaf_size=11), points[::50]
+    visits = {(query, cell) for cell, near in tree.cells_within(queries, np.full(40, 0.01)) for query in near}
+    close_queries, close_points = np.nonzero(np.square(queries[:, None] - points).sum(axis=2) <= 0.01)
+    assert set(zip(close_queries, tree.cell_of(points)[close_points])) <= visits
+    assert len(set(tree.cell_of(points))) == 64 and len(visits) < 3 * len(queries)
+
+
 def test_a_shell_holds_exactly_the_points_between_its_radii():
     draw = np.random.default_rng(3)
     points, queries, inner = draw.normal(size=(500, 3)), draw.normal(size=(20, 3)), draw.random(20)
