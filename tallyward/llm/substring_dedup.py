@@ -14,6 +14,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -31,9 +32,9 @@ _IDENTITY_BASE, _BUCKET_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 _DOCUMENT = "struct<doc_id bigint, text_hash bigint>"
 # A parcel has `hashes` and `places`. Each chunk also sends itself a note with its `documents`, their
 # `first_words`, and the `places` that it already knows to be repeated.
-_PARCELS = (
-    f"bucket bigint, chunk bigint, hashes binary, places binary, documents array<{_DOCUMENT}>, first_words binary"
-)
+_PARCELS = f"""
+    bucket bigint, chunk bigint, hashes binary, places binary, documents array<{_DOCUMENT}>,
+    first_words array<bigint>"""
 _SPANS = f"document {_DOCUMENT}, spans array<struct<start bigint, end bigint>>"
 
 
@@ -51,17 +52,23 @@ def repeated_spans(
     buckets = groups_for(texts.sparkSession, texts.agg(F.sum(F.length("text"))).first()[0] or 0, bucket_bytes)
     parcel_schema, span_schema = (to_arrow_schema(StructType.fromDDL(schema)) for schema in (_PARCELS, _SPANS))
 
+    def as_parcels(columns: dict) -> pa.Table:
+        blank = {field.name: pa.nulls(len(columns["chunk"]), field.type) for field in parcel_schema}
+        return pa.table(blank | columns, schema=parcel_schema)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for part in slices_by_size(batch["text"], chunk_bytes):
-                yield pa.RecordBatch.from_pylist(list(_deal(batch[part], next(chunks), window, buckets)), parcel_schema)
+                for columns in _deal(batch[part], next(chunks), window, buckets):
+                    yield from as_parcels(columns).to_batches()
 
-    def count_windows(parcels: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_count_windows(parcels.to_pylist())), parcel_schema)
+    def count_windows(received: pa.Table) -> pa.Table:
+        is_note = pc.field("hashes").is_null()
+        return pa.concat_tables([received.filter(is_note), as_parcels(_count_windows(received.filter(~is_note)))])
 
     def merge_windows(answers: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_merge_windows(answers.to_pylist(), window)), span_schema)
+        return pa.Table.from_pylist(list(_merge_windows(answers, window)), span_schema)
 
     # The sort makes a task that is run again cut the same chunks, in whatever order its rows arrive.
     parcels = texts.sortWithinPartitions("document").mapInArrow(deal, _PARCELS)
@@ -100,7 +107,8 @@ def rolling_hashes(values: np.ndarray, window: int, base: int) -> np.ndarray:
     return (sums[window:] - sums[:-window]) * powers[window - 1 :]
 
 
-def _deal(rows: pa.RecordBatch, chunk: int, window: int, buckets: int) -> Iterator[dict]:
+def _deal(rows: pa.RecordBatch, chunk: int, window: int, buckets: int) -> tuple[dict, dict]:
+    """The columns of a chunk's note, and those of its parcels."""
     words = Words(rows["text"].to_pylist())
     tokens = words.xxh64(words.starts, words.ends)
     places = np.flatnonzero(np.repeat(words.bounds[1:], np.diff(words.bounds)) - np.arange(len(tokens)) >= window)
@@ -113,51 +121,82 @@ def _deal(rows: pa.RecordBatch, chunk: int, window: int, buckets: int) -> Iterat
     as_before = (np.diff(hashes[order]) == 0) & (np.diff(bucket_of[order]) == 0)
     surplus = np.zeros(len(places), bool)
     surplus[order[2:]] = as_before[1:] & as_before[:-1]
-    yield {
-        "bucket": xxhash.xxh64_intdigest(chunk.to_bytes(8)) % buckets,
-        "chunk": chunk,
-        "places": _pack(places[surplus]),
-        "documents": rows["document"].to_pylist(),
-        "first_words": _pack(words.bounds[:-1]),
+    note = {
+        "bucket": [xxhash.xxh64_intdigest(chunk.to_bytes(8)) % buckets],
+        "chunk": [chunk],
+        "places": _pack(places[surplus], np.array([0, surplus.sum()])),
+        "documents": [rows["document"].to_pylist()],
+        "first_words": [words.bounds[:-1]],
     }
 
     sent = np.flatnonzero(~surplus)
     sent = sent[np.argsort(bucket_of[sent], kind="stable")]
-    for own in np.split(sent, run_starts(bucket_of[sent]))[1:]:
-        bucket = int(bucket_of[own[0]])
-        yield {"bucket": bucket, "chunk": chunk, "hashes": hashes[own].tobytes(), "places": _pack(places[own])}
+    starts = run_starts(bucket_of[sent])
+    bounds = np.append(starts, len(sent))
+    return note, {
+        "bucket": bucket_of[sent[starts]],
+        "chunk": np.full(len(starts), chunk),
+        "hashes": _binary(hashes[sent].astype("<u8"), 8 * bounds),
+        "places": _pack(places[sent], bounds),
+    }
 
 
-def _count_windows(received: list[dict]) -> Iterator[dict]:
-    yield from (note for note in received if note["hashes"] is None)
-    parcels = [parcel for parcel in received if parcel["hashes"] is not None]
-    hashes = np.frombuffer(b"".join(parcel["hashes"] for parcel in parcels), np.uint64)
+def _count_windows(parcels: pa.Table) -> dict:
+    """The columns of a bucket's answers: for each chunk, the places whose hash came more than once."""
+    hashes = _contents(parcels["hashes"])[0].view("<u8")
     order = np.argsort(hashes)
     twins = np.flatnonzero(np.diff(hashes[order]) == 0)
     is_repeated = np.zeros(len(hashes), bool)
     is_repeated[order[twins]] = is_repeated[order[twins + 1]] = True
-    ends = np.cumsum([len(parcel["hashes"]) // hashes.itemsize for parcel in parcels], dtype=np.int64)
-    for parcel, repeated in zip(parcels, np.split(is_repeated, ends)):
-        if repeated.any():
-            yield {"chunk": parcel["chunk"], "places": _pack(_unpack(parcel["places"])[repeated])}
-
-
-def _merge_windows(answers: list[dict], window: int) -> Iterator[dict]:
-    note = next(answer for answer in answers if answer["documents"] is not None)
-    first_words = _unpack(note["first_words"])
-    places = np.sort(np.concatenate([_unpack(answer["places"]) for answer in answers]))
-    by_document = np.split(places, np.searchsorted(places, first_words))[1:]
-    for document, first_word, own in zip(note["documents"], first_words, by_document):
+    places, bounds = _unpack(parcels["places"])
+    bounds = np.flatnonzero(is_repeated).searchsorted(bounds)
+    answered = parcels["chunk"].filter(np.diff(bounds) > 0)
+    return {"chunk": answered, "places": _pack(places[is_repeated], np.unique(bounds))}
+
+
+def _merge_windows(answers: pa.Table, window: int) -> Iterator[dict]:
+    [note] = answers.select(["documents", "first_words"]).drop_null().to_pylist()
+    places = np.sort(_unpack(answers["places"])[0])
+    by_document = np.split(places, places.searchsorted(note["first_words"]))[1:]
+    for document, first_word, own in zip(note["documents"], note["first_words"], by_document):
         if len(own):
             runs = np.split(own - first_word, np.flatnonzero(np.diff(own) > window) + 1)
             yield {"document": document, "spans": [{"start": run[0], "end": run[-1] + window} for run in runs]}
 
 
-def _pack(ascending: np.ndarray) -> bytes:
-    """The gaps between the numbers, low bytes first, so that shuffle compression finds the zeros in a row."""
-    return np.diff(ascending, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _pack(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A value for each ascending stretch between two bounds, holding the gaps between its numbers.
+
+    The gaps' lowest bytes come first, so that shuffle compression finds all the zeros in a row.
+    """
+    gaps, firsts = np.diff(numbers, prepend=0), bounds[bounds < len(numbers)]
+    gaps[firsts] = numbers[firsts]
+    packed = np.empty(4 * len(numbers), np.uint8)
+    for byte, positions in enumerate(_byte_positions(bounds)):
+        packed[positions] = (gaps >> 8 * byte).astype(np.uint8)
+    return _binary(packed, 4 * bounds)
+
+
+def _unpack(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    packed, offsets = _contents(values)
+    bounds = offsets // 4
+    gaps = sum(packed[positions].astype(np.int64) << 8 * byte for byte, positions in enumerate(_byte_positions(bounds)))
+    sums = np.cumulative_sum(gaps, include_initial=True)
+    return sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)), bounds
+
+
+def _byte_positions(bounds: np.ndarray) -> Iterator[np.ndarray]:
+    sizes = np.diff(bounds)
+    lowest, stride = np.arange(bounds[-1]) + np.repeat(3 * bounds[:-1], sizes), np.repeat(sizes, sizes)
+    return (lowest + byte * stride for byte in range(4))
+
+
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    gaps = np.frombuffer(np.frombuffer(packed, np.uint8).reshape(4, -1).T.tobytes(), "<u4")
-    return np.cumsum(gaps, dtype=np.int64)
+def _contents(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, and the offsets between them."""
+    offsets = np.cumulative_sum(pc.binary_length(values).to_numpy(), dtype=np.int64, include_initial=True)
+    return np.frombuffer(b"".join(values.to_numpy()), np.uint8), offsets
