@@ -5,6 +5,8 @@ folder of the input tables. All but the last return documents with the columns t
 texts, null ids, repeated rows and empty tables are treated as each stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.llm import plans
@@ -12,6 +14,7 @@ from tallyward.llm.line_dedup import LineIndex
 from tallyward.llm.mixing import apply_mix, plan_mix
 from tallyward.llm.simhash import drop_near_copies, find_near_copies
 from tallyward.llm.toxicity import drop_rejected, screen
+from tallyward.session import build_session
 from tallyward.sources.workspace import materialize
 
 
@@ -55,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Screen, deduplicate, mix and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder of the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
