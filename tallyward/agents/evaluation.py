@@ -1,5 +1,8 @@
 """Scoring an agent's recorded answers against verified questions, and comparing runs."""
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from tallyward.functions import json_values
 from tallyward.functions.text import plain_words
 from tallyward.operators.joins import lookup
 from tallyward.sources.staged import json_records, last_record, rejected_lines
+from tallyward.sources.workspace import materialize, run_together
 
 RUBRIC = {
     "question_id": json_values.text,
@@ -30,34 +34,40 @@ ANSWER = {
 }
 
 
-def rubrics(lines: DataFrame) -> DataFrame:
-    """Each question's last rubric."""
-    records = json_records(lines, "eval_truth", RUBRIC).dropna(subset="question_id")
-    return last_record(records, ["question_id"]).select(*RUBRIC).fillna(False, "must_refuse")
-
+@dataclass(frozen=True)
+class Recordings:
+    """The lines of rubrics and of answers, each parsed once. Those that cannot be used have a `fault`."""
 
-def answers(lines: DataFrame) -> DataFrame:
-    """Each run's last answer to each question."""
-    records = json_records(lines, "eval_runs", ANSWER).dropna(subset=["run", "question_id"])
-    latest = last_record(records, ["run", "question_id"]).select(*ANSWER)
-    return latest.fillna(False, "refused").withColumnRenamed("run", "run_name")
+    rubric_lines: DataFrame
+    answer_lines: DataFrame
 
+    @classmethod
+    def read(cls, lines: DataFrame) -> "Recordings":
+        def parse(folder: str, schema: json_values.JsonSchema, fault: Column) -> DataFrame:
+            checks = {"fault": fault, "line_text": F.when(fault.isNotNull(), F.col("line_text"))}
+            return materialize(json_records(lines, folder, schema).withColumns(checks))
 
-def answers_with_rubrics(lines: DataFrame) -> DataFrame:
-    """Each run's last answer to a question, beside the question's last rubric."""
-    return lookup(answers(lines), rubrics(lines), ["question_id"], "inner")
+        fault = F.when(~F.col("is_readable"), "not one JSON object").when(F.isnull("question_id"), "no question_id")
+        rubrics = partial(parse, "eval_truth", RUBRIC, fault)
+        answers = partial(parse, "eval_runs", ANSWER, fault.when(F.isnull("run"), "no run"))
+        return cls(*run_together(lines.sparkSession, rubrics, answers))
 
+    def answers_with_rubrics(self) -> DataFrame:
+        """Each run's last answer to a question, beside the question's last rubric."""
+        return self._joined("inner")
 
-def answers_without_rubric(lines: DataFrame) -> DataFrame:
-    return lookup(answers(lines), rubrics(lines), ["question_id"], "left_anti").select("run_name", "question_id")
+    def answers_without_rubric(self) -> DataFrame:
+        return self._joined("left_anti").select("run_name", "question_id")
 
+    def skipped_lines(self) -> DataFrame:
+        rubrics, answers = (rejected_lines(rows, F.col("fault")) for rows in (self.rubric_lines, self.answer_lines))
+        return rubrics.unionByName(answers)
 
-def skipped_lines(lines: DataFrame) -> DataFrame:
-    """The rubric and answer lines that cannot be used, with the reason."""
-    reason = F.when(~F.col("is_readable"), "not one JSON object").when(F.isnull("question_id"), "no question_id")
-    skipped_rubrics = rejected_lines(json_records(lines, "eval_truth", RUBRIC), reason)
-    skipped_answers = rejected_lines(json_records(lines, "eval_runs", ANSWER), reason.when(F.isnull("run"), "no run"))
-    return skipped_rubrics.unionByName(skipped_answers)
+    def _joined(self, how: str) -> DataFrame:
+        rubrics = last_record(self.rubric_lines.where(F.isnull("fault")), ["question_id"]).select(*RUBRIC)
+        answers = last_record(self.answer_lines.where(F.isnull("fault")), ["run", "question_id"]).select(*ANSWER)
+        answers = answers.fillna(False, "refused").withColumnRenamed("run", "run_name")
+        return lookup(answers, rubrics.fillna(False, "must_refuse"), ["question_id"], how)
 
 
 def score(answered: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ FILLER_WORDS = """
 DEFAULT_STATUS = {"m_budget_utilization_pct": "Active"}
 
 _YEARS_NAMED = 10
+_MATCH = "struct<start int, end int, kind string, name string, value string>"
 
 
 def period_phrases(today: date) -> dict[str, Period]:
@@ -91,7 +92,7 @@ def read_questions(wordings: DataFrame, model: MetricModel, clients: DataFrame,
     topic_start = F.coalesce(F.array_min(_of_kind("topic")["start"]), F.size("words") + 1)
     is_answered = F.size(_of_kind("breakdown")) > 0
     read = (
-        matched.withColumns({"words": F.split("wording", " "), "found": F.filter("found", _is_unrivalled)})
+        matched.withColumns({"words": F.split("wording", " "), "found": _without_overlaps(F.col("found"))})
         .withColumn("topic_start", topic_start)
         .withColumn("found", F.filter("found", lambda one: (one.start <= F.col("topic_start")) | _is_client(one)))
         .withColumn("found", F.filter("found", lambda one: (one.kind != "ranking") | is_answered))
@@ -180,12 +181,15 @@ def _is_client(match: Column) -> Column:
     return (match.kind == "segment") & (match["name"] == "client_name")
 
 
-def _is_unrivalled(match: Column) -> Column:
-    """Whether no longer phrase, and no earlier one of the same length, shares a word with this one."""
+def _without_overlaps(matches: Column) -> Column:
+    """From left to right, the longest phrase that begins after the one before, in all its meanings."""
 
-    def beats(other: Column) -> Column:
-        lead = (other.end - other.start) - (match.end - match.start)
-        overlaps = (other.start <= match.end) & (match.start <= other.end)
-        return overlaps & ((lead > 0) | ((lead == 0) & (other.start < match.start)))
+    def take(kept: Column, match: Column) -> Column:
+        last = F.try_element_at(kept, F.lit(-1))
+        overlaps = (match.start <= last.end) & ((match.start != last.start) | (match.end != last.end))
+        return F.when(overlaps, kept).otherwise(F.array_append(kept, match))
 
-    return ~F.exists("found", beats)
+    def compare(one: Column, other: Column) -> Column:
+        return F.when(one.start == other.start, other.end - one.end).otherwise(one.start - other.start)
+
+    return F.aggregate(F.array_sort(matches, compare), F.array().cast(f"array<{_MATCH}>"), take)

@@ -93,7 +93,7 @@ def chargeback_by_role(charges: DataFrame, queries: DataFrame, period: Period) -
     charges = warehouse_charges(charges).where(period.has_time("start_time"))
     per_query = charges.groupBy("account_name", "query_id").agg(F.sum("credits_used").alias("credits"))
     per_role = (
-        per_query.join(queries.select("query_id", "role_name").distinct(), "query_id", "left")
+        per_query.join(queries.select("query_id", "role_name").dropDuplicates(["query_id"]), "query_id", "left")
         .groupBy("account_name", "role_name")
         .agg(credit_sum("credits").alias("total_credits"), F.count("query_id").alias("query_count"))
     )

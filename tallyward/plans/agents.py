@@ -37,13 +37,13 @@ _ANSWERS = f"""(
 def agent_evaluation_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every recorded answer against its rubric; stores the scores by run, and what could not be scored."""
     output_dir = destination(spark, output_dir)
-    lines = read_table(spark, data_dir, "stage_lines")
-    scores = evaluation.score(evaluation.answers_with_rubrics(lines))
+    recorded = evaluation.Recordings.read(read_table(spark, data_dir, "stage_lines"))
+    scores = evaluation.score(recorded.answers_with_rubrics())
     written, *_ = run_together(
         spark,
         partial(write_table, scores.withColumn("run", F.col("run_name")), f"{output_dir}/scores", ["run"]),
-        partial(write_table, evaluation.skipped_lines(lines), f"{output_dir}/skipped_lines"),
-        partial(write_table, evaluation.answers_without_rubric(lines), f"{output_dir}/answers_without_rubric"),
+        partial(write_table, recorded.skipped_lines(), f"{output_dir}/skipped_lines"),
+        partial(write_table, recorded.answers_without_rubric(), f"{output_dir}/answers_without_rubric"),
     )
     return written.drop("run")
 
@@ -62,7 +62,7 @@ def compare_eval_runs(
     spark: SparkSession, data_dir: str, baseline: str = "baseline", output_dir: str | None = None
 ) -> DataFrame:
     """Each evaluation run against the baseline; stores the questions that improved or regressed."""
-    answered = evaluation.answers_with_rubrics(read_table(spark, data_dir, "stage_lines"))
+    answered = evaluation.Recordings.read(read_table(spark, data_dir, "stage_lines")).answers_with_rubrics()
     compared = materialize(evaluation.against_baseline(answered, baseline))
     changed = compared.select("run_name", "question_id", "change").dropna()
     write_table(changed, f"{destination(spark, output_dir)}/changed_questions")

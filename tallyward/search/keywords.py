@@ -6,7 +6,8 @@ and forbidden documents are never scored. A question is scored once per scope ho
 
 Questions are joined to the postings of their terms, pruned as in MaxScore (Turtle and Flood, 1995): a
 question's strongest term sets a score that its results must reach, and a posting that cannot lift a
-document that far is never joined. Usually that leaves out the long lists of common words altogether.
+document that far is never joined. A rare word thus spares the long lists of the common ones, while a
+question of only common words still meets a good part of them.
 """
 
 from dataclasses import dataclass

@@ -96,6 +96,7 @@ FIGURES = {
     ],
     "Spend in May 2025": [("m_spend", "2025-05-01", "2025-05-31", None, None, 700)],
     "spend last quarter, in Q1": [("m_spend", "2026-01-01", "2026-03-31", None, None, 200)],
+    "Social Media spend": [("m_spend", *A_YEAR, "channel_name=Social Media", None, None)],
     "Spend yesterday?": [("m_spend", "2026-06-17", "2026-06-17", None, None, None)],
     "Display and Paid Search spend and clicks in May": [
         ("m_clicks", *MAY, DISPLAY, None, 4),
@@ -205,9 +206,10 @@ def test_what_could_not_be_scored_is_reported(spark):
     truth = staged(spark, "eval_truth", {"a": [{"question_id": "q"}, "{"]})
     recorded = [{"run": "r"}, {"question_id": "q"}, {"run": "r", "question_id": "new"}, " "]
     runs = staged(spark, "eval_runs", {"a": recorded})
-    skipped = rows_of(evaluation.skipped_lines(truth.union(runs)), "line_no", "reason")
+    read = evaluation.Recordings.read(truth.union(runs))
+    skipped = rows_of(read.skipped_lines(), "line_no", "reason")
     assert skipped == [(1, "no question_id"), (2, "no run"), (2, "not one JSON object")]
-    assert rows_of(evaluation.answers_without_rubric(truth.union(runs))) == [("r", "new")]
+    assert rows_of(read.answers_without_rubric()) == [("r", "new")]
 
 
 def test_changed_questions_are_stored(spark, data_root, tmp_path):
