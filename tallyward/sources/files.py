@@ -9,7 +9,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def find(self, pattern: str) -> list[str]:
         """The full paths that match a glob pattern, sorted."""
