@@ -1,6 +1,5 @@
 """Starting streams, and replaying a stored log through one."""
 
-import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager

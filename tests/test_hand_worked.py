@@ -62,7 +62,7 @@ def test_budgets_and_click_minimums_must_be_passed_strictly(run):
         "dim_client": rows("client_id client_name", (1, "Acme")),
         "dim_campaign": rows("campaign_id campaign_name budget", *budgets, status="Active"),
         "fact_daily_performance": rows(
-            "campaign_id spend clicks", *deliveries, client_id=1, channel_name="Display", perf_date=TODAY, conversions=10
+            "campaign_id spend clicks", *deliveries, client_id=1, channel_name="Audio", perf_date=TODAY, conversions=10
         ),
     }
     over_budget = run("over_budget_campaigns", "campaign_name budget_utilization_pct", **star)
@@ -182,7 +182,8 @@ def test_a_spike_is_over_three_times_the_mean_of_the_active_days(run):
 
 def test_a_role_is_unexpected_from_the_first_moment_of_the_last_week(run):
     week = datetime(2026, 6, 11)
-    used = [("a", "ana", "OLD", week - TICK), ("b", "ana", "OLD", NOW), ("c", "ana", "NEW", week), ("d", "bo", "OLD", NOW)]
+    used = [("a", "ana", "OLD", week - TICK), ("b", "ana", "OLD", NOW), ("c", "ana", "NEW", week)]
+    used += [("d", "bo", "OLD", NOW)]
     found = run("detect_unexpected_role", query_history=rows("query_id user_name role_name start_time", *used, used[2]))
     assert found == [("ana", "NEW", week, 1, False), ("bo", "OLD", NOW, 1, True)]
 
