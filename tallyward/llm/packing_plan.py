@@ -7,11 +7,14 @@ as one block. Its size and cost therefore depend on the capacity, not on the num
 from bisect import bisect_left, insort
 from collections import Counter, deque
 from collections.abc import Mapping
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 _TOLERANCE = 1e-7
+# A sequence counts as well filled if no more than this share of it stays free.
+_GAP_SHARE = 1 / 128
 
 
 class Placement(NamedTuple):
@@ -37,19 +40,27 @@ def plan_packing(counts: Mapping[int, int], capacity: int, groups: int, small_sh
     """Place `counts[length]` pieces of each length; a piece is small up to `small_share` of the capacity."""
     if not all(length is not None and 0 < length <= capacity for length in counts):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
-    plan = _Plan(capacity)
     large = {length: count for length, count in counts.items() if small_share * capacity < length < capacity}
-    members = linear_groups(large, groups)
-    demand = {size: sum(count for _, count in group) for size, group in members.items()}
-    for sizes, sequences in optimal_configurations(demand, capacity):
-        blocks = [plan.open(sequences)]
-        for size in sizes:
-            blocks = [filled for block in blocks for filled in plan.substitute(block, members[size])]
-        plan.offer(*blocks)
-    # Besides the small pieces, this takes full ones and the few that rounding the configurations left over.
-    for length in sorted(counts, reverse=True):
-        plan.best_fit(length, counts[length] - plan.placed[length])
-    return plan.placements
+
+    def carry_out(configurations: list[tuple[list[int], int]]) -> _Plan:
+        plan, members = _Plan(capacity), linear_groups(large, groups)
+        for sizes, sequences in configurations:
+            blocks = [plan.open(sequences)]
+            for size in sizes:
+                blocks = [filled for block in blocks for filled in plan.substitute(block, members[size])]
+            plan.offer(*blocks)
+        # Besides the small pieces, this takes full ones and those that the configurations left over.
+        for length in sorted(counts, reverse=True):
+            plan.best_fit(length, counts[length] - plan.placed[length])
+        return plan
+
+    demand = {size: sum(count for _, count in group) for size, group in linear_groups(large, groups).items()}
+    optimal = optimal_configurations(demand, capacity)
+    plan = carry_out(optimal)
+    # The LP cannot see which gaps the small pieces will fill, so try again without the configurations left gaping.
+    bounds = pairwise(accumulate((sequences for _, sequences in optimal), initial=0))
+    well_filled = [used for used, own in zip(optimal, bounds) if plan.mean_room(range(*own)) <= _GAP_SHARE * capacity]
+    return min(plan, carry_out(well_filled), key=lambda tried: tried.opened).placements
 
 
 def linear_groups(counts: Mapping[int, int], groups: int) -> dict[int, deque[tuple[int, int]]]:
@@ -118,13 +129,13 @@ class _Plan:
     def __init__(self, capacity: int):
         self.placements: list[Placement] = []
         self.placed: Counter[int] = Counter()
+        self.opened = 0
         self._capacity = capacity
-        self._opened = 0
         self._by_room: list[_Block] = []
 
     def open(self, sequences: int) -> _Block:
-        self._opened += sequences
-        return _Block(self._capacity, self._opened - sequences, sequences)
+        self.opened += sequences
+        return _Block(self._capacity, self.opened - sequences, sequences)
 
     def offer(self, *blocks: _Block) -> None:
         """Make the blocks' free room available to `best_fit`."""
@@ -132,6 +143,9 @@ class _Plan:
             if block.room and block.sequences:
                 insort(self._by_room, block)
 
+    def mean_room(self, sequences: range) -> float:
+        return sum(block.room * block.sequences for block in self._by_room if block.first in sequences) / len(sequences)
+
     def substitute(self, block: _Block, members: deque[tuple[int, int]]) -> list[_Block]:
         """Give each sequence one actual piece of a group, in place of the rounded size."""
         blocks = []
