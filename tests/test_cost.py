@@ -7,12 +7,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.cost import billing, budgets, forecast, quotas, workload
+from tallyward.cost import billing, budgets, forecast, quotas, recipients, workload
 from tallyward.functions.times import Period
 from tallyward.plans import budgets as budget_plans
 from tallyward.plans import cost as cost_plans
 from tallyward.plans.defaults import NOW, TODAY
-from tallyward.sources.tables import read_table
+from tallyward.sources.tables import literal_rows, read_table
 from tests.support import assert_matches_sql, evaluate, input_rows, rows_of, stored, table
 
 
@@ -79,6 +79,19 @@ def test_warehouses_share_a_quota(spark):
     assert states == [("W1", "SUSPEND"), ("W2", "SUSPEND"), ("W3", "RUNNING")]
 
 
+def test_a_trigger_reaches_its_accounts_admins_and_its_monitors_list(spark):
+    charges = charges_of(spark, (NOW, 130, "W", "ETL_WEEKLY"))
+    triggers = quotas.fired_triggers(charges.union(charges.withColumn("account_name", F.lit("B"))))
+    links = [("ana", "USER", "OPS"), ("OPS", "ROLE", "ACCOUNTADMIN"), ("outsider", "USER", "ACCOUNTADMIN")]
+    lists = [("A", "ETL_WEEKLY", "ana"), ("A", "ETL_WEEKLY", "bo"), ("A", "ETL_WEEKLY", "bo"), ("A", "DEV_TEAM", "cy")]
+    listed = literal_rows(spark, lists, "account_name string, monitor_name string, user_name string")
+    users = table(spark, "account_users", [{"user_name": name} for name in ("ana", "bo", "cy", "outsider")])
+    grants = literal_rows(spark, links, "grantee_name string, granted_to string, granted_role string")
+    told = recipients.trigger_recipients(triggers, listed, listed, users, grants)
+    expected = [("A", "ana", "ADMIN"), ("A", "bo", "LISTED"), ("B", None, None)]
+    assert rows_of(told, "account_name", "user_name", "reason") == expected
+
+
 @pytest.mark.parametrize(
     ("frequency", "cycles"),
     [
