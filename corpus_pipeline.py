@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: screen, deduplicate, mix and pack.
 
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept and `sf_dir` is the
-folder of the input tables. All but the last return documents with the columns they were given. Null and empty
-texts, null ids, repeated rows and empty tables are treated as each stage's operator describes.
+folder of the input tables. All but the last return documents with the columns they were given, whatever
+their names. Texts of any length are read whole, and an empty table gives an empty one.
 """
 
 import argparse
@@ -19,27 +19,42 @@ from tallyward.sources.workspace import materialize
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score at or above their language's threshold go."""
+    """Documents that score at or above their language's threshold go.
+
+    A null text is scored as an empty one, null is a language like any other, and repeated rows share their fate.
+    """
     return drop_rejected(docs, screen(docs, plans.training_labels(spark, sf_dir)))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document stays, without the lines that it shares with many others."""
+    """Every document stays, without the lines that it shares with many others.
+
+    Null and empty texts are left as they are. Rows with the same id, or with none, count as one document.
+    """
     return LineIndex.empty(spark, plans.SHARED_LINES).insert(docs).clean(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the one with the smallest id stays."""
+    """Of each group of near copies, the one with the smallest id stays.
+
+    Repeated rows are such a group, and so are all null and empty texts. A null id comes last.
+    """
     return drop_near_copies(docs, find_near_copies(docs, **plans.NEAR_COPIES))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document appears as often as the mix takes it: never, once or twice."""
+    """Each document appears as often as the mix takes it: never, once or twice.
+
+    Null is a source like any other, repeated rows each count, and a text without words has no size.
+    """
     return apply_mix(docs, plan_mix(docs, **plans.MIX))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each copy of a document, with its sequence and offset."""
+    """One row for each piece of each copy of a document, with its sequence and offset.
+
+    A null or empty text is one piece that holds just the end token.
+    """
     return plans.pack_documents(docs)
 
 
