@@ -1,5 +1,7 @@
 """What the operators share: reading texts, referring to rows, and sizing groups of work."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
@@ -16,6 +18,9 @@ from tallyward.operators.ranking import first_per_key
 # A word is a run of anything but ASCII white space. `bytes.split()` finds the same words.
 WORD = r"[^\x20\x09-\x0D]+"
 
+TEXT_BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
@@ -42,6 +47,22 @@ def one_row_per_decision(documents: DataFrame, key: Column, decisions: DataFrame
     return rows.join(decisions, "document")
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size itself.
+
+    A batch is held several times over outside the heap, and Spark's default size is meant for short rows.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, TEXT_BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. An idle Python worker would else keep its peak through all later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
     """A column function that calls `function` on each row's values, which travel as Arrow batches."""
     spark_type = DataType.fromDDL(result_type)
@@ -60,7 +81,9 @@ def per_text(function: Callable[[list[bytes]], Iterable], result_type: str) -> C
 
     def apply(texts: pa.Array) -> pa.Array:
         results = (function(texts[part].to_pylist()) for part in slices_by_size(texts, 1 << 20))
-        return pa.array(list(chain.from_iterable(results)), arrow_type)
+        values = pa.array(list(chain.from_iterable(results)), arrow_type)
+        release_memory()
+        return values
 
     return F.arrow_udf(apply, spark_type)(utf8())
 

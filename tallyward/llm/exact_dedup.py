@@ -17,7 +17,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.corpus import document_key, groups_for, one_row_per_decision, per_row, run_starts, utf8
+from tallyward.llm.corpus import (
+    document_key,
+    groups_for,
+    limit_text_batches,
+    one_row_per_decision,
+    per_row,
+    run_starts,
+    utf8,
+)
 from tallyward.operators.joins import lookup
 from tallyward.sources.workspace import materialize
 
@@ -58,6 +66,7 @@ def find_copies(
     """
     if fan_in < 2:
         raise ValueError("a merge needs a fan-in of at least 2")
+    limit_text_batches(documents.sparkSession)
     identity = per_row(lambda text: identify(normalize(text)), "binary")(utf8()).alias("identity")
     rows = materialize(documents.select(document_key(), identity, F.monotonically_increasing_id().alias("row_no")))
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.llm.corpus import boxed, doc_id, per_row, utf8
+from tallyward.llm.corpus import boxed, doc_id, limit_text_batches, per_row, utf8
 from tallyward.llm.cuckoo import CuckooFilter, ShardedFilters, as_keys
 from tallyward.operators.joins import lookup
 from tallyward.sources.files import Folder
@@ -80,6 +80,7 @@ class LineIndex:
 
     def insert(self, documents: DataFrame) -> Self:
         """Add documents. An id that is present is skipped, so retrying is safe; delete it first to replace it."""
+        limit_text_batches(documents.sparkSession)
         keys = per_row(self.rule.distinct_keys, "array<binary>")(utf8()).alias("keys")
         all_keys = F.array_distinct(F.flatten(F.collect_set("keys"))).alias("keys")
         offered = documents.select(doc_id(), keys).groupBy("doc_id").agg(all_keys)
@@ -138,6 +139,7 @@ class LineIndex:
 
     def _cleaned(self, documents: DataFrame, filter_bytes: int) -> DataFrame:
         """`(row, text, n_dropped)` for every row."""
+        limit_text_batches(documents.sparkSession)
         rule = self.rule
         rows = boxed(documents, self._suspect_keys(filter_bytes).alias("keys"))
         whole = rows.where(F.size("keys") == 0).select("row", F.col("row.text").cast("string").alias("text"))

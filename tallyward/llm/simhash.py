@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.components import component_roots
-from tallyward.llm.corpus import document_key, groups_for, one_row_per_decision, per_text
+from tallyward.llm.corpus import document_key, groups_for, limit_text_batches, one_row_per_decision, per_text
 from tallyward.llm.gray_index import GrayIndex
 from tallyward.llm.words import Words
 from tallyward.operators.joins import lookup
@@ -50,6 +50,7 @@ def find_near_copies(documents: DataFrame, shingle_words: int, max_distance: int
     """
     if shingle_words < 1 or not 0 <= max_distance < 32:
         raise ValueError("a shingle needs a word, and the distance must be from 0 to 31")
+    limit_text_batches(documents.sparkSession)
     code = per_text(lambda texts: fingerprints(texts, shingle_words), "bigint")
     rows = materialize(documents.select(document_key(), code.alias("fingerprint")))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("document.doc_id").alias("first_id")))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyward.llm.corpus import doc_id, slices_by_size, utf8
+from tallyward.llm.corpus import TEXT_BATCH_BYTES, doc_id, limit_text_batches, release_memory, slices_by_size, utf8
 from tallyward.llm.words import is_white_space
 
 TOKEN = np.dtype("<u4")
@@ -40,11 +40,14 @@ def token_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int
         encode = None
         for batch in batches:
             encode = encode or encoder(_load(definition))
-            for part in slices_by_size(batch["text"], 16 << 20):
+            for part in slices_by_size(batch["text"], 2 * TEXT_BATCH_BYTES):
                 rows = zip(batch["doc_id"][part].to_pylist(), encode(batch["text"][part].to_pylist()))
                 pieces = [(key, *piece) for key, ids in rows for piece in _cut(ids, end_id, capacity)]
                 yield pa.record_batch(list(zip(*pieces)), schema=schema)
+        del encode
+        release_memory()
 
+    limit_text_batches(documents.sparkSession)
     return documents.select(doc_id(), utf8().alias("text")).mapInArrow(cut, PIECES)
 
 

@@ -7,7 +7,7 @@ with several labels is toxic if any says so.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.llm.corpus import boxed, doc_id, document_key, per_text, utf8
+from tallyward.llm.corpus import boxed, doc_id, document_key, limit_text_batches, per_text, utf8
 from tallyward.llm.text_cnn import TextCnn, Training, train
 from tallyward.operators.joins import lookup
 from tallyward.sources.tables import literal_rows
@@ -46,6 +46,7 @@ def fit_classifier(
 
 def score_documents(documents: DataFrame, model: TextCnn) -> DataFrame:
     """`(document, lang, score)` for every row. The score depends on the text alone, all of it; null is empty."""
+    limit_text_batches(documents.sparkSession)
     score = per_text(model.score, "double").alias("score")
     return documents.select(document_key(), F.col("lang").cast("string"), score)
 
