@@ -43,7 +43,9 @@ def boxed(rows: DataFrame, *columns: Column) -> DataFrame:
 
 def one_row_per_decision(documents: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     """Give each decision, of which there is one per `document`, the `row` of one document with that `key`."""
-    rows = first_per_key(boxed(documents, key.alias("document")), ["document"], [F.lit(0)])
+    # Keys that differ even in what may be null are cast for the join, which would shuffle the texts again.
+    key = key.cast(decisions.schema["document"].dataType).alias("document")
+    rows = first_per_key(boxed(documents, key), ["document"], [F.lit(0)])
     return rows.join(decisions, "document")
 
 
