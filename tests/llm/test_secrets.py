@@ -40,7 +40,8 @@ def forest(spark):
 
 
 def test_the_forest_removes_every_kind_of_false_positive_from_held_out_findings(spark, forest):
-    scored = secrets.score_candidates(made_up_findings(spark, 1000, seed=2).dropna(), forest, "is_secret")
+    held_out = made_up_findings(spark, 1000, seed=2).dropna(subset=["candidate", "is_secret"])
+    scored = secrets.score_candidates(held_out, forest, "is_secret")
     assert sum(is_secret == (score >= 0.5) for is_secret, score in rows_of(scored)) >= 980
 
 
