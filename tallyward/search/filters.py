@@ -125,6 +125,7 @@ def search_securely(
     filter, gets one row with a `refusal`. The filter is checked on its own and only then put under an
     `@and` with the account, so nothing in it can widen access.
     """
+    columns = [name for name in dict.fromkeys(columns) if name != "doc_id"]
     index.require(columns)
 
     @F.pandas_udf("boolean")
