@@ -9,6 +9,7 @@ A window is identified by its bucket and by a second, 64-bit hash. As buckets ke
 corpus grows, so does the chance of taking a window for another: about 1 in 10^13.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyward.llm.corpus import document_key, groups_for, per_row, run_starts, slices_by_size, utf8
+from tallyward.llm.corpus import document_key, per_row, run_starts, slices_by_size, utf8
 from tallyward.llm.words import Words
 from tallyward.operators.joins import lookup
 
@@ -33,7 +34,7 @@ _DOCUMENT = "struct<doc_id bigint, text_hash bigint>"
 # A parcel has `hashes` and `places`. Each chunk also sends itself a note with its `documents`, their
 # `first_words`, and the `places` that it already knows to be repeated.
 _PARCELS = f"""
-    bucket bigint, chunk bigint, hashes binary, places binary, documents array<{_DOCUMENT}>,
+    bucket int, chunk bigint, hashes binary, places binary, documents array<{_DOCUMENT}>,
     first_words array<bigint>"""
 _SPANS = f"document {_DOCUMENT}, spans array<struct<start bigint, end bigint>>"
 
@@ -44,12 +45,14 @@ def repeated_spans(
     """`(document, spans)` for each document with a window of `window` words that also starts anywhere else.
 
     A span runs from word `start` up to word `end`, counted from 0; spans neither overlap nor touch.
-    Chunks hold about `chunk_bytes` of text, and there is a bucket for every `bucket_bytes` of it.
+    Chunks hold about `chunk_bytes` of text, and there is at least one bucket per `bucket_bytes` of it.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = documents.select(document_key(), utf8().alias("text"))
-    buckets = groups_for(texts.sparkSession, texts.agg(F.sum(F.length("text"))).first()[0] or 0, bucket_bytes)
+    # Buckets are few and large, so each task is given the same number of them rather than what hashing gives it.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = tasks * math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / (tasks * bucket_bytes))
     parcel_schema, span_schema = (to_arrow_schema(StructType.fromDDL(schema)) for schema in (_PARCELS, _SPANS))
 
     def as_parcels(columns: dict) -> pa.Table:
@@ -72,7 +75,7 @@ def repeated_spans(
 
     # The sort makes a task that is run again cut the same chunks, in whatever order its rows arrive.
     parcels = texts.sortWithinPartitions("document").mapInArrow(deal, _PARCELS)
-    answers = parcels.groupBy("bucket").applyInArrow(count_windows, _PARCELS)
+    answers = parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(count_windows, _PARCELS)
     return answers.groupBy("chunk").applyInArrow(merge_windows, _SPANS).dropDuplicates(["document"])
 
 
