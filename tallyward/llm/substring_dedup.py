@@ -120,7 +120,8 @@ def _deal(rows: pa.RecordBatch, chunk: int, window: int, buckets: int) -> tuple[
     bucket_of = bucket_of.astype(np.min_scalar_type(buckets))
 
     # Two occurrences prove a repeat. The others need no counting, so a common passage floods no bucket.
-    order = np.argsort(hashes)
+    order = np.flatnonzero(_is_repeated(hashes))
+    order = order[np.lexsort((bucket_of[order], hashes[order]))]
     as_before = (np.diff(hashes[order]) == 0) & (np.diff(bucket_of[order]) == 0)
     surplus = np.zeros(len(places), bool)
     surplus[order[2:]] = as_before[1:] & as_before[:-1]
@@ -146,17 +147,21 @@ def _deal(rows: pa.RecordBatch, chunk: int, window: int, buckets: int) -> tuple[
 
 def _count_windows(parcels: pa.Table) -> dict:
     """The columns of a bucket's answers: for each chunk, the places whose hash came more than once."""
-    hashes = _contents(parcels["hashes"])[0].view("<u8")
-    order = np.argsort(hashes)
-    twins = np.flatnonzero(np.diff(hashes[order]) == 0)
-    is_repeated = np.zeros(len(hashes), bool)
-    is_repeated[order[twins]] = is_repeated[order[twins + 1]] = True
+    is_repeated = _is_repeated(_contents(parcels["hashes"])[0].view("<u8"))
     places, bounds = _unpack(parcels["places"])
     bounds = np.flatnonzero(is_repeated).searchsorted(bounds)
     answered = parcels["chunk"].filter(np.diff(bounds) > 0)
     return {"chunk": answered, "places": _pack(places[is_repeated], np.unique(bounds))}
 
 
+def _is_repeated(hashes: np.ndarray) -> np.ndarray:
+    order = np.argsort(hashes)
+    twins = np.flatnonzero(np.diff(hashes[order]) == 0)
+    repeated = np.zeros(len(hashes), bool)
+    repeated[order[twins]] = repeated[order[twins + 1]] = True
+    return repeated
+
+
 def _merge_windows(answers: pa.Table, window: int) -> Iterator[dict]:
     [note] = answers.select(["documents", "first_words"]).drop_null().to_pylist()
     places = np.sort(_unpack(answers["places"])[0])
