@@ -9,8 +9,9 @@ the worst passage, and over short stretches, whose mean tells how dense such pas
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 
@@ -62,13 +63,13 @@ class TextCnn:
     def score(self, texts: Sequence[bytes]) -> list[float]:
         """The probability of label 1 for each UTF-8 text."""
         by_text = word_buckets(texts, len(self.log_odds) // _HASHES)
-        return [self.probability(self.peaks(self.embed(buckets, self.log_odds))) for buckets in by_text]
+        return [self.probability(self.peaks(self.embed(own, self.log_odds.take(own)))) for own in by_text]
 
     def embed(self, buckets: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
         """A column for each word, then blanks to fill the last stretch. A text without words has one stretch."""
         words, (_, widest, dimensions) = buckets.shape[1], self.kernel.shape
         vectors = np.zeros((dimensions, max(-(-words // _STRETCH), 1) * _STRETCH + widest - 1), np.float32)
-        vectors[:_HASHES, :words] = log_odds.take(buckets)
+        vectors[:_HASHES, :words] = log_odds
         vectors[_HASHES:, :words] = self.embeddings.take(self.rows_of(buckets), axis=0).sum(axis=0).T
         return vectors
 
@@ -113,27 +114,32 @@ def train(texts: Sequence[bytes], labels: Sequence[int], settings: Training) ->
     learn to trust words that were seen just once.
     """
     random, buckets = np.random.default_rng(settings.seed), 1 << settings.hash_bits
-    examples = [own for at in range(0, len(texts), 256) for own in word_buckets(texts[at : at + 256], buckets)]
-    counts = np.zeros((2, _HASHES * buckets), np.float32)
-    for example, label in zip(examples, labels):
+
+    def examples(order: Iterable[int]) -> Iterator[tuple[np.ndarray, int]]:
+        """Hashed a few at a time, as the buckets take several times the memory of the texts."""
+        for some in batched(order, 64):
+            yield from zip(word_buckets([texts[index] for index in some], buckets), (labels[index] for index in some))
+
+    counts = np.zeros((2, _HASHES * buckets), np.min_scalar_type(len(texts)))
+    for example, label in examples(range(len(texts))):
         counts[label][example] += 1
-    totals = counts.sum(axis=1, keepdims=True) + 1
+    totals = counts.sum(axis=1) + 1
+    imagined = (settings.smoothing * totals / totals.sum()).astype(np.float32)
 
-    def log_odds(seen: np.ndarray) -> np.ndarray:
-        against, in_favour = np.log1p(np.maximum(seen, 0) / (settings.smoothing * totals / totals.sum()))
+    def log_odds(at: np.ndarray | slice, own_label: int | None = None) -> np.ndarray:
+        seen = (counts[label][at].astype(np.float32) - (label == own_label) for label in (0, 1))
+        against, in_favour = (np.log1p(count / prior) for count, prior in zip(seen, imagined))
         return in_favour - against
 
-    without_own = [log_odds(counts - own[:, None]) for own in np.eye(2, dtype=np.float32)]
     in_use = np.arange(max(settings.widths)) < np.repeat(settings.widths, settings.filters_per_width)[:, None]
-    model = _initial_model(log_odds(counts), settings, in_use, random)
+    model = _initial_model(log_odds(slice(None)), settings, in_use, random)
     dense = (model.kernel, model.filter_bias, model.weights, model.bias)
     rates = (settings.filter_rate * in_use[:, :, None], settings.filter_rate, *[settings.output_rate] * 2)
     squares = [np.full_like(parameter, 0.1) for parameter in dense]
 
-    epochs = min(-(-settings.min_steps // len(examples)), settings.max_epochs) if examples else 0
-    for index in (index for _ in range(epochs) for index in random.permutation(len(examples))):
-        example, label = examples[index], labels[index]
-        *by_parameter, by_vector = gradients(model, model.embed(example, without_own[label]), label)
+    epochs = min(-(-settings.min_steps // len(texts)), settings.max_epochs) if texts else 0
+    for example, label in examples(index for _ in range(epochs) for index in random.permutation(len(texts))):
+        *by_parameter, by_vector = gradients(model, model.embed(example, log_odds(example, label)), label)
         for parameter, rate, square, gradient in zip(dense, rates, squares, by_parameter):
             square += np.square(gradient)
             parameter -= rate * gradient / np.sqrt(square)
