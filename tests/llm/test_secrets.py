@@ -56,7 +56,7 @@ def test_candidates_are_found_at_their_place_anywhere_in_a_text(spark, documents
     assert secrets.find_candidates(documents, "source").isEmpty()
 
 
-def test_a_scan_reports_verdicts_but_no_secret_and_runs_no_python(spark, forest):
+def test_a_scan_reports_decisions_but_no_secret_and_runs_no_python(spark, forest):
     rows = [(None, f"token = {KEY}", None, None), (2, f"commit = {KEY}"), (3, f"token = {KEY}", "en", "tests/a")]
     documents = as_documents(spark, rows)
     found = secrets.scan(documents, forest, "source")

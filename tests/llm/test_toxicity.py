@@ -35,9 +35,9 @@ def test_held_out_documents_are_classified(spark, data_root):
     scores = plans.toxicity_scores(spark, str(data_root / "sf0.1"))
     scored = rows_of(scores, "doc_id", "held_out", "predicted", "rejected")
     truth = {row["doc_id"]: row["toxic"] for row in input_rows(data_root / "sf0.1", "labels")}
-    labels, *verdicts = np.array([(truth[n], *rest) for n, held_out, *rest in scored if held_out and n in truth]).T
-    for verdict in verdicts:
-        assert verdict[labels == 1].mean() > 0.85 and verdict[labels == 0].mean() < 0.01
+    labels, *decisions = np.array([(truth[n], *rest) for n, held_out, *rest in scored if held_out and n in truth]).T
+    for decision in decisions:
+        assert decision[labels == 1].mean() > 0.85 and decision[labels == 0].mean() < 0.01
 
 
 def test_an_insult_counts_anywhere_in_a_long_text_and_in_any_spelling(model):
