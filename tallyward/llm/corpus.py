@@ -49,6 +49,15 @@ def one_row_per_decision(documents: DataFrame, key: Column, decisions: DataFrame
     return rows.join(decisions, "document")
 
 
+def seeded_sample(rows: DataFrame, size: int, seed: int, *key: str) -> DataFrame:
+    """At most `size` rows, in an order that is drawn from their `key` and does not depend on the partitioning.
+
+    The rows are first thinned to about twice as many, or every partition would send `size` of them to one task.
+    """
+    draw = F.xxhash64(*key, F.lit(seed)) / 2.0**64 + 0.5
+    return rows.where(draw <= (2 * size + 50) / max(rows.count(), 1)).orderBy(draw, *key).limit(size)
+
+
 def limit_text_batches(spark: SparkSession) -> None:
     """Send texts to Python in small batches, unless the session has chosen a size itself.
 

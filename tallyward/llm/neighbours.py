@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.llm.corpus import seeded_sample
 from tallyward.llm.kd_tree import KdTree
 from tallyward.llm.projected_search import Vectors, chi_square_quantile, search_shard, stop_radius
 from tallyward.operators.joins import GRID_CELL, spread_over_grid
@@ -61,7 +62,7 @@ class VectorIndex:
         searched in several shards.
         """
         rows = _projected(vectors, projections, seed)
-        sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).select("projected").toArrow()
+        sample = seeded_sample(rows, sample_size, seed, "vec_id").select("projected").toArrow()
         points = _matrix(sample["projected"]) if len(sample) else np.zeros((1, projections))
         top = KdTree(points, leaf_size=max(cell_size * len(points) // max(rows.count(), 1), 4))
         return cls(materialize(_in_cells(rows, top)), top, projections, cell_size, seed)

@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.llm.corpus import document_key
+from tallyward.llm.corpus import document_key, seeded_sample
 from tallyward.sources.workspace import materialize, new_dir
 
 # A candidate is an assigned value of eight or more characters, or any run of 16 or more key characters.
@@ -90,7 +90,7 @@ def fit_forest(
     labelled = findings.select("candidate", "path", "before", "after", F.col("is_secret").cast("double").alias("label"))
     labelled = labelled.dropna(subset=["candidate", "label"])
     # The sample holds secrets, so it is cached rather than written to the shared folder.
-    sample = labelled.orderBy(F.xxhash64(*labelled.columns, F.lit(seed)), *labelled.columns).limit(max_findings).cache()
+    sample = seeded_sample(labelled, max_findings, seed, *labelled.columns).cache()
     try:
         lowest, highest = sample.agg(F.min("label"), F.max("label")).first()
         if lowest == highest:

@@ -7,7 +7,7 @@ with several labels is toxic if any says so.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.llm.corpus import boxed, doc_id, document_key, limit_text_batches, per_text, utf8
+from tallyward.llm.corpus import boxed, doc_id, document_key, limit_text_batches, per_text, seeded_sample, utf8
 from tallyward.llm.text_cnn import TextCnn, Training, train
 from tallyward.operators.joins import lookup
 from tallyward.sources.tables import literal_rows
@@ -29,9 +29,9 @@ def fit_classifier(
 
     Without any labels the model gives every text the same low score.
     """
-    known = _clean(labels).join(documents.select(doc_id()), "doc_id", "left_semi")
-    in_drawn_order = known.orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id")
-    clean, toxic = (in_drawn_order.where(F.col("toxic") == label).limit(max_per_label).collect() for label in (0, 1))
+    known = materialize(_clean(labels).join(documents.select(doc_id()), "doc_id", "left_semi"))
+    by_label = (known.where(F.col("toxic") == label) for label in (0, 1))
+    clean, toxic = (seeded_sample(own, max_per_label, training.seed, "doc_id").collect() for own in by_label)
     drawn = [(*row, turn) for rows in (clean, toxic) for turn, row in enumerate(rows)]
     drawn = literal_rows(documents.sparkSession, drawn, "doc_id bigint, toxic int, turn int")
 

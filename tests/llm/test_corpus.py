@@ -12,6 +12,11 @@ def test_applying_decisions_shuffles_each_side_once(documents, as_if_large):
     assert physical_plan(applied).count("Exchange") == 2
 
 
+def test_a_sample_is_the_start_of_one_drawn_order_of_all_rows(spark):
+    whole = corpus.seeded_sample(spark.range(0, 5000, 1, 1), 9000, 3, "id").collect()
+    assert len(whole) == 5000 and corpus.seeded_sample(spark.range(0, 5000, 1, 7), 40, 3, "id").collect() == whole[:40]
+
+
 def test_a_batch_size_that_the_session_chose_is_kept(spark):
     setting, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
     corpus.limit_text_batches(session)
