@@ -110,8 +110,9 @@ def word_buckets(texts: Sequence[bytes], buckets: int) -> list[np.ndarray]:
 def train(texts: Sequence[bytes], labels: Sequence[int], settings: Training) -> TextCnn:
     """Fit by gradient descent on the log loss, one text per step. The same input gives the same model.
 
-    A text's own counts are left out of the log odds while it is trained on. Otherwise the filters would
-    learn to trust words that were seen just once.
+    Each distinct word of a text casts one vote, so a stem gains from every form that it is seen in, and
+    nothing gains from mere repetition. A text's own votes are left out of the log odds while it is trained
+    on. Otherwise the filters would learn to trust words that were seen just once.
     """
     random, buckets = np.random.default_rng(settings.seed), 1 << settings.hash_bits
 
@@ -120,14 +121,14 @@ def train(texts: Sequence[bytes], labels: Sequence[int], settings: Training) ->
         for some in batched(order, 64):
             yield from zip(word_buckets([texts[index] for index in some], buckets), (labels[index] for index in some))
 
-    counts = np.zeros((2, _HASHES * buckets), np.min_scalar_type(len(texts)))
+    counts = np.zeros((2, _HASHES * buckets), np.float32)
     for example, label in examples(range(len(texts))):
-        counts[label][example] += 1
-    totals = counts.sum(axis=1) + 1
+        counts[label][example] += _votes(example)
+    totals = counts.sum(axis=1, dtype=float) + 1
     imagined = (settings.smoothing * totals / totals.sum()).astype(np.float32)
 
     def log_odds(at: np.ndarray | slice, own_label: int | None = None) -> np.ndarray:
-        seen = (counts[label][at].astype(np.float32) - (label == own_label) for label in (0, 1))
+        seen = (counts[label][at] - (_votes(at) if label == own_label else 0) for label in (0, 1))
         against, in_favour = (np.log1p(count / prior) for count, prior in zip(seen, imagined))
         return in_favour - against
 
@@ -169,6 +170,13 @@ def gradients(model: TextCnn, vectors: np.ndarray, label: int) -> tuple:
     return by_kernel, by_peak.sum(axis=1), error * _pooled(peaks), error, by_vector
 
 
+def _votes(buckets: np.ndarray) -> np.ndarray:
+    """For each entry of one text's buckets, how many of the text's distinct words fall into that bucket."""
+    once_per_word = np.unique_counts(buckets.astype(np.int64) << 32 | buckets[0]).values >> 32
+    used, words = np.unique_counts(once_per_word)
+    return words.astype(np.float32)[used.searchsorted(buckets)]
+
+
 def _pooled(peaks: np.ndarray) -> np.ndarray:
     return np.array([peaks.max(axis=1), peaks.sum(axis=1) / peaks.shape[1]])
 

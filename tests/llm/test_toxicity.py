@@ -58,6 +58,22 @@ def test_wider_filters_learn_word_order():
     assert np.mean(np.round(learned.score(texts[500:])) == labels[500:]) > 0.95
 
 
+def test_a_stem_counts_once_for_each_distinct_word_of_a_text():
+    def odds_of_a_new_form(rude: bytes) -> float:
+        learned = text_cnn.train([rude, prose(random.Random(4), 40).encode()], [1, 0], SMALL)
+        return learned.log_odds.take(text_cnn.word_buckets([b"grobnikful"], 1 << SMALL.hash_bits)[0]).max()
+
+    once, repeated, inflected = b"grobniks aa bb", b"grobniks grobniks aa bb", b"grobniks grobniked grobniky"
+    assert 0 < odds_of_a_new_form(once) == odds_of_a_new_form(repeated) < odds_of_a_new_form(inflected) - 0.5
+
+
+def test_colliding_words_and_empty_texts_still_give_probabilities():
+    draw, labels = random.Random(5), [0, 1] * 10
+    texts = [b"", b"", *(with_insults(draw, 60, label).encode() for label in labels[2:])]
+    learned = text_cnn.train(texts, labels, Training(hash_bits=8, embedding_rows=64))
+    assert all(0 <= score <= 1 for score in learned.score(texts))
+
+
 def test_odd_documents_are_scored_by_their_text_alone(spark, documents, rows, model, as_if_large):
     rude = documents.withColumn("text", F.when(F.col("source") == "code", "you zarfle").otherwise(F.col("text")))
     screened = toxicity.screen(rude, labels_of(spark, [(None, 1), (rows[0].doc_id, None), (rows[1].doc_id, 0)]), model)
