@@ -69,8 +69,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder as Parquet and read again."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a trainer reads: one row for each sequence that `run` lays out, with its token ids."""
+    return plans.token_sequences(_apply(STAGES[:-1], spark, sf_dir))
+
+
+def _apply(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = plans.read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
@@ -78,9 +87,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Screen, deduplicate, mix and pack a corpus.")
     parser.add_argument("data_dir", help="the folder of the tables documents and labels")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("--sequences", action="store_true", help="write the token sequences, not each piece's place")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.output)
+    job = training_sequences if options.sequences else run
+    job(build_session(), options.data_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -15,7 +15,7 @@ from tallyward.llm.exact_dedup import find_copies
 from tallyward.llm.line_dedup import LineIndex, LineRule
 from tallyward.llm.mixing import plan_mix, repeating_weights
 from tallyward.llm.neighbours import Search, nearest_neighbours
-from tallyward.llm.packing import pack_pieces
+from tallyward.llm.packing import assemble_sequences, pack_pieces
 from tallyward.llm.sharding import fill_table, write_shards
 from tallyward.llm.simhash import find_near_copies
 from tallyward.llm.substring_dedup import remove_repeats
@@ -47,11 +47,20 @@ def _held_out() -> Column:
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place and checksum of every piece. The tokenizer's folder defaults to `$TOKENIZER_DIR`."""
-    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = token_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, end_id=0)
+    pieces = _pieces(documents, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def token_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that `pack_documents` lays out, with their token ids and document boundaries."""
+    return assemble_sequences(pack_pieces(_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS))
+
+
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, end_id=0)
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
     return pack_documents(read_corpus(spark, data_dir), tokenizer_dir)

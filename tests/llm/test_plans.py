@@ -1,5 +1,6 @@
 """The ready-made jobs against their SQL, and the pipeline."""
 
+import zlib
 from collections import Counter
 
 import pytest
@@ -39,6 +40,17 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_root, monkeypa
     assert rows_of(packed.where("piece = 0"), "doc_id") == [(doc_id,) for doc_id, _ in mixed]
 
 
+def test_the_training_sequences_hold_the_pieces_where_the_pipeline_places_them(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    pieces = [
+        (sequence_id, start, doc_id, zlib.crc32(ids[4 * start : end and 4 * end]))
+        for sequence_id, ids, doc_ids, offsets in rows_of(corpus_pipeline.training_sequences(spark, data_dir))
+        for doc_id, start, end in zip(doc_ids, offsets, [*offsets[1:], None])
+    ]
+    placed = rows_of(corpus_pipeline.run(spark, data_dir), "sequence_id", "offset", "doc_id", "ids_crc32")
+    assert placed and sorted(pieces) == placed
+
+
 @pytest.mark.parametrize("table", ["documents", "no_documents"])
 def test_the_stages_take_odd_and_empty_tables(spark, request, tmp_path, table):
     literal_rows(spark, [(None, None)], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
