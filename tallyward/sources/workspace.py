@@ -25,14 +25,14 @@ def new_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/tallyward/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, into a table in the shared folder, and continue from there.
 
     This cuts the lineage and survives lost executors. Later steps read only the columns they need,
     and Spark picks their joins by the size of its files rather than by an estimate.
     """
     path = new_dir(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
