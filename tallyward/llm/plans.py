@@ -4,12 +4,15 @@ Texts and token ids are reported as digests, which is enough to audit or compare
 `<PLAN>_SQL` states a plan's result in DuckDB's SQL, and the tests compare the two.
 """
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.llm import alignment
+from tallyward.llm.clustering import cluster_vectors
 from tallyward.llm.corpus import utf8
 from tallyward.llm.exact_dedup import find_copies
 from tallyward.llm.line_dedup import LineIndex, LineRule
@@ -154,3 +157,37 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = plan_mix(read_corpus(spark, data_dir), **MIX)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mix.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def centroid_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the vectors of 64 dimensions into eight clusters, in ten rounds."""
+    found = cluster_vectors(read_corpus(spark, data_dir, "embeddings"), dimensions=64, clusters=8, rounds=10, seed=3)
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(found.clusters.agg(F.try_sum("inertia")).first()[0]).cast("bigint").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    described = found.assignments.join(F.broadcast(clusters), "cluster")
+    return described.select(*found.assignments.columns, *clusters.columns[1:])
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and tell how usual its links are in the corpus."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    aligned = alignment.align_tokens(
+        read_corpus(spark, data_dir),
+        alignment.ByteLevelTokenizer.from_file(folder / "byte_bpe_50k.json"),
+        alignment.PieceTokenizer.from_file(folder / "piece_bpe_32k.model"),
+    )
+    digest = alignment.groups_as_text(lambda text: text and hashlib.sha256(text.encode()).hexdigest())
+    return alignment.with_link_support(aligned, alignment.count_links(aligned)).select(
+        "doc_id",
+        alignment.entries("a_ids").alias("n_a"),
+        alignment.entries("b_ids").alias("n_b"),
+        alignment.entries("a_sizes").alias("n_groups"),
+        alignment.entries("a_sizes").alias("n_links"),
+        "n_best",
+        "count_sum",
+        digest.alias("groups_sha256"),
+    )

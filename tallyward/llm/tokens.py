@@ -51,6 +51,14 @@ def token_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int
     return documents.select(doc_id(), utf8().alias("text")).mapInArrow(cut, PIECES)
 
 
+def plain_text_encoder(definition: str) -> Encoder:
+    """An encoder for the tokenizer with this JSON definition, to which special tokens' strings are ordinary text."""
+    encoder = _encoder_by_word if _never_joins_words(json.loads(definition)) else _encoder_by_text
+    tokenizer = _load(definition)
+    tokenizer.encode_special_tokens = True
+    return encoder(tokenizer)
+
+
 def _cut(tokens: np.ndarray, end_id: int, capacity: int) -> Iterator[tuple[int, int, int, bytes]]:
     ids = np.append(tokens, TOKEN.type(end_id))
     ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
