@@ -12,8 +12,9 @@ from tallyward.movement.export import export_folder, record_schema
 from tallyward.movement.feeds import Feed
 from tallyward.operators.joins import lookup
 from tallyward.operators.ranking import first_per_key
+from tallyward.sources.keyed import KeyedTable
 from tallyward.sources.staged import json_records, rejected_lines
-from tallyward.sources.stored import Landing, PartitionedTable, bucket_of
+from tallyward.sources.stored import Landing, PartitionedTable
 from tallyward.sources.tables import literal_rows
 from tallyward.sources.workspace import materialize
 
@@ -31,7 +32,7 @@ _COPY_ORDER = ("landed_at", "file_path", "line_no")
 _DETAILS = tuple(name for name in SESSION if name != "session_id")
 
 
-def ingest_sessions(lines: DataFrame, output_dir: str, buckets: int = 16) -> DataFrame:
+def ingest_sessions(lines: DataFrame, output_dir: str, sessions_per_part: int = 1_000_000) -> DataFrame:
     """Take in the files that were not taken in before, and return the session table.
 
     Their lines are parsed once, into a load of `received_lines`. That load is then merged into the
@@ -48,8 +49,7 @@ def ingest_sessions(lines: DataFrame, output_dir: str, buckets: int = 16) -> Dat
         return records.where(F.isnull("fault")).select(*SESSION, *_COPY_ORDER, *_one_copy(load), first_landed_at)
 
     columns = as_sessions(received.read(schema), 0).schema
-    bucket = bucket_of("session_id", buckets)
-    sessions = PartitionedTable(spark, f"{output_dir}/sessions", columns, ["session_id"], bucket)
+    sessions = KeyedTable(spark, f"{output_dir}/sessions", columns, "session_id", sessions_per_part)
     for load in received.loads_ahead_of(quarantine):
         records = received.read(schema, load)
         last_copy = F.max(F.struct(*_COPY_ORDER, *_DETAILS))
@@ -98,7 +98,9 @@ def _one_copy(load: int) -> tuple[Column, Column]:
     return F.lit(1).cast("bigint").alias("copies"), F.lit(load).alias("last_load")
 
 
-def _merge(arrived: DataFrame, table: PartitionedTable, load: int, key: str, record: Column, first_seen: str) -> None:
+def _merge(
+    arrived: DataFrame, table: PartitionedTable | KeyedTable, load: int, key: str, record: Column, first_seen: str
+) -> None:
     """Add a load's copies to the table. `record` is the aggregate that picks a key's other columns, as a struct."""
     stored = table.read(table.partitions_of(arrived)).withColumn("merged_load", F.col("last_load"))
     merged = arrived.unionByName(stored, allowMissingColumns=True).groupBy(key).agg(

@@ -53,7 +53,7 @@ def spread_over_grid(
     grids = materialize(left_counts.join(right_counts, list(key)).withColumns(sides).where("_row * _column > 1"))
 
     def place(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-        plain_columns = [name for name, data_type in rows.dtypes if "<" not in data_type]
+        plain_columns = [name for name, kind in rows.dtypes if "array<" not in kind and "map<" not in kind]
         own_size, other_size = (F.coalesce(axis, F.lit(1)) for axis in (own_axis, other_axis))
         placed = lookup(rows, grids, key).withColumn(own_axis, F.pmod(F.xxhash64(*plain_columns), own_size))
         return placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), other_size - 1)))

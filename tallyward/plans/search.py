@@ -6,6 +6,8 @@ reads the documents. Without it, the plan first builds an index of its own.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +19,17 @@ from tallyward.operators.inference import BatchModel, apply_model
 from tallyward.plans.defaults import TODAY, destination
 from tallyward.plans.sql_parts import DOCUMENTS, exact_ratio, sorted_list, terms_of
 from tallyward.search import access, classifier, documents, filters, semantic
+from tallyward.search.block_max import BlockMaxBm25
 from tallyward.search.documents import CORPUS_ATTRIBUTES
 from tallyward.search.index import SearchIndex
 from tallyward.search.keywords import Bm25
+from tallyward.search.term_index import TermIndex
 from tallyward.sources.stored import write_table
 from tallyward.sources.tables import read_table, read_tables
 from tallyward.sources.workspace import materialize, new_dir
 
 FILTER_ATTRIBUTES = ("doc_type", "data_region", "authorized_ids")
+REFRESH_DATES = (date(2026, 5, 22), date(2026, 6, 1), date(2026, 6, 11))
 
 _REQUESTS = "(SELECT * FROM agent_requests WHERE tool_name = 'SEARCH')"
 _RANK = "row_number() OVER (PARTITION BY request_id ORDER BY round(score, 6) DESC, doc_id)::INT"
@@ -220,6 +225,41 @@ SEARCH_BY_BOUNDARY_SQL = f"""
     WHERE coalesce(role_name, '') NOT IN ('AMER_ANALYST', 'EMEA_ANALYST', 'APAC_ANALYST')"""
 
 
+def search_refresh_and_answer(
+    spark: SparkSession, data_dir: str, cuts: Sequence[date] = REFRESH_DATES, index_dir: str | None = None
+) -> DataFrame:
+    """Refresh the regional term indexes from each period's revisions, and answer that period's searches from them.
+
+    The `cuts` divide all time into the periods. An index that is at `index_dir` already is continued.
+    """
+    index, answers = TermIndex(index_dir or new_dir(spark, "index")), []
+    revisions, requests = read_table(spark, data_dir, "doc_revisions"), _requests(spark, data_dir)
+    for number, period in enumerate(pairwise([None, *cuts, None]), 1):
+        index.refresh(_during(revisions, "updated_at", *period))
+        asked = _during(requests, "start_time", *period)
+        found = access.search_own_boundary(index.open(spark), asked, ranking=BlockMaxBm25())
+        answers.append(found.withColumns({"refresh_no": F.lit(number), "data_region": F.col("boundary")}))
+    return reduce(DataFrame.unionByName, answers).select(
+        "request_id", "result_rank", "refresh_no", "refused", "data_region", "doc_id", "revision_id", "score"
+    )
+
+
+def _during(rows: DataFrame, time: str, start: date | None, end: date | None) -> DataFrame:
+    later = rows.where(F.col(time) >= moment(start)) if start else rows
+    return later.where(F.col(time) < moment(end)) if end else later
+
+
+# Each period is a rebuild from the revisions so far, which take the place of the table of that name.
+SEARCH_REFRESH_AND_ANSWER_SQL = " UNION ALL ".join(
+    f"""(
+    WITH doc_revisions AS (FROM main.doc_revisions WHERE updated_at < '{end}'),
+    agent_requests AS (FROM main.agent_requests WHERE start_time >= '{start}' AND start_time < '{end}')
+    SELECT request_id, result_rank, {number} AS refresh_no, refused, found.data_region, doc_id, revision_id, score
+    FROM ({SEARCH_BY_BOUNDARY_SQL}) found LEFT JOIN {DOCUMENTS} USING (doc_id))"""
+    for number, (start, end) in enumerate(pairwise(["-infinity", *REFRESH_DATES, "infinity"]), 1)
+)
+
+
 def search_filtered(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Search under the nested attribute filter that each request brings; invalid filters are refused."""
     index = _index(spark, data_dir, index_dir, *FILTER_ATTRIBUTES)

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.joins import lookup
 from tallyward.operators.ranking import first_per_key
-from tallyward.sources.stored import PartitionedTable, bucket_of
+from tallyward.sources.keyed import KeyedTable
 from tallyward.sources.tables import SCHEMAS
 
 CORPUS_ATTRIBUTES = ("doc_type", "client_name", "campaign_name", "channel_name")
 
-# A merge rewrites the buckets of the changed documents, so a large store should be given many more.
-BUCKETS = 16
+DOCUMENTS_PER_PART = 32_768
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
@@ -33,12 +32,12 @@ def newer_than_stored(revisions: DataFrame, table: DataFrame) -> DataFrame:
 class DocumentStore:
     """The stored document table. Deletions stay in it as markers, so a late older revision cannot undo them."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
-        self._table = PartitionedTable(spark, path, SCHEMAS["doc_revisions"], ["doc_id"], bucket_of("doc_id", buckets))
+    def __init__(self, spark: SparkSession, path: str, documents_per_part: int = DOCUMENTS_PER_PART):
+        self._table = KeyedTable(spark, path, SCHEMAS["doc_revisions"], "doc_id", documents_per_part)
 
     def merge(self, revisions: DataFrame) -> None:
         """Insert, replace and delete."""
-        self._table.upsert(newer_than_stored(revisions, self._table.read()))
+        self._table.upsert(newer_than_stored(revisions, self._table.read(self._table.partitions_of(revisions))))
 
     def documents(self) -> DataFrame:
         return self._table.read().where(~F.col("is_deleted"))

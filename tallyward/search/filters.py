@@ -11,6 +11,7 @@ import json
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -35,13 +36,23 @@ _PIECE = re.compile(
 
 
 class _Reading(NamedTuple):
-    """A filter's conditions, written `attribute=text`, and whether given ones satisfy it."""
+    """A filter's conditions, written `attribute=text`. Its `steps` list each link, with its size, after its parts."""
 
-    passes: bool
+    steps: tuple[str | tuple[str, int], ...]
     equalities: frozenset[str]
     entries: frozenset[str]
     needs_several_entries: bool
 
+    def passes(self, met: Collection[str]) -> bool:
+        results = []
+        for step in self.steps:
+            match step:
+                case (link, size):
+                    results[-size:] = [(all if link == "@and" else any)(results[-size:])]
+                case condition:
+                    results.append(condition in met)
+        return results[0]
+
 
 @dataclass(frozen=True)
 class FilterAttributes:
@@ -50,15 +61,15 @@ class FilterAttributes:
     single: Sequence[str] = ("doc_type", "data_region")
     lists: Sequence[str] = ("authorized_ids",)
 
-    def read(self, search_filter: str, met: Collection[str] = ()) -> _Reading | None:
-        """Evaluate a filter of any depth; None if anything in it is not allowed.
+    def read(self, search_filter: str) -> _Reading | None:
+        """Read a filter of any depth; None if anything in it is not allowed.
 
         A JSON library would recurse and so limit the depth; this keeps the open lists on a stack.
         """
         allowed, found = {"@eq": self.single, "@contains": self.lists}, {"@eq": set(), "@contains": set()}
-        # For each open list its link, and for each of its parts whether it passes and how many entries it needs.
-        stack: list[tuple[str, list[tuple[bool, int]]]] = [("", [])]
-        position, expects_filter = 0, True
+        # For each open list its link, and for each of its parts how many list entries that needs.
+        stack: list[tuple[str, list[int]]] = [("", [])]
+        steps, position, expects_filter = [], 0, True
         while piece := _PIECE.match(search_filter, position):
             try:
                 texts = piece.group("test", "name", "value", "link")
@@ -69,18 +80,19 @@ class FilterAttributes:
                 stack.append((link, []))
             elif expects_filter and name in allowed.get(test, ()):
                 found[test].add(f"{name}={value}")
-                stack[-1][1].append((f"{name}={value}" in met, int(test == "@contains")))
+                steps.append(f"{name}={value}")
+                stack[-1][1].append(int(test == "@contains"))
             elif expects_filter or len(stack) == 1 or not (piece["end"] or piece["comma"]):
                 return None
             elif piece["end"]:
-                closed, parts = stack.pop()
-                passes, entries = zip(*parts)
-                stack[-1][1].append((all(passes), sum(entries)) if closed == "@and" else (any(passes), max(entries)))
+                closed, entries = stack.pop()
+                steps.append((closed, len(entries)))
+                stack[-1][1].append(sum(entries) if closed == "@and" else max(entries))
             position, expects_filter = piece.end(), bool(link or piece["comma"])
         if expects_filter or len(stack) > 1 or position < len(search_filter):
             return None
-        [(passes, entries)] = stack[0][1]
-        return _Reading(passes, frozenset(found["@eq"]), frozenset(found["@contains"]), entries > 1)
+        [entries] = stack[0][1]
+        return _Reading(tuple(steps), frozenset(found["@eq"]), frozenset(found["@contains"]), entries > 1)
 
 
 def search_filtered(
@@ -97,12 +109,15 @@ def search_filtered(
 
     @F.pandas_udf("boolean")
     def passes(texts: pd.Series, scopes: pd.Series) -> pd.Series:
-        return pd.Series([attributes.read(text, json.loads(scope)).passes for text, scope in zip(texts, scopes)])
+        read = cache(attributes.read)
+        return pd.Series([read(text).passes(json.loads(scope)) for text, scope in zip(texts, scopes)])
 
     wanted = filters.select("search_filter", F.explode(F.concat("equalities", "entry_groups")).alias("reached_by"))
     offered = classes.select("scope", F.explode("reached_by").alias("reached_by")).distinct()
     candidates = salted_join(wanted, offered, ["reached_by"]).select("search_filter", "scope").distinct()
-    passing = materialize(candidates.where(passes("search_filter", "scope")))
+    # A filter's classes stand together, so that it is read once per batch and not once per class.
+    tested = candidates.sortWithinPartitions("search_filter").withColumn("passes", passes("search_filter", "scope"))
+    passing = materialize(tested).where("passes").drop("passes")
 
     searches = lookup(requests, passing, ["search_filter"], "inner")
     members = index.documents.join(classes.select("scope", "doc_id").distinct(), "doc_id")

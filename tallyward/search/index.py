@@ -3,6 +3,8 @@
 The index is divided by document rather than by term. A table of searches touches most terms anyway,
 no common term makes a hot partition, and a changed document replaces exactly one row. A second
 table holds the statistics that ranking needs, so a search counts nothing again.
+
+For documents that keep changing, and for a few searches at a time, see `term_index`.
 """
 
 from collections.abc import Sequence
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.text import term_counts
 from tallyward.operators.joins import lookup
-from tallyward.sources.stored import replace_folder
+from tallyward.sources.stored import current_path, replace_folder
 from tallyward.sources.workspace import new_dir
 
 # The one boundary of an index that is not divided.
@@ -71,6 +73,7 @@ class SearchIndex:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SearchIndex":
+        path = current_path(spark, path)
         return cls(_read(spark, f"{path}/documents"), _read(spark, f"{path}/statistics"))
 
     def postings(self, *attributes: str) -> DataFrame:

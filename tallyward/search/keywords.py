@@ -4,26 +4,32 @@ A search runs in a *scope*: a boundary of the index, or any set of documents suc
 account may read. Questions meet documents within their scope, so access rules apply before the limit
 and forbidden documents are never scored. A question is scored once per scope however often it was asked.
 
-Questions are joined to the postings of their terms, pruned as in MaxScore (Turtle and Flood, 1995): a
-question's strongest term sets a score that its results must reach, and a posting that cannot lift a
-document that far is never joined. A rare word thus spares the long lists of the common ones, while a
-question of only common words still meets a good part of them.
+A question with a common word matches much of its scope, so a join on terms would make a row for nearly every
+question and document. Scopes are cut into tiles instead. A task adds up the postings of its tile in arrays
+and passes on only each question's best few: pairs of questions and documents never become rows.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import terms
-from tallyward.operators.joins import lookup, salted_join
+from tallyward.operators.joins import lookup
 from tallyward.operators.ranking import top_per_key
-from tallyward.operators.tiles import SCORE_PLACES
+from tallyward.operators.tiles import SCORE_PLACES, best_per_tile, best_places
 from tallyward.search.index import WHOLE_CORPUS, SearchIndex
 from tallyward.sources.workspace import materialize
 
-_QUESTION = ["scope", "probe_id"]
-_LIST = ["scope", "term"]
+QUESTION = ["scope", "probe_id"]
+
+# Questions and documents in a tile, and how many of their scores a task holds at a time.
+_TILE_SHAPE = (16384, 4096)
+_SCORES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -48,24 +54,72 @@ class Bm25:
         if members is None:
             members = index.documents.withColumn("scope", F.col("boundary"))
         scope = F.col("scope").cast(members.schema["scope"].dataType)
-        asked = searches.select("request_id", scope, F.sort_array(F.array_distinct(terms("question"))).alias("terms"))
-        asked = asked.withColumn("probe_id", F.unhex(F.md5(F.array_join("terms", " "))))
-        wanted = asked.select(*_QUESTION, F.explode("terms").alias("term")).distinct()
-
-        impacts = materialize(self._impacts(index, members, wanted))
-        scores = _completed(_candidates(wanted, impacts, limit), impacts)
-        results = lookup(asked, top_scores(scores, _QUESTION, limit), _QUESTION, "inner")
+        asked = with_terms(searches.withColumn("scope", scope))
+        boundaries = members.select("scope", "boundary").distinct()
+        wanted = lookup(wanted_terms(asked), boundaries, ["scope"], "inner")
+        questions = weighted_questions(lookup(wanted, index.statistics, ["boundary", "term"], "inner"))
+        return self.rank(asked, materialize(questions), members, "boundary", limit)
+
+    def rank(self, asked: DataFrame, questions: DataFrame, documents: DataFrame, part: str, limit: int) -> DataFrame:
+        """Each request's best among the `documents` that share its question's scope and `part`, within one boundary."""
+        place = F.struct("scope", part).alias("scope")
+        probes = questions.select(place, "probe_id", F.col("weighted_terms").alias("probe"))
+        item = F.struct("term_counts", "doc_length").alias("item")
+        items = documents.select(place, F.col("doc_id").alias("item_id"), item)
+        found = best_per_tile(probes, items, self._rank_tile, limit, _TILE_SHAPE)
+        scores = found.select("scope.scope", "probe_id", F.col("item_id").alias("doc_id"), "score")
+        results = lookup(asked, top_scores(scores, QUESTION, limit), QUESTION, "inner")
         return results.select("request_id", "result_rank", "scope", "doc_id", "score")
 
-    def _impacts(self, index: SearchIndex, members: DataFrame, wanted: DataFrame) -> DataFrame:
-        """`(scope, term, doc_id, impact)`: what each asked term adds to the score of each document that has it."""
-        postings = members.select("scope", "boundary", "doc_id", "doc_length", F.inline("term_counts"))
-        postings = lookup(postings, wanted.select(*_LIST).distinct(), _LIST, "left_semi")
-        count, holders = F.col("term_count"), F.col("doc_frequency")
-        rarity = F.log(1 + (F.col("corpus_size") - holders + 0.5) / (holders + 0.5))
-        damping = self.k1 * (1 - self.b + self.b * F.col("doc_length") / F.col("mean_length"))
-        impact = (rarity * (self.k1 + 1) * count / (count + damping)).alias("impact")
-        return lookup(postings, index.statistics, ["boundary", "term"]).select(*_LIST, "doc_id", impact)
+    def saturation[T: (Column, np.ndarray)](self, count: T, relative_length: T) -> T:
+        """What a term's occurrences in a document count for, before the term's rarity is applied."""
+        return (self.k1 + 1) * count / (count + self.k1 * (1 - self.b + self.b * relative_length))
+
+    def _rank_tile(self, questions: pa.Array, documents: pa.Array, limit: int) -> Iterator[tuple]:
+        asked, held = questions.flatten(), documents.field("term_counts")
+        vocabulary = asked.field("term").dictionary_encode()
+        term = pc.index_in(held.flatten().field("term"), vocabulary.dictionary).fill_null(-1).to_numpy()
+        postings = np.flatnonzero(term >= 0)
+        postings = postings[term[postings].argsort(kind="stable")]
+        lists = term[postings].searchsorted(np.arange(len(vocabulary.dictionary) + 1))
+        holder = held.value_parent_indices().to_numpy()[postings]
+        length = documents.field("doc_length").to_numpy()[holder] / asked[0]["mean_length"].as_py()
+        saturated = self.saturation(held.flatten().field("term_count").to_numpy()[postings], length)
+
+        asker, rarities = questions.value_parent_indices().to_numpy(), asked.field("rarity").to_numpy()
+        starts, sizes = lists[vocabulary.indices], np.diff(lists)[vocabulary.indices]
+        width, step = len(documents), max(_SCORES_AT_ONCE // len(documents), 1)
+        for first in range(0, len(questions), step):
+            some, height = slice(*asker.searchsorted([first, first + step])), min(step, len(questions) - first)
+            size = sizes[some]
+            read = np.arange(size.sum()) + np.repeat(starts[some] - np.cumsum(size) + size, size)
+            cells = np.repeat((asker[some] - first) * width, size) + holder[read]
+            scores = np.bincount(cells, np.repeat(rarities[some], size) * saturated[read], height * width)
+            scores = scores.reshape(height, width)
+            places = best_places(np.where(scores > 0, scores, -1.0), np.arange(width), width, limit)
+            best = np.take_along_axis(scores, places, axis=1)
+            yield first + np.nonzero(best)[0], places[best > 0], best[best > 0]
+
+
+def with_terms(searches: DataFrame) -> DataFrame:
+    """`(request_id, scope, terms, probe_id)`. Questions of the same terms have the same `probe_id`."""
+    asked = searches.select("request_id", "scope", F.sort_array(F.array_distinct(terms("question"))).alias("terms"))
+    return asked.withColumn("probe_id", F.unhex(F.md5(F.array_join("terms", " "))))
+
+
+def wanted_terms(asked: DataFrame) -> DataFrame:
+    return asked.select(*QUESTION, F.explode("terms").alias("term")).distinct()
+
+
+def rarity() -> Column:
+    """A term's inverse document frequency, from the columns of the index's statistics."""
+    return F.log(1 + (F.col("corpus_size") - F.col("doc_frequency") + 0.5) / (F.col("doc_frequency") + 0.5))
+
+
+def weighted_questions(wanted: DataFrame) -> DataFrame:
+    """One row per question and boundary with its `weighted_terms`, from its terms' rows of statistics."""
+    weighted = F.sort_array(F.collect_list(F.struct("term", rarity().alias("rarity"), "mean_length")))
+    return wanted.groupBy(*QUESTION, "boundary").agg(weighted.alias("weighted_terms"))
 
 
 def top_scores(scores: DataFrame, key: list[str], limit: int) -> DataFrame:

@@ -1,8 +1,9 @@
 """Output tables as plain folders, which give any reader just the current rows.
 
-Spark writes new files under `_staging`, beside the table, and they are renamed into place once they are
-complete. So a job that stops leaves the table as it was, and may read the table that it rewrites.
-What they replace is kept under `_replaced`, as nothing is ever deleted. One job writes to a table at a time.
+Spark writes new files under `_staging`, beside the table, so a job may read the table that it rewrites. One
+rename marks them as ready, and from then on they count: readers here take them from where they are, and the
+next writer finishes the renames of one that stopped. A stop thus leaves the old rows or the new ones.
+What is replaced is kept under `_replaced`, as nothing is ever deleted. One job writes to a table at a time.
 """
 
 import json
@@ -26,7 +27,7 @@ def write_table(
 ) -> DataFrame:
     """Replace the table at `path` and return its rows as written."""
     table = _TableFolder(rows.sparkSession, path, file_format)
-    table.put_in_place(table.stage(rows, partition_by))
+    table.commit(table.stage(rows, partition_by))
     return table.scan(rows.schema).select(*rows.columns)
 
 
@@ -35,7 +36,13 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     folder = _TableFolder(spark, path)
     staged = folder.new_staging_name()
     write(f"{folder.parent.path}/{staged}")
-    folder.put_in_place(staged)
+    folder.commit(staged)
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """Where the last complete content of a replaced folder lies: at `path`, unless its writer stopped midway."""
+    folder = _TableFolder(spark, path)
+    return f"{folder.parent.path}/{folder.current()}"
 
 
 def write_tables(output_dir: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -74,16 +81,14 @@ class PartitionedTable:
         *self._columns, self._partition_name = self._schema.names
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        self._move_ready_partitions()
-        rows = self._folder.scan(self._schema)
-        chosen = rows if partitions is None else rows.where(F.col(self._partition_name).isin(list(partitions)))
-        return chosen.select(*self._columns)
+        return self._folder.scan_partitions(self._schema, partitions).select(*self._columns)
 
     def partitions_of(self, rows: DataFrame) -> list:
         return [value for (value,) in rows.select(self._partition).distinct().collect()]
 
     def insert(self, rows: DataFrame) -> None:
         """Add one row for each key that the table does not hold yet."""
+        self._folder.finish_renames()
         held = self.read(self.partitions_of(rows)).select(*self._key)
         missing = self._located(rows.dropDuplicates(self._key).join(held, self._key, "left_anti"))
         by_folder = missing.hint("rebalance", self._partition_name)
@@ -97,30 +102,14 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable | None = None) -> None:
         """Make the rows the whole content of these partitions, or of the table."""
-        self._move_ready_partitions()
         staged = self._folder.stage(self._located(rows), [self._partition_name])
-        if partitions is None:
-            self._folder.put_in_place(staged)
-            return
-        for value in partitions:
+        for value in partitions or ():
             self._folder.parent.create(f"{staged}/{self._partition_name}={value}")
-        self._folder.parent.move(staged, self._ready)
-        self._move_ready_partitions()
-
-    @property
-    def _ready(self) -> str:
-        return f"_staging/{self._folder.name}/ready"
+        self._folder.commit(staged, whole=partitions is None)
 
     def _located(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._columns, self._partition)
 
-    def _move_ready_partitions(self) -> None:
-        """Also finishes the renames of a job that stopped among them."""
-        if self._folder.parent.find(self._ready):
-            for name in self._folder.parent.names(f"{self._ready}/*=*"):
-                self._folder.put_in_place(f"{self._ready}/{name}", name)
-            self._folder.set_aside(self._ready)
-
 
 class Landing:
     """A table that only grows. Each load appears whole, as the folder `load=<n>`, together with its checkpoint."""
@@ -160,11 +149,22 @@ class _TableFolder:
         parent, separator, self.name = self.path.rpartition("/")
         self.parent = Folder(spark, parent if separator else ".")
         self._spark, self._options = spark, {"format": file_format, **options}
+        self._ready_table, self._ready_partitions = (f"_staging/{self.name}/{name}" for name in ("whole", "ready"))
+
+    def current(self) -> str:
+        return self._ready_table if self.parent.find(self._ready_table) else self.name
 
     def scan(self, schema: StructType, folder: str | None = None) -> DataFrame:
-        if not self.parent.find(folder := folder or self.name):
-            return literal_rows(self._spark, [], schema)
-        return self._spark.read.load(f"{self.parent.path}/{folder}", schema=schema, **self._options)
+        return self._load(self.parent.find(folder or self.current()), schema)
+
+    def scan_partitions(self, schema: StructType, values: Iterable | None) -> DataFrame:
+        """Lists the files of these partitions only. The schema's last column names the folders."""
+        if values is None and not self.parent.find(self._ready_partitions):
+            return self.scan(schema)
+        pattern = f"{schema.names[-1]}={{{'*' if values is None else ','.join(map(str, values))}}}"
+        found = [self.parent.find(f"{place}/{pattern}") for place in (self.current(), self._ready_partitions)]
+        newest = {path.rpartition("/")[2]: path for paths in found for path in paths}
+        return self._load(list(newest.values()), schema[:-1])
 
     def new_staging_name(self) -> str:
         return f"_staging/{self.name}/{uuid.uuid4().hex}"
@@ -175,6 +175,23 @@ class _TableFolder:
         writer.save(f"{self.parent.path}/{staged}", **self._options)
         return staged
 
+    def commit(self, staged: str, whole: bool = True) -> None:
+        """Make a staged folder the table, or, unless it is `whole`, make its partitions the table's."""
+        self.finish_renames()
+        if self.parent.find(self.name):
+            self.parent.move(staged, self._ready_table if whole else self._ready_partitions)
+            self.finish_renames()
+        else:
+            self.put_in_place(staged)
+
+    def finish_renames(self) -> None:
+        if self.parent.find(self._ready_table):
+            self.put_in_place(self._ready_table)
+        if self.parent.find(self._ready_partitions):
+            for name in self.parent.names(f"{self._ready_partitions}/*=*"):
+                self.put_in_place(f"{self._ready_partitions}/{name}", name)
+            self.set_aside(self._ready_partitions)
+
     def put_in_place(self, staged: str, subfolder: str | None = None) -> None:
         target = f"{self.name}/{subfolder}" if subfolder else self.name
         if self.parent.find(target):
@@ -183,3 +200,8 @@ class _TableFolder:
 
     def set_aside(self, folder: str) -> None:
         self.parent.move(folder, f"_replaced/{self.name}/{uuid.uuid4().hex}")
+
+    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return literal_rows(self._spark, [], schema)
+        return self._spark.read.load(paths, schema=schema, **self._options)

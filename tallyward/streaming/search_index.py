@@ -4,46 +4,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.search.access import REGION_BY_ROLE
-from tallyward.search.documents import BUCKETS, newer_than_stored
-from tallyward.search.index import SearchIndex, index_entries
-from tallyward.sources.stored import PartitionedTable, bucket_of
-from tallyward.sources.tables import empty_table
+from tallyward.search.term_index import IndexVersion, TermIndex
 from tallyward.streaming import runner
 
 
 @dataclass(frozen=True)
 class IndexRefresh:
-    """Stores one index entry per document, and indexes only the documents that changed.
-
-    An edit, a move, a deletion and a new access list are thus all the same step. A document that
-    belongs in no index keeps an entry without terms, which stops an older revision from bringing it back.
-    """
+    """Each batch is one refresh of the term index in `<output_dir>/index`, which can be searched meanwhile."""
 
     output_dir: str
     regions: Sequence[str] = tuple(REGION_BY_ROLE.values())
-    buckets: int = BUCKETS
 
     def start(self, revisions: DataFrame, every: str | None = None) -> StreamingQuery:
-        def apply_changes(batch: DataFrame) -> None:
-            table = self._table(batch.sparkSession)
-            table.upsert(self._entries(newer_than_stored(batch, table.read())))
-
-        return runner.start(revisions, apply_changes, self.output_dir, every)
-
-    def read(self, spark: SparkSession) -> SearchIndex:
-        return SearchIndex.of(self._table(spark).read().where(F.isnotnull("boundary")))
+        return runner.start(revisions, self._index().refresh, self.output_dir, every)
 
-    def _entries(self, revisions: DataFrame) -> DataFrame:
-        is_indexed = ~F.col("is_deleted") & F.col("data_region").isin(list(self.regions))
-        blanked = {name: F.when(is_indexed, F.col(name)) for name in ("data_region", "content_text")}
-        indexed = revisions.withColumns(blanked)
-        return index_entries(indexed, ["revision_id", "authorized_ids"], "data_region")
+    def read(self, spark: SparkSession) -> IndexVersion:
+        return self._index().open(spark)
 
-    def _table(self, spark: SparkSession) -> PartitionedTable:
-        schema = self._entries(empty_table(spark, "doc_revisions")).schema
-        bucket = bucket_of("doc_id", self.buckets)
-        return PartitionedTable(spark, f"{self.output_dir}/index", schema, ["doc_id"], bucket)
+    def _index(self) -> TermIndex:
+        return TermIndex(f"{self.output_dir}/index", self.regions)

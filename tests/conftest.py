@@ -1,5 +1,6 @@
 import os
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -55,6 +56,27 @@ def stop_before_rename(monkeypatch):
     return stopping
 
 
+@pytest.fixture
+def stop_after(monkeypatch):
+    """Make a job die once it has made so many renames."""
+    move = Folder.move
+
+    @contextmanager
+    def stopping(renames: int):
+        made = count()
+
+        def move_or_stop(folder: Folder, name: str, new_name: str) -> None:
+            if next(made) >= renames:
+                raise InterruptedError("stopped for the test")
+            move(folder, name, new_name)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Folder, "move", move_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def configure(spark):
     """Change Spark settings for one test."""

@@ -132,6 +132,20 @@ def test_firewall_rules_follow_the_published_ranges(spark, tmp_path, stop_before
     assert logged == [("ADD", letter) for letter in "cd"] + [("REMOVE", letter) for letter in "abcd"]
 
 
+@pytest.mark.parametrize("renames", [1, 2])
+def test_an_account_without_a_snapshot_keeps_its_rules_after_a_stop(spark, tmp_path, stop_after, renames):
+    def apply(account: str, letter: str) -> list[tuple]:
+        lines = staged(spark, "egress", {"ranges.json": [[{"ipv4_prefix": letter}]]}, account)
+        published = allowlists.newest(allowlists.egress_snapshots(lines), 2)
+        return rows_of(allowlists.apply_to_rules(published, str(tmp_path)))
+
+    apply("SIDE", "a")
+    with stop_after(renames):
+        apply("MAIN", "b")
+    assert apply("MAIN", "b") == [("MAIN", "b"), ("SIDE", "a")]
+    assert stored(spark, tmp_path / "rule_log", "rule_action", "ip_cidr_range") == [("ADD", "a"), ("ADD", "b")]
+
+
 def test_current_endpoints_and_unreadable_snapshots_are_stored(spark, odd_dir, tmp_path):
     history = network.endpoint_allowlist(spark, odd_dir, output_dir=str(tmp_path))
     current = spark.read.parquet(str(tmp_path / "current_endpoints"))

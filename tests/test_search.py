@@ -14,7 +14,7 @@ from tallyward.search import access, classifier, documents, filters, keywords, s
 from tallyward.search.index import SearchIndex
 from tallyward.search.keywords import Bm25
 from tallyward.sources.tables import literal_rows, read_table
-from tests.support import assert_matches_sql, assert_same_rows, input_rows, rows_of, stored, table
+from tests.support import assert_matches_sql, assert_same_rows, input_rows, physical_plan, rows_of, stored, table
 
 
 @pytest.fixture(scope="module")
@@ -101,8 +101,8 @@ def test_filtered_search_equals_brute_force_on_odd_rows(index, requests, odd_dir
 
 def test_filters_nest_to_any_depth():
     nested = '{"@and": [{"@or": [' * 10000 + '{"@eq": {"doc_type": "brief"}}' + "]}]}" * 10000
-    assert filters.FilterAttributes().read(nested, ["doc_type=brief"]).passes
-    assert not filters.FilterAttributes().read(nested, ["doc_type=Brief"]).passes
+    assert filters.FilterAttributes().read(nested).passes(["doc_type=brief"])
+    assert not filters.FilterAttributes().read(nested).passes(["doc_type=Brief"])
 
 
 @pytest.mark.parametrize(
@@ -151,11 +151,13 @@ def test_no_filter_widens_access(spark):
     assert rows_of(found, "request_id", "doc_id", "refusal") == expected + [(n, None, "BAD_FILTER") for n in (3, 4)]
 
 
-def test_a_common_word_is_not_joined_when_a_rare_one_decides(spark):
-    impacts = [("all", "the", doc, 0.1) for doc in range(1000)] + [("all", "rare", doc, 5.0) for doc in range(3)]
-    wanted = literal_rows(spark, [("all", 1, "the"), ("all", 1, "rare")], "scope string, probe_id int, term string")
-    impacts = literal_rows(spark, impacts, "scope string, term string, doc_id int, impact double")
-    assert [keywords._candidates(wanted, impacts, limit).count() for limit in (3, 4)] == [3, 1003]
+def test_small_tiles_give_the_same_ranking_and_are_cut_before_any_shuffle(index, requests, users, odd_dir, monkeypatch):
+    monkeypatch.setattr(keywords, "_TILE_SHAPE", (9, 7))
+    monkeypatch.setattr(keywords, "_SCORES_AT_ONCE", 20)
+    results = access.search_as_user(index, requests, users)
+    after_tiles = physical_plan(results).split("FlatMapCoGroupsInArrow")[0].rsplit("Exchange", 1)[1]
+    assert re.search(r"WindowGroupLimit.* 10, Partial", after_tiles)
+    assert_matches_sql(results, odd_dir, plans.SEARCH_AS_USER_SQL)
 
 
 def test_a_request_cannot_bring_its_own_account(index, requests, users, odd_dir):
@@ -188,7 +190,7 @@ def test_a_regional_index_holds_only_its_own_documents(spark, odd_dir, tmp_path)
 
 def test_the_store_is_the_same_for_any_order_of_loads(spark, odd_dir, corpus, tmp_path, stop_before_rename):
     revisions = read_table(spark, odd_dir, "doc_revisions")
-    store = documents.DocumentStore(spark, str(tmp_path / "store"))
+    store = documents.DocumentStore(spark, str(tmp_path / "store"), documents_per_part=16)
     newer, older = revisions.where("revision_id >= 70"), revisions.where("revision_id < 70")
     store.merge(newer)
     before = rows_of(store.documents(), "revision_id")

@@ -7,7 +7,8 @@ from tallyward.functions import json_values
 from tallyward.sources import staged as landing
 from tallyward.sources import workspace
 from tallyward.sources.files import Folder
-from tallyward.sources.stored import Landing, PartitionedTable, append_missing, write_table
+from tallyward.sources.keyed import KeyedTable
+from tallyward.sources.stored import Landing, PartitionedTable, append_missing, read_stored, write_table
 from tallyward.sources.tables import literal_rows
 from tests.support import rows_of, staged, stored
 
@@ -36,14 +37,42 @@ def test_a_change_rewrites_only_the_partitions_that_it_touches(spark, tmp_path,
 
 
 @pytest.mark.parametrize("renames", range(6))
-def test_a_change_that_stops_at_any_rename_is_made_wholly_or_not_at_all(pairs, by_length, monkeypatch, renames):
+def test_a_change_that_stops_at_any_rename_is_made_wholly_or_not_at_all(tmp_path, pairs, by_length, stop_after, renames):
     by_length.upsert(pairs(("a", 1), ("b", 1), ("cc", 1)))
-    move, allowed = Folder.move, iter(range(renames))
-    with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(Folder, "move", lambda *arguments: (next(allowed), move(*arguments)))
+    with stop_after(renames):
         by_length.upsert(pairs(("a", 2), ("cc", 2)))
-    value = 2 if renames else 1
+    value, files = 2 if renames else 1, set(tmp_path.rglob("*"))
     assert rows_of(by_length.read()) == [("a", value), ("b", 1), ("cc", value)]
+    assert rows_of(by_length.read([2, 3])) == [("cc", value)] and set(tmp_path.rglob("*")) == files
+    by_length.upsert(pairs(("b", 3)))
+    assert rows_of(by_length.read()) == [("a", value), ("b", 3), ("cc", value)]
+
+
+@pytest.mark.parametrize("renames", range(3))
+def test_a_replacement_that_stops_at_any_rename_leaves_the_old_or_new_rows(spark, tmp_path, pairs, stop_after, renames):
+    path = tmp_path / "table"
+    schema = write_table(pairs(("old", 1)), path).schema
+    with stop_after(renames):
+        write_table(pairs(("new", 1)), path)
+    write_table(read_stored(spark, path, schema).withColumn("value", F.col("value") + 1), path)
+    assert stored(spark, path) == [("new" if renames else "old", 2)]
+
+
+def test_a_hundred_scattered_keys_rewrite_a_small_share_of_a_keyed_table(spark, tmp_path):
+    def numbered(first: int, end: int, step: int, value: int):
+        return spark.range(first, end, step).select(F.expr("id * id * id AS key"), F.lit(value).alias("value"))
+
+    table = KeyedTable(spark, tmp_path / "table", "key bigint, value int", "key", rows_per_part=100)
+    table.upsert(numbered(0, 19_950, 1, value=0))
+    before = set(tmp_path.glob("table/*/*.parquet"))
+    load = numbered(0, 19_950, 2000, value=1).union(numbered(19_930, 20_020, 1, value=1))
+    assert load.count() == 100 and len(table.read(table.partitions_of(load)).inputFiles()) == 11
+    table.upsert(load)
+    after = set(tmp_path.glob("table/*/*.parquet"))
+    assert (len(before), len(before - after), len(after - before)) == (200, 11, 12)
+    sizes = spark.read.parquet(str(tmp_path / "table")).groupBy("part").agg(F.count("*").alias("size"))
+    assert rows_of(sizes, "size") == [(20,)] + [(100,)] * 200
+    assert rows_of(table.read().where("value = 1")) == rows_of(load)
 
 
 def test_missing_rows_are_appended_once(spark, tmp_path, pairs):

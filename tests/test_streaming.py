@@ -40,7 +40,7 @@ def failure(event_id: int, lag: timedelta = timedelta(0), at=NOW) -> dict:
     [
         (streams.stream_daily_metering, "daily_credits", streams.STREAM_DAILY_METERING_SQL),
         (streams.stream_brute_force, "outbox", streams.STREAM_BRUTE_FORCE_SQL),
-        (streams.stream_search_index_refresh, "index", streams.STREAM_SEARCH_INDEX_REFRESH_SQL),
+        (streams.stream_search_index_refresh, "segment=2", streams.STREAM_SEARCH_INDEX_REFRESH_SQL),
     ],
     ids=["metering", "brute_force", "index"],
 )
@@ -122,14 +122,15 @@ def test_index_follows_moves_deletions_and_new_readers(spark, tmp_path, land):
         usual = {"content_text": "plan", "data_region": "AMER", "authorized_ids": ["old"], "is_deleted": False}
         return usual | {"doc_id": doc_id, "revision_id": revision_id} | changes
 
-    job = IndexRefresh(str(tmp_path), buckets=1000)
+    job = IndexRefresh(str(tmp_path))
     land(job, "doc_revisions", revision(1, 1), revision(2, 5, is_deleted=True), revision(3, 3))
-    before = set(tmp_path.glob("index/*/*.parquet"))
+    before = set(tmp_path.glob("index/*/*/*/*.parquet"))
     moved = revision(1, 6, data_region="EMEA", authorized_ids=["new"])
     land(job, "doc_revisions", moved, revision(2, 2), revision(3, 3))
     index = job.read(spark)
     assert rows_of(index.postings(), "boundary", "doc_id") == [("AMER", 3), ("EMEA", 1)]
-    rewritten = map(str, set(tmp_path.glob("index/*/*.parquet")) - before)
+    rewritten = map(str, set(tmp_path.glob("index/*/entries/*/*.parquet")) - before)
+    assert all(file.exists() for file in before)
     assert rows_of(spark.read.parquet(*rewritten), "doc_id") == [(1,)]
 
     requests = table(spark, "agent_requests", [{"request_id": 1, "user_name": "ANA", "question": "plan"}])
