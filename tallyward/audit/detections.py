@@ -14,19 +14,32 @@ from tallyward.network.locations import with_location
 from tallyward.operators.joins import lookup
 from tallyward.operators.ordered import previous_value, trailing_sum
 
+FAILURES, FAILURE_WINDOW = 5, timedelta(minutes=10)
+PROBES = 10
+MAX_KMH, MIN_KM = 900, 500
+SPIKE_FACTOR, BASELINE_DAYS = 3, 7
+
 
 def login_failures(logins: DataFrame) -> DataFrame:
     return logins.where((F.col("is_success") == "NO") & F.isnotnull("user_name"))
 
 
-def brute_force(logins: DataFrame, failures: int = 5, window: timedelta = timedelta(minutes=10)) -> DataFrame:
+def brute_force(logins: DataFrame, failures: int = FAILURES, window: timedelta = FAILURE_WINDOW) -> DataFrame:
     """Each time at which a user's failed sign-ins in the trailing window number at least `failures`."""
-    failed = login_failures(logins).select("event_id", "user_name", F.col("event_timestamp").alias("detected_at"))
-    counts = trailing_sum(failed.distinct(), ["user_name"], "detected_at", F.lit(1), window, "event_count")
-    return counts.where(F.col("event_count") >= failures)
+    return bursts(failure_counts(logins), failures, window)
+
+
+def failure_counts(logins: DataFrame) -> DataFrame:
+    moments = login_failures(logins).groupBy("user_name", F.col("event_timestamp").alias("detected_at"))
+    return moments.agg(F.count_distinct("event_id").alias("event_count"))
+
 
+def bursts(counts: DataFrame, failures: int = FAILURES, window: timedelta = FAILURE_WINDOW) -> DataFrame:
+    totals = trailing_sum(counts, ["user_name"], "detected_at", "event_count", window, "event_count")
+    return totals.where(F.col("event_count") >= failures)
 
-def reconnaissance(queries: DataFrame, probes: int = 10, window: timedelta = timedelta(minutes=10)) -> DataFrame:
+
+def reconnaissance(queries: DataFrame, probes: int = PROBES, window: timedelta = timedelta(minutes=10)) -> DataFrame:
     """The end of each clock-aligned window in which a user queried the schema catalog `probes` times or more."""
     return (
         queries.where(F.isnotnull("user_name") & F.lower("query_text").contains("information_schema"))
@@ -46,11 +59,20 @@ def unapproved_exports(queries: DataFrame, approved_prefix: str = "SVC_") -> Dat
     )
 
 
-def impossible_travel(logins: DataFrame, locations: DataFrame, max_kmh: int = 900, min_km: int = 500) -> DataFrame:
+def impossible_travel(
+    logins: DataFrame, locations: DataFrame, max_kmh: int = MAX_KMH, min_km: int = MIN_KM
+) -> DataFrame:
     """Sign-ins too far from the user's previous one. Hops under `min_km` may be mere location error."""
+    return far_hops(located_logins(logins, locations), max_kmh, min_km)
+
+
+def located_logins(logins: DataFrame, locations: DataFrame) -> DataFrame:
     successes = logins.where((F.col("is_success") == "YES") & F.isnotnull("user_name"))
     located = with_location(successes, "client_ip", locations)
-    located = located.select("event_id", "user_name", "event_timestamp", "place").distinct()
+    return located.select("event_id", "user_name", "event_timestamp", "place").distinct()
+
+
+def far_hops(located: DataFrame, max_kmh: int = MAX_KMH, min_km: int = MIN_KM) -> DataFrame:
     login = F.struct("event_id", "event_timestamp", "place")
     hops = previous_value(located, ["user_name"], ["event_timestamp", "event_id"], login, "previous")
     gap = whole_steps(F.col("event_timestamp") - F.col("previous.event_timestamp"), MICROSECOND) / 1e6
@@ -64,15 +86,22 @@ def impossible_travel(logins: DataFrame, locations: DataFrame, max_kmh: int = 90
     ).where((F.col("distance_km") >= min_km) & (F.col("distance_km") * 3600 > F.col("gap_seconds") * max_kmh))
 
 
-def transfer_spikes(queries: DataFrame, factor: int = 3, baseline_days: int = 7) -> DataFrame:
+def transfer_spikes(queries: DataFrame, factor: int = SPIKE_FACTOR, baseline_days: int = BASELINE_DAYS) -> DataFrame:
     """Days on which a user sent over `factor` times the mean of their active days just before."""
-    days = (
+    return spikes_among(daily_transfers(queries), factor, baseline_days)
+
+
+def daily_transfers(queries: DataFrame) -> DataFrame:
+    return (
         queries.where(F.isnotnull("user_name") & (F.col("bytes_sent_over_the_network") > 0))
         .select("query_id", "user_name", F.to_date("start_time").alias("transfer_date"), "bytes_sent_over_the_network")
         .distinct()
         .groupBy("user_name", "transfer_date")
         .agg(F.sum("bytes_sent_over_the_network").alias("bytes_sent"))
     )
+
+
+def spikes_among(days: DataFrame, factor: int = SPIKE_FACTOR, baseline_days: int = BASELINE_DAYS) -> DataFrame:
     before = Window.partitionBy("user_name").orderBy(F.unix_date("transfer_date")).rangeBetween(-baseline_days, -1)
     sent = F.col("bytes_sent").cast("decimal(19,0)")
     return (

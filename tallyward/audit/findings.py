@@ -1,5 +1,6 @@
 """The findings table, into which all detections are merged, and the posture scanner's findings."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -8,15 +9,35 @@ from pyspark.sql import functions as F
 
 from tallyward.audit import detections, reports
 from tallyward.functions import json_values
-from tallyward.functions.columns import ColumnOrName, as_column
+from tallyward.functions.columns import ColumnOrName, as_column, choose
 from tallyward.functions.times import Period, epoch_micros, moment, within
 from tallyward.movement.push import Delivery, PushReport
+from tallyward.operators.joins import lookup
 from tallyward.sources.staged import json_records, last_record
-from tallyward.sources.stored import PartitionedTable
+from tallyward.sources.stored import Landing, PartitionedTable
+from tallyward.sources.tables import literal_rows
+from tallyward.sources.workspace import materialize
+
+# Each detection's severity, and what its `event_count` counts.
+DETECTIONS = {
+    "brute_force": ("HIGH", "Failed sign-ins"),
+    "reconnaissance": ("MEDIUM", "Queries on the schema catalog"),
+    "unapproved_export": ("HIGH", "Copies to an outside stage"),
+    "impossible_travel": ("HIGH", "Sign-ins too far from the one before"),
+    "transfer_spike": ("MEDIUM", "Days with far more data sent than usual"),
+    "unexpected_role": ("LOW", "Roles never used before"),
+    "sensitive_access": ("LOW", "Reads of personal data"),
+    "privilege_escalation": ("HIGH", "Powerful grants"),
+}
+
+# What a run judges as a whole: one detection for one user on one day.
+CASE = ["detection_name", "user_name", "day"]
 
 _STORED_FINDING = """
     detection_name string, user_name string, detected_at timestamp_ntz, event_count bigint, offers int,
-    pushed_at timestamp_ntz, finding_id string, severity string, details string"""
+    pushed_at timestamp_ntz, finding_id string, severity string, details string, first_run int, withdrawn_in int,
+    last_wave int"""
+_ATTEMPT = "finding_id string, detected_at timestamp_ntz, accepted_at timestamp_ntz, wave int"
 
 SCANNER_FINDING = {
     "finding_id": json_values.integer,
@@ -30,88 +51,120 @@ SCANNER_FINDING = {
 }
 
 
-def as_findings(hits: DataFrame, detection: str, severity: str, counted: str) -> DataFrame:
-    """Turn `(user_name, detected_at, event_count)` rows into findings whose id is the same on every run."""
-    identity = F.concat_ws("|", F.lit(detection), epoch_micros("detected_at").cast("string"), "user_name")
-    return hits.select(
-        F.lit(detection).alias("detection_name"),
-        "user_name",
-        "detected_at",
-        "event_count",
+def as_findings(hits: Mapping[str, DataFrame]) -> DataFrame:
+    """Turn each detection's `(user_name, detected_at, event_count)` rows into findings with a lasting id."""
+    columns = ("user_name", "detected_at", "event_count")
+    named = (rows.select(F.lit(name).alias("detection_name"), *columns) for name, rows in hits.items())
+    identity = F.concat_ws("|", "detection_name", epoch_micros("detected_at").cast("string"), "user_name")
+    severity, counted = (choose("detection_name", dict(zip(DETECTIONS, texts))) for texts in zip(*DETECTIONS.values()))
+    return reduce(DataFrame.union, named).select(
+        "*",
         F.sha2(identity, 256).alias("finding_id"),
-        F.lit(severity).alias("severity"),
-        F.concat(F.lit(f"{counted}: "), F.col("event_count").cast("string")).alias("details"),
+        severity.alias("severity"),
+        F.concat_ws(": ", counted, F.col("event_count").cast("string")).alias("details"),
     )
 
 
+def per_moment(hits: DataFrame, time: ColumnOrName, user: str = "user_name") -> DataFrame:
+    """Merge a detection's rows of one user and time, and count them."""
+    moments = hits.groupBy(F.col(user).alias("user_name"), as_column(time).alias("detected_at"))
+    return moments.agg(F.count("*").alias("event_count"))
+
+
 def run_detections(logins: DataFrame, queries: DataFrame) -> DataFrame:
     """The findings of the brute-force, reconnaissance and export detections together."""
-    found = [
-        as_findings(detections.brute_force(logins), "brute_force", "HIGH", "Failed sign-ins"),
-        as_findings(detections.reconnaissance(queries), "reconnaissance", "MEDIUM", "Queries on the schema catalog"),
-        as_findings(detections.unapproved_exports(queries), "unapproved_export", "HIGH", "Copies to an outside stage"),
-    ]
-    return reduce(DataFrame.unionByName, found)
-
-
-def run_all_detections(
-    logins: DataFrame,
-    queries: DataFrame,
-    accesses: DataFrame,
-    grants: DataFrame,
-    locations: DataFrame,
-    sensitive: DataFrame,
-    now: datetime,
-) -> DataFrame:
-    """Those of `run_detections`, and the findings on travel, transfers, roles, sensitive reads and grants."""
-
-    def merged(hits: DataFrame, time: ColumnOrName, user: str = "user_name") -> DataFrame:
-        moments = hits.groupBy(F.col(user).alias("user_name"), as_column(time).alias("detected_at"))
-        return moments.agg(F.count("*").alias("event_count"))
-
-    travel = merged(detections.impossible_travel(logins, locations), "event_timestamp")
-    spikes = merged(detections.transfer_spikes(queries), F.date_add("transfer_date", 1).cast("timestamp_ntz"))
-    roles = merged(detections.unexpected_roles(queries, now.date() - timedelta(weeks=1)), "first_seen")
-    reads = merged(detections.sensitive_reads(accesses, sensitive), "query_start_time")
-    powers = merged(reports.privilege_escalations(grants, now), "created_on", "grantee_name")
-    found = [
-        run_detections(logins, queries),
-        as_findings(travel, "impossible_travel", "HIGH", "Sign-ins too far from the one before"),
-        as_findings(spikes, "transfer_spike", "MEDIUM", "Days with far more data sent than usual"),
-        as_findings(roles, "unexpected_role", "LOW", "Roles never used before"),
-        as_findings(reads, "sensitive_access", "LOW", "Reads of personal data"),
-        as_findings(powers, "privilege_escalation", "HIGH", "Powerful grants"),
-    ]
-    return reduce(DataFrame.unionByName, found)
+    return as_findings(
+        {
+            "brute_force": detections.brute_force(logins),
+            "reconnaissance": detections.reconnaissance(queries),
+            "unapproved_export": detections.unapproved_exports(queries),
+        }
+    )
+
+
+def grant_findings(grants: DataFrame, now: datetime) -> DataFrame:
+    powerful = reports.privilege_escalations(grants, now)
+    return as_findings({"privilege_escalation": per_moment(powerful, "created_on", "grantee_name")})
+
+
+def in_cases(rows: DataFrame, cases: DataFrame) -> DataFrame:
+    """The rows whose detection, user and day of `detected_at` are among the cases."""
+    dated = rows.withColumn("day", F.to_date("detected_at"))
+    return lookup(dated, cases.select(*CASE), CASE, "left_semi", match_nulls=True).drop("day")
 
 
 class FindingsTable:
-    """One row per finding, with how often it was offered to the log receiver and when that accepted it."""
+    """One row per finding, with how often it was offered to the log receiver and when that accepted it.
+
+    It has a folder per day, and every change reads and writes only the days that it concerns.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        month = F.trunc(F.to_date("detected_at"), "month").alias("detected_month")
-        self._table = PartitionedTable(spark, path, _STORED_FINDING, ["finding_id"], month)
+        day = F.to_date("detected_at").alias("detected_on")
+        self._table = PartitionedTable(spark, path, _STORED_FINDING, ["finding_id"], day)
+        self._attempts, self._no_attempts = Landing(spark, f"{path}_attempts"), literal_rows(spark, [], _ATTEMPT)
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
-    def merge(self, findings: DataFrame) -> None:
-        """Insert new findings as not pushed. Late log rows update a finding's count but not its mark."""
-        known = self.read().select("finding_id", F.col("event_count").alias("stored_count"), "offers", "pushed_at")
-        changed = findings.join(known, "finding_id", "left").where(~F.equal_null("event_count", "stored_count"))
-        self._table.upsert(changed.fillna(0, "offers"))
+        """The findings that stand."""
+        return self.history().where(F.isnull("withdrawn_in")).drop("first_run", "withdrawn_in")
+
+    def history(self) -> DataFrame:
+        """All findings, with the `first_run` that found each and the run that it was `withdrawn_in`, if any."""
+        return self._table.read().drop("last_wave")
+
+    def merge(self, findings: DataFrame, run: int | None = None, judged: DataFrame | None = None) -> None:
+        """Insert new findings as not pushed. Late log rows update a finding's count but not its mark.
+
+        If the findings are all that `run` found in the `judged` cases, any others there are withdrawn.
+        """
+        if judged is None:
+            findings = materialize(findings)
+            stored, how = self._table.read(self._table.partitions_of(findings)), "left"
+        else:
+            days = [day for (day,) in judged.select("day").distinct().collect()]
+            stored, how = in_cases(self._table.read(days), judged), "full"
+        this_run = F.lit(run).cast("int")
+        unseen = {"offers": F.lit(0), "last_wave": F.lit(0), "first_run": this_run}
+        found = findings.withColumns(unseen)
+        both = found.alias("found").join(stored.alias("stored"), "finding_id", how)
+        merged = {name: F.col(f"stored.{name}") for name in stored.columns}
+        merged |= {name: F.coalesce(merged[name], f"found.{name}") for name in found.columns}
+        merged["event_count"] = F.coalesce("found.event_count", "stored.event_count")
+        merged["withdrawn_in"] = F.when(F.isnull("found.event_count"), this_run)
+        standing_count = F.when(F.isnull("stored.withdrawn_in"), F.col("stored.event_count"))
+        changed = both.where(~standing_count.eqNullSafe(F.col("found.event_count")))
+        self._table.upsert(changed.select(*(value.alias(name) for name, value in merged.items())))
 
     def push(self, delivery: Delivery, now: datetime, lookback: timedelta = timedelta(hours=2)) -> PushReport:
-        """Offer the recent findings that are not marked as pushed, and mark those that the receiver accepts."""
-        months = Period((now - lookback).date(), now.date()).months()
-
-        def mark(attempts: DataFrame) -> None:
-            offered = self._table.read(months).join(attempts.select("finding_id", "delivered"), "finding_id")
-            marks = {"offers": F.col("offers") + 1, "pushed_at": F.when(F.col("delivered"), moment(now))}
+        """Offer the recent findings that are not marked as pushed, and mark those that the receiver accepts.
+
+        Each wave only appends its attempts to a log. They enter the table together at the end, or, if this
+        push stops, at the start of the next.
+        """
+
+        def record(attempts: DataFrame) -> None:
+            marks = {"accepted_at": F.when(F.col("delivered"), moment(now)), "wave": F.lit(self._attempts.loads() + 1)}
+            self._attempts.append(attempts.withColumns(marks).select(*self._no_attempts.columns), lambda _: progress)
+
+        progress = self._apply_attempts()
+        recent = self._table.read(Period((now - lookback).date(), now.date()).days())
+        due = recent.where(F.isnull("pushed_at") & F.isnull("withdrawn_in") & within("detected_at", now, lookback))
+        report = delivery.offer(due, record)
+        self._apply_attempts()
+        return report
+
+    def _apply_attempts(self) -> dict:
+        """Bring the last push's attempts, one per finding, into the table, and note in the log that this is done."""
+        applied, last = self._attempts.checkpoint().get("applied", 0), self._attempts.loads()
+        if applied < last:
+            waves = (self._attempts.read(self._no_attempts.schema, wave) for wave in range(applied + 1, last + 1))
+            attempts = reduce(DataFrame.union, waves)
+            stored = self._table.read(self._table.partitions_of(attempts))
+            offered = stored.join(attempts.drop("detected_at"), "finding_id").where("wave > last_wave")
+            marks = {"offers": F.col("offers") + 1, "pushed_at": F.col("accepted_at"), "last_wave": F.col("wave")}
             self._table.upsert(offered.withColumns(marks))
-
-        due = self._table.read(months).where(F.isnull("pushed_at") & within("detected_at", now, lookback))
-        return delivery.offer(due, mark)
+            self._attempts.append(self._no_attempts, lambda _: {"applied": last + 1})
+        return self._attempts.checkpoint()
 
 
 def open_scanner_findings(

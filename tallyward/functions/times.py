@@ -104,6 +104,9 @@ class Period:
         first, last = (day.year * 12 + day.month - 1 for day in (self.first, self.last))
         return [date(month // 12, month % 12 + 1, 1) for month in range(first, last + 1)]
 
+    def days(self) -> list[date]:
+        return [self.first + timedelta(days) for days in range((self.last - self.first).days + 1)]
+
     def has_date(self, day: ColumnOrName) -> Column:
         return as_column(day).between(F.lit(self.first), F.lit(self.last))
 

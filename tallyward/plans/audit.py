@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.audit import detections, findings, reports
+from tallyward.audit.scheduled import AuditLogs, DetectionJob
 from tallyward.catalog.lineage import tagged_columns
 from tallyward.movement.push import Delivery, Sender
 from tallyward.network.locations import read_locations
@@ -15,8 +16,10 @@ from tallyward.plans import sql_parts
 from tallyward.plans.defaults import NOW, TODAY, destination
 from tallyward.plans.sql_parts import ACCESSES, LOGINS, QUERIES, ipv4, last_line, sorted_list
 from tallyward.sources.tables import read_table, read_tables
+from tallyward.sources.workspace import materialize
 
 PUSH_LEADS = (timedelta(minutes=15), timedelta(0))
+DETECTION_TIMES = tuple(NOW - timedelta(minutes=minutes) for minutes in (60, 45, 30, 15, 0))
 
 _LAST_DAY = "BETWEEN '2026-06-17 18:00:00' AND '2026-06-18 18:00:00'"
 _LAST_HOUR = "BETWEEN '2026-06-18 17:00:00' AND '2026-06-18 18:00:00'"
@@ -234,6 +237,15 @@ DETECT_SENSITIVE_ACCESS_SQL = f"""
     JOIN {sql_parts.SENSITIVE_COLUMNS} USING (object_name, column_name)"""
 
 
+def _logs(spark: SparkSession, data_dir: str) -> AuditLogs:
+    *logs, lines = read_tables(spark, data_dir, "login_history", "query_history", "access_history", "stage_lines")
+    return AuditLogs(*logs, materialize(read_locations(lines)), materialize(tagged_columns(lines)))
+
+
+def _role_baseline(now: datetime) -> date:
+    return now.date() - timedelta(weeks=1)
+
+
 def _rehearsal_receiver(is_first_push: bool, events: list[str]) -> list[bool]:
     """Sends nothing, and refuses some findings by their minute so that a rehearsal also shows the retries."""
     return [json.loads(event)["time"] // 60 % 60 % (3 if is_first_push else 7) != 0 for event in events]
@@ -249,14 +261,13 @@ def security_detect_and_push(
 ) -> DataFrame:
     """Run all eight detections into the findings table, push the recent ones, and mark those that were accepted.
 
-    There is a push at each of the `push_leads` before `now`. Without `send` this is a rehearsal, which keeps
-    its table in a folder of its own.
+    Only log rows that no earlier run has taken are examined. There is a push at each of the `push_leads` before
+    `now`. Without `send` this is a rehearsal, which keeps its tables in a folder of its own.
     """
-    table = findings.FindingsTable(spark, destination(spark, output_dir) + ("" if send else "/rehearsal") + "/findings")
-    *logs, lines = read_tables(
-        spark, data_dir, "login_history", "query_history", "access_history", "role_grants", "stage_lines"
-    )
-    table.merge(findings.run_all_detections(*logs, read_locations(lines), tagged_columns(lines), now))
+    job = DetectionJob(spark, destination(spark, output_dir) + ("" if send else "/rehearsal"))
+    job.run(_logs(spark, data_dir), _role_baseline(now))
+    table = job.findings
+    table.merge(findings.grant_findings(read_table(spark, data_dir, "role_grants"), now))
     for number, lead in enumerate(push_leads):
         table.push(Delivery(send or partial(_rehearsal_receiver, number == 0)), now - lead)
     return table.read()
@@ -305,3 +316,37 @@ SECURITY_DETECT_AND_PUSH_SQL = f"""
                  in_first AND minute(detected_at) % 3 <> 0 AS taken_first,
                  NOT taken_first AND detected_at BETWEEN '2026-06-18 16:00:00' AND '2026-06-18 18:00:00' AS in_second
           FROM ({_ALL_FINDINGS}))"""
+
+
+def security_detections_scheduled(
+    spark: SparkSession,
+    data_dir: str,
+    schedule: Sequence[datetime] = DETECTION_TIMES,
+    take_rest: bool = True,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run the seven log detections at each time of a schedule, on the rows that became visible since the last run.
+
+    With `take_rest`, one more run takes the rows that the logs hold beyond the schedule. Returns every finding
+    that any run raised, with the runs that found it and whether late rows have withdrawn it.
+    """
+    output_dir, logs = destination(spark, output_dir), _logs(spark, data_dir)
+    for time in schedule:
+        DetectionJob(spark, output_dir).run(logs, _role_baseline(time), through=time)
+    if take_rest:
+        DetectionJob(spark, output_dir).run(logs, _role_baseline(schedule[-1]))
+    return DetectionJob(spark, output_dir).history()
+
+
+def _findings_of_run_sql(run: int, through: datetime | str) -> str:
+    """A full run over the rows that are visible so far, which take the place of the tables of their names."""
+    logs = ("login_history", "query_history", "access_history")
+    visible = ", ".join(f"{log} AS (FROM main.{log} WHERE visible_at <= '{through}')" for log in logs)
+    return f"(WITH {visible} SELECT {run} AS run, * FROM ({_ALL_FINDINGS}))"
+
+
+SECURITY_DETECTIONS_SCHEDULED_SQL = f"""
+    SELECT detection_name, user_name, detected_at, min(run) AS first_run, max(run) AS last_run,
+           arg_max(event_count, run) AS event_count, max(run) < 6 AS withdrawn
+    FROM ({" UNION ALL ".join(_findings_of_run_sql(*run) for run in enumerate([*DETECTION_TIMES, "infinity"], 1))})
+    WHERE detection_name <> 'privilege_escalation' GROUP BY 1, 2, 3"""
