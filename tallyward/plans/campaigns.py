@@ -3,14 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.campaigns import mart, planning, reports, targets
+from tallyward.campaigns.deployment import CampaignCatalog
 from tallyward.functions.times import Period
 from tallyward.plans.defaults import TODAY, destination
 from tallyward.plans.sql_parts import STAR, csv_lines, exact_ratio
 from tallyward.sources.staged import rejected_lines
 from tallyward.sources.stored import write_table
 from tallyward.sources.tables import read_table, read_tables, table_path
+from tallyward.sources.workspace import materialize
 
 STAR_TABLES = ("fact_daily_performance", "dim_campaign", "dim_client")
 PLANNING_CALENDAR = Period(date(2025, 1, 1), date(2026, 6, 30))
@@ -41,6 +44,33 @@ CAMPAIGN_MART_BUILD_SQL = f"""
     FROM {STAR}"""
 
 
+def campaign_catalog_deploy(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = TODAY,
+    schema: str = "campaign_analytics",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Deploy the star as named tables under a KPI view; load past months, then the rest, and report after each load."""
+    facts, campaigns, clients = (spark.read.parquet(table_path(data_dir, name)) for name in STAR_TABLES)
+    catalog = CampaignCatalog(spark, schema)
+    catalog.deploy(campaigns, clients, today, destination(spark, output_dir))
+
+    def load_and_report(number: int, rows: DataFrame) -> DataFrame:
+        catalog.load(rows)
+        return materialize(catalog.client_quarters().select(F.lit(number).alias("load_no"), "*"))
+
+    is_past = F.col("perf_date") < Period.month_to_date(today).first
+    return load_and_report(1, facts.where(is_past)).union(load_and_report(2, facts.where(~is_past)))
+
+
+CAMPAIGN_CATALOG_DEPLOY_SQL = f"""
+    SELECT load_no, client_id, perf_quarter, client_name, count(*) AS fact_rows,
+           count(DISTINCT campaign_id) AS campaign_count, sum(spend) AS total_spend, sum(revenue) AS total_revenue
+    FROM ({CAMPAIGN_MART_BUILD_SQL}), (VALUES (1), (2)) loads(load_no)
+    WHERE load_no = 2 OR perf_date < '2026-06-01' GROUP BY ALL"""
+
+
 def campaign_status(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Every campaign with the status that its end date implies, in place of the stored one."""
     return mart.with_current_status(read_table(spark, data_dir, "dim_campaign"), today)
