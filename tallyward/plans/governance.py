@@ -12,6 +12,7 @@ from tallyward.catalog.popularity import table_reads
 from tallyward.functions.numbers import MONEY
 from tallyward.governance import exposure, policies, provisioning, roles, sharing
 from tallyward.governance.policies import EMAIL_MASK, REGION_ROWS, REVENUE_MASK, TablePolicy
+from tallyward.governance.release import Join, ReleasePolicy, TotalsRequest
 from tallyward.metrics.model import Dimension, MetricModel, Ratio, Total
 from tallyward.plans import sql_parts
 from tallyward.plans.defaults import destination
@@ -34,6 +35,16 @@ BENCHMARK_POLICY = sharing.AggregationPolicy(
     ),
 )
 
+CLIENT_JOIN = Join("dim_client", [("client_id", "client_id")])
+SPEND_POLICY = ReleasePolicy(
+    entity="client_id",
+    min_entities=3,
+    dimensions=("perf_date", "channel_name", "channel_type", "vertical", "tier"),
+    measures=("spend", "revenue"),
+    joins=(CLIENT_JOIN,),
+)
+DAILY_SPEND = TotalsRequest("spend", rows="vertical", columns="channel_name", per=("perf_date",), joins=(CLIENT_JOIN,))
+
 _MASKED_EMAIL = """
     if(contains(contact_email[2:], '@'), '***@' || string_split(contact_email, '@')[-1], contact_email)"""
 _TO_PUBLIC = "granted_to = 'ROLE' AND grantee_name = 'PUBLIC'"
@@ -327,3 +338,18 @@ USER_ACCOUNT_AUDIT_SQL = """
                ) AS default_role_not_granted
         FROM account_users)
     WHERE login_not_email OR no_default_role OR is_disabled OR default_role_not_granted"""
+
+
+def restricted_totals_release(
+    spark: SparkSession, data_dir: str, request: TotalsRequest = DAILY_SPEND, output_dir: str | None = None
+) -> DataFrame:
+    """Release daily spend by vertical and channel with its totals, so that subtraction recovers no small group."""
+    facts, clients = read_tables(spark, data_dir, "fact_daily_performance", "dim_client")
+    path = f"{destination(spark, output_dir)}/released_totals"
+    return SPEND_POLICY.release(facts, {"dim_client": clients}, request, path)
+
+
+# All groups with their true spend. Which of them have to be withheld besides the small ones, SQL cannot state.
+DAILY_SPEND_GROUPS_SQL = """
+    SELECT perf_date, vertical, channel_name, count(DISTINCT client_id) < 3 AS too_few, sum(spend) AS total_spend
+    FROM fact_daily_performance JOIN dim_client USING (client_id) GROUP BY perf_date, CUBE (vertical, channel_name)"""
