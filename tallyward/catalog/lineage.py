@@ -30,10 +30,13 @@ def tagged_columns(lines: DataFrame, tag: str = "PII") -> DataFrame:
     return column_tags(lines).where(F.col("tag") == tag).drop("tag")
 
 
+def all_edges(accesses: DataFrame, lines: DataFrame) -> DataFrame:
+    return logged_edges(accesses).unionByName(outside_edges(lines))
+
+
 def end_to_end(accesses: DataFrame, lines: DataFrame) -> DataFrame:
     """Every column with every column that it feeds, across systems, and in how few steps."""
-    edges = logged_edges(accesses).unionByName(outside_edges(lines))
-    return shortest_paths(edges).toDF("source_column", "target_column", "depth")
+    return shortest_paths(all_edges(accesses, lines)).toDF("source_column", "target_column", "depth")
 
 
 def untagged_descendants(accesses: DataFrame, tagged: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.catalog import definitions, descriptions, lineage, popularity
+from tallyward.catalog import definitions, dependencies, descriptions, lineage, popularity, relationships
 from tallyward.operators.inference import BatchModel
 from tallyward.plans.defaults import TODAY
 from tallyward.plans.sql_parts import QUERIES, SENSITIVE_COLUMNS, TABLE_READS, csv_lines, json_lines
@@ -146,3 +146,65 @@ def catalog_descriptions(spark: SparkSession, data_dir: str, writer: BatchModel
     """A description of every table and column from its tags, lineage and use; a `writer` model can reword it."""
     accesses, queries, lines = read_tables(spark, data_dir, "access_history", "query_history", "stage_lines")
     return descriptions.describe_assets(accesses, queries, lines, writer)
+
+
+def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cycles in role grants and column lineage, and the layer of every role and column once a cycle is one node."""
+    grants, accesses, lines = read_tables(spark, data_dir, "role_grants", "access_history", "stage_lines")
+    graphs = {"ROLE": dependencies.role_edges(grants), "LINEAGE": lineage.all_edges(accesses, lines)}
+    return dependencies.cycles_and_layers(graphs)
+
+
+def _cycles_sql(graph: str, edges: str) -> str:
+    return f"""(
+    WITH RECURSIVE edges AS (SELECT DISTINCT * FROM ({edges}) WHERE source IS NOT NULL AND target IS NOT NULL), {_PATHS},
+    mutual AS (
+        SELECT p.source AS node, p.target AS other FROM paths p JOIN paths q ON (q.target, q.source) = (p.source, p.target)
+        UNION SELECT target, target FROM edges),
+    members AS (SELECT node, min(other) AS name, count(*) AS size FROM mutual GROUP BY 1),
+    links AS (
+        SELECT DISTINCT s.name AS above, t.name AS below
+        FROM edges JOIN members s ON s.node = source JOIN members t ON t.node = target WHERE s.name <> t.name),
+    chains(name, length) AS (
+        SELECT name, 0 FROM members UNION SELECT below, length + 1 FROM chains JOIN links ON above = name)
+    SELECT '{graph}' AS graph_name, node AS node_name, name AS group_name, size AS group_size,
+           size > 1 OR node IN (SELECT source FROM edges WHERE source = target) AS in_cycle, layer
+    FROM members JOIN (SELECT name, max(length) AS layer FROM chains GROUP BY 1) USING (name))"""
+
+
+_ROLE_EDGES = "SELECT grantee_name AS source, granted_role AS target FROM role_grants WHERE granted_to = 'ROLE'"
+_COLUMN_EDGES = f"""
+    {_LOGGED_EDGES} UNION SELECT upper(source), upper(target) FROM {csv_lines("lineage", "source", "target")}"""
+
+DEPENDENCY_CYCLES_SQL = f"{_cycles_sql('ROLE', _ROLE_EDGES)} UNION ALL {_cycles_sql('LINEAGE', _COLUMN_EDGES)}"
+
+
+def model_relationships_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft a metric model's relationships: which tables people join, on which columns, and which join is usual."""
+    return relationships.draft_relationships(read_table(spark, data_dir, "query_history"))
+
+
+# Worked out word by word rather than by patterns. A word is a dotted name, or any other single sign.
+MODEL_RELATIONSHIPS_FROM_SQL_SQL = rf"""
+    WITH statements AS (
+        SELECT query_id, user_name, start_time,
+               regexp_extract_all(regexp_replace(upper(query_text), $$'[^']*'$$, ' ', 'g'), '\w+(\.\w+)*|\S') AS words
+        FROM {QUERIES} WHERE query_type = 'SELECT' AND execution_status = 'SUCCESS'),
+    phrases AS (SELECT * EXCLUDE (words), unnest([words[i:i + 3] FOR i IN range(1, len(words))]) AS w FROM statements),
+    aliases AS (
+        SELECT query_id, name, arg_min(words[i + 1], i) AS table_name
+        FROM (SELECT *, words[i + if(words[i + 2] = 'AS', 3, 2)] AS name
+              FROM (SELECT *, unnest([i FOR i IN range(1, len(words)) IF words[i] IN ('FROM', 'JOIN')]) AS i
+                    FROM statements))
+        WHERE regexp_full_match(words[i + 1], '\w+\.\w+\.\w+') GROUP BY 1, 2),
+    pairs AS (
+        SELECT e.*, list_sort([[a.table_name, x[-1]], [b.table_name, y[2]]]) AS sides
+        FROM (SELECT *, string_split(w[1], '.') AS x, string_split(w[3], '.') AS y FROM phrases WHERE w[2] = '=') e
+        JOIN aliases a ON a.query_id = e.query_id AND a.name = x[-2]
+        JOIN aliases b ON b.query_id = e.query_id AND b.name = y[1]
+        WHERE a.name <> b.name AND len(y) > 1)
+    SELECT *, query_count = max(query_count) OVER (PARTITION BY left_table, right_table) AS is_usual
+    FROM (SELECT sides[1][1] AS left_table, sides[1][2] AS left_column, sides[2][1] AS right_table,
+                 sides[2][2] AS right_column, count(DISTINCT query_id) AS query_count,
+                 count(DISTINCT user_name) AS user_count, max(start_time) AS last_used
+          FROM pairs GROUP BY ALL)"""

@@ -57,6 +57,11 @@ STATEMENTS = [
     "select '" + "📣é" * 150 + "'",
     None,
 ]
+JOINS = [
+    "select 1 from db.s.a x join db.s.b AS y on x.k=y.k and y.d\n=\tx.d where x.n = 'y.n = x.n' and y.k = x.k",
+    "SELECT * FROM DB.S.B p JOIN DB.S.A q ON p.k = q.k JOIN db.s.a r ON r.up = q.k = p.z, (from db.s.c p) join t u",
+    "select 1 from db.s.a join db.s.c c on a.k = c.k and c.k = c.j join db.s.d d on 'it''s' = d.t or d.k = c.k",
+]
 ISO_TIMES = [
     *(f"2026-06-18T{time}" for time in ("16:00:00", "15:59:59.999999", "17:00:00.5", "17:00:00.5", "18:00:00")),
     *"2026-06-17T23:59:59 2026-06-25T23:00:00 2026-06-26T00:00:00 2026-02-30T00:00:00".split(),
@@ -222,6 +227,8 @@ class OddTables:
             bytes_sent_over_the_network=[0, -1, 10, 30, 31, 10**15, None, None, None],
             credits_used_cloud_services=[*_amounts("0 0.000001"), None],
         )
+        for row, statement in zip(rows[::20], cycle(JOINS)):
+            row["query_text"] = statement
         return self.logged([row | {"query_id": f"q{row['number']}"} for row in rows], "start_time")
 
     def access_history(self):

@@ -284,3 +284,56 @@ def test_formulas_conflict_apart_from_case_and_spacing(run):
     texts = (f'{{"team": "{team}", "metric": "{name}", "expression": "{formula}"}}' for team, name, formula in defined)
     found = run("definition_conflicts", stage_lines=lines("metric_definitions", *texts))
     assert found == [("net sales", "a", 2, 1, "a"), ("net sales", "a-b", 2, 2, "a")]
+
+
+def test_a_users_cost_counts_each_successful_query_of_the_month_once(run):
+    queries = rows(
+        "query_id user_name warehouse_name execution_status start_time total_elapsed_time credits_used_cloud_services",
+        ("a", "ANA", "W", "SUCCESS", JUNE, 17_500, 1),
+        ("a", "ANA", "W", "SUCCESS", JUNE, 17_500, 1),
+        ("b", "ANA", "W", "SUCCESS", NOW + 6 * HOUR - TICK, 1000, None),
+        ("c", "ANA", "W", "SUCCESS", JUNE - TICK, 9, 9),
+        ("d", "ANA", "W", "FAIL", JUNE, 9, 9),
+        ("e", "ANA", None, "SUCCESS", JUNE, 9, 9),
+        ("f", None, "W", "SUCCESS", JUNE, None, None),
+    )
+    expected = [(None, "W", 1, None, None, None, None), ("ANA", "W", 2, 19, 0.01, 1, 9.25)]
+    assert run("cost_by_user", query_history=queries) == expected
+
+
+def test_either_the_client_or_the_token_marks_a_single_sign_on(run):
+    logins = rows(
+        "event_id event_timestamp client_application_id first_authentication_factor",
+        (1, NOW - HOUR, "emPOWERed", None),
+        (2, NOW, None, "OAUTH_ACCESS_TOKEN"),
+        (2, NOW, None, "OAUTH_ACCESS_TOKEN"),
+        (3, NOW, "notebook", "oauth_access_token"),
+        (4, NOW - HOUR - TICK, "power", None),
+        (5, NOW + TICK, "power", None),
+    )
+    assert run("oauth_logins", "event_id", login_history=logins) == [(1,), (2,)]
+
+
+def test_outside_accesses_are_the_latest_twenty_with_their_distinct_objects(run):
+    named = [{"object_name": name} for name in ("b", "B", None, "b")]
+    tied = ((f"q{n:02}", NOW, "EXTERNAL_ENGINE") for n in (0, *range(25)))
+    others = ("newer", NOW + TICK, "NATIVE"), ("a", NOW - TICK, "EXTERNAL_ENGINE")
+    accesses = rows("query_id query_start_time access_source", *tied, *others, direct_objects_accessed=named)
+    found = run("external_engine_access", "query_id direct_objects base_objects", access_history=accesses)
+    assert found == [(f"q{n:02}", "B,b", "") for n in range(20)]
+
+
+def test_relationships_come_from_first_declared_aliases_outside_literals(run):
+    queries = rows(
+        "query_id user_name start_time query_text",
+        ("1", "ANA", JUNE, "select 1 from d.s.b y\njoin\td.s.a AS x on y.k=x.id and x.id = y.k where 'x.n = y.n' = x.t"),
+        ("2", None, NOW, "FROM D.S.A p JOIN D.S.B q ON p.id = q.k AND p.day = q.day AND p.a = p.b JOIN D.S.C p"),
+        ("3", "ANA", JUNE, "from d.s.a c join d.s.a p on c.up = p.id join s.b q on q.k = c.id rejoin d.s.c r, r.k = c.k"),
+        query_type="SELECT",
+        execution_status="SUCCESS",
+    )
+    assert run("model_relationships_from_sql", query_history=queries + queries[:1]) == [
+        ("D.S.A", "DAY", "D.S.B", "DAY", 1, 0, NOW, False),
+        ("D.S.A", "ID", "D.S.A", "UP", 1, 1, JUNE, True),
+        ("D.S.A", "ID", "D.S.B", "K", 2, 1, NOW, True),
+    ]
