@@ -17,6 +17,11 @@ def ipv4_number(address: ColumnOrName) -> Column:
     return F.when(as_column(address).rlike(rf"\A{_ADDRESS}\z"), _number(address))
 
 
+def ipv4_text(number: ColumnOrName) -> Column:
+    """An address number in dotted form, without leading zeros."""
+    return F.concat_ws(".", *((F.shiftright(number, bits) % 256).cast("string") for bits in (24, 16, 8, 0)))
+
+
 def ipv4_range(entry: ColumnOrName) -> Column:
     """An address or `address/length` as `(prefix_length, prefix)`; null for any other text."""
     entry = as_column(entry)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.network import allowlists, locations
+from tallyward.network.address_changes import address_changes
 from tallyward.plans.defaults import TODAY, destination
 from tallyward.plans.sql_parts import LOGINS, ipv4, json_integer, json_lines, json_time
 from tallyward.sources.stored import write_tables
@@ -87,6 +88,11 @@ EGRESS_ALLOWLIST_REFRESH_SQL = f"""
     FULL JOIN (FROM listed WHERE age = 2) i USING (account_name, ip_cidr_range)"""
 
 
+def egress_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that each snapshot of outbound ranges really opens or closes, as the fewest ranges."""
+    return address_changes(allowlists.egress_snapshots(read_table(spark, data_dir, "stage_lines")))
+
+
 def network_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sign-in attempts that came from outside the address ranges allowed for their user."""
     return locations.policy_violations(*read_tables(spark, data_dir, "login_history", "account_users"))
