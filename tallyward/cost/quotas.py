@@ -43,12 +43,20 @@ class Monitor:
     def cycle_start(self, time: Column) -> Column:
         """The date on which the cycle that holds `time` began."""
         first_day = F.lit(self.anchor.date())
-        day = F.to_date(time - span(self.anchor - datetime.combine(self.anchor.date(), datetime.min.time())))
+        day = F.to_date(time - self._time_of_day())
         if self.frequency in _CYCLE_DAYS:
             return F.date_sub(day, F.pmod(F.datediff(day, first_day), _CYCLE_DAYS[self.frequency]))
-        months = (F.year(day) - self.anchor.year) * 12 + F.month(day) - self.anchor.month
+        months = self._months_until(day)
         return F.add_months(first_day, months - (F.add_months(first_day, months) > day).cast("int"))
 
+    def cycle_end(self, start: Column) -> Column:
+        """The first moment after the cycle that began on the date `start`."""
+        if self.frequency in _CYCLE_DAYS:
+            next_start = F.date_add(start, _CYCLE_DAYS[self.frequency])
+        else:
+            next_start = F.add_months(F.lit(self.anchor.date()), self._months_until(start) + 1)
+        return next_start.cast("timestamp_ntz") + self._time_of_day()
+
     def fires_at(self, action: str) -> Decimal | None:
         """The least credits at which the monitor takes an action; None if it never does."""
         reached = (Decimal(self.quota) * pct / 100 for pct, taken in self.triggers.items() if taken == action)
@@ -67,6 +75,12 @@ class Monitor:
             )
         )
 
+    def _time_of_day(self) -> Column:
+        return span(self.anchor - datetime.combine(self.anchor.date(), datetime.min.time()))
+
+    def _months_until(self, day: Column) -> Column:
+        return (F.year(day) - self.anchor.year) * 12 + F.month(day) - self.anchor.month
+
 
 # The standard monitors: credit quota, cycle, and action by percentage used.
 MONITORS = (

@@ -11,6 +11,7 @@ from tallyward.plans.sql_parts import DOCUMENTS, LOGINS, terms_of
 from tallyward.sources.tables import read_table
 from tallyward.streaming.logins import BruteForceWatch, LoginIngest
 from tallyward.streaming.metering import DailyMetering, QuotaWatch
+from tallyward.streaming.quota_cycles import CycleClose
 from tallyward.streaming.runner import replay
 from tallyward.streaming.search_index import IndexRefresh
 
@@ -80,6 +81,26 @@ QUOTA_CROSSINGS_SQL = f"""
     GROUP BY 1, 2, 3, 4, 5, 6 HAVING final_credits >= threshold_credits"""
 
 
+def stream_quota_cycle_close(
+    spark: SparkSession, data_dir: str, batches: int = 3, output_dir: str | None = None
+) -> DataFrame:
+    """Close each quota's cycles with a statement as charges arrive, and book even very late charges on it."""
+    job = CycleClose(destination(spark, output_dir))
+    replay(read_table(spark, data_dir, "metering_history"), "visible_at", job, batches)
+    return job.read(spark)
+
+
+STREAM_QUOTA_CYCLE_CLOSE_SQL = f"""
+    SELECT account_name, monitor_name, cycle_start, sum(credits) AS credits_used,
+           quota - sum(credits) AS remaining_credits, count(*) FILTER (visible_at > closing) AS late_charges,
+           coalesce(sum(credits) FILTER (visible_at > closing), 0) AS late_credits,
+           closing < (SELECT max(visible_at) FROM metering_history) AS is_closed
+    FROM (SELECT DISTINCT usage_id, account_name, monitor_name, cycle_start, quota, credits_used AS credits, visible_at,
+                 cycle_start + if(monitor_name = 'ETL_WEEKLY', to_days(7), to_months(1)) + to_hours(3) AS closing
+          FROM {MONITORED_CHARGES})
+    GROUP BY account_name, monitor_name, cycle_start, quota, closing"""
+
+
 def stream_search_index_refresh(
     spark: SparkSession, data_dir: str, batches: int = 3, output_dir: str | None = None
 ) -> DataFrame:

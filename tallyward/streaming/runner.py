@@ -1,8 +1,8 @@
 """Starting streams, and replaying a stored log through one."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +32,15 @@ def start(
     changes: DataFrame, store: Callable[[DataFrame], object], output_dir: str, every: str | None
 ) -> StreamingQuery:
     """Hand each batch of new or changed rows to `store`. After a stop it may get its last batch again."""
+    return start_numbered(changes, lambda batch, _: store(batch), output_dir, every)
+
+
+def start_numbered(
+    changes: DataFrame, store: Callable[[DataFrame, int], object], output_dir: str, every: str | None
+) -> StreamingQuery:
+    """The same for a `store` that also takes the batch's number, by which it can tell a repeat."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
+    writer = changes.writeStream.outputMode("update").foreachBatch(store)
     return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
 
 
@@ -64,13 +71,19 @@ def replay(log: DataFrame, arrival: str, job: StreamingJob, batches: int = 3) ->
         job.start(stream).awaitTermination()
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+def state_partitions(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
     """A stream that is first started in here keeps its state in so many partitions."""
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, partitions)
+    return settings(spark, {"spark.sql.shuffle.partitions": partitions})
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """A stream that is started in here keeps these settings; the session gets its own back."""
+    configured = {name: spark.conf.get(name) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, configured)
+        for name, value in configured.items():
+            spark.conf.set(name, value)

@@ -13,6 +13,7 @@ from tallyward.sources.tables import SCHEMAS
 from tallyward.streaming import runner
 from tallyward.streaming.logins import BruteForceWatch, LoginIngest
 from tallyward.streaming.metering import DailyMetering, QuotaWatch
+from tallyward.streaming.quota_cycles import CycleClose
 from tallyward.streaming.search_index import IndexRefresh
 from tests.support import assert_matches_sql, rows_of, run_sql, stored, table
 
@@ -41,8 +42,9 @@ def failure(event_id: int, lag: timedelta = timedelta(0), at=NOW) -> dict:
         (streams.stream_daily_metering, "daily_credits", streams.STREAM_DAILY_METERING_SQL),
         (streams.stream_brute_force, "outbox", streams.STREAM_BRUTE_FORCE_SQL),
         (streams.stream_search_index_refresh, "segment=2", streams.STREAM_SEARCH_INDEX_REFRESH_SQL),
+        (streams.stream_quota_cycle_close, "statements", streams.STREAM_QUOTA_CYCLE_CLOSE_SQL),
     ],
-    ids=["metering", "brute_force", "index"],
+    ids=["metering", "brute_force", "index", "cycles"],
 )
 def test_a_backfill_that_died_in_a_batch_goes_on(spark, odd_dir, tmp_path, stop_before_rename, plan, table_name, sql):
     with stop_before_rename(table_name):
@@ -136,3 +138,26 @@ def test_index_follows_moves_deletions_and_new_readers(spark, tmp_path, land):
     requests = table(spark, "agent_requests", [{"request_id": 1, "user_name": "ANA", "question": "plan"}])
     users = table(spark, "account_users", [{"user_name": "ANA", "account_ids": ["new"]}])
     assert rows_of(search_as_user(index, requests, users).where(~F.col("refused")), "doc_id") == [(1,)]
+
+
+def test_closed_cycles_leave_the_state_and_still_take_late_charges_once(spark, tmp_path, land, stop_after):
+    def charge(credits: int, hour: datetime, visible_at: datetime, service: str = "WAREHOUSE_METERING") -> dict:
+        times = {"start_time": hour, "visible_at": visible_at}
+        return {"account_name": "MAIN", "service_type": service, "credits_used": credits} | times
+
+    job, may, june = CycleClose(str(tmp_path), state_partitions=2), datetime(2026, 5, 1), datetime(2026, 6, 1)
+    closing, columns = june + timedelta(hours=3), ("cycle_start", "credits_used", "late_charges", "late_credits")
+    assert job.read(spark).isEmpty()
+    land(job, "metering_history", charge(10, may, may), charge(5, may, closing), charge(1, june, june))
+    assert rows_of(job.open_cycles(spark), *columns) == [(may.date(), 15, 0, 0), (june.date(), 1, 0, 0)]
+
+    land(job, "metering_history", charge(99, june, closing + timedelta(microseconds=1), "AI_SERVICES"))
+    assert rows_of(job.open_cycles(spark), "cycle_start") == [(june.date(),)]
+    assert stored(spark, tmp_path / "statements", *columns) == [(may.date(), 15, 0, 0)]
+
+    with stop_after(1):
+        land(job, "metering_history", charge(-4, may, NOW), charge(100, may, may), charge(2, june, june))
+    land(job, "metering_history")
+    assert rows_of(job.open_cycles(spark), "cycle_start") == [(june.date(),)]
+    expected = [(may.date(), 111, 1, -4, 4889, True), (june.date(), 3, 0, 0, 4997, False)]
+    assert rows_of(job.read(spark), *columns, "remaining_credits", "is_closed") == expected
