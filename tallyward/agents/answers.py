@@ -1,8 +1,9 @@
 """Answering a table of business questions from the metric model, the documents or both.
 
 A question that names a metric is answered with figures, one for each metric, period, client and segment
-in it. One that asks for reasons or strategy, or names no metric, gets documents. One with a qualifier
-that is not understood gets documents and the words in question, but no figure.
+in it; a breakdown is ranked, cut or tested against its budget if the question says so. One that asks for
+reasons or strategy, or names no metric, gets documents. One with a qualifier that is not understood gets
+documents and the words in question, but no figure.
 """
 
 from datetime import date, timedelta
@@ -10,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.agents.questions import asks, read_questions
+from tallyward.agents.questions import BUDGET_TESTS, PACING, asks, read_questions
 from tallyward.campaigns.mart import MEASURES
 from tallyward.functions.columns import choose
 from tallyward.functions.numbers import money_sum, ratio
@@ -18,6 +19,7 @@ from tallyward.functions.text import plain_words
 from tallyward.functions.times import Period
 from tallyward.metrics.model import MetricModel
 from tallyward.operators.joins import lookup, salted_join
+from tallyward.operators.ordered import number_rows
 from tallyward.search.index import SearchIndex
 from tallyward.search.keywords import Bm25, merge_scopes
 from tallyward.sources.tables import literal_rows
@@ -28,7 +30,10 @@ _ALL_CLIENTS = ""
 
 _FIGURE = """
     wording string, metric string, period_start date, period_end date, selection string, breakdown string,
-    breakdown_value string, metric_value double"""
+    breakdown_value string, metric_value double, qualifier string, figure_rank bigint"""
+
+# Of all other metrics but pacing, more is better.
+_COSTS = ("m_cpm", "m_cpc")
 
 
 def answer_questions(
@@ -101,10 +106,16 @@ def _figures(asked: DataFrame, model: MetricModel, star: DataFrame) -> DataFrame
         lookup(_sums_by_stretch(star, model, periods, cuts), asked.select(*ask).distinct(), cut, "inner")
         .where(F.col("stretch").between(F.col("first"), F.col("last")))
         .groupBy(*ask, "breakdown_values")
-        .agg(*model.metric_columns(metrics))
+        .agg(*model.metric_columns(metrics), (F.sum("spend") - F.sum("daily_budget_allocation")).alias("overspend"))
     )
+    value = choose("metric", {name: F.col(name).cast("double") for name in metrics})
+    passes = F.isnull("budget_test") | (F.signum("overspend") == choose("budget_test", BUDGET_TESTS))
+    figures = salted_join(asked, totals, ask, "left").where(passes)
+    figures = _ranked(figures.select(*asked.columns, "breakdown_values", value.alias("metric_value")), asked)
+    ranking = F.concat_ws(" ", "ranking.order", F.col("ranking.count").cast("string"))
+    qualifiers = F.array_compact(F.array(F.nullif(ranking, F.lit("")), "budget_test"))
     selection = F.transform("selection", lambda one: F.concat(one.dimension, F.lit("="), one.value))
-    return salted_join(asked, totals, ask, "left").select(
+    return figures.select(
         "wording",
         "metric",
         F.col("first").alias("period_start"),
@@ -112,10 +123,25 @@ def _figures(asked: DataFrame, model: MetricModel, star: DataFrame) -> DataFrame
         _listed(selection).alias("selection"),
         _listed(F.col("breakdowns")).alias("breakdown"),
         _listed(F.col("breakdown_values")).alias("breakdown_value"),
-        choose("metric", {name: F.col(name).cast("double") for name in metrics}).alias("metric_value"),
+        "metric_value",
+        _listed(qualifiers).alias("qualifier"),
+        "figure_rank",
     )
 
 
+def _ranked(figures: DataFrame, asked: DataFrame) -> DataFrame:
+    """Add `figure_rank` where a `ranking` was asked for, and keep only as many groups as it names."""
+    unranked = figures.where(F.isnull("ranking")).withColumn("figure_rank", F.lit(None).cast("bigint"))
+    if asked.dropna(subset="ranking").isEmpty():
+        return unranked
+    value = F.col("metric_value")
+    merit = choose("metric", {PACING: -F.abs(value - 100)} | dict.fromkeys(_COSTS, -value)).otherwise(value)
+    place = choose("ranking.order", {"highest": -value, "lowest": value, "best": -merit, "worst": merit})
+    order = [place.asc_nulls_last(), "breakdown_values"]
+    ranked = number_rows(figures.dropna(subset="ranking"), asked.columns, order, "figure_rank")
+    return unranked.unionByName(ranked.where("ranking.count IS NULL OR figure_rank <= ranking.count"))
+
+
 def _sums_by_stretch(star: DataFrame, model: MetricModel, periods: list, cuts: list[tuple[list, list]]) -> DataFrame:
     """Sums for each cut of selected and breakdown dimensions, per stretch of days that no period begins or ends in."""
     edges = sorted({edge for first, last in periods for edge in (first, last + timedelta(1))})

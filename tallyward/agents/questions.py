@@ -6,6 +6,7 @@ says anything more than the vocabulary covers is marked, so that it gets no figu
 
 import calendar
 from datetime import date, timedelta
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +19,32 @@ from tallyward.operators.joins import lookup
 from tallyward.sources.tables import literal_rows
 from tallyward.sources.workspace import materialize
 
-# Words that ask for documents, and words after which the rest of a question is what to search for.
+# Words that ask for documents, and words after which the rest of a question is what to search for. A question
+# that has none of these but a preposition may just as well name a figure after it.
 DOCUMENT_CUES = "why strategy brief briefs creative copy note notes context preferences".split()
-TOPIC_MARKERS = "about behind mention mentions mentioning pick regarding".split()
-# Words that introduce a dimension to break down by, and words that a whole breakdown answers.
+TOPIC_MARKERS = "behind mention mentions mentioning pick".split()
+TOPIC_PREPOSITIONS = "about regarding".split()
+# Words that introduce a dimension to break down by, and words that put a breakdown in one of four orders.
 BREAKDOWN_WORDS = "per by each which across and".split()
-RANKING_WORDS = [*"best worst highest lowest most least top bottom well badly".split(), "over budget", "under budget"]
+RANKING_WORDS = {
+    "highest": ["highest", "most", "top"],
+    "lowest": ["lowest", "least", "bottom"],
+    "best": ["best", "well"],
+    "worst": ["worst", "badly"],
+}
+# Phrases that keep only some groups of a breakdown, by the sign of their spend minus their allocated budget.
+BUDGET_TESTS = {"over budget": 1, "under budget": -1}
 # Words that do not change which figure is meant.
 FILLER_WORDS = """
     a all an and are break breakdown by compare compared did do does down during fell for give had has have how in is
     list many me much of on our rose s show tell the total trend trended versus vs was we were what which""".split()
 
 # Pacing is about campaigns that are still running, unless a question names a status itself.
-DEFAULT_STATUS = {"m_budget_utilization_pct": "Active"}
+PACING = "m_budget_utilization_pct"
+DEFAULT_STATUS = {PACING: "Active"}
 
 _YEARS_NAMED = 10
+_SHAPING = ("breakdown", "ranking", "budget")
 _MATCH = "struct<start int, end int, kind string, name string, value string>"
 
 
@@ -75,8 +87,11 @@ def read_questions(wordings: DataFrame, model: MetricModel, clients: DataFrame,
     """For each distinct `wording`: its `route`, what it names, its `topic`, and the words left `unresolved`.
 
     `metrics`, `breakdowns` and `clients` are lists of names, `periods` of `(first, last)` and `segments` of
-    `(dimension, value)`, clients included. Of overlapping phrases the longest counts, so "cost per click"
-    is not read as "cost".
+    `(dimension, value)`, clients included; `rankings` has `(order, count)` and `budget_tests` their phrases.
+    Of overlapping phrases the longest counts, so "cost per click" is not read as "cost".
+
+    What a topic names counts like the rest. Only in a question that asks for documents may the topic hold
+    unknown words. A segment there may or may not be meant for the figures, so they are given for it and for all.
     """
     vocabulary = materialize(_vocabulary(model, clients, period_phrases(today)))
     longest = vocabulary.agg(F.max(F.size(F.split("phrase", " ")))).first()[0]
@@ -91,17 +106,20 @@ def read_questions(wordings: DataFrame, model: MetricModel, clients: DataFrame,
 
     topic_start = F.coalesce(F.array_min(_of_kind("topic")["start"]), F.size("words") + 1)
     is_answered = F.size(_of_kind("breakdown")) > 0
+    last_to_read = F.when(F.size(_of_kind("cue")) > 0, topic_start - 1).otherwise(F.size("words"))
     read = (
         matched.withColumns({"words": F.split("wording", " "), "found": _without_overlaps(F.col("found"))})
-        .withColumn("topic_start", topic_start)
-        .withColumn("found", F.filter("found", lambda one: (one.start <= F.col("topic_start")) | _is_client(one)))
-        .withColumn("found", F.filter("found", lambda one: (one.kind != "ranking") | is_answered))
+        .withColumns({"topic_start": topic_start, "last_to_read": last_to_read})
+        .withColumn("found", F.filter("found", lambda one: ~(_is_searched(one) & one.kind.isin(*_SHAPING))))
+        .withColumn("found", F.filter("found", lambda one: ~one.kind.isin(*_SHAPING) | is_answered))
     )
     unread = F.filter(
-        F.slice("words", 1, F.col("topic_start") - 1),
+        F.slice("words", 1, "last_to_read"),
         lambda _, place: ~F.exists("found", lambda one: (place + 1).between(one.start, one.end)),
     )
-    has_metric = F.size(_of_kind("metric")) > 0
+    measured = F.when(F.size(_of_kind("metric")) > 0, _of_kind("metric")).otherwise(_of_kind("budget"))
+    # "Which brief mentions spend?" asks for no figure, but it would with a period.
+    has_metric = F.exists(measured, lambda one: ~_is_searched(one) | (F.size(_of_kind("period")) > 0))
     route = (
         F.when(~has_metric, "DOCUMENTS")
         .when(F.size(unread) > 0, "UNRESOLVED")
@@ -112,16 +130,21 @@ def read_questions(wordings: DataFrame, model: MetricModel, clients: DataFrame,
     periods = F.when(F.size(_of_kind("period")) > 0, _pairs("period"))
     periods = periods.otherwise(F.array(_pair(F.lit(str(usual.first)), F.lit(str(usual.last)))))
     topic = F.array_join(F.slice("words", F.col("topic_start") + 1, F.size("words")), " ")
+    segments = _of_kind("segment")
+    certain = F.filter(segments, lambda one: ~_is_searched(one) | _is_client(one))
+    also_whole = F.transform(F.array_except(segments["name"], certain["name"]), lambda name: _pair(name, F.lit(None)))
     return read.select(
         "wording",
         route.alias("route"),
         F.when(has_metric & (F.size(unread) > 0), F.array_join(unread, " ")).alias("unresolved"),
         F.coalesce(F.nullif(topic, F.lit("")), "wording").alias("topic"),
-        F.array_distinct(_of_kind("metric")["name"]).alias("metrics"),
+        F.array_distinct(measured["name"]).alias("metrics"),
         F.sort_array(F.array_distinct(_of_kind("breakdown")["name"])).alias("breakdowns"),
         F.array_distinct(F.filter("found", _is_client)["value"]).alias("clients"),
         periods.cast("array<struct<first date, last date>>").alias("periods"),
-        _pairs("segment").cast("array<struct<dimension string, value string>>").alias("segments"),
+        F.concat(_pairs("segment"), also_whole).cast("array<struct<dimension string, value string>>").alias("segments"),
+        _pairs("ranking").cast("array<struct<order string, count int>>").alias("rankings"),
+        F.array_distinct(_of_kind("budget")["value"]).alias("budget_tests"),
     )
 
 
@@ -129,10 +152,11 @@ def asks(questions: DataFrame, model: MetricModel) -> DataFrame:
     """A row for each figure that a question asks for: `(wording, metric, first, last, selection, breakdowns)`.
 
     Values of one dimension are answered one by one, and values of different dimensions together, so
-    a `selection` has at most one `(dimension, value)` per dimension.
+    a `selection` has at most one `(dimension, value)` per dimension. A `ranking` and a `budget_test` may follow.
     """
     rows = questions.where(F.col("route").isin("METRICS", "BOTH")).withColumn("metric", F.explode("metrics"))
-    rows = rows.select("wording", "metric", "segments", "breakdowns", F.inline("periods"))
+    rows = rows.withColumn("ranking", F.explode_outer("rankings"))
+    rows = rows.withColumn("budget_test", F.explode_outer("budget_tests")).select("*", F.inline("periods"))
     names = sorted({"client_name", *(dimension.name for dimension in model.dimensions if dimension.values)})
     for name in names:
         rows = rows.withColumn(name, F.explode_outer(F.filter("segments", lambda one: one.dimension == name)["value"]))
@@ -140,12 +164,12 @@ def asks(questions: DataFrame, model: MetricModel) -> DataFrame:
         rows = rows.withColumn("status", F.coalesce("status", choose("metric", DEFAULT_STATUS)))
     chosen = F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name in names))
     selection = F.filter(chosen, lambda one: one.value.isNotNull()).alias("selection")
-    return rows.select("wording", "metric", "first", "last", selection, "breakdowns")
+    return rows.select("wording", "metric", "first", "last", selection, "breakdowns", "ranking", "budget_test").distinct()
 
 
 def _vocabulary(model: MetricModel, clients: DataFrame, periods: dict[str, Period]) -> DataFrame:
     """`(phrase, kind, name, value)`. A period's name and value are its first and last day."""
-    plain = {"cue": DOCUMENT_CUES, "topic": TOPIC_MARKERS, "ranking": RANKING_WORDS, "filler": FILLER_WORDS}
+    plain = {"cue": DOCUMENT_CUES + TOPIC_MARKERS, "topic": TOPIC_MARKERS + TOPIC_PREPOSITIONS, "filler": FILLER_WORDS}
     entries = [(word, kind, None, None) for kind, words in plain.items() for word in words]
     entries += [(phrase, "period", str(period.first), str(period.last)) for phrase, period in periods.items()]
     for metric in model.public_metrics():
@@ -159,7 +183,11 @@ def _vocabulary(model: MetricModel, clients: DataFrame, periods: dict[str, Perio
                 mentions = [f"{name}s", *(f"{word} {name}{plural}" for word in BREAKDOWN_WORDS for plural in ("", "s"))]
                 entries += [(mention, "breakdown", dimension.name, None) for mention in mentions]
         entries += [(value, "segment", dimension.name, value) for value in dimension.values]
-    entries += [(f"{end} {count}", "ranking", None, None) for end in ("top", "bottom") for count in range(1, 101)]
+    entries += [(phrase, "budget", PACING, phrase) for phrase in BUDGET_TESTS]
+    for order, words in RANKING_WORDS.items():
+        entries += [(word, "ranking", order, None) for word in words]
+        for word, count in product(words, map(str, range(1, 101))):
+            entries += [(phrase, "ranking", order, count) for phrase in (f"{word} {count}", f"{count} {word}")]
     declared = literal_rows(clients.sparkSession, entries, "phrase string, kind string, name string, value string")
     phrases = declared.union(clients.select("client_name", F.lit("segment"), F.lit("client_name"), "client_name"))
     return phrases.withColumn("phrase", plain_words("phrase")).where(F.col("phrase") != "").distinct()
@@ -177,6 +205,10 @@ def _pairs(kind: str) -> Column:
     return F.array_distinct(F.transform(_of_kind(kind), lambda one: _pair(one["name"], one.value)))
 
 
+def _is_searched(match: Column) -> Column:
+    return match.start > F.col("last_to_read")
+
+
 def _is_client(match: Column) -> Column:
     return (match.kind == "segment") & (match["name"] == "client_name")
 

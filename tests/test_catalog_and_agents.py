@@ -116,6 +116,22 @@ FIGURES = {
     "Spend by client and channel this month": [("m_spend", *JUNE, None, "Paid Search; Acme, Ltd", 5)],
     "Which channel has the highest spend this month?": [("m_spend", *JUNE, None, "Paid Search", 5)],
     "Which clients are pacing badly?": [("m_budget_utilization_pct", *A_YEAR, "status=Active", None, None)],
+    "What was spend regarding Display last month?": [("m_spend", *MAY, DISPLAY, None, 10)],
+    "Tell me about spend last month": [("m_spend", *MAY, None, None, 40)],
+    "Show the notes about loyalty and the spend in May": [("m_spend", *MAY, None, None, 40)],
+    "Spend in May and the strategy behind Display": [
+        ("m_spend", *MAY, None, None, 40),
+        ("m_spend", *MAY, DISPLAY, None, 10),
+    ],
+}
+# Each question's groups with their qualifier, rank and figure.
+RANKINGS = {
+    "Top 1 clients by spend this year": [("highest 1", 1, "Acme", 210)],
+    "The 2 lowest days by spend this year": [("lowest 2", 1, "2026-06-18", 5), ("lowest 2", 2, "2026-05-31", 10)],
+    "Which channel has the best CPC?": [("best", 1, "Paid Search", 35), ("best", 2, "Display", 52.5)],
+    "Bottom 5 channels by CPC in May": [("lowest 5", 1, "Display", 2.5), ("lowest 5", 2, "Paid Search", None)],
+    "Which clients have spend over budget?": [("over budget", None, "Acme", 210)],
+    "Which clients are under budget and completed?": [("under budget", None, "Acme, Ltd", 87.5)],
 }
 # Each question's route, the words that are not understood, and the documents found.
 ROUTES = {
@@ -125,6 +141,8 @@ ROUTES = {
     "Which brief mentions spend?": ("DOCUMENTS", None, ["First"]),
     "???": ("DOCUMENTS", None, []),
     "loyalty cost": ("UNRESOLVED", "loyalty", ["Second"]),
+    "What was spend regarding podcasts?": ("UNRESOLVED", "podcasts", []),
+    "Top 500 clients by clicks": ("UNRESOLVED", "500", []),
     "Clicks for Acne": ("UNRESOLVED", "acne", []),
     "CTR without Display by weekday": ("UNRESOLVED", "without weekday", []),
     "Highest revenue in May 2031": ("UNRESOLVED", "highest 2031", []),
@@ -143,11 +161,12 @@ def answered(spark) -> dict[str, list[dict]]:
         (2, "Paid Search", TODAY, 5, 1),
     ]
     names = ("client_id", "channel_name", "perf_date", "spend", "clicks")
-    facts = table(spark, "fact_daily_performance", [dict(zip(names, row), campaign_id=1) for row in deliveries])
+    usual = {"campaign_id": 1, "daily_budget_allocation": 20}
+    facts = table(spark, "fact_daily_performance", [dict(zip(names, row)) | usual for row in deliveries])
     star = join_dimensions(facts, table(spark, "dim_campaign", [{"campaign_id": 1, "status": "Completed"}]), clients)
     texts = [(1, "Acme", "First", "spend brief"), (2, "Acme, Ltd", "Second", "the brief on loyalty")]
     corpus = literal_rows(spark, texts, "doc_id bigint, client_name string, title string, content_text string")
-    questions = [*(FIGURES | ROUTES), None]
+    questions = [*(FIGURES | RANKINGS | ROUTES), None]
     requests = table(spark, "agent_requests", [{"request_id": n, "question": text} for n, text in enumerate(questions)])
     index = SearchIndex.build(corpus, ["title", "client_name"])
     found = answers.answer_questions(requests, campaign_model(TODAY), star, clients, index, TODAY).toArrow().to_pylist()
@@ -165,6 +184,12 @@ def test_a_question_gets_every_figure_that_it_asks_for(answered, question):
     assert in_order(figures) == FIGURES[question]
 
 
+@pytest.mark.parametrize("question", RANKINGS)
+def test_a_breakdown_is_ranked_cut_and_tested_as_asked(answered, question):
+    names = ("qualifier", "figure_rank", "breakdown_value", "metric_value")
+    assert in_order(tuple(row[name] for name in names) for row in answered[question]) == RANKINGS[question]
+
+
 @pytest.mark.parametrize("question", ROUTES)
 def test_questions_are_routed_and_get_no_figure_unless_understood(answered, question):
     route, unresolved, titles = ROUTES[question]
