@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Jobs with many stages would else push their own generated code out of the cache and compile it again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan anew after every stage, also with its web page turned off.
+    "spark.sql.ui.explainMode": "simple",
     # Listing a few hundred folders takes less time than starting a job that lists them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording a Python call site for every expression costs more than planning the query.

@@ -1,6 +1,7 @@
 """Working space on storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -21,8 +22,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_dir(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_dir(spark).rstrip('/')}/tallyward/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, under one parent per application and hour, by which it can be expired."""
+    parent = f"{spark.sparkContext.applicationId}/{time.strftime('%Y-%m-%dT%H', time.gmtime())}"
+    return f"{shared_dir(spark).rstrip('/')}/tallyward/{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -32,7 +34,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     and Spark picks their joins by the size of its files rather than by an estimate.
     """
     path = new_dir(rows.sparkSession, "step")
-    rows.write.parquet(path, compression=compression)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

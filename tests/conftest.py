@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, whose time goes mostly to planning and to creating local files.
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Makes any join without a condition an error, also in the steps that a job runs on the way.
         "spark.sql.crossJoin.enabled": "false",
         # Results must not depend on the session's zone, so the tests use one with an odd offset and summer time.
