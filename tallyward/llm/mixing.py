@@ -4,7 +4,9 @@ A source is first taken whole as often as its target allows. For the rest, its d
 exact size, a bounded knapsack decides how many of each size to take, and a seeded order says which.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import heapq
+from bisect import bisect_right
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,6 @@ from tallyward.sources.workspace import materialize
 # Adds a `weight` to a table with one row per `source`.
 Weighing = Callable[[DataFrame], DataFrame]
 
-# So many words of a budget are left to the knapsack. The bulk is taken evenly from all sizes, since a
-# knapsack alone would be free to meet it with nothing but long or short documents.
-FITTED_WORDS = 16384
-
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighing:
     def weigh(sources: DataFrame) -> DataFrame:
@@ -87,11 +85,14 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
-    """How many of the `counts` documents of each size to take, for a total near `budget`."""
-    bulk = max(budget - FITTED_WORDS, 0)
-    fractions, whole = np.modf(counts * (bulk / max(int(sizes @ counts), 1)))
+    """How many of the `counts` documents of each size to take, for the total that is nearest to `budget`.
+
+    A knapsack alone would be free to meet a budget with nothing but long or short documents. So it starts
+    from an even share of all sizes, and adds and gives back documents from there.
+    """
+    fractions, whole = np.modf(counts * min(budget / max(int(sizes @ counts), 1), 1))
     taken = whole.astype(np.int64) * (sizes > 0)
-    room = bulk - int(sizes @ taken)
+    room = budget - int(sizes @ taken)
     # Rounding down would leave out all rare sizes, so each is rounded up with the chance of its fraction.
     partial = np.flatnonzero(fractions * sizes > 0)
     draws = random.random(len(partial))
@@ -100,34 +101,67 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, random: np.ra
         if sizes[index] <= room:
             taken[index] += 1
             room -= sizes[index]
-    order = random.permutation(len(sizes))
-    taken[order] += nearest_subset(sizes[order], (counts - taken)[order], budget - int(sizes @ taken))
-    return taken
+    return nearest_subset(sizes, counts, budget, taken)
+
 
+def nearest_subset(sizes: np.ndarray, counts: np.ndarray, budget: int, start: np.ndarray | None = None) -> np.ndarray:
+    """A bounded knapsack: the numbers to take whose total is nearest to `budget`; of two totals, the lower.
 
-def nearest_subset(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """A bounded knapsack: the numbers to take whose total is nearest to `budget`; of two totals, the lower."""
-    limit = 2 * budget
-    reachable = np.arange(limit + 1) == 0
-    # For each total, the bundle of documents that first reached it.
-    last_size, last_count = np.zeros((2, limit + 1), np.int64)
-    for index in np.flatnonzero((sizes > 0) & (sizes <= limit)):
-        left, bundle = min(counts[index], limit // sizes[index]), 1
-        # Bundles of 1, 2, 4 and so on add up to every count.
-        while left and not reachable[budget]:
-            bundle = min(bundle, left)
-            words = bundle * sizes[index]
-            new = np.flatnonzero(reachable[:-words] & ~reachable[words:]) + words
-            reachable[new], last_size[new], last_count[new] = True, index, bundle
-            left, bundle = left - bundle, 2 * bundle
-    totals = np.flatnonzero(reachable)
-    total, taken = totals[np.argmin(np.abs(totals - budget))], np.zeros(len(sizes), np.int64)
-    while total:
-        taken[last_size[total]] += last_count[total]
-        total -= last_count[total] * sizes[last_size[total]]
+    The total does not depend on the numbers that the search is given as its `start`, but the result stays near them.
+    """
+    taken = np.zeros(len(sizes), np.int64) if start is None else start.copy()
+    unit = int(np.gcd.reduce(sizes[counts > 0])) or 1
+    ideal = (budget + (unit - 1) // 2) // unit * unit
+    nearest, moves = None, None
+    for total, trail in _balanced_totals(sizes.tolist(), taken.tolist(), (counts - taken).tolist(), budget):
+        if nearest is None or (abs(total - budget), total) < nearest:
+            nearest, moves = (abs(total - budget), total), trail
+        if total == ideal:
+            break
+    while moves:
+        moves, index, change = moves
+        taken[index] += change
     return taken
 
 
+def _balanced_totals(sizes: list[int], taken: list[int], spare: list[int], budget: int) -> Iterator[tuple]:
+    """Every total that matters, with the trail of `(earlier trail, index of a size, 1 or -1)` that leads to it.
+
+    The best total can be reached by adding documents only while below the budget and giving back only while above
+    it (Pisinger, 1999). So the table spans just the largest size to either side, whatever the budget. Taken
+    documents are numbered and given back from the last; a total keeps the trail that leaves most of them to give.
+    """
+    held = [index for index, count in enumerate(taken) if count and sizes[index]]
+    ends = np.cumsum([taken[index] for index in held], dtype=np.int64).tolist()
+    first = sum(size * count for size, count in zip(sizes, taken))
+    table = {first: (ends[-1] if ends else 0, None)}
+    yield first, None
+
+    def reach(total: int, left: int, trail: tuple) -> Iterator[tuple]:
+        before = table.get(total, (-1,))[0]
+        if left > before:
+            table[total] = left, trail
+            if total < budget:
+                below.add(total)
+            elif total not in above:
+                above[total] = max(before, 0)
+                heapq.heappush(highest, -total)
+            yield total, trail
+
+    for index in sorted((index for index, size in enumerate(sizes) if size and spare[index]), key=sizes.__getitem__):
+        below = {total for total in table if total < budget}
+        for _ in range(spare[index]):
+            if not (growing := [(total, *table[total]) for total in below]):
+                break
+            below, above, highest = set(), {}, []
+            for total, left, trail in growing:
+                yield from reach(total + sizes[index], left, (trail, index, 1))
+            while highest:
+                left, trail = table[total := -heapq.heappop(highest)]
+                for place in range(bisect_right(ends, above[total]), bisect_right(ends, left - 1) + bool(left)):
+                    yield from reach(total - sizes[held[place]], min(left, ends[place]) - 1, (trail, held[place], -1))
+
+
 def _share_budget(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
     """Raise the words per unit of weight until the sources below their cap take all that the others cannot."""
     cap, weight = F.col("source_size") * float(max_epochs), F.col("weight")

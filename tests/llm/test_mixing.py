@@ -6,9 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyward.llm import plans
 from tallyward.llm.mixing import apply_mix, fit_budget, named_weights, nearest_subset, plan_mix, repeating_weights
 from tests.llm.corpora import as_documents
-from tests.support import in_order, rows_of
+from tests.support import in_order, input_rows, rows_of
 
 
 def targets_by_resharing(sizes: dict, weights: dict, budget: float, max_epochs: float) -> dict:
@@ -72,6 +73,45 @@ def test_the_knapsack_finds_the_nearest_total(available, budget):
     assert (taken <= counts).all() and sizes @ taken == min(totals, key=lambda total: (abs(total - budget), total))
 
 
+@settings(deadline=None, database=None, max_examples=400)
+@given(
+    st.dictionaries(st.integers(0, 30) | st.integers(1, 90_000), st.integers(1, 4), min_size=1, max_size=5),
+    st.floats(0, 1),
+    st.integers(0, 9),
+)
+def test_the_nearest_total_is_found_among_long_documents_from_any_draw(available, share, seed):
+    sizes, counts = np.array(list(available.items())).T
+    budget = int(share * (sizes @ counts))
+    totals = [sizes @ choice for choice in itertools.product(*(range(count + 1) for count in counts))]
+    taken = fit_budget(sizes, counts, budget, np.random.default_rng(seed))
+    assert ((0 <= taken) & (taken <= counts)).all()
+    assert sizes @ taken == min(totals, key=lambda total: (abs(total - budget), total))
+
+
+@pytest.mark.parametrize(
+    ("available", "budget", "nearest"),
+    [
+        ({40_000: 1, 50_000: 1, 60_000: 1}, 90_000, 90_000),
+        ({49_999: 10**6, 60_000: 10**6}, 5 * 10**10 + 1, 5 * 10**10 + 1),
+        ({1: 1, 2048: 10**9, 4096: 10**9, 61_440: 3}, 2048 * 10**9 + 700, 2048 * 10**9 + 1),
+    ],
+)
+def test_budgets_that_only_distant_choices_meet_or_that_none_meets(available, budget, nearest):
+    sizes, counts = np.array(list(available.items())).T
+    assert {sizes @ fit_budget(sizes, counts, budget, np.random.default_rng(seed)) for seed in range(4)} == {nearest}
+
+
+def test_the_plan_meets_every_target(spark, data_root):
+    data_dir, sizes, taken = data_root / "sf0.1", Counter(), Counter()
+    for row in input_rows(data_dir, "documents"):
+        sizes[row["source"]] += len(row["text"].encode().split())
+    weights = dict(zip(sorted(sizes), itertools.cycle([5, 2, 1])))
+    for source, size, words in rows_of(plans.source_mixing(spark, str(data_dir)), "source", "size", "taken"):
+        assert words in (0, size, 2 * size)
+        taken[source] += words
+    assert taken == pytest.approx(targets_by_resharing(sizes, weights, 1.5 * sizes.total(), 2), abs=0.501)
+
+
 def test_a_huge_budget_is_met_exactly_without_favouring_any_length():
     sizes = np.arange(1, 20_001)
     counts = np.maximum(10**12 // sizes**3, 1)
