@@ -4,8 +4,7 @@ A filter is a power-of-two number of buckets with four 16-bit tags each. It neve
 holds, accepts about one in 8,000 others, and unlike a Bloom filter can forget a key again.
 """
 
-import random
-from collections.abc import Mapping
+from collections.abc import Iterable
 from typing import Self
 
 import numpy as np
@@ -19,9 +18,10 @@ _MAX_EVICTIONS = 500
 
 
 class CuckooFilter:
+    """Every operation takes an array of keys and works on all of them at once."""
+
     def __init__(self, table: bytes):
-        self._buckets = [[tag for tag in bucket if tag] for bucket in _as_buckets(table).tolist()]
-        self._random = random.Random(0)
+        self._buckets = np.frombuffer(table, _TAG).reshape(-1, _SLOTS).copy()
 
     @classmethod
     def holding(cls, keys: np.ndarray) -> Self:
@@ -33,56 +33,48 @@ class CuckooFilter:
 
     def insert(self, keys: np.ndarray) -> bool:
         """Add keys. False means that the filter overflowed and has to be built anew."""
-        return all(self._insert(*entry) for entry in self._entries(keys))
-
-    def delete(self, keys: np.ndarray) -> None:
-        """Forget keys. They must have been inserted, or another key's tag may go instead."""
-        for tag, first, second in self._entries(keys):
-            self._buckets[first if tag in self._buckets[first] else second].remove(tag)
-
-    def to_bytes(self) -> bytes:
-        return np.array([bucket + [0] * (_SLOTS - len(bucket)) for bucket in self._buckets], _TAG).tobytes()
-
-    def _entries(self, keys: np.ndarray) -> zip:
-        return zip(*(part.tolist() for part in _locate(keys, len(self._buckets))))
-
-    def _insert(self, tag: int, first: int, second: int) -> bool:
-        at = first if len(self._buckets[first]) < _SLOTS else second
-        for _ in range(_MAX_EVICTIONS):
-            self._buckets[at].append(tag)
-            if len(self._buckets[at]) <= _SLOTS:
+        random = np.random.default_rng(0)
+        tags, at, _ = _locate(keys, len(self._buckets))
+        for evictions in range(_MAX_EVICTIONS):
+            waiting = ~self._exchange(at, np.zeros_like(tags), tags)
+            tags, at = tags[waiting], at[waiting]
+            if not len(tags):
                 return True
-            tag = self._buckets[at].pop(self._random.randrange(_SLOTS))
-            at = _other_bucket(at, tag, len(self._buckets))
+            if evictions:
+                pushing = np.unique(at, return_index=True)[1]
+                slots = at[pushing], random.integers(_SLOTS, size=len(pushing))
+                tags[pushing], self._buckets[slots] = self._buckets[slots], tags[pushing]
+            at = _other_bucket(at, tags, len(self._buckets))
         return False
 
-
-class ShardedFilters:
-    """The filters of all shards, for reading. A shard given as None accepts every key, and a missing one none."""
-
-    def __init__(self, tables: Mapping[int, bytes | None], shards: int):
-        parts = [_as_buckets(tables.get(shard) or bytes(_SLOTS * _TAG.itemsize)) for shard in range(shards)]
-        self._sizes = np.array([len(part) for part in parts])
-        self._starts = np.cumsum(self._sizes) - self._sizes
-        self._buckets = np.concatenate(parts)
-        self._accepts_all = np.array([tables.get(shard, b"") is None for shard in range(shards)])
+    def delete(self, keys: np.ndarray) -> None:
+        """Forget keys. They must have been inserted, or another key's tag may go instead."""
+        tags, first, second = _locate(keys, len(self._buckets))
+        elsewhere = ~self._exchange(first, tags, np.zeros_like(tags))
+        self._exchange(second[elsewhere], tags[elsewhere], np.zeros_like(tags))
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        shards = keys["shard"] % len(self._sizes)
-        tags, *places = _locate(keys, self._sizes[shards])
-        stored = np.hstack([self._buckets[self._starts[shards] + place] for place in places])
-        return (stored == tags[:, None]).any(axis=1) | self._accepts_all[shards]
+        tags, first, second = _locate(keys, len(self._buckets))
+        return (np.hstack([self._buckets[first], self._buckets[second]]) == tags[:, None]).any(axis=1)
 
+    def to_bytes(self) -> bytes:
+        return self._buckets.tobytes()
 
-def as_keys(digests: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(digests), KEY)
+    def _exchange(self, at: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """In each of the buckets, put the new tag in place of one old one; tell where there was one."""
+        done = np.zeros(len(at), bool)
+        for slot in range(_SLOTS):
+            fitting = np.flatnonzero(~done & (self._buckets[at, slot] == old))
+            fitting = fitting[np.unique(at[fitting], return_index=True)[1]]
+            self._buckets[at[fitting], slot], done[fitting] = new[fitting], True
+        return done
 
 
-def _as_buckets(table: bytes) -> np.ndarray:
-    return np.frombuffer(table, _TAG).reshape(-1, _SLOTS)
+def as_keys(digests: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(digests), KEY)
 
 
-def _locate(keys: np.ndarray, buckets: int | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _locate(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each key's tag, which is never the 0 of a free slot, and its two buckets."""
     tags = np.maximum(keys["tag"].astype(np.int64), 1)
     first = keys["bucket"].astype(np.int64) % buckets

@@ -1,30 +1,29 @@
 """Incremental, reversible removal of lines that many documents share.
 
 An exact table counts the documents that refer to each line. Sharded cuckoo filters hold just the lines
-whose count has reached the threshold, at a few bytes each, and so can travel with a scan: a document
-without a suspect line is never shuffled, and only suspects are looked up in the exact table. Deleting
+whose count has reached the threshold, at a few bytes each. The distinct lines of the texts to be cleaned are
+sent to their shard's filter, and only those that it accepts are looked up in the exact table. Deleting
 a document releases its references, and a line that falls below the threshold leaves its filter.
 """
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.llm.corpus import boxed, doc_id, limit_text_batches, per_row, utf8
-from tallyward.llm.cuckoo import CuckooFilter, ShardedFilters, as_keys
+from tallyward.llm.corpus import boxed, doc_id, document_key, limit_text_batches, per_row, utf8
+from tallyward.llm.cuckoo import CuckooFilter, as_keys
 from tallyward.operators.joins import lookup
 from tallyward.sources.files import Folder
 from tallyward.sources.tables import literal_rows
 from tallyward.sources.workspace import materialize
 
 _TABLES = {
-    "references": "doc_id bigint, keys array<binary>",
+    "references": "doc_id bigint, key binary",
     "counts": "key binary, documents bigint, owner bigint",
     "filters": "shard bigint, tags binary",
 }
@@ -35,11 +34,13 @@ class LineRule:
     """A line is shared if its key has at least `min_chars` code points and is in at least `min_documents`.
 
     Lines end at `\\n`. The key is the line with ASCII white space stripped and A-Z in lower case.
+    An index doubles its `shards` as often as it takes to keep their shared lines within `lines_per_shard`.
     """
 
     min_chars: int = 40
     min_documents: int = 5
     shards: int = 256
+    lines_per_shard: int = 500_000
 
     def keys(self, text: bytes) -> list[bytes | None]:
         """The 128-bit digest of each line's key; None where the key is too short."""
@@ -49,6 +50,13 @@ class LineRule:
     def distinct_keys(self, text: bytes) -> list[bytes]:
         return list(filter(None, dict.fromkeys(self.keys(text))))
 
+    def each_key(self) -> Column:
+        """A row for each distinct `key` of a document's text."""
+        return F.explode(per_row(self.distinct_keys, "array<binary>")(utf8())).alias("key")
+
+    def shard_of_key(self) -> Column:
+        return (F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("bigint") % self.shards).alias("shard")
+
 
 @dataclass(frozen=True)
 class LineIndex:
@@ -81,44 +89,40 @@ class LineIndex:
     def insert(self, documents: DataFrame) -> Self:
         """Add documents. An id that is present is skipped, so retrying is safe; delete it first to replace it."""
         limit_text_batches(documents.sparkSession)
-        keys = per_row(self.rule.distinct_keys, "array<binary>")(utf8()).alias("keys")
-        all_keys = F.array_distinct(F.flatten(F.collect_set("keys"))).alias("keys")
-        offered = documents.select(doc_id(), keys).groupBy("doc_id").agg(all_keys)
+        offered = documents.select(doc_id(), self.rule.each_key()).distinct()
         added = materialize(_with_ids(offered, self.references, "left_anti"))
-        changes = _each_key(added).select("key", F.lit(1).alias("change"), F.col("doc_id").alias("owner"))
+        changes = added.select("key", F.lit(1).alias("change"), F.col("doc_id").alias("owner"))
         return self._updated(self.references.unionByName(added), self.counts, changes)
 
     def delete(self, documents: DataFrame) -> Self:
         """Take out the documents with these ids, as if they had never been added. Unknown ids are ignored."""
         ids = materialize(documents.select(doc_id()).distinct())
-        released = _each_key(_with_ids(self.references, ids, "left_semi")).select("key", F.lit(-1).alias("change"))
+        released = _with_ids(self.references, ids, "left_semi").select("key", F.lit(-1).alias("change"))
         remaining = materialize(_with_ids(self.references, ids, "left_anti"))
         # A released line may have lost its owner, so all documents that still hold it stand again.
         touched = released.select("key", F.lit(True).alias("touched")).distinct()
-        heirs = lookup(_each_key(remaining), touched, ["key"], "left_semi").withColumnRenamed("doc_id", "owner")
+        heirs = lookup(remaining, touched, ["key"], "left_semi").withColumnRenamed("doc_id", "owner")
         counts = self.counts.join(touched, "key", "left")
         counts = counts.withColumn("owner", F.when(F.isnull("touched"), F.col("owner"))).drop("touched")
         return self._updated(remaining, counts, released.unionByName(heirs, allowMissingColumns=True))
 
-    def report(self, documents: DataFrame, filter_bytes: int = 64 << 20) -> DataFrame:
+    def report(self, documents: DataFrame) -> DataFrame:
         """One row per input row: `doc_id, n_lines, n_dropped` and the `text` that is left.
 
         A shared line stays only in the indexed document with the largest id that holds it. A null or
         empty text is one empty line and stays as it is; a text that loses all lines becomes empty.
-        At most `filter_bytes` of filters are broadcast. Lines of the shards beyond that all go to the
-        exact table, which gives the same result.
         """
         lines = F.regexp_count(F.coalesce(F.col("row.text").cast("string"), F.lit("")), F.lit("\n")) + 1
-        cleaned = self._cleaned(documents.select(doc_id(), "text"), filter_bytes)
+        cleaned = self._cleaned(documents.select(doc_id(), "text"))
         return cleaned.select("row.doc_id", lines.cast("bigint").alias("n_lines"), "n_dropped", "text")
 
-    def clean(self, documents: DataFrame, filter_bytes: int = 64 << 20) -> DataFrame:
+    def clean(self, documents: DataFrame) -> DataFrame:
         """The documents, with the texts that `report` gives. An `n_chars` column follows a shortened text."""
         row = F.col("row").withField("text", F.col("text"))
         if "n_chars" in documents.columns:
             length = F.length("text").cast(documents.schema["n_chars"].dataType)
             row = row.withField("n_chars", F.when(F.col("n_dropped") > 0, length).otherwise(F.col("row.n_chars")))
-        return self._cleaned(documents, filter_bytes).select(row.alias("row")).select("row.*")
+        return self._cleaned(documents).select(row.alias("row")).select("row.*")
 
     def _updated(self, references: DataFrame, counts: DataFrame, changes: DataFrame) -> Self:
         before = F.zeroifnull(F.sum("documents"))
@@ -131,71 +135,68 @@ class LineIndex:
                 (before >= self.rule.min_documents).alias("was_shared"),
             )
         )
-        shard = F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("bigint") % self.rule.shards
-        lines = totals.select(shard.alias("shard"), "key", "was_shared", self._is_shared().alias("is_shared"))
-        by_shard = lines.where("was_shared or is_shared").groupBy("shard").cogroup(self.filters.groupBy("shard"))
+        rule, held, shared_lines = self.rule, self.filters, totals.where(self._is_shared()).count()
+        while shared_lines > rule.shards * rule.lines_per_shard:
+            rule, held = replace(rule, shards=2 * rule.shards), held.limit(0)
+        lines = totals.select(rule.shard_of_key(), "key", "was_shared", self._is_shared().alias("is_shared"))
+        by_shard = lines.where("was_shared or is_shared").groupBy("shard").cogroup(held.groupBy("shard"))
         filters = materialize(by_shard.applyInArrow(_update_filter, _TABLES["filters"]))
-        return type(self)(self.rule, references, totals.where("documents > 0").drop("was_shared"), filters)
+        return type(self)(rule, references, totals.where("documents > 0").drop("was_shared"), filters)
 
-    def _cleaned(self, documents: DataFrame, filter_bytes: int) -> DataFrame:
+    def _cleaned(self, documents: DataFrame) -> DataFrame:
         """`(row, text, n_dropped)` for every row."""
         limit_text_batches(documents.sparkSession)
         rule = self.rule
-        rows = boxed(documents, self._suspect_keys(filter_bytes).alias("keys"))
-        whole = rows.where(F.size("keys") == 0).select("row", F.col("row.text").cast("string").alias("text"))
-        suspect = rows.where(F.size("keys") > 0).withColumn("doc_id", F.col("row.doc_id").cast("bigint"))
-
-        confirmed = lookup(_each_key(suspect), self.counts.where(self._is_shared()), ["key"], "inner")
-        foreign = confirmed.where(~F.col("doc_id").eqNullSafe(F.col("owner")))
-        losses = foreign.groupBy("doc_id").agg(F.collect_set("key").alias("lost"))
-
-        def without(text: bytes, lost: list[bytes] | None) -> tuple[str, int]:
-            lines, lost = text.split(b"\n"), set(lost or ())
+        lines = materialize(documents.select(document_key(), rule.each_key()))
+        shared = self._suspects(lines).join(self.counts.where(self._is_shared()), "key")
+        foreign = lookup(lines, shared, ["key"], "inner").where(~F.col("document.doc_id").eqNullSafe(F.col("owner")))
+        losses = materialize(foreign.groupBy("document").agg(F.collect_set("key").alias("lost")))
+
+        def without(text: bytes | None, lost: list[bytes] | None) -> tuple[str | None, int]:
+            if not lost:
+                return None, 0
+            lines, lost = text.split(b"\n"), set(lost)
             kept = [line for line, key in zip(lines, rule.keys(text)) if key not in lost]
             return b"\n".join(kept).decode(), len(lines) - len(kept)
 
-        left = per_row(without, "struct<text string, n_dropped bigint>")(utf8("row.text"), "lost").alias("left")
-        shortened = lookup(suspect, losses, ["doc_id"], match_nulls=True).select("row", left).select("row", "left.*")
-        return shortened.unionByName(whole.withColumn("n_dropped", F.lit(0)))
-
-    def _suspect_keys(self, filter_bytes: int) -> Column:
-        """The keys of a text's lines that the filters accept."""
-        tables, chosen = {}, []
-        for shard, size in sorted(self.filters.select("shard", F.length("tags")).collect()):
-            tables[shard] = None
-            if size <= filter_bytes:
-                chosen.append(shard)
-                filter_bytes -= size
-        tables.update(self.filters.where(F.col("shard").isin(chosen)).collect())
-        rule, filters = self.rule, ShardedFilters(tables, self.rule.shards)
-
-        def suspects(texts: pa.Array) -> pa.Array:
-            by_text = [rule.distinct_keys(text.as_py()) for text in texts]
-            keys = [key for own in by_text for key in own]
-            accepted = np.flatnonzero(filters.may_hold(as_keys(keys)))
-            offsets = np.searchsorted(accepted, np.cumsum([0, *map(len, by_text)]))
-            return pa.ListArray.from_arrays(offsets, pa.array([keys[at] for at in accepted], pa.binary()))
-
-        return F.arrow_udf(suspects, "array<binary>")(utf8())
+        losing = F.when(F.isnotnull("lost"), utf8("row.text"))
+        left = per_row(without, "struct<text string, n_dropped bigint>")(losing, "lost").alias("left")
+        marked = lookup(boxed(documents, document_key()), losses, ["document"]).select("row", left)
+        text = F.coalesce("left.text", F.col("row.text").cast("string")).alias("text")
+        return marked.select("row", text, "left.n_dropped")
+
+    def _suspects(self, lines: DataFrame) -> DataFrame:
+        """The distinct keys that their shard's filter accepts. Many more keys than it holds meet it in parts."""
+        parts = lines.count() // (self.rule.shards * self.rule.lines_per_shard) + 1
+        part = F.pmod(F.hash("key"), F.lit(parts)).alias("part")
+        keys = lines.select("key").distinct().select(self.rule.shard_of_key(), part, "key")
+        filters = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        by_part = keys.groupBy("shard", "part").cogroup(filters.groupBy("shard", "part"))
+        return by_part.applyInArrow(_probe, "key binary")
 
     def _is_shared(self) -> Column:
         return F.col("documents") >= self.rule.min_documents
 
 
-def _each_key(rows: DataFrame) -> DataFrame:
-    return rows.select("doc_id", F.explode("keys").alias("key"))
-
-
 def _with_ids(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    return lookup(rows, others.select("doc_id"), ["doc_id"], how, match_nulls=True)
+    return lookup(rows, others.select("doc_id").distinct(), ["doc_id"], how, match_nulls=True)
 
 
 def _update_filter(shard: tuple, lines: pa.Table, stored: pa.Table) -> pa.Table:
-    """Apply a shard's threshold crossings to its filter. One that overflows is rebuilt from the exact table."""
-    keys = as_keys(lines["key"].to_pylist())
+    """Apply a shard's threshold crossings to its filter. One that is new or overflows is built from the exact table."""
+    keys = as_keys(lines["key"].to_numpy())
     was_shared, is_shared = (lines[name].to_numpy().astype(bool) for name in ("was_shared", "is_shared"))
-    cuckoo = CuckooFilter(stored["tags"][0].as_py()) if len(stored) else CuckooFilter.holding(keys[:0])
-    cuckoo.delete(keys[was_shared & ~is_shared])
-    if not cuckoo.insert(keys[is_shared & ~was_shared]):
+    if len(stored):
+        cuckoo = CuckooFilter(stored["tags"][0].as_py())
+        cuckoo.delete(keys[was_shared & ~is_shared])
+    if not len(stored) or not cuckoo.insert(keys[is_shared & ~was_shared]):
         cuckoo = CuckooFilter.holding(keys[is_shared])
     return pa.table({"shard": [shard[0].as_py()], "tags": [cuckoo.to_bytes()]})
+
+
+def _probe(keys: pa.Table, stored: pa.Table) -> pa.Table:
+    """A shard without a filter has no shared line."""
+    if not len(stored):
+        return keys.select(["key"])[:0]
+    cuckoo = CuckooFilter(stored["tags"][0].as_py())
+    return keys.select(["key"]).filter(cuckoo.may_hold(as_keys(keys["key"].to_numpy())))

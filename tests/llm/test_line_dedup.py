@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from tallyward.llm.cuckoo import CuckooFilter, ShardedFilters, as_keys
+from tallyward.llm.cuckoo import CuckooFilter, as_keys
 from tallyward.llm.line_dedup import LineIndex, LineRule
 from tests.llm.corpora import CLASHING, as_documents
 from tests.support import in_order, rows_of
@@ -33,12 +33,20 @@ def index(spark, documents):
     return LineIndex.empty(spark, RULE).insert(documents)
 
 
-@pytest.mark.parametrize("filter_bytes", [1 << 20, 0])
-def test_report_equals_brute_force_whatever_filters_are_broadcast(index, documents, rows, as_if_large, filter_bytes):
-    found = rows_of(index.report(documents, filter_bytes))
+def test_report_equals_brute_force(index, documents, rows, as_if_large):
+    found = rows_of(index.report(documents))
     assert found == by_brute_force(rows) and any(dropped for _, _, dropped, _ in found)
 
 
+def test_a_growing_index_gets_more_shards_and_still_probes_its_filters(spark, documents, rows):
+    small = LineIndex.empty(spark, LineRule(shards=1, lines_per_shard=3)).insert(documents.where("doc_id < 100"))
+    grown = small.insert(documents)
+    shared = rows_of(grown.counts.where("documents >= 5"), "key")
+    assert small.rule.shards < grown.rule.shards and len(shared) <= 3 * grown.rule.shards
+    assert rows_of(grown._suspects(grown.references)) == shared
+    assert rows_of(grown.report(documents)) == by_brute_force(rows)
+
+
 def test_cleaned_documents_keep_their_columns(index, documents, rows):
     cleaned = index.clean(documents)
     texts = [(doc_id, text) for doc_id, *_, text in by_brute_force(rows)]
@@ -53,11 +61,9 @@ def test_deleting_undoes_inserting_and_inserting_again_redoes_it(spark, index, d
     smaller = LineIndex.load(spark, str(tmp_path)).delete(leaving)
     assert rows_of(smaller.report(staying)) == by_brute_force([row for row in rows if (row.doc_id or 0) <= 250])
 
-    counts = dict.fromkeys(dict(rows_of(index.counts, "key", "documents")), 0)
-    counts |= dict(rows_of(smaller.counts, "key", "documents"))
-    held = ShardedFilters(dict(rows_of(smaller.filters)), RULE.shards).may_hold(as_keys(list(counts)))
-    assert held.tolist() == [count >= 5 for count in counts.values()]
-    assert 0 < held.sum() < index.counts.where("documents >= 5").count()
+    held = rows_of(smaller._suspects(index.references))
+    assert held == rows_of(smaller.counts.where("documents >= 5"), "key")
+    assert 0 < len(held) < index.counts.where("documents >= 5").count()
 
     restored = smaller.insert(documents)
     assert rows_of(restored.counts) == rows_of(index.counts)
@@ -79,6 +85,6 @@ def test_a_filter_misses_nothing_forgets_deleted_keys_and_reports_overflow():
     cuckoo = CuckooFilter.holding(keys[:6000])
     assert cuckoo.insert(keys[6000:7500])
     cuckoo.delete(keys[:2000])
-    accepted = ShardedFilters({0: cuckoo.to_bytes()}, 1).may_hold(keys)
+    accepted = CuckooFilter(cuckoo.to_bytes()).may_hold(keys)
     assert accepted[2000:7500].all() and accepted.sum() < 5500 + 20
     assert not CuckooFilter(cuckoo.to_bytes()).insert(keys[7500:])
