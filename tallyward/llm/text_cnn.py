@@ -1,8 +1,9 @@
 """A small convolutional text classifier over hashed word embeddings, in NumPy.
 
-As in Kim (2014), a word's vector has a learned and a static part. The learned part is the sum of two
-hashed table rows, so that one collision does not make two words alike. The static part is counted from
-the labels: the log odds of the word and of its first few bytes, which lets a few hundred labels suffice.
+Each dimension of a word's embedding is found by a hash of its own, of the word or of its first few bytes, so
+one collision does not make two words alike, and forms of one stem share some dimensions. The embeddings are
+trained together with the filters (Kim, 2014, "non-static"). In place of pretrained vectors, the first dimensions
+start from the log odds of their buckets, which lets a few hundred labels suffice; the others start at zero.
 Filters of several widths slide over the whole text and are max-pooled twice: over the text, which finds
 the worst passage, and over short stretches, whose mean tells how dense such passages are.
 """
@@ -21,8 +22,9 @@ _ASCII_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(str
 # In UTF-8: the signs of Latin-1, general punctuation, and CJK punctuation.
 _OTHER_PUNCTUATION = re.compile(rb"\xc2.|\xe2[\x80\x81].|\xe3\x80.")
 _STEM_BYTES = (4, 5, 6, 7, 8)
-# A word has two hashes of its own and one for each stem.
-_HASHES = 2 + len(_STEM_BYTES)
+# The dimensions that start from counts: one for each stem and two for the whole word.
+_COUNTED = len(_STEM_BYTES) + 2
+_MIXER = 0x9E3779B97F4A7C15
 _STRETCH = 32
 # A long text is convolved in blocks of so many windows, which bounds the memory and changes no result.
 _BLOCK = 256 * _STRETCH
@@ -30,11 +32,10 @@ _BLOCK = 256 * _STRETCH
 
 @dataclass(frozen=True)
 class Training:
-    """Each kind of hash counts in `2 ** hash_bits` buckets. Texts are repeated to reach `min_steps`."""
+    """Each dimension has `2 ** hash_bits` buckets. Texts are repeated to reach `min_steps`."""
 
     hash_bits: int = 19
-    embedding_rows: int = 1 << 17
-    dimensions: int = 8
+    dimensions: int = 10
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     smoothing: float = 4.0
@@ -42,18 +43,18 @@ class Training:
     max_epochs: int = 12
     output_rate: float = 1.0
     filter_rate: float = 0.03
-    embedding_rate: float = 0.003
+    embedding_rate: float = 0.1
     seed: int = 0
 
 
 @dataclass
 class TextCnn:
-    """`kernel` has the shape (filters, widest filter, dimensions); a narrower filter's last taps are zero.
+    """`embeddings` has the shape (dimensions, buckets), and `kernel` (filters, widest filter, dimensions).
 
-    `weights` has a row for the maxima over the text and one for the means of the maxima over stretches.
+    A narrower filter's last taps are zero. `weights` has a row for the maxima over the text and one for the
+    means of the maxima over stretches.
     """
 
-    log_odds: np.ndarray
     embeddings: np.ndarray
     kernel: np.ndarray
     filter_bias: np.ndarray
@@ -62,20 +63,15 @@ class TextCnn:
 
     def score(self, texts: Sequence[bytes]) -> list[float]:
         """The probability of label 1 for each UTF-8 text."""
-        by_text = word_buckets(texts, len(self.log_odds) // _HASHES)
-        return [self.probability(self.peaks(self.embed(own, self.log_odds.take(own)))) for own in by_text]
+        return [self.probability(self.peaks(self.embed(own))) for own in word_buckets(texts, *self.embeddings.shape)]
 
-    def embed(self, buckets: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    def embed(self, buckets: np.ndarray) -> np.ndarray:
         """A column for each word, then blanks to fill the last stretch. A text without words has one stretch."""
         words, (_, widest, dimensions) = buckets.shape[1], self.kernel.shape
-        vectors = np.zeros((dimensions, max(-(-words // _STRETCH), 1) * _STRETCH + widest - 1), np.float32)
-        vectors[:_HASHES, :words] = log_odds
-        vectors[_HASHES:, :words] = self.embeddings.take(self.rows_of(buckets), axis=0).sum(axis=0).T
+        vectors = np.zeros((dimensions, max(-(-words // _STRETCH), 1) * _STRETCH + widest - 1), self.kernel.dtype)
+        vectors[:, :words] = self.embeddings.take(buckets)
         return vectors
 
-    def rows_of(self, buckets: np.ndarray) -> np.ndarray:
-        return buckets[:2] % len(self.embeddings)
-
     def windows(self, vectors: np.ndarray) -> np.ndarray:
         widest = self.kernel.shape[1]
         return np.concatenate([vectors[:, tap : vectors.shape[1] - widest + 1 + tap] for tap in range(widest)])
@@ -95,15 +91,16 @@ class TextCnn:
         return float(np.exp(-np.logaddexp(0, -float(np.vdot(_pooled(peaks), self.weights) + self.bias))))
 
 
-def word_buckets(texts: Sequence[bytes], buckets: int) -> list[np.ndarray]:
-    """For each text, an array with a row per kind of hash and a column per word. Case and punctuation are ignored."""
+def word_buckets(texts: Sequence[bytes], dimensions: int, buckets: int) -> list[np.ndarray]:
+    """For each text, an array with a row per dimension and a column per word. Case and punctuation are ignored."""
     lowered = (text.decode().lower().encode() for text in texts)
     words = Words([_OTHER_PUNCTUATION.sub(b" ", text).translate(_ASCII_PUNCTUATION) for text in lowered])
     whole, first_bytes = words.xxh64(words.starts, words.ends), words.first_bytes()
-    stems = ((first_bytes & (1 << 8 * length) - 1) * 0x9E3779B97F4A7C15 for length in _STEM_BYTES)
-    found = np.empty((_HASHES, len(whole)), np.int32)
-    for kind, hashes in enumerate([whole, whole << 32, *stems]):
-        found[kind] = ((hashes >> 32) * buckets >> 32) + kind * buckets
+    stems = [(first_bytes & (1 << 8 * length) - 1) * _MIXER for length in _STEM_BYTES]
+    wholes = (whole * pow(_MIXER, power, 2**64) for power in range(dimensions - len(stems)))
+    found = np.empty((dimensions, len(whole)), np.int32)
+    for dimension, hashes in enumerate([*stems, *wholes]):
+        found[dimension] = ((hashes >> 32) * buckets >> 32) + dimension * buckets
     return np.split(found, words.bounds, axis=1)[1:-1]
 
 
@@ -111,41 +108,43 @@ def train(texts: Sequence[bytes], labels: Sequence[int], settings: Training) ->
     """Fit by gradient descent on the log loss, one text per step. The same input gives the same model.
 
     Each distinct word of a text casts one vote, so a stem gains from every form that it is seen in, and
-    nothing gains from mere repetition. A text's own votes are left out of the log odds while it is trained
-    on. Otherwise the filters would learn to trust words that were seen just once.
+    nothing gains from mere repetition. A text's own votes are taken out of its embeddings while it is
+    trained on. Otherwise the filters would learn to trust words that were seen just once.
     """
     random, buckets = np.random.default_rng(settings.seed), 1 << settings.hash_bits
 
     def examples(order: Iterable[int]) -> Iterator[tuple[np.ndarray, int]]:
         """Hashed a few at a time, as the buckets take several times the memory of the texts."""
         for some in batched(order, 64):
-            yield from zip(word_buckets([texts[index] for index in some], buckets), (labels[index] for index in some))
+            hashed = word_buckets([texts[index] for index in some], settings.dimensions, buckets)
+            yield from zip(hashed, (labels[index] for index in some))
 
-    counts = np.zeros((2, _HASHES * buckets), np.float32)
+    counts = np.zeros((2, _COUNTED * buckets), np.float32)
     for example, label in examples(range(len(texts))):
-        counts[label][example] += _votes(example)
+        counts[label][example[:_COUNTED]] += _votes(example)
     totals = counts.sum(axis=1, dtype=float) + 1
     imagined = (settings.smoothing * totals / totals.sum()).astype(np.float32)
 
-    def log_odds(at: np.ndarray | slice, own_label: int | None = None) -> np.ndarray:
-        seen = (counts[label][at] - (_votes(at) if label == own_label else 0) for label in (0, 1))
-        against, in_favour = (np.log1p(count / prior) for count, prior in zip(seen, imagined))
-        return in_favour - against
+    def evidence(label: int, seen: np.ndarray) -> np.ndarray:
+        """What a bucket's votes from one label add to its log odds."""
+        return np.log1p(seen / imagined[label]) * (1 if label else -1)
 
     in_use = np.arange(max(settings.widths)) < np.repeat(settings.widths, settings.filters_per_width)[:, None]
-    model = _initial_model(log_odds(slice(None)), settings, in_use, random)
+    model = _initial_model(evidence(0, counts[0]) + evidence(1, counts[1]), settings, in_use, random)
     dense = (model.kernel, model.filter_bias, model.weights, model.bias)
     rates = (settings.filter_rate * in_use[:, :, None], settings.filter_rate, *[settings.output_rate] * 2)
     squares = [np.full_like(parameter, 0.1) for parameter in dense]
 
     epochs = min(-(-settings.min_steps // len(texts)), settings.max_epochs) if texts else 0
     for example, label in examples(index for _ in range(epochs) for index in random.permutation(len(texts))):
-        *by_parameter, by_vector = gradients(model, model.embed(example, log_odds(example, label)), label)
+        vectors, words, seen = model.embed(example), example.shape[1], counts[label][example[:_COUNTED]]
+        vectors[:_COUNTED, :words] += evidence(label, seen - _votes(example)) - evidence(label, seen)
+        *by_parameter, by_vector = gradients(model, vectors, label)
         for parameter, rate, square, gradient in zip(dense, rates, squares, by_parameter):
             square += np.square(gradient)
             parameter -= rate * gradient / np.sqrt(square)
-        for dimension, gradient in zip(model.embeddings.T, by_vector[_HASHES:, : example.shape[1]]):
-            np.subtract.at(dimension, model.rows_of(example).ravel(), np.tile(settings.embedding_rate * gradient, 2))
+        step = settings.embedding_rate * by_vector[:, :words]
+        np.subtract.at(model.embeddings.reshape(-1), example.ravel(), step.ravel())
     return model
 
 
@@ -171,10 +170,10 @@ def gradients(model: TextCnn, vectors: np.ndarray, label: int) -> tuple:
 
 
 def _votes(buckets: np.ndarray) -> np.ndarray:
-    """For each entry of one text's buckets, how many of the text's distinct words fall into that bucket."""
-    once_per_word = np.unique_counts(buckets.astype(np.int64) << 32 | buckets[0]).values >> 32
+    """For each of one text's buckets in the counted dimensions, how many of its distinct words fall into it."""
+    once_per_word = np.unique_counts(buckets[:_COUNTED].astype(np.int64) << 32 | buckets[-1]).values >> 32
     used, words = np.unique_counts(once_per_word)
-    return words.astype(np.float32)[used.searchsorted(buckets)]
+    return words.astype(np.float32)[used.searchsorted(buckets[:_COUNTED])]
 
 
 def _pooled(peaks: np.ndarray) -> np.ndarray:
@@ -184,12 +183,12 @@ def _pooled(peaks: np.ndarray) -> np.ndarray:
 def _initial_model(
     log_odds: np.ndarray, settings: Training, in_use: np.ndarray, random: np.random.Generator
 ) -> TextCnn:
-    """The first filters each watch one static dimension for high odds, and the others start at random."""
-    kernel = random.normal(0, 0.3, (*in_use.shape, _HASHES + settings.dimensions)) * in_use[:, :, None]
-    kernel[:, :, :_HASHES] /= 3
-    filter_bias, weights = np.zeros(len(kernel)), random.normal(0, 0.1, (2, len(kernel)))
-    watchers = slice(0, min(_HASHES, settings.filters_per_width))
-    kernel[watchers, 0] = np.eye(watchers.stop, kernel.shape[2])
-    filter_bias[watchers], weights[:, watchers] = -1.5, 0.3
-    embeddings = np.zeros((settings.embedding_rows, settings.dimensions))
-    return TextCnn(log_odds, *(np.array(part, np.float32) for part in (embeddings, kernel, filter_bias, weights, -3)))
+    """Filters start at random, leaning towards high log odds. One of each width is active even on blank embeddings."""
+    kernel = random.normal(0, 0.3, (*in_use.shape, settings.dimensions))
+    kernel[:, :, :_COUNTED] = kernel[:, :, :_COUNTED] / 3 + 1 / (_COUNTED * in_use.sum(axis=1)[:, None, None])
+    kernel *= in_use[:, :, None]
+    filter_bias = np.tile(np.linspace(0.1, -2, settings.filters_per_width), len(settings.widths))
+    weights = random.normal(0.1, 0.1, (2, len(kernel)))
+    embeddings = np.zeros((settings.dimensions, 1 << settings.hash_bits), np.float32)
+    embeddings[:_COUNTED] = log_odds.reshape(_COUNTED, -1)
+    return TextCnn(embeddings, *(np.array(part, np.float32) for part in (kernel, filter_bias, weights, -3)))

@@ -4,44 +4,83 @@
 with several labels is toxic if any says so.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyward.llm.corpus import boxed, doc_id, document_key, limit_text_batches, per_text, seeded_sample, utf8
+from tallyward.llm.corpus import (
+    boxed,
+    doc_id,
+    document_key,
+    limit_text_batches,
+    per_text,
+    release_memory,
+    seeded_sample,
+    utf8,
+)
 from tallyward.llm.text_cnn import TextCnn, Training, train
 from tallyward.operators.joins import lookup
 from tallyward.sources.tables import literal_rows
-from tallyward.sources.workspace import materialize
+from tallyward.sources.workspace import materialize, run_together
 
 DEFAULT_THRESHOLD = 0.5
 # Thresholds are chosen among the multiples of 1 / THRESHOLD_STEPS.
 THRESHOLD_STEPS = 1000
 
 
-def fit_classifier(
+class Example(NamedTuple):
+    doc_id: int
+    text: bytes
+    toxic: int
+
+
+def training_sample(
     documents: DataFrame,
     labels: DataFrame,
     max_per_label: int = 2500,
     max_bytes_per_label: int = 12 << 20,
-    training: Training = Training(),
-) -> TextCnn:
-    """Train on a seeded sample of whole texts: at most `max_per_label` and `max_bytes_per_label` of each label.
-
-    Without any labels the model gives every text the same low score.
-    """
+    seed: int = 0,
+) -> list[Example]:
+    """A seeded sample of whole texts: at most `max_per_label` and `max_bytes_per_label` of each label."""
     known = materialize(_clean(labels).join(documents.select(doc_id()), "doc_id", "left_semi"))
     by_label = (known.where(F.col("toxic") == label) for label in (0, 1))
-    clean, toxic = (seeded_sample(own, max_per_label, training.seed, "doc_id").collect() for own in by_label)
+    clean, toxic = (seeded_sample(own, max_per_label, seed, "doc_id").collect() for own in by_label)
     drawn = [(*row, turn) for rows in (clean, toxic) for turn, row in enumerate(rows)]
     drawn = literal_rows(documents.sparkSession, drawn, "doc_id bigint, toxic int, turn int")
 
     texts = documents.select(doc_id(), utf8().alias("text")).join(F.broadcast(drawn), "doc_id")
     texts = texts.where(F.length("text") <= max_bytes_per_label)
-    sample = texts.groupBy("toxic", "turn").agg(F.max("text").alias("text"))
+    sample = texts.groupBy("toxic", "turn", "doc_id").agg(F.max("text").alias("text"))
     bytes_so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy("turn"))
     sample = sample.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes_per_label)
-    rows = sorted(sample.collect())
-    return train([bytes(row.text) for row in rows], [row.toxic for row in rows], training)
+    return [Example(row.doc_id, bytes(row.text), row.toxic) for row in sorted(sample.collect())]
+
+
+def fit_classifier(sample: Sequence[Example], training: Training = Training()) -> TextCnn:
+    """Without any examples the model gives every text the same low score."""
+    return train([example.text for example in sample], [example.toxic for example in sample], training)
+
+
+def out_of_fold_scores(
+    spark: SparkSession, sample: Sequence[Example], training: Training = Training(), folds: int = 3
+) -> DataFrame:
+    """`(doc_id, unseen)`: each example's score by a model that was trained on the other folds, each in its own task."""
+    shared = spark.sparkContext.broadcast([tuple(example) for example in sample])
+
+    def score_folds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
+            others = [Example(*example) for turn, example in enumerate(shared.value) if turn % folds != fold]
+            ids, texts, _ = zip(*shared.value[fold::folds])
+            scores = list(chain.from_iterable(map(fit_classifier(others, training).score, batched(texts, 64))))
+            release_memory()
+            yield pa.record_batch({"doc_id": ids, "unseen": scores})
+
+    each_fold = spark.range(min(folds, len(sample)), numPartitions=folds)
+    return materialize(each_fold.mapInArrow(score_folds, "doc_id bigint, unseen double"))
 
 
 def score_documents(documents: DataFrame, model: TextCnn) -> DataFrame:
@@ -80,14 +119,25 @@ def calibrate(scores: DataFrame, labels: DataFrame, min_examples: int = 20) -> D
     return enough.groupBy("lang").agg(F.min_by("threshold", quality).alias("threshold"))
 
 
-def screen(documents: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
+def screen(
+    documents: DataFrame, labels: DataFrame, model: TextCnn | None = None, training: Training = Training()
+) -> DataFrame:
     """One row per input row: `doc_id, lang, score, threshold, rejected, document`.
 
     Null is a language like any other, and one with too few labels gets the default threshold.
-    Repeated rows and rows without an id are scored like all others.
+    Repeated rows and rows without an id are scored like all others. A model is too sure of the texts that it
+    was trained on, so their scores for the thresholds are out of fold; with a `model`, give it unseen labels.
     """
-    scores = materialize(score_documents(documents, model or fit_classifier(documents, labels)))
-    judged = lookup(scores, materialize(calibrate(scores, labels)), ["lang"], match_nulls=True)
+    sample = [] if model else training_sample(documents, labels, seed=training.seed)
+    unseen, model = run_together(
+        documents.sparkSession,
+        lambda: out_of_fold_scores(documents.sparkSession, sample, training),
+        lambda: model or fit_classifier(sample, training),
+    )
+    scores = materialize(score_documents(documents, model))
+    fair = scores.select("*", "document.doc_id").join(F.broadcast(unseen), "doc_id", "left")
+    thresholds = calibrate(fair.withColumn("score", F.coalesce("unseen", "score")), labels)
+    judged = lookup(scores, materialize(thresholds), ["lang"], match_nulls=True)
     judged = judged.fillna({"threshold": DEFAULT_THRESHOLD})
     rejected = (F.col("score") >= F.col("threshold")).alias("rejected")
     return judged.select("document.doc_id", "lang", "score", "threshold", rejected, "document")

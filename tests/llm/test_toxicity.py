@@ -1,6 +1,8 @@
 """The insults here are nonsense words, made up for the tests."""
 
+import math
 import random
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from tests.llm.corpora import prose
 from tests.support import input_rows, rows_of
 
 INSULTS = ("grobnik", "zarfle", "Blörg")
-SMALL = Training(hash_bits=16, embedding_rows=1 << 14, min_steps=1000)
+SMALL = Training(hash_bits=16, min_steps=1000)
 
 
 def with_insults(draw: random.Random, words: int, insults: int) -> str:
@@ -51,17 +53,66 @@ def test_a_score_does_not_depend_on_the_other_texts(model):
     assert model.score(texts) == [model.score([text])[0] for text in texts]
 
 
-def test_wider_filters_learn_word_order():
+def test_the_embeddings_carry_the_score(model):
+    texts = [b"ka zarfle mi", b"ka kas mi"]
+    rude, polite = model.score(texts)
+    assert rude > 0.5 > polite and len(set(replace(model, embeddings=0 * model.embeddings).score(texts))) == 1
+
+
+@pytest.fixture
+def random_model():
+    draw = np.random.default_rng(0)
+    return text_cnn.TextCnn(*(draw.normal(0, 0.3, shape) for shape in [(8, 64), (4, 3, 8), (4,), (2, 4), ()]))
+
+
+def test_the_score_equals_plain_loops(random_model, monkeypatch):
+    monkeypatch.setattr(text_cnn, "_BLOCK", 64)
+    embeddings, kernel, filter_bias, weights, logit = astuple(random_model)
+    text = prose(random.Random(6), 150).encode()
+    words = [embeddings.flat[buckets] for buckets in text_cnn.word_buckets([text], *embeddings.shape)[0].T]
+    for taps, bias, (by_maximum, by_mean) in zip(kernel, filter_bias, weights.T):
+        active = [max(bias + sum(tap @ word for tap, word in zip(taps, words[at:])), 0) for at in range(160)]
+        logit += by_maximum * max(active) + by_mean * sum(max(active[at : at + 32]) for at in range(0, 160, 32)) / 5
+    assert random_model.score([text]) == pytest.approx([1 / (1 + math.exp(-logit))])
+
+
+def test_the_gradients_equal_finite_differences(random_model):
+    vectors = np.random.default_rng(1).normal(0, 1, (8, 66))
+    parameters = (random_model.kernel, random_model.filter_bias, random_model.weights, random_model.bias, vectors)
+
+    def loss(parameter: np.ndarray, place: tuple, change: float) -> float:
+        parameter[place] += change
+        probability = random_model.probability(random_model.peaks(vectors))
+        parameter[place] -= change
+        return -math.log(probability)
+
+    for parameter, gradient in zip(parameters, text_cnn.gradients(random_model, vectors, 1)):
+        slopes = [(loss(parameter, at, 1e-6) - loss(parameter, at, -1e-6)) / 2e-6 for at in np.ndindex(parameter.shape)]
+        assert np.ravel(gradient) == pytest.approx(slopes, abs=1e-6)
+
+
+def test_an_out_of_fold_score_owes_nothing_to_the_examples_own_label(spark):
+    draw = random.Random(7)
+    sample = [toxicity.Example(n, with_insults(draw, 9, n % 2).encode(), n % 2) for n in range(30)]
+    mislabelled = [sample[0]._replace(toxic=1), *sample[1:]]
+    before, after = (dict(rows_of(toxicity.out_of_fold_scores(spark, each, SMALL))) for each in (sample, mislabelled))
+    assert [n for n in range(30) if before[n] == after[n]] == list(range(0, 30, 3))
+
+
+def test_wider_filters_learn_word_order_but_only_with_trained_embeddings():
     draw, labels = random.Random(3), [0, 1] * 300
     texts = [f"{prose(draw, 4)} {['rats you', 'you rats'][label]} {prose(draw, 4)}".encode() for label in labels]
-    learned = text_cnn.train(texts[:500], labels[:500], Training(hash_bits=16, embedding_rate=0.1))
-    assert np.mean(np.round(learned.score(texts[500:])) == labels[500:]) > 0.95
+
+    def accuracy(training: Training) -> float:
+        return np.mean(np.round(text_cnn.train(texts[:500], labels[:500], training).score(texts[500:])) == labels[500:])
+
+    assert accuracy(Training()) > 0.95 and accuracy(Training(embedding_rate=0)) < 0.7
 
 
 def test_a_stem_counts_once_for_each_distinct_word_of_a_text():
     def odds_of_a_new_form(rude: bytes) -> float:
-        learned = text_cnn.train([rude, prose(random.Random(4), 40).encode()], [1, 0], SMALL)
-        return learned.log_odds.take(text_cnn.word_buckets([b"grobnikful"], 1 << SMALL.hash_bits)[0]).max()
+        learned = text_cnn.train([rude, prose(random.Random(4), 40).encode()], [1, 0], replace(SMALL, max_epochs=0))
+        return learned.embed(text_cnn.word_buckets([b"grobnikful"], *learned.embeddings.shape)[0]).max()
 
     once, repeated, inflected = b"grobniks aa bb", b"grobniks grobniks aa bb", b"grobniks grobniked grobniky"
     assert 0 < odds_of_a_new_form(once) == odds_of_a_new_form(repeated) < odds_of_a_new_form(inflected) - 0.5
@@ -70,7 +121,7 @@ def test_a_stem_counts_once_for_each_distinct_word_of_a_text():
 def test_colliding_words_and_empty_texts_still_give_probabilities():
     draw, labels = random.Random(5), [0, 1] * 10
     texts = [b"", b"", *(with_insults(draw, 60, label).encode() for label in labels[2:])]
-    learned = text_cnn.train(texts, labels, Training(hash_bits=8, embedding_rows=64))
+    learned = text_cnn.train(texts, labels, Training(hash_bits=8))
     assert all(0 <= score <= 1 for score in learned.score(texts))
 
 
@@ -91,12 +142,11 @@ def test_each_language_gets_the_cut_with_the_fewest_errors(spark):
     assert rows_of(thresholds) == [(None, 0.701), ("en", 0.5), ("fr", 0.3)]
 
 
-def test_the_training_sample_is_bounded_and_ignores_the_partitioning(spark, documents, rows, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda texts, labels, _: list(zip(labels, texts)))
+def test_the_training_sample_is_bounded_and_ignores_the_partitioning(spark, documents, rows):
     labels = labels_of(spark, [(row.doc_id, number % 2) for number, row in enumerate(rows)])
-    first, second = (toxicity.fit_classifier(documents.repartition(n), labels, 20, 3000) for n in (1, 5))
+    first, second = (toxicity.training_sample(documents.repartition(n), labels, 20, 3000) for n in (1, 5))
     assert first == second
-    assert all(0 < sum(len(text) for own, text in first if own == label) <= 3000 for label in (0, 1))
+    assert all(0 < sum(len(text) for _, text, own in first if own == label) <= 3000 for label in (0, 1))
 
 
 def test_without_labels_nothing_is_rejected_and_no_documents_give_no_rows(spark, documents, no_documents):
