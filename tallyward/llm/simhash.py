@@ -2,8 +2,11 @@
 
 Copies collapse to one fingerprint first. Two fingerprints within `d` bits agree on `k` of any `d + k`
 blocks of bits, so each choice of blocks sorts the fingerprints into groups that can be indexed apart.
-A group is put in Gray order and cut into tiles. The tiles are the index's top nodes and live in Spark:
-two tiles meet only if their shared bit patterns are close enough. The nodes below are built in tasks.
+A group is put in Gray order, indexed and searched within one task.
+
+A group that is too large for that, as templated pages make one, is searched in tiles. That mostly joins it
+into one component, and only the few members outside it still have to meet every tile. If they are many, the
+group is split in the same way as the whole, by blocks of the bits that still vary in it.
 """
 
 from collections.abc import Iterator
@@ -19,10 +22,11 @@ from tallyward.llm.corpus import document_key, groups_for, limit_text_batches, o
 from tallyward.llm.gray_index import GrayIndex
 from tallyward.llm.words import Words
 from tallyward.operators.joins import lookup
-from tallyward.operators.ordered import number_rows
+from tallyward.sources.tables import literal_rows
 from tallyward.sources.workspace import materialize
 
 _FINGERPRINTS_PER_TASK = 100_000
+_LINKS = "member bigint, leader bigint"
 
 
 def fingerprints(texts: list[bytes], shingle_words: int, seed: int = 42) -> Iterator[int]:
@@ -40,7 +44,7 @@ def fingerprints(texts: list[bytes], shingle_words: int, seed: int = 42) -> Iter
         yield int.from_bytes(np.packbits(votes > len(own) // 2).tobytes(), "little", signed=True)
 
 
-def find_near_copies(documents: DataFrame, shingle_words: int, max_distance: int, tile_size: int = 2048) -> DataFrame:
+def find_near_copies(documents: DataFrame, shingle_words: int, max_distance: int, group_size: int = 4096) -> DataFrame:
     """One row per input row: `doc_id, fingerprint, component_id, component, document`.
 
     Fingerprints are linked if they differ in at most `max_distance` bits, and no link is missed.
@@ -55,7 +59,7 @@ def find_near_copies(documents: DataFrame, shingle_words: int, max_distance: int
     rows = materialize(documents.select(document_key(), code.alias("fingerprint")))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("document.doc_id").alias("first_id")))
 
-    roots = component_roots(spanning_links(distinct.select("fingerprint"), max_distance, tile_size))
+    roots = component_roots(spanning_links(distinct.select("fingerprint"), max_distance, group_size))
     members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = members.select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("component"))
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -70,21 +74,33 @@ def drop_near_copies(documents: DataFrame, near_copies: DataFrame) -> DataFrame:
     return one_row_per_decision(documents, document_key(), kept).select("row.*")
 
 
-def spanning_links(codes: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+def spanning_links(codes: DataFrame, max_distance: int, group_size: int) -> DataFrame:
     """Links among distinct fingerprints that connect the same ones as all close pairs would."""
-
-    def link(cell: pa.Table) -> pa.Table:
-        index = GrayIndex(cell["search"].to_numpy(), cell["fingerprint"].to_numpy().view(np.uint64))
-        codes = index.fingerprints.view(np.int64)
-        leaders = codes[index.connect(max_distance)]
-        return pa.table({"member": codes[codes != leaders], "leader": leaders[codes != leaders]})
-
-    total = codes.count()
-    masks = block_masks(max_distance, groups=4 * total / tile_size)
-    searches = materialize(_searches(_tiles(codes, masks, tile_size), max_distance))
-    cells = groups_for(codes.sparkSession, searches.count(), _FINGERPRINTS_PER_TASK)
-    by_cell = searches.withColumn("cell", F.pmod("search", F.lit(cells))).groupBy("cell")
-    return by_cell.applyInArrow(link, "member bigint, leader bigint")
+    masks = block_masks(max_distance, groups=4 * codes.count() / group_size)
+    to_split = codes.withColumns({"group": F.lit(0), "masks": F.lit(masks).cast("array<bigint>")})
+    links, code = literal_rows(codes.sparkSession, [], _LINKS), F.col("fingerprint")
+    while True:
+        # Groups whose hashes collide count as one, which loses nothing.
+        group = F.xxhash64("group", "mask", code.bitwiseAND(F.col("mask"))).alias("group")
+        members = materialize(to_split.withColumn("mask", F.explode("masks")).select(group, code))
+        tiles = members.groupBy("group").agg(F.ceil(F.count("*") / group_size).alias("tiles"))
+        large = materialize(tiles.where("tiles > 1"))
+        members = lookup(members, large, ["group"]).withColumn("tile", F.pmod(F.xxhash64("group", code), "tiles"))
+        found = _search_tiles(members, max_distance)
+        if large.isEmpty():
+            return links.union(found)
+        links = links.union(materialize(found))
+
+        crowded = materialize(_with_outsiders(members.dropna(subset="tiles"), component_roots(links)))
+        must_split = (F.col("outsiders") > group_size) & (F.bit_count("varying") > max_distance)
+        visited = F.when(F.col("is_outsider"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array("tile"))
+        visits = crowded.where(~must_split).withColumn("tile", F.explode(visited))
+        links = links.union(materialize(_search_tiles(visits, max_distance)))
+        split = crowded.where(must_split).select("group", "varying").distinct()
+        if split.isEmpty():
+            return links
+        blocks = split.select("group", _blocks_of(F.col("varying"), max_distance + 1).alias("masks"))
+        to_split = lookup(crowded, blocks, ["group"], "inner")
 
 
 def block_masks(max_distance: int, groups: float) -> list[int]:
@@ -97,34 +113,43 @@ def block_masks(max_distance: int, groups: float) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(blocks, agreeing)], np.uint64).view(np.int64).tolist()
 
 
-def _tiles(codes: DataFrame, masks: list[int], tile_size: int) -> DataFrame:
-    """`(group, tile, fingerprint)`. Groups whose hashes collide are indexed together, which loses nothing."""
-    code = F.col("fingerprint")
-    group = F.explode(F.array(*(F.xxhash64(F.lit(mask), code.bitwiseAND(mask)) for mask in masks)))
-    ranked = codes.select("fingerprint", _gray_order(code).alias("order"), group.alias("group"))
-    tile = F.call_function("div", F.col("place") - 1, F.lit(tile_size)).alias("tile")
-    return number_rows(ranked, ["group"], ["order"], "place").select("group", tile, "fingerprint")
-
-
-def _searches(tiles: DataFrame, max_distance: int) -> DataFrame:
-    """`(search, fingerprint)`, where a search covers one tile, or two whose patterns do not rule out a link."""
-    tiles = materialize(tiles)
-    shared = F.bitwise_not(F.bit_and("fingerprint").bitwiseXOR(F.bit_or("fingerprint")))
-    nodes = tiles.groupBy("group", "tile").agg(F.bit_and("fingerprint").alias("pattern"), shared.alias("shared"))
-    later = nodes.where("tile > 0").toDF("group", "later_tile", "later_pattern", "later_shared")
-    differences = F.expr("bit_count((pattern ^ later_pattern) & shared & later_shared)")
-    close = nodes.join(later, "group").where((F.col("tile") < F.col("later_tile")) & (differences <= max_distance))
-    visits = close.select(
-        "group",
-        F.xxhash64("group", "tile", "later_tile").alias("search"),
-        F.explode(F.array("tile", "later_tile")).alias("tile"),
+def _search_tiles(members: DataFrame, max_distance: int) -> DataFrame:
+    """Links that connect the close fingerprints within each `(group, tile)`."""
+
+    def link(cell: pa.Table) -> pa.Table:
+        index = GrayIndex(cell["search"].to_numpy(), cell["fingerprint"].to_numpy().view(np.uint64))
+        codes = index.fingerprints.view(np.int64)
+        leaders = codes[index.connect(max_distance)]
+        return pa.table({"member": codes[codes != leaders], "leader": leaders[codes != leaders]})
+
+    searches = members.select(F.xxhash64("group", "tile").alias("search"), "fingerprint")
+    cells = groups_for(members.sparkSession, searches.count(), _FINGERPRINTS_PER_TASK)
+    return searches.withColumn("cell", F.pmod("search", F.lit(cells))).groupBy("cell").applyInArrow(link, _LINKS)
+
+
+def _with_outsiders(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the groups that are not one component yet, marked if they are outside their group's largest."""
+    members = members.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = members.withColumn("root", F.coalesce("root", "fingerprint"))
+    components = members.groupBy("group", "root").agg(
+        F.count("*").alias("size"), F.bit_and("fingerprint").alias("in_all"), F.bit_or("fingerprint").alias("in_any")
+    )
+    groups = components.groupBy("group").agg(
+        F.max(F.struct("size", "root"))["root"].alias("main_root"),
+        (F.sum("size") - F.max("size")).alias("outsiders"),
+        F.bit_and("in_all").bitwiseXOR(F.bit_or("in_any")).alias("varying"),
     )
-    alone = tiles.select(F.xxhash64("group", "tile").alias("search"), "fingerprint")
-    return alone.unionByName(tiles.join(visits, ["group", "tile"]).select("search", "fingerprint"))
+    marked = lookup(members, groups.where("outsiders > 0"), ["group"], "inner")
+    return marked.withColumn("is_outsider", F.col("root") != F.col("main_root"))
+
+
+def _blocks_of(bits: Column, count: int) -> Column:
+    """Masks that share out the set bits in turn."""
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
 
+    def mask(block: Column) -> Column:
+        own = F.filter(places, lambda _, turn: turn % count == block)
+        return F.aggregate(own, none, lambda so_far, place: so_far.bitwiseOR(F.call_function("shiftleft", one, place)))
 
-def _gray_order(code: Column) -> Column:
-    """A signed number that sorts like the code's Gray rank."""
-    shifts = F.lit([1, 2, 4, 8, 16, 32])
-    rank = F.aggregate(shifts, code, lambda bits, by: bits.bitwiseXOR(F.call_function("shiftrightunsigned", bits, by)))
-    return rank.bitwiseXOR(-(1 << 63))
+    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), mask)

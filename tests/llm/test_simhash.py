@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 import xxhash
 
+from tallyward.llm import plans, simhash
 from tallyward.llm.components import component_roots
 from tallyward.llm.gray_index import GrayIndex, gray_rank
 from tallyward.llm.simhash import block_masks, drop_near_copies, find_near_copies, spanning_links
 from tallyward.sources.tables import literal_rows
-from tests.support import in_order, rows_of
+from tests.support import in_order, input_rows, rows_of
 
 
 def fingerprint_by_brute_force(text: str | None) -> int:
@@ -58,12 +59,31 @@ def test_components_equal_brute_force_and_one_document_of_each_stays(documents,
     assert set(rows_of(kept)) <= set(rows_of(documents))
 
 
-def test_no_link_is_lost_between_tiles(spark, as_if_large):
+def test_no_link_is_lost_when_large_groups_are_split(spark, as_if_large):
     codes = sorted({code - 2**64 * (code >> 63) for code in clustered_codes(400, seed=1)})
-    links = rows_of(spanning_links(literal_rows(spark, list(zip(codes)), "fingerprint bigint"), 4, tile_size=8))
+    links = rows_of(spanning_links(literal_rows(spark, list(zip(codes)), "fingerprint bigint"), 4, group_size=8))
     assert smallest_reachable(codes, links) == components_by_brute_force(codes, 4)
 
 
+def test_a_large_cluster_costs_a_few_rows_per_fingerprint(spark, monkeypatch):
+    searched, search = [], simhash._search_tiles
+    monkeypatch.setattr(simhash, "_search_tiles", lambda rows, d: searched.append(rows.count()) or search(rows, d))
+    draw = random.Random(6)
+    codes = {sum(1 << bit for bit in draw.sample(range(63), draw.randint(1, 6))) for _ in range(30_000)}
+    links = spanning_links(literal_rows(spark, list(zip(codes)), "fingerprint bigint"), 4, group_size=200)
+    whole = GrayIndex(np.zeros(len(codes)), np.array(list(codes), np.uint64))
+    assert len(codes) - component_roots(links).count() == len(set(whole.connect(4)))
+    assert sum(searched) < 10 * len(codes)
+
+
+def test_the_plan_equals_brute_force(spark, data_root):
+    data_dir = data_root / "sf0.001"
+    codes = {row["doc_id"]: fingerprint_by_brute_force(row["text"]) for row in input_rows(data_dir, "documents")}
+    names = smallest_reachable(codes, ((a, b) for a in codes for b in codes if (codes[a] ^ codes[b]).bit_count() <= 4))
+    found = rows_of(plans.simhash_near_dedup(spark, str(data_dir)))
+    assert found == sorted((doc_id, f"{code:016x}", names[doc_id]) for doc_id, code in codes.items())
+
+
 @pytest.mark.parametrize("distance", [0, 1, 4, 9])
 def test_the_index_connects_what_comparing_all_pairs_would(distance):
     codes = clustered_codes(900, seed=distance)
