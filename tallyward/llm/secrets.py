@@ -18,9 +18,9 @@ from tallyward.llm.corpus import document_key, seeded_sample
 from tallyward.sources.workspace import materialize, new_dir
 
 # A candidate is an assigned value of eight or more characters, or any run of 16 or more key characters.
-_ASSIGNMENT = r"""[=:][ \t]{0,2}+["']?+"""
+_ASSIGNMENT = r"""[=:][ \t]*+["']?+"""
 _CANDIDATE = _ASSIGNMENT + r"""[^\s"']{8,}|[A-Za-z0-9+/_-]{16,}"""
-_CONTEXT_CHARS = 80
+_WORDS_BEFORE, _WORDS_AFTER = 3, 2
 
 # Words that make up names and placeholders in code and settings, and that random strings lack.
 DICTIONARY = tuple(
@@ -47,7 +47,9 @@ class SecretForest:
 def find_candidates(documents: DataFrame, path_column: str = "path") -> DataFrame:
     """`(doc_id, path, start, candidate, before, after)`; `start` counts code points from 0.
 
-    A null or empty text has no candidates. Rows that are equal in id, path and text count once.
+    `before` goes back three words and `after` on for two, however far apart they stand, within the reach of the
+    neighbouring candidates. Texts are scanned whole. A null or empty text has no candidates, nor has an empty
+    table. Rows that are equal in id, path and text count once.
     """
     text = F.col("text").cast("string")
     split = documents.where(text.rlike(_CANDIDATE)).select(
@@ -56,17 +58,19 @@ def find_candidates(documents: DataFrame, path_column: str = "path") -> DataFram
         F.regexp_extract_all(text, F.lit(_CANDIDATE), 0).alias("hit"),
         F.split(text, _CANDIDATE).alias("gap"),
     )
-    parts = F.arrays_zip("hit", "gap", F.slice("gap", 2, F.size("hit")).alias("next_gap"))
+    previous, following = F.array_prepend("hit", ""), F.slice("gap", 2, F.size("hit"))
+    parts = F.arrays_zip("hit", "gap", previous.alias("previous_hit"), following.alias("next_gap"))
     hits = split.select("document", "path", F.posexplode(parts).alias("number", "part")).where(F.isnotnull("part.hit"))
     lead = F.regexp_extract("part.hit", f"^{_ASSIGNMENT}", 0)
+    backwards = _first_words(F.reverse(F.concat("part.previous_hit", "part.gap")), _WORDS_BEFORE)
     candidates = hits.select(
         "document",
         "path",
         "number",
         (F.length("part.gap") + F.length("part.hit")).alias("advance"),
         F.substr("part.hit", F.length(lead) + 1).alias("candidate"),
-        F.concat(F.right("part.gap", F.lit(_CONTEXT_CHARS)), lead).alias("before"),
-        F.left("part.next_gap", F.lit(_CONTEXT_CHARS)).alias("after"),
+        F.concat(F.reverse(backwards), lead).alias("before"),
+        _first_words(F.col("part.next_gap"), _WORDS_AFTER).alias("after"),
     ).dropDuplicates()
     end = F.sum("advance").over(Window.partitionBy("document", "path").orderBy("number"))
     start = (end - F.length("candidate")).alias("start")
@@ -125,6 +129,7 @@ def features(candidates: DataFrame, context_words: Sequence[str], dictionary: Se
         share_matching(r"\d").alias("digits"),
         share_matching(r"\p{Lu}").alias("capitals"),
         share_matching(r"[^\p{L}\d]").alias("signs"),
+        candidate.rlike(r"^//[^/:@]*+:[^/@]++@").cast("int").alias("login_in_url"),
         share_matching(f"(?iu){longest_first}").alias("dictionary_coverage"),
         *(F.array_contains("context", word).cast("int").alias(f"word_{n}") for n, word in enumerate(context_words)),
     )
@@ -148,6 +153,10 @@ def scan(documents: DataFrame, forest: SecretForest, path_column: str = "path",
     return findings.withColumn("is_secret", F.col("score") >= threshold)
 
 
+def _first_words(text: Column, count: int) -> Column:
+    return F.regexp_extract(text, rf"^(?:\P{{L}}*+\p{{L}}++){{1,{count}}}", 0)
+
+
 def _context() -> Column:
     """The words of the path, the last three before the candidate and the first two after it, each with its role."""
 
@@ -155,7 +164,7 @@ def _context() -> Column:
         found = F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"\p{L}+"), 0)
         return F.transform(found, lambda word: F.concat(F.lit(f"{column}:"), word))
 
-    before, after = F.slice(F.reverse(words("before")), 1, 3), F.slice(words("after"), 1, 2)
+    before, after = F.slice(F.reverse(words("before")), 1, _WORDS_BEFORE), F.slice(words("after"), 1, _WORDS_AFTER)
     return F.array_distinct(F.concat(words("path"), before, after))
 
 

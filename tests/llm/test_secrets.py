@@ -2,9 +2,14 @@
 
 import hashlib
 import random
+import re
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from tallyward.llm import secrets
 from tallyward.sources.tables import literal_rows
@@ -56,6 +61,46 @@ def test_candidates_are_found_at_their_place_anywhere_in_a_text(spark, documents
     assert secrets.find_candidates(documents, "source").isEmpty()
 
 
+def test_a_value_is_found_with_its_words_after_any_run_of_blanks(spark):
+    lead = "my_long_service_password" + " " * 200 + "=" + " \t" * 100 + '"'
+    text = f'{lead}Zq8#kT2m!x9w"{" " * 100}one two three'
+    found = rows_of(secrets.find_candidates(as_documents(spark, [(1, text)]), "source"))
+    assert found[1][2:] == (len(lead), "Zq8#kT2m!x9w", lead[3:], f'"{" " * 100}one two')
+
+
+def test_candidates_equal_a_plain_scan(spark):
+    def plain_scan(text: str):
+        at = 0
+        while at < len(text):
+            value = text[at + 1 :].lstrip(" \t")
+            value = value[value[:1] in ("'", '"') :]
+            assigned, run = re.split("[ \t\n'\"]", value)[0], re.split("[^A-Za-z0-9+/_-]", text[at:])[0]
+            if text[at] in "=:" and len(assigned) >= 8:
+                at, run = len(text) - len(value), assigned
+            elif len(run) < 16:
+                at += 1
+                continue
+            yield at, run
+            at += len(run)
+
+    draw = random.Random(4)
+    texts = ["".join(draw.choices([*"=: \t\n'\"é📣", "   ", "aB3_", "x/y+z-19"], k=60)) for _ in range(200)]
+    found = secrets.find_candidates(as_documents(spark, list(enumerate(texts))), "source")
+    expected = [(doc_id, *hit) for doc_id, text in enumerate(texts) for hit in plain_scan(text)]
+    assert rows_of(found, "doc_id", "start", "candidate") == expected
+
+
+def test_the_forest_as_sql_gives_the_probabilities_of_the_fitted_model(spark, monkeypatch):
+    models, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *given: models.append(fit(*given)) or models[-1])
+    forest = secrets.fit_forest(made_up_findings(spark, 200, seed=3), trees=5, max_depth=4, context_words=8)
+    table = secrets.features(made_up_findings(spark, 200, seed=4).dropna(), forest.context_words, forest.dictionary)
+    fitted = models[0].transform(VectorAssembler(inputCols=table.columns, outputCol="features").transform(table))
+    both = fitted.select(F.expr(forest.expression).alias("sql"), vector_to_array("probability")[1].alias("model"))
+    by_sql, by_model = zip(*rows_of(both))
+    assert len(set(by_sql)) > 5 and by_sql == pytest.approx(by_model, abs=1e-12)
+
+
 def test_a_scan_reports_decisions_but_no_secret_and_runs_no_python(spark, forest):
     rows = [(None, f"token = {KEY}", None, None), (2, f"commit = {KEY}"), (3, f"token = {KEY}", "en", "tests/a")]
     documents = as_documents(spark, rows)
@@ -70,7 +115,7 @@ def test_a_scan_reports_decisions_but_no_secret_and_runs_no_python(spark, forest
 def test_features_of_a_candidate(spark):
     finding = literal_rows(spark, [("myToken-42", "a/Tests.py", "one two three key=", "", True)], FINDING)
     known = ["path:tests", "before:key", "before:one", "after:key"]
-    assert rows_of(secrets.features(finding, known, ["to", "token"])) == [(10, 0.4, 0.2, 0.1, 0.1, 0.5, 1, 1, 0, 0)]
+    assert rows_of(secrets.features(finding, known, ["to", "token"])) == [(10, 0.4, 0.2, 0.1, 0.1, 0, 0.5, 1, 1, 0, 0)]
 
 
 def test_without_findings_every_candidate_counts_and_no_documents_give_no_rows(spark, no_documents):
