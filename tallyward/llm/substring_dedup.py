@@ -5,8 +5,12 @@
 2. Each bucket counts its hashes and tells every chunk which of its windows are repeated.
 3. Each chunk merges those windows into maximal intervals per document.
 
-A window is identified by its bucket and by a second, 64-bit hash. As buckets keep their size when the
-corpus grows, so does the chance of taking a window for another: about 1 in 10^13.
+With very many buckets a chunk's parcels would hold a window or two each. They then go by way of *relays*.
+A relay gathers a range of buckets' windows from many chunks, settles those that repeat among them, deals the
+others out as a chunk would, and hands the answers back. Parcels so stay large up to several hundred terabytes.
+
+A window is identified by the bucket or range that it is first dealt to and by a second, 64-bit hash. The chance
+of taking it for another is about 1 in 10^13 without relays, and 1 in 3 * 10^9 at 100 TB.
 """
 
 import math
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyward.llm.corpus import document_key, per_row, run_starts, slices_by_size, utf8
+from tallyward.llm.corpus import document_key, groups_for, limit_text_batches, per_row, run_starts, slices_by_size, utf8
 from tallyward.llm.words import Words
 from tallyward.operators.joins import lookup
 
@@ -32,50 +36,77 @@ _IDENTITY_BASE, _BUCKET_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
 _DOCUMENT = "struct<doc_id bigint, text_hash bigint>"
 # A parcel has `hashes` and `places`. Each chunk also sends itself a note with its `documents`, their
-# `first_words`, and the `places` that it already knows to be repeated.
+# `first_words`, and the `places` that it already knows to be repeated. A relay's own rows have no `chunk`.
 _PARCELS = f"""
-    bucket int, chunk bigint, hashes binary, places binary, documents array<{_DOCUMENT}>,
+    bucket int, chunk bigint, relay int, hashes binary, places binary, documents array<{_DOCUMENT}>,
     first_words array<bigint>"""
 _SPANS = f"document {_DOCUMENT}, spans array<struct<start bigint, end bigint>>"
 
+_BUCKETS_PER_TASK = 8
+
 
 def repeated_spans(
-    documents: DataFrame, window: int, chunk_bytes: int = 4 << 20, bucket_bytes: int = 12 << 20
+    documents: DataFrame, window: int, chunk_bytes: int = 4 << 20, bucket_bytes: int = 12 << 20, fan_out: int = 8192
 ) -> DataFrame:
     """`(document, spans)` for each document with a window of `window` words that also starts anywhere else.
 
     A span runs from word `start` up to word `end`, counted from 0; spans neither overlap nor touch.
     Chunks hold about `chunk_bytes` of text, and there is at least one bucket per `bucket_bytes` of it.
+    More than `fan_out` buckets are reached through relays, which changes no result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
+    limit_text_batches(documents.sparkSession)
     texts = documents.select(document_key(), utf8().alias("text"))
+    needed = math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / bucket_bytes)
     # Buckets are few and large, so each task is given the same number of them rather than what hashing gives it.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = tasks * math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / (tasks * bucket_bytes))
+    tasks = groups_for(texts.sparkSession, needed, _BUCKETS_PER_TASK)
+    per_range = math.isqrt(needed) + 1 if needed > fan_out else 1
+    ranges = math.ceil(tasks * math.ceil(needed / tasks) / per_range)
     parcel_schema, span_schema = (to_arrow_schema(StructType.fromDDL(schema)) for schema in (_PARCELS, _SPANS))
 
     def as_parcels(columns: dict) -> pa.Table:
-        blank = {field.name: pa.nulls(len(columns["chunk"]), field.type) for field in parcel_schema}
+        blank = {field.name: pa.nulls(len(columns["places"]), field.type) for field in parcel_schema}
         return pa.table(blank | columns, schema=parcel_schema)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for part in slices_by_size(batch["text"], chunk_bytes):
-                for columns in _deal(batch[part], next(chunks), window, buckets):
+                for columns in _deal(batch[part], next(chunks), window, ranges, per_range):
                     yield from as_parcels(columns).to_batches()
 
+    def relay(key: tuple, received: pa.Table) -> pa.Table:
+        number, parcels = key[0].as_py(), received.filter(pc.field("hashes").is_valid()).sort_by("chunk")
+        hashes = _hashes_of(parcels)
+        bucket_of = number - number % per_range + ((hashes * _BUCKET_BASE >> 32) * per_range >> 32)
+        settled, dealt = _parcels(hashes, bucket_of, np.arange(len(hashes)))
+        senders = {name: received[name] for name in received.column_names if name != "hashes"}
+        parts = (senders, {"bucket": [number], "places": settled}, dealt)
+        return pa.concat_tables(as_parcels(part | {"relay": np.full(len(part["places"]), number)}) for part in parts)
+
     def count_windows(received: pa.Table) -> pa.Table:
         is_note = pc.field("hashes").is_null()
-        return pa.concat_tables([received.filter(is_note), as_parcels(_count_windows(received.filter(~is_note)))])
+        answers = _answers(parcels := received.filter(~is_note), _is_repeated(_hashes_of(parcels)))
+        return pa.concat_tables([received.filter(is_note), as_parcels(answers)])
+
+    def hand_back(received: pa.Table) -> pa.Table:
+        is_note, is_own = pc.field("documents").is_valid(), pc.field("chunk").is_null()
+        senders = received.filter(~is_note & ~is_own).sort_by("chunk")
+        is_repeated = np.zeros(len(_contents(senders["places"])[0]) // 4, bool)
+        is_repeated[_unpack(received.filter(is_own)["places"])[0]] = True
+        return pa.concat_tables([received.filter(is_note), as_parcels(_answers(senders, is_repeated))])
 
     def merge_windows(answers: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_merge_windows(answers, window)), span_schema)
 
     # The sort makes a task that is run again cut the same chunks, in whatever order its rows arrive.
     parcels = texts.sortWithinPartitions("document").mapInArrow(deal, _PARCELS)
+    if per_range > 1:
+        parcels = parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(relay, _PARCELS)
     answers = parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(count_windows, _PARCELS)
+    if per_range > 1:
+        answers = answers.groupBy("relay").applyInArrow(hand_back, _PARCELS)
     return answers.groupBy("chunk").applyInArrow(merge_windows, _SPANS).dropDuplicates(["document"])
 
 
@@ -84,7 +115,8 @@ def remove_repeats(documents: DataFrame, window: int, **sizes: int) -> DataFrame
 
     Every occurrence of a repeated window goes, also within one document, and windows are judged on the
     input. The kept words are joined by one space. A text with fewer than `window` words loses nothing,
-    and a null text becomes empty. A repeated row is a second occurrence; ids play no part.
+    and a null text becomes empty. A repeated row is a second occurrence; ids play no part. Texts of any
+    length are read whole, other columns are ignored, and no rows give no rows.
     """
 
     def cut(text: bytes, spans: list[dict]) -> tuple[int, int, str]:
@@ -110,48 +142,56 @@ def rolling_hashes(values: np.ndarray, window: int, base: int) -> np.ndarray:
     return (sums[window:] - sums[:-window]) * powers[window - 1 :]
 
 
-def _deal(rows: pa.RecordBatch, chunk: int, window: int, buckets: int) -> tuple[dict, dict]:
-    """The columns of a chunk's note, and those of its parcels."""
+def _deal(rows: pa.RecordBatch, chunk: int, window: int, ranges: int, per_range: int) -> tuple[dict, dict]:
+    """The columns of a chunk's note, and those of its parcels. Each range has `per_range` relays, or one bucket."""
     words = Words(rows["text"].to_pylist())
     tokens = words.xxh64(words.starts, words.ends)
     places = np.flatnonzero(np.repeat(words.bounds[1:], np.diff(words.bounds)) - np.arange(len(tokens)) >= window)
     hashes = rolling_hashes(tokens, window, _IDENTITY_BASE)[places]
-    bucket_of = (rolling_hashes(tokens, window, _BUCKET_BASE)[places] >> 32) * buckets >> 32
-    bucket_of = bucket_of.astype(np.min_scalar_type(buckets))
+    bucket_of = (rolling_hashes(tokens, window, _BUCKET_BASE)[places] >> 32) * ranges >> 32
+    settled, dealt = _parcels(hashes, bucket_of.astype(np.min_scalar_type(ranges)), places)
+    draw = xxhash.xxh64_intdigest(chunk.to_bytes(8))
+    note = {
+        "bucket": [draw % (ranges * per_range)],
+        "chunk": [chunk],
+        "places": settled,
+        "documents": [rows["document"].to_pylist()],
+        "first_words": [words.bounds[:-1]],
+    }
+    receivers = dealt["bucket"].astype(np.int64) * per_range + draw % per_range
+    return note, dealt | {"bucket": receivers, "chunk": np.full(len(receivers), chunk)}
 
+
+def _parcels(hashes: np.ndarray, bucket_of: np.ndarray, places: np.ndarray) -> tuple[pa.Array, dict]:
+    """The places that are known to be repeated, and the columns of one parcel per bucket with all others."""
     # Two occurrences prove a repeat. The others need no counting, so a common passage floods no bucket.
     order = np.flatnonzero(_is_repeated(hashes))
     order = order[np.lexsort((bucket_of[order], hashes[order]))]
     as_before = (np.diff(hashes[order]) == 0) & (np.diff(bucket_of[order]) == 0)
     surplus = np.zeros(len(places), bool)
     surplus[order[2:]] = as_before[1:] & as_before[:-1]
-    note = {
-        "bucket": [xxhash.xxh64_intdigest(chunk.to_bytes(8)) % buckets],
-        "chunk": [chunk],
-        "places": _pack(places[surplus], np.array([0, surplus.sum()])),
-        "documents": [rows["document"].to_pylist()],
-        "first_words": [words.bounds[:-1]],
-    }
 
     sent = np.flatnonzero(~surplus)
     sent = sent[np.argsort(bucket_of[sent], kind="stable")]
     starts = run_starts(bucket_of[sent])
     bounds = np.append(starts, len(sent))
-    return note, {
+    return _pack(places[surplus], np.array([0, surplus.sum()])), {
         "bucket": bucket_of[sent[starts]],
-        "chunk": np.full(len(starts), chunk),
         "hashes": _binary(hashes[sent].astype("<u8"), 8 * bounds),
         "places": _pack(places[sent], bounds),
     }
 
 
-def _count_windows(parcels: pa.Table) -> dict:
-    """The columns of a bucket's answers: for each chunk, the places whose hash came more than once."""
-    is_repeated = _is_repeated(_contents(parcels["hashes"])[0].view("<u8"))
+def _hashes_of(parcels: pa.Table) -> np.ndarray:
+    return _contents(parcels["hashes"])[0].view("<u8")
+
+
+def _answers(parcels: pa.Table, is_repeated: np.ndarray) -> dict:
+    """The columns of the answers to parcels: for each sender, those of its places that are repeated."""
     places, bounds = _unpack(parcels["places"])
     bounds = np.flatnonzero(is_repeated).searchsorted(bounds)
-    answered = parcels["chunk"].filter(np.diff(bounds) > 0)
-    return {"chunk": answered, "places": _pack(places[is_repeated], np.unique(bounds))}
+    senders = {name: parcels[name].filter(np.diff(bounds) > 0) for name in ("chunk", "relay")}
+    return senders | {"places": _pack(places[is_repeated], np.unique(bounds))}
 
 
 def _is_repeated(hashes: np.ndarray) -> np.ndarray:

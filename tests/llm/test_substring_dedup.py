@@ -8,7 +8,7 @@ import xxhash
 from tallyward.llm.substring_dedup import remove_repeats, rolling_hashes
 from tallyward.llm.words import Words
 from tests.llm.corpora import as_documents
-from tests.support import in_order, rows_of
+from tests.support import in_order, physical_plan, rows_of
 
 
 def by_brute_force(rows, window: int) -> list[tuple]:
@@ -30,6 +30,13 @@ def test_removal_equals_brute_force(documents, rows, as_if_large, window, chunk_
     assert rows_of(found, "doc_id", "n_words", "n_removed", "text") == by_brute_force(rows, window)
 
 
+@pytest.mark.parametrize("window", [35, 2, 100_000])
+def test_relays_change_no_result(documents, rows, window):
+    found = remove_repeats(documents, window, chunk_bytes=2000, bucket_bytes=20_000, fan_out=4)
+    assert physical_plan(found).count("FlatMapGroupsInArrow") == 4
+    assert rows_of(found, "doc_id", "n_words", "n_removed", "text") == by_brute_force(rows, window)
+
+
 def test_windows_merge_into_maximal_spans_and_never_cross_documents(spark):
     texts = ["a b c d e f x a b c", "a b c", "d e f", "p q", "r p", "q r"]
     in_one_chunk = as_documents(spark, list(enumerate(texts))).coalesce(1)
