@@ -1,5 +1,7 @@
 """Pack pieces of documents into as few training sequences as possible, without cutting any further."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def pack_pieces(
     Large lengths are rounded up within `groups` groups of equal cardinality, the best configurations of
     those few sizes are filled with actual pieces, and small pieces go where they fit best. Only the
     count of each length is collected, at most `capacity` rows. The plan that is broadcast in return has
-    a few rows per length, and fewer than `4 * capacity ** 2` whatever the input.
+    a few rows per length, and fewer than `8 * capacity ** 2` whatever the input.
 
     Offsets are gapless from 0. Pieces of equal length take their places in an order drawn from `seed`,
     and are ranked in ranges, so one length may hold any share of the rows. Repeated rows and null ids
@@ -31,8 +33,15 @@ def pack_pieces(
     placements = plan_packing(counts, capacity, groups, small_share)
     plan = literal_rows(pieces.sparkSession, placements, ", ".join(f"{name} bigint" for name in Placement._fields))
 
+    # A length's ranks are cut into as many stretches as it has placements, so a piece meets about two of these.
+    steps = Counter(placement.length for placement in placements)
+    widths = [(length, -(-counts[length] // number)) for length, number in steps.items()]
+    widths = F.broadcast(literal_rows(pieces.sparkSession, widths, "length bigint, width bigint"))
+    stretches = F.expr("sequence(first_rank div width, (first_rank + pieces - 1) div width)")
+    plan = plan.join(widths, "length").withColumn("stretch", F.explode(stretches)).drop("width")
+    ranked = number_rows(rows, ["length"], ["draw"], "rank").join(widths, "length")
+    placed = ranked.withColumn("stretch", F.expr("(rank - 1) div width")).join(F.broadcast(plan), ["length", "stretch"])
     place = F.col("rank") - 1 - F.col("first_rank")
-    placed = number_rows(rows, ["length"], ["draw"], "rank").join(F.broadcast(plan), "length")
     return placed.where((place >= 0) & (place < F.col("pieces"))).select(
         "row.*",
         (F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))).alias("sequence_id"),

@@ -1,5 +1,6 @@
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -9,11 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tallyward.llm import plans
 from tallyward.llm.packing import assemble_sequences, pack_pieces
 from tallyward.llm.packing_plan import linear_groups, plan_packing
 from tallyward.llm.tokens import TOKEN, token_pieces
 from tests.llm.corpora import as_documents
-from tests.support import in_order, rows_of
+from tests.support import in_order, input_rows, rows_of
 
 END = 7
 
@@ -22,10 +24,10 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
-def pieces_by_brute_force(rows, capacity: int, file: Path) -> list[tuple]:
+def pieces_by_brute_force(rows, capacity: int, file: Path, end: int = END) -> list[tuple]:
     tokenizer, pieces = Tokenizer.from_file(str(file)), []
     for doc_id, text, *_ in rows:
-        ids, start = [*tokenizer.encode(text or "", add_special_tokens=False).ids, END], 0
+        ids, start = [*tokenizer.encode(text or "", add_special_tokens=False).ids, end], 0
         for piece in range(-(-len(ids) // capacity)):
             length = (len(ids) - start) % capacity or capacity
             pieces.append((doc_id, piece, start, length, np.array(ids[start : start + length], TOKEN).tobytes()))
@@ -113,3 +115,13 @@ def test_a_plan_for_trillions_of_pieces_is_small_and_tight():
 def test_a_piece_must_fit(length):
     with pytest.raises(ValueError, match="from 1 to 8"):
         plan_packing({length: 1}, 8, 4, 0.25)
+
+
+def test_the_plan_packs_every_piece_near_the_lower_bound(spark, data_root):
+    data_dir = data_root / "sf0.001"
+    rows = [(row["doc_id"], row["text"]) for row in input_rows(data_dir, "documents")]
+    pieces = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces_by_brute_force(rows, 2048, tokenizer_file(), end=0)]
+    packed = plans.best_fit_packing(spark, str(data_dir)).toArrow()
+    assert rows_of(packed, "doc_id", "piece", "start", "length", "ids_crc32") == pieces
+    sequences = assert_gapless(rows_of(packed, "sequence_id", "offset", "length"), 2048)
+    assert sequences <= sum(piece[3] for piece in pieces) / 2048 + 3

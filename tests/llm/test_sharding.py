@@ -1,11 +1,13 @@
+import hashlib
 from collections import Counter
 from itertools import islice
 
 import pytest
 import xxhash
 
+from tallyward.llm import plans
 from tallyward.llm.sharding import assign_shards, fill_table, preferences, write_shards
-from tests.support import physical_plan, rows_of, stored
+from tests.support import input_rows, physical_plan, rows_of, stored
 
 NAMES = [f"shard-{number}" for number in range(20)]
 
@@ -46,3 +48,12 @@ def test_placing_shuffles_nothing(documents, as_if_large):
 
 def test_no_documents_fill_no_shards(no_documents, tmp_path):
     assert write_shards(no_documents, fill_table("ab", 7), str(tmp_path / "out")).isEmpty()
+
+
+def test_the_plan_gives_back_every_text_from_even_shards(spark, data_root):
+    data_dir = data_root / "sf0.01"
+    written = plans.lookup_table_sharding(spark, str(data_dir)).toArrow()
+    texts = {row["doc_id"]: row["text"].encode() for row in input_rows(data_dir, "documents")}
+    assert rows_of(written, "doc_id", "text_sha256") == sorted((n, hashlib.sha256(texts[n]).hexdigest()) for n in texts)
+    sizes = Counter(rows_of(written, "shard"))
+    assert len(sizes) == 64 and max(sizes.values()) < 2.5 * len(texts) / 64
