@@ -130,9 +130,10 @@ def read_questions(wordings: DataFrame, model: MetricModel, clients: DataFrame,
     periods = F.when(F.size(_of_kind("period")) > 0, _pairs("period"))
     periods = periods.otherwise(F.array(_pair(F.lit(str(usual.first)), F.lit(str(usual.last)))))
     topic = F.array_join(F.slice("words", F.col("topic_start") + 1, F.size("words")), " ")
-    segments = _of_kind("segment")
-    certain = F.filter(segments, lambda one: ~_is_searched(one) | _is_client(one))
-    also_whole = F.transform(F.array_except(segments["name"], certain["name"]), lambda name: _pair(name, F.lit(None)))
+    named = _of_kind("segment")
+    certain = F.filter(named, lambda one: ~_is_searched(one) | _is_client(one))
+    also_whole = F.transform(F.array_except(named["name"], certain["name"]), lambda name: _pair(name, F.lit(None)))
+    segments = F.concat(_pairs("segment"), also_whole)
     return read.select(
         "wording",
         route.alias("route"),
@@ -142,7 +143,7 @@ def read_questions(wordings: DataFrame, model: MetricModel, clients: DataFrame,
         F.sort_array(F.array_distinct(_of_kind("breakdown")["name"])).alias("breakdowns"),
         F.array_distinct(F.filter("found", _is_client)["value"]).alias("clients"),
         periods.cast("array<struct<first date, last date>>").alias("periods"),
-        F.concat(_pairs("segment"), also_whole).cast("array<struct<dimension string, value string>>").alias("segments"),
+        segments.cast("array<struct<dimension string, value string>>").alias("segments"),
         _pairs("ranking").cast("array<struct<order string, count int>>").alias("rankings"),
         F.array_distinct(_of_kind("budget")["value"]).alias("budget_tests"),
     )

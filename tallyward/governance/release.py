@@ -78,7 +78,9 @@ class ReleasePolicy:
 
         grains = [[*request.per, *grain] for grain in (grouped[-2:], [request.rows], [request.columns], [])]
         cells = rows.groupingSets(grains, *grouped).agg(
-            F.grouping_id().alias("grain"), F.count_distinct(self.entity).alias("entities"), money_sum(total).alias(total)
+            F.grouping_id().alias("grain"),
+            F.count_distinct(self.entity).alias("entities"),
+            money_sum(total).alias(total),
         )
         cells = cells.withColumn("too_few", F.col("entities") < self.min_entities)
         marked = mark_released(cells, request.per, request.rows, request.columns)

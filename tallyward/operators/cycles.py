@@ -24,8 +24,9 @@ def condense(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select(*_ENDS).dropna().distinct())
     ends = edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.expr("source = target").alias("has_loop"))
+    nodes = ends.groupBy("node").agg(F.bool_or("has_loop").alias("has_loop"))
     # Numbers in no order of the graph's make each pass split what is left of it about evenly.
-    shuffled = ends.groupBy("node").agg(F.bool_or("has_loop").alias("has_loop")).sortWithinPartitions(F.xxhash64("node"))
+    shuffled = nodes.sortWithinPartitions(F.xxhash64("node"))
     nodes = materialize(shuffled.withColumn("id", 2 * F.monotonically_increasing_id()))
     links = materialize(_renamed(edges, nodes.select("node", "id")))
 

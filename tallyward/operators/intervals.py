@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,7 +14,8 @@ def covered_by_one_side(intervals: DataFrame, key: Sequence[str], side: str) ->
     """
     steps = intervals.select(*key, side, F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("start", "step"))
     sweep = Window.partitionBy(*key).orderBy("start")
-    by_true, by_false = (F.sum(F.sum(F.col("step") * own.cast("int"))).over(sweep) > 0 for own in (steps[side], ~steps[side]))
+    sides = F.col(side).cast("int"), (~F.col(side)).cast("int")
+    by_true, by_false = (F.sum(F.sum(F.col("step") * own)).over(sweep) > 0 for own in sides)
     depths = steps.groupBy(*key, "start").agg(by_true.alias("by_true"), by_false.alias("by_false"))
     states = depths.select(*key, "start", F.when(F.col("by_true") != F.col("by_false"), F.col("by_true")).alias(side))
     turns = states.withColumn("is_turn", ~F.lag(side).over(sweep).eqNullSafe(F.col(side))).where("is_turn")
@@ -29,7 +30,7 @@ def aligned_blocks(intervals: DataFrame, bits: int) -> DataFrame:
     """
     start, end, size = F.col("start"), F.col("end"), F.col("size")
 
-    def fits(block, length):
+    def fits(block: Column, length: Column) -> Column:
         return (block >= start) & (block + length <= end)
 
     sizes = F.array(*(F.lit(1 << power).cast("bigint") for power in range(bits + 1)))

@@ -157,9 +157,11 @@ def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cycles_sql(graph: str, edges: str) -> str:
     return f"""(
-    WITH RECURSIVE edges AS (SELECT DISTINCT * FROM ({edges}) WHERE source IS NOT NULL AND target IS NOT NULL), {_PATHS},
+    WITH RECURSIVE edges AS (SELECT DISTINCT * FROM ({edges}) WHERE source IS NOT NULL AND target IS NOT NULL),
+    {_PATHS},
     mutual AS (
-        SELECT p.source AS node, p.target AS other FROM paths p JOIN paths q ON (q.target, q.source) = (p.source, p.target)
+        SELECT p.source AS node, p.target AS other
+        FROM paths p JOIN paths q ON (q.target, q.source) = (p.source, p.target)
         UNION SELECT target, target FROM edges),
     members AS (SELECT node, min(other) AS name, count(*) AS size FROM mutual GROUP BY 1),
     links AS (

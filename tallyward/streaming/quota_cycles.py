@@ -57,9 +57,9 @@ class CycleClose:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every cycle with a charge: the statements of the closed ones, and the running totals of the others."""
-        closed = self._statements(spark).read().drop("last_batch")
+        closed = self._statements(spark).read().drop("last_batch").withColumn("is_closed", F.lit(True))
         still_open = self.open_cycles(spark).join(closed, list(CYCLE_KEY), "left_anti")
-        cycles = closed.withColumn("is_closed", F.lit(True)).unionByName(still_open.withColumn("is_closed", F.lit(False)))
+        cycles = closed.unionByName(still_open.withColumn("is_closed", F.lit(False)))
         quota = choose("monitor_name", {monitor.name: monitor.quota for monitor in self.monitors})
         remaining = (quota - F.col("credits_used")).cast(CREDITS).alias("remaining_credits")
         return cycles.select(*CYCLE_KEY, "credits_used", remaining, "late_charges", "late_credits", "is_closed")

@@ -10,12 +10,14 @@ from tallyward.network.allowlists import egress_snapshots
 from tallyward.plans import network
 from tests.support import in_order, input_rows, rows_of, staged
 
+ENTRY = re.compile(r"\.".join([r"([0-9]{1,3})"] * 4) + "(?:/([0-9][0-9]?))?")
+
 
 def covered_prefixes(entries: list[dict]) -> set[str]:
     """Each valid entry as the bits that its addresses begin with."""
     prefixes = set()
     for entry in entries:
-        if parts := re.fullmatch(r"\.".join([r"([0-9]{1,3})"] * 4) + "(?:/([0-9][0-9]?))?", str(entry.get("ipv4_prefix"))):
+        if parts := ENTRY.fullmatch(str(entry.get("ipv4_prefix"))):
             *octets, length = map(int, parts.groups(32))
             if max(octets) < 256 and length <= 32:
                 prefixes.add("".join(f"{octet:08b}" for octet in octets)[:length])

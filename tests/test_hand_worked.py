@@ -326,9 +326,9 @@ def test_outside_accesses_are_the_latest_twenty_with_their_distinct_objects(run)
 def test_relationships_come_from_first_declared_aliases_outside_literals(run):
     queries = rows(
         "query_id user_name start_time query_text",
-        ("1", "ANA", JUNE, "select 1 from d.s.b y\njoin\td.s.a AS x on y.k=x.id and x.id = y.k where 'x.n = y.n' = x.t"),
+        ("1", "ANA", JUNE, "from d.s.b y\njoin\td.s.a AS x on y.k=x.id and x.id = y.k where 'x.n = y.n' = x.t"),
         ("2", None, NOW, "FROM D.S.A p JOIN D.S.B q ON p.id = q.k AND p.day = q.day AND p.a = p.b JOIN D.S.C p"),
-        ("3", "ANA", JUNE, "from d.s.a c join d.s.a p on c.up = p.id join s.b q on q.k = c.id rejoin d.s.c r, r.k = c.k"),
+        ("3", "ANA", JUNE, "from d.s.a c join d.s.a p on c.up = p.id join s.b q on q.k=c.id rejoin d.s.c r, r.k=c.k"),
         query_type="SELECT",
         execution_status="SUCCESS",
     )

@@ -21,8 +21,9 @@ def assert_safe_and_minimal(rows: list[tuple]) -> int:
     further = 0
     for _, day in groupby(rows, key=lambda row: row[0]):
         _, verticals, channels, too_few, released, _ = map(list, zip(*day))
-        inner = [cell for cell in zip(verticals, channels) if None not in cell]
-        sums = np.array([[v in (None, a) and c in (None, b) for a, b in inner] for v, c in zip(verticals, channels)], float)
+        cells = list(zip(verticals, channels))
+        inner = [cell for cell in cells if None not in cell]
+        sums = np.array([[v in (None, a) and c in (None, b) for a, b in inner] for v, c in cells], float)
         too_few, released = np.array(too_few), np.array(released)
 
         def gives_away(shown: np.ndarray) -> bool:

@@ -30,13 +30,14 @@ def query(name: str, at: datetime, role: str | None = None, sent: int | None = N
 
 
 def logs_of(spark, visible_at: datetime, rows: list[dict]) -> AuditLogs:
-    logins, queries = ([row | {"visible_at": visible_at} for row in rows if key in row] for key in ("event_id", "query_id"))
+    rows = [row | {"visible_at": visible_at} for row in rows]
+    logins, queries = ([row for row in rows if key in row] for key in ("event_id", "query_id"))
     places = [(8, prefix, {"latitude": 0.0, "longitude": longitude}) for prefix, longitude in LONGITUDES.items()]
     return AuditLogs(
         table(spark, "login_history", logins),
         table(spark, "query_history", queries),
         table(spark, "access_history", []),
-        literal_rows(spark, places, "prefix_length int, prefix bigint, place struct<latitude double, longitude double>"),
+        literal_rows(spark, places, "prefix_length int, prefix long, place struct<latitude double, longitude double>"),
         literal_rows(spark, [], "object_name string, column_name string"),
     )
 
@@ -52,7 +53,12 @@ def test_late_rows_raise_change_and_withdraw_findings_without_the_earlier_rows(s
     run(1, [*failures, *trips, *transfers, login(0, "BO", NOW - 30 * DAY), query("old", NOW - 30 * DAY, sent=1)])
 
     files, read = set(), PartitionedTable.read
-    monkeypatch.setattr(PartitionedTable, "read", lambda *given: files.update((rows := read(*given)).inputFiles()) or rows)
+
+    def recording(*arguments):
+        files.update((rows := read(*arguments)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "read", recording)
     stopover, departure = login(11, "CY", NOW - QUARTER / 2, 2), login(20, "DI", MIDNIGHT - 21 * HOUR, 1)
     earlier = [query("more", NOW - 7 * DAY, sent=40), query("first", NOW - 8 * DAY, "ADMIN")]
     run(2, [login(5, "BO", MIDNIGHT - QUARTER / 2), stopover, departure, *earlier], spark.newSession())

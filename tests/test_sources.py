@@ -37,7 +37,7 @@ def test_a_change_rewrites_only_the_partitions_that_it_touches(spark, tmp_path,
 
 
 @pytest.mark.parametrize("renames", range(6))
-def test_a_change_that_stops_at_any_rename_is_made_wholly_or_not_at_all(tmp_path, pairs, by_length, stop_after, renames):
+def test_a_change_stopped_at_any_rename_is_made_wholly_or_not_at_all(tmp_path, pairs, by_length, stop_after, renames):
     by_length.upsert(pairs(("a", 1), ("b", 1), ("cc", 1)))
     with stop_after(renames):
         by_length.upsert(pairs(("a", 2), ("cc", 2)))

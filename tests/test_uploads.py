@@ -16,7 +16,8 @@ from tests.support import rows_of, table
 SCHEMA = "id bigint, campaign_id bigint, text string"
 TEXTS = [
     *["plain", "", " ", "  outer\t ", "a,b", '"', '""', 'say "hi"\n', "\n", "a\n\n\nb", "a\r\nb\rc\r", "back\\", '\\"'],
-    *["null", "\\N", "# no comment", "id,campaign_id,text", "é 広告 📣 \ufeff", 'nul\x00"\x00\x00', "long\n" * 30_000],
+    *["null", "\\N", "# no comment", "id,campaign_id,text", "é 広告 📣 \ufeff", 'nul\x00"\x00\x00'],
+    "long\n" * 30_000,
 ]
 
 
@@ -46,14 +47,16 @@ def test_awkward_texts_come_back_unchanged_from_both_formats(ingest):
         writer.writerows(records)
     uploads = ingest({"team=a/b.JSON": json.dumps(records, indent=2)})
     found = by_name(uploads.valid.select("*", "record.*"), "record_no", "id", "campaign_id", "text")
-    assert found == [(name, r["id"], r["id"], r["campaign_id"], r["text"]) for name in ("a.csv", "b.JSON") for r in records]
+    expected = [(record["id"], record["id"], record["campaign_id"], record["text"]) for record in records]
+    assert found == [(name, *row) for name in ("a.csv", "b.JSON") for row in expected]
     assert uploads.quarantine.isEmpty()
 
 
 def test_every_bad_record_and_file_is_accounted_for(spark, ingest):
     uploads = ingest(
         {
-            "a.csv": '\ufeffID, Campaign_Id,text\r\n1,7,"x"\r\n2,n/a,"y\nz"\r\n3,1.5,w\r\n4,8\r\n5,8,v,extra\r\n6, 9 ,\r\n',
+            "a.csv": '\ufeffID, Campaign_Id,text\r\n1,7,"x"\r\n2,n/a,"y\nz"\r\n3,1.5,w\r\n'
+            '4,8\r\n5,8,v,extra\r\n6, 9 ,\r\n',
             "b.json": '[{"id": 7, "campaign_id": "n/a"},\n{"id": 8, "campaign_id": 8, "other": [1]}, {"id": 9}]',
             "c.json": '[{"id": 10}, {"id": 11, "text": "cut sho',
             "d.csv": "id,campaign,text\n12,7,x\n",
@@ -81,7 +84,8 @@ def test_every_bad_record_and_file_is_accounted_for(spark, ingest):
 
     campaigns = table(spark, "dim_campaign", [{"campaign_id": n, "campaign_name": f"C{n}"} for n in (7, 8)])
     days = (date(2026, 3, 31), date(2026, 4, 1), TODAY, date(2026, 6, 19))
-    facts = table(spark, "fact_daily_performance", [{"campaign_id": 7, "perf_date": d, "spend": Decimal(2)} for d in days])
+    spent = [{"campaign_id": 7, "perf_date": day, "spend": Decimal(2)} for day in days]
+    facts = table(spark, "fact_daily_performance", spent)
     joined = with_quarter_spend(uploads, "id", campaigns, facts, Period.quarter_to_date(TODAY))
     assert rows_of(joined.where("record_status <> 'INVALID'")) == [
         (1, "MATCHED", 7, "x", "C7", 4),
