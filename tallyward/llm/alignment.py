@@ -65,8 +65,20 @@ class PieceTokenizer:
         return cls(Path(path).read_bytes())
 
     def encoder(self) -> Encoder:
+        """Where no piece runs on into a space, each distinct word is encoded once, which gives the same ids."""
         processor = SentencePieceProcessor(model_proto=self.model)
-        return lambda texts: [np.array(processor.encode(text.decode()), TOKEN) for text in texts]
+        if any("▁" in piece.lstrip("▁") for piece in processor.id_to_piece(list(range(processor.vocab_size())))):
+            return lambda texts: [np.array(processor.encode(text.decode()), TOKEN) for text in texts]
+
+        def encode(texts: list[bytes]) -> list[np.ndarray]:
+            words, first_words = _spaced_words(texts)
+            distinct = pc.utf8_slice_codeunits(words.dictionary, 1)
+            some = (distinct[first : first + 4096].to_pylist() for first in range(0, len(distinct), 4096))
+            ids = [pa.array(processor.encode(part, num_threads=1), pa.list_(pa.uint32())) for part in some]
+            in_order = pa.concat_arrays(ids).take(words.indices)
+            return np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[first_words[1:]])
+
+        return encode
 
     def token_bytes(self) -> list[bytes]:
         processor = SentencePieceProcessor(model_proto=self.model)
@@ -185,6 +197,19 @@ def groups_as_text(convert: Callable[[str], str] = str) -> Column:
     return F.arrow_udf(write, "string")(*ALIGNED)
 
 
+def _spaced_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts, each after a space, cut before every run of spaces; and each text's first word."""
+    data, bounds = b" " + b" ".join(texts), np.cumsum([0, *(len(text) + 1 for text in texts)])
+    is_space = np.frombuffer(data, np.uint8) == 0x20
+    is_cut = np.append(is_space & ~np.roll(is_space, 1), True)
+    # A lone space at a text's end stays with its word, as the model gives nothing for an empty text.
+    is_cut[bounds[1:] - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words.dictionary_encode(), cuts.searchsorted(bounds[:-1])
+
+
 def _align(texts: list[bytes], tokens: list[list[np.ndarray]], vocabularies: list[pa.Array]) -> list[pa.Array]:
     """The `ALIGNED` columns. The texts are aligned as one, since no token spans two of them."""
     is_exact = np.array([len(text) > 0 for text in texts])

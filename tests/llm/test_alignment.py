@@ -25,7 +25,9 @@ AWKWARD = [
     "low▁bar",
     "  two  spaces  ",
     " ",
-    "日本語のテキスト 🧑‍🚀 ﬁ é­ x y",
+    "one last space ",
+    "indent\n" + " " * 37 + "x \n ",
+    "日本語のテキスト 🧑\u200d🚀 ﬁ é\xad\xa0x y",
     "it's 12345.678,\r\nthey'll\x7f\x85",
     "ab" * 3000,
     "=" * 500,
