@@ -8,6 +8,7 @@ A text with a billion copies is one entry per run.
 """
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -162,8 +163,13 @@ def _hand_over(run: np.ndarray, holder: int, fan_in: int, slices: int) -> pa.Tab
 
 
 def _compare_texts(documents: DataFrame, members: DataFrame, normalize: Callable[[bytes], bytes]) -> None:
+    """Every task may hold a copy of one common text, so these meet in branches first and not all in one task."""
+    branches = math.isqrt(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     identities = members.select("document", "identity").distinct()
     texts = documents.select(document_key(), utf8().alias("text")).join(identities, "document")
-    forms = texts.select("identity", per_row(lambda text: normalize(text), "binary")("text")).distinct()
+    form = per_row(lambda text: normalize(text), "binary")("text").alias("form")
+    by_branch = texts.select("identity", form, (F.spark_partition_id() % branches).alias("branch")).distinct()
+    # Counting the branches keeps Spark from folding the two steps into one.
+    forms = by_branch.groupBy("identity", "form").agg(F.count("*").alias("branches")).where("branches > 0")
     if clash := forms.groupBy("identity").count().where(F.col("count") > 1).first():
         raise DigestCollision(f"different texts have the digest {clash.identity[:_DIGEST_BYTES].hex()}")
