@@ -10,6 +10,8 @@ time at all: each task sums its charges per cycle, and reports the clock in one
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import chain
+from operator import add
 
 import pandas as pd
 import pyarrow as pa
@@ -29,13 +31,19 @@ from tallyward.sources.workspace import materialize
 from tallyward.streaming import runner
 
 _SUMS = ("credits_used", "late_charges", "late_credits")
-_STATE = f"credits_used {CREDITS}, late_charges bigint, late_credits {CREDITS}"
-_BOOKING = f"account_name string, monitor_name string, cycle_start date, {_STATE}"
+_BOOKING = f"""
+    account_name string, monitor_name string, cycle_start date, credits_used {CREDITS}, late_charges bigint,
+    late_credits {CREDITS}"""
+_STATE = f"cycles array<struct<{_BOOKING}>>"
 
 
 @dataclass(frozen=True)
 class CycleClose:
-    """A cycle closes `grace` after its end. Statements are kept in `<output_dir>/statements`, a folder per month."""
+    """A cycle closes `grace` after its end. Statements are kept in `<output_dir>/statements`, a folder per month.
+
+    Cycles that close at the same time share their timeouts and calls into Python, in as many groups as there
+    are `state_partitions`. So give it one of these for about every ten thousand accounts.
+    """
 
     output_dir: str
     monitors: Sequence[Monitor] = MONITORS
@@ -44,7 +52,8 @@ class CycleClose:
 
     def start(self, charges: DataFrame, every: str | None = None) -> StreamingQuery:
         sums = self._partial_sums(charges).withWatermark("clock", "0 seconds").where(F.isnull("clock"))
-        bookings = sums.groupBy(*CYCLE_KEY).applyInPandasWithState(
+        group = F.pmod(F.xxhash64("account_name"), F.lit(self.state_partitions))
+        bookings = sums.withColumn("group", group).groupBy("closing_ms", "group").applyInPandasWithState(
             _advance, _BOOKING, _STATE, "update", GroupStateTimeout.EventTimeTimeout
         )
         # Timeouts fire in the batch after the one that moved the clock, which must run even without new rows.
@@ -69,7 +78,8 @@ class CycleClose:
         checkpoint = Folder(spark, f"{self.output_dir}/checkpoint")
         if not checkpoint.find("commits/[0-9]*"):
             return literal_rows(spark, [], _BOOKING)
-        return spark.read.format("statestore").load(checkpoint.path).select("key.*", "value.groupState.*")
+        held = spark.read.format("statestore").load(checkpoint.path).select(F.inline("value.groupState.cycles"))
+        return held.groupBy(*CYCLE_KEY).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
     def _partial_sums(self, charges: DataFrame) -> DataFrame:
         """A dominant account's charges leave a task as one row per cycle."""
@@ -116,15 +126,17 @@ def _sum_per_cycle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from summed.to_batches()
 
 
-def _advance(cycle: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an open cycle's totals; hand on those of a cycle that closes, and anything that comes for a closed one."""
-    totals, closing_ms = state.getOption or (0, 0, 0), None
-    for sums in () if state.hasTimedOut else arrivals:
-        totals = tuple(total + sum(sums[name].tolist()) for total, name in zip(totals, _SUMS))
-        closing_ms = int(sums["closing_ms"].iat[0])
-    if closing_ms is not None and closing_ms >= state.getCurrentWatermarkMs():
-        state.update(totals)
+def _advance(group: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the totals of open cycles; hand on those of cycles that close, and anything that comes for closed ones."""
+    closing_ms, columns, totals = int(group[0]), [*CYCLE_KEY, *_SUMS], {}
+    held = state.get[0] if state.exists else []
+    arrived = (zip(*(sums[name].tolist() for name in columns)) for sums in arrivals)
+    for account, monitor, start, *amounts in chain(held, chain.from_iterable(arrived)):
+        totals[account, monitor, start] = list(map(add, totals.get((account, monitor, start), (0, 0, 0)), amounts))
+    cycles = [(*cycle, *amounts) for cycle, amounts in totals.items()]
+    if closing_ms >= state.getCurrentWatermarkMs():
+        state.update((cycles,))
         state.setTimeoutTimestamp(closing_ms)
     else:
         state.remove()
-        yield pd.DataFrame([(*cycle, *totals)], columns=[*CYCLE_KEY, *_SUMS])
+        yield pd.DataFrame(cycles, columns=columns)
