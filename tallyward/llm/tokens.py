@@ -3,11 +3,14 @@
 import json
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain
+from functools import partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +26,11 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # From UTF-8 texts to the token ids of each.
 Encoder = Callable[[list[bytes]], list[np.ndarray]]
 
+# How a byte-level tokenizer splits a text before it merges bytes.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Unicode still adds letters and digits above U+07FF, so there two libraries may split a text differently.
+_UNSETTLED_CHARACTER = r"[^\x00-\x{7FF}]"
+
 
 def token_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int) -> DataFrame:
     """One row of `PIECES` per piece; `ids` holds little-endian unsigned 32-bit integers.
@@ -33,7 +41,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int
     null or repeats. The tokenizer file need only exist where the job is submitted.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = _encoder_by_word if _never_joins_words(json.loads(definition)) else _encoder_by_text
+    by_word = _never_joins_words(json.loads(definition))
+    encoder = partial(_encoder_by_word, ranks=merge_ranks(definition)) if by_word else _encoder_by_text
     schema = to_arrow_schema(StructType.fromDDL(PIECES))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,6 +68,25 @@ def plain_text_encoder(definition: str) -> Encoder:
     return encoder(tokenizer)
 
 
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The ids of a byte-level BPE by their bytes, or None unless merging by rank gives the tokenizer's own ids.
+
+    Merging by rank joins any two neighbours that spell a token, the lowest id first. That equals merging by the
+    tokenizer's list of pairs if the ids rise along that list and every token is the encoding of its own bytes.
+    """
+    model, encode = json.loads(definition)["model"], _load(definition).model.tokenize
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    ids_rise = all(model["vocab"][first] < model["vocab"][second] for first, second in pairwise(merged))
+    if model.get("dropout") or model.get("ignore_merges") or not ids_rise:
+        return None
+    if any(len(encode(token)) > 1 for token in merged):
+        return None
+    # A printable byte stands for itself, and the others take the characters from U+0100 on, in order.
+    alphabet = sorted(ByteLevel.alphabet())
+    to_byte = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), 256))
+    return {token.translate(to_byte).encode("latin-1"): model["vocab"][token] for token in chain(alphabet, merged)}
+
+
 def _cut(tokens: np.ndarray, end_id: int, capacity: int) -> Iterator[tuple[int, int, int, bytes]]:
     ids = np.append(tokens, TOKEN.type(end_id))
     ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
@@ -80,27 +108,48 @@ def _encoder_by_text(tokenizer: Tokenizer) -> Encoder:
     return encode
 
 
-def _encoder_by_word(tokenizer: Tokenizer) -> Encoder:
-    """Gives the same ids several times faster, by passing each distinct word to the tokenizer once."""
+def _encoder_by_word(tokenizer: Tokenizer, ranks: dict[bytes, int] | None = None) -> Encoder:
+    """Gives the same ids several times faster, by encoding each distinct word once.
+
+    With `merge_ranks`, tiktoken merges the words that hold no added token and no unsettled character.
+    """
     # In a byte-level vocabulary one character stands for one byte.
     sizes = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
     token_bytes = np.zeros(max(sizes) + 1, np.int64)
     token_bytes[list(sizes)] = list(sizes.values())
+    ranked = ranks and tiktoken.Encoding("ranked", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added = (re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    needs_tokenizer = "|".join([_UNSETTLED_CHARACTER, *added])
 
-    def encode_words(words: pa.Array) -> Iterator[list[int]]:
+    def tokenize(words: pa.Array) -> Iterator[list[int]]:
         for first in range(0, len(words), 512):
             some = words[first : first + 512].to_numpy(zero_copy_only=False).tolist()
             yield tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
 
+    def merge_by_rank(words: pa.Array) -> Iterator[list[int]]:
+        for first in range(0, len(words), 512):
+            yield from map(ranked.encode_ordinary, words[first : first + 512].to_numpy(zero_copy_only=False))
+
+    def ids_of_each(words: pa.Array, method: Callable[[pa.Array], Iterator[list[int]]]) -> pa.ListArray:
+        ids = np.fromiter(chain.from_iterable(method(words)), TOKEN)
+        word_bounds = np.cumulative_sum(pc.binary_length(words).to_numpy(), include_initial=True)
+        first_ids = np.searchsorted(np.cumulative_sum(token_bytes[ids], include_initial=True), word_bounds)
+        return pa.ListArray.from_arrays(first_ids, ids)
+
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        if not ranked:
+            return ids_of_each(words, tokenize)
+        is_odd = pc.match_substring_regex(words, needs_tokenizer).to_numpy(zero_copy_only=False)
+        plain, odd = np.flatnonzero(~is_odd), np.flatnonzero(is_odd)
+        both = [ids_of_each(words.take(plain), merge_by_rank), ids_of_each(words.take(odd), tokenize)]
+        return pa.concat_arrays(both).take(np.append(plain, odd).argsort(kind="stable"))
+
     def encode(texts: list[bytes]) -> list[np.ndarray]:
         data, text_bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
         cuts = _word_bounds(np.frombuffer(data, np.uint8), text_bounds)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        ids = np.fromiter(chain.from_iterable(encode_words(words.dictionary)), TOKEN)
-        word_bounds = np.frombuffer(words.dictionary.buffers()[1], np.int64, len(words.dictionary) + 1)
-        first_ids = np.searchsorted(np.cumulative_sum(token_bytes[ids], include_initial=True), word_bounds)
-        in_order = pa.ListArray.from_arrays(first_ids, ids).take(words.indices)
+        in_order = encode_words(words.dictionary).take(words.indices)
         return np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[cuts.searchsorted(text_bounds[1:-1])])
 
     return encode

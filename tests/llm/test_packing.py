@@ -9,11 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyward.llm import plans
 from tallyward.llm.packing import assemble_sequences, pack_pieces
 from tallyward.llm.packing_plan import linear_groups, plan_packing
-from tallyward.llm.tokens import TOKEN, token_pieces
+from tallyward.llm.tokens import TOKEN, merge_ranks, token_pieces
 from tests.llm.corpora import as_documents
 from tests.support import in_order, input_rows, rows_of
 
@@ -79,6 +81,30 @@ def test_ids_are_the_tokenizers_own_around_every_kind_of_boundary(spark, name):
     assert rows_of(found) == pieces_by_brute_force(rows, 16, tokenizer_file(name))
 
 
+def test_merging_by_rank_gives_the_tokenizers_ids_around_every_character_that_it_takes(spark):
+    assert merge_ranks(tokenizer_file().read_text(encoding="utf-8"))
+    rows = [(code, "a{0}'s 1{0}1 !{0}! {0}{0} \n\n{0}b".format(chr(code))) for code in range(0x900)]
+    found = token_pieces(as_documents(spark, rows), tokenizer_file(), 64, END)
+    assert rows_of(found) == pieces_by_brute_force(rows, 64, tokenizer_file())
+
+
+@pytest.mark.parametrize(
+    "tokens, merges",
+    [
+        pytest.param(["bc", "ab"], [("a", "b"), ("b", "c")], id="ids against the order of merges"),
+        pytest.param(["ab", "bc", "abc"], [("a", "b"), ("b", "c"), ("a", "bc")], id="a token that no text reaches"),
+    ],
+)
+def test_a_vocabulary_that_ranks_would_encode_differently_is_left_to_its_tokenizer(spark, tmp_path, tokens, merges):
+    vocabulary = {token: number for number, token in enumerate([*sorted(ByteLevel.alphabet()), *tokens])}
+    tokenizer = Tokenizer(BPE(vocabulary, merges))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(file := tmp_path / "tokenizer.json"))
+    assert merge_ranks(tokenizer.to_str()) is None
+    rows = [(1, "abc bc ab"), (2, "cabcab")]
+    assert rows_of(token_pieces(as_documents(spark, rows), file, 16, END)) == pieces_by_brute_force(rows, 16, file)
+
+
 def test_no_documents_make_no_sequences(no_documents):
     assert assemble_sequences(pack_pieces(token_pieces(no_documents, tokenizer_file(), 8, END), 8)).isEmpty()
 
