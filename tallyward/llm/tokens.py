@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyward.llm.corpus import TEXT_BATCH_BYTES, doc_id, limit_text_batches, release_memory, slices_by_size, utf8
@@ -41,8 +42,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int
     null or repeats. The tokenizer file need only exist where the job is submitted.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _never_joins_words(json.loads(definition))
-    encoder = partial(_encoder_by_word, ranks=merge_ranks(definition)) if by_word else _encoder_by_text
+    encoder = _fastest_encoder(json.loads(definition))
     schema = to_arrow_schema(StructType.fromDDL(PIECES))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,18 +68,19 @@ def plain_text_encoder(definition: str) -> Encoder:
     return encoder(tokenizer)
 
 
-def merge_ranks(definition: str) -> dict[bytes, int] | None:
-    """The ids of a byte-level BPE by their bytes, or None unless merging by rank gives the tokenizer's own ids.
+def merge_ranks(model: dict) -> dict[bytes, int] | None:
+    """A byte-level BPE model's ids by their bytes, or None unless merging by rank gives the tokenizer's own ids.
 
     Merging by rank joins any two neighbours that spell a token, the lowest id first. That equals merging by the
     tokenizer's list of pairs if the ids rise along that list and every token is the encoding of its own bytes.
     """
-    model, encode = json.loads(definition)["model"], _load(definition).model.tokenize
-    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    pairs = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    merged = ["".join(pair) for pair in pairs]
     ids_rise = all(model["vocab"][first] < model["vocab"][second] for first, second in pairwise(merged))
     if model.get("dropout") or model.get("ignore_merges") or not ids_rise:
         return None
-    if any(len(encode(token)) > 1 for token in merged):
+    by_pairs = BPE(model["vocab"], pairs, cache_capacity=0)
+    if any(len(by_pairs.tokenize(token)) > 1 for token in merged):
         return None
     # A printable byte stands for itself, and the others take the characters from U+0100 on, in order.
     alphabet = sorted(ByteLevel.alphabet())
@@ -101,6 +102,12 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _fastest_encoder(definition: dict) -> Callable[[Tokenizer], Encoder]:
+    if not _never_joins_words(definition):
+        return _encoder_by_text
+    return partial(_encoder_by_word, ranks=merge_ranks(definition["model"]))
+
+
 def _encoder_by_text(tokenizer: Tokenizer) -> Encoder:
     def encode(texts: list[bytes]) -> list[np.ndarray]:
         return [np.array(tokenizer.encode(text.decode(), add_special_tokens=False).ids, TOKEN) for text in texts]

@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -82,7 +83,7 @@ def test_ids_are_the_tokenizers_own_around_every_kind_of_boundary(spark, name):
 
 
 def test_merging_by_rank_gives_the_tokenizers_ids_around_every_character_that_it_takes(spark):
-    assert merge_ranks(tokenizer_file().read_text(encoding="utf-8"))
+    assert merge_ranks(json.loads(tokenizer_file().read_bytes())["model"])
     rows = [(code, "a{0}'s 1{0}1 !{0}! {0}{0} \n\n{0}b".format(chr(code))) for code in range(0x900)]
     found = token_pieces(as_documents(spark, rows), tokenizer_file(), 64, END)
     assert rows_of(found) == pieces_by_brute_force(rows, 64, tokenizer_file())
@@ -100,7 +101,7 @@ def test_a_vocabulary_that_ranks_would_encode_differently_is_left_to_its_tokeniz
     tokenizer = Tokenizer(BPE(vocabulary, merges))
     tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
     tokenizer.save(str(file := tmp_path / "tokenizer.json"))
-    assert merge_ranks(tokenizer.to_str()) is None
+    assert merge_ranks(json.loads(tokenizer.to_str())["model"]) is None
     rows = [(1, "abc bc ab"), (2, "cabcab")]
     assert rows_of(token_pieces(as_documents(spark, rows), file, 16, END)) == pieces_by_brute_force(rows, 16, file)
 
