@@ -31,6 +31,8 @@ Encoder = Callable[[list[bytes]], list[np.ndarray]]
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Unicode still adds letters and digits above U+07FF, so there two libraries may split a text differently.
 _UNSETTLED_CHARACTER = r"[^\x00-\x{7FF}]"
+# The pattern matcher of tiktoken runs out of stack on a very long run of blanks.
+_LONG_WORD_BYTES = 1024
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int) -> DataFrame:
@@ -118,7 +120,8 @@ def _encoder_by_text(tokenizer: Tokenizer) -> Encoder:
 def _encoder_by_word(tokenizer: Tokenizer, ranks: dict[bytes, int] | None = None) -> Encoder:
     """Gives the same ids several times faster, by encoding each distinct word once.
 
-    With `merge_ranks`, tiktoken merges the words that hold no added token and no unsettled character.
+    With `merge_ranks`, tiktoken merges the words. Long ones, and those with an added token or an unsettled
+    character, still go to the tokenizer.
     """
     # In a byte-level vocabulary one character stands for one byte.
     sizes = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
@@ -146,7 +149,8 @@ def _encoder_by_word(tokenizer: Tokenizer, ranks: dict[bytes, int] | None = None
     def encode_words(words: pa.Array) -> pa.ListArray:
         if not ranked:
             return ids_of_each(words, tokenize)
-        is_odd = pc.match_substring_regex(words, needs_tokenizer).to_numpy(zero_copy_only=False)
+        is_odd = pc.binary_length(words).to_numpy() > _LONG_WORD_BYTES
+        is_odd |= pc.match_substring_regex(words, needs_tokenizer).to_numpy(zero_copy_only=False)
         plain, odd = np.flatnonzero(~is_odd), np.flatnonzero(is_odd)
         both = [ids_of_each(words.take(plain), merge_by_rank), ids_of_each(words.take(odd), tokenize)]
         return pa.concat_arrays(both).take(np.append(plain, odd).argsort(kind="stable"))

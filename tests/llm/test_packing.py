@@ -106,6 +106,12 @@ def test_a_vocabulary_that_ranks_would_encode_differently_is_left_to_its_tokeniz
     assert rows_of(token_pieces(as_documents(spark, rows), file, 16, END)) == pieces_by_brute_force(rows, 16, file)
 
 
+def test_very_long_words_and_runs_of_blanks_get_the_tokenizers_ids(spark):
+    rows = [(1, f"one{' ' * 1_200_000}two"), (2, f"one {'ab' * 50_000} two")]
+    found = token_pieces(as_documents(spark, rows), tokenizer_file(), 2048, END)
+    assert rows_of(found) == pieces_by_brute_force(rows, 2048, tokenizer_file())
+
+
 def test_no_documents_make_no_sequences(no_documents):
     assert assemble_sequences(pack_pieces(token_pieces(no_documents, tokenizer_file(), 8, END), 8)).isEmpty()
 
