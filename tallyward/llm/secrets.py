@@ -1,13 +1,15 @@
 """Secret scanning: a pattern proposes candidates, and a random forest removes the false positives.
 
 The forest looks at a candidate's length, its transitions between kinds of characters, how much of it
-dictionary words cover, its path and the words around it. It is trained by MLlib and then turned into one
-SQL expression, so a scan consists of built-in functions only and starts no Python worker.
+dictionary words cover, its path and the words around it. It is trained by MLlib and then walked as a table of
+nodes by a column expression, so a scan consists of built-in functions only and starts no Python worker.
 """
 
 import re
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -19,7 +21,9 @@ from tallyward.sources.workspace import materialize, new_dir
 
 # A candidate is an assigned value of eight or more characters, or any run of 16 or more key characters.
 _ASSIGNMENT = r"""[=:][ \t]*+["']?+"""
-_CANDIDATE = _ASSIGNMENT + r"""[^\s"']{8,}|[A-Za-z0-9+/_-]{16,}"""
+# Java looks listed characters up in one table, whereas it tries ranges one after the other.
+_KEY_CHARACTER = f"[{string.ascii_letters}{string.digits}+/_-]"
+_CANDIDATE = _ASSIGNMENT + r"""[^\s"']{8,}|""" + _KEY_CHARACTER + "{16,}"
 _WORDS_BEFORE, _WORDS_AFTER = 3, 2
 
 # Words that make up names and placeholders in code and settings, and that random strings lack.
@@ -35,14 +39,45 @@ DICTIONARY = tuple(
 )
 
 
+class Node(NamedTuple):
+    """A candidate goes `left` if its `feature` is at most `threshold`, else `right`. A leaf leads to itself."""
+
+    feature: int
+    threshold: float
+    left: int
+    right: int
+    secret_share: float
+
+
 @dataclass(frozen=True)
 class SecretForest:
-    """`expression` is SQL over the columns of `features`; `context_words` are the path and neighbour words it knows."""
+    """The `nodes` of all trees, where each tree starts, and the path and neighbour words that the forest knows."""
 
-    expression: str
+    nodes: tuple[Node, ...]
+    roots: tuple[int, ...]
+    depth: int
     context_words: tuple[str, ...]
     dictionary: tuple[str, ...]
 
+    def probability(self, feature_columns: Sequence[str]) -> Column:
+        """The mean, over the trees, of the share of secrets in the leaf that a row of `features` reaches.
+
+        The nodes are constant arrays, so the code that Spark generates does not grow with the forest.
+        """
+        feature, threshold, left, right, secret_share = map(_constants, zip(*self.nodes))
+
+        def mean_share(values: Column) -> Column:
+            def descend(node: Column, _: Column) -> Column:
+                return F.when(values[feature[node]] <= threshold[node], left[node]).otherwise(right[node])
+
+            def add_tree(total: Column, root: Column) -> Column:
+                return total + secret_share[F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)]
+
+            return F.aggregate(_constants(self.roots), F.lit(0.0), add_tree) / len(self.roots)
+
+        # As a lambda's argument the features are computed once. Named inside it, they would be at every step.
+        return F.transform(F.array(F.array(*feature_columns)), mean_share)[0]
+
 
 def find_candidates(documents: DataFrame, path_column: str = "path") -> DataFrame:
     """`(doc_id, path, start, candidate, before, after)`; `start` counts code points from 0.
@@ -98,7 +133,8 @@ def fit_forest(
     try:
         lowest, highest = sample.agg(F.min("label"), F.max("label")).first()
         if lowest == highest:
-            return SecretForest("0D" if lowest == 0 else "1D", (), tuple(dictionary))
+            only_leaf = Node(0, 0.0, 0, 0, secret_share=float(lowest != 0))
+            return SecretForest((only_leaf,), (0,), 0, (), tuple(dictionary))
         words = sample.select(F.explode(_context()).alias("word")).groupBy("word").count()
         known = tuple(row.word for row in words.orderBy(F.desc("count"), "word").limit(context_words).collect())
         table = features(sample, known, dictionary, "label")
@@ -110,7 +146,8 @@ def fit_forest(
     finally:
         sample.unpersist()
     model.save(path := new_dir(findings.sparkSession, "forest"))
-    return SecretForest(_as_sql(findings.sparkSession.read.parquet(f"{path}/data"), names), known, tuple(dictionary))
+    nodes, roots = _node_table(findings.sparkSession.read.parquet(f"{path}/data"))
+    return SecretForest(nodes, roots, max_depth, known, tuple(dictionary))
 
 
 def features(candidates: DataFrame, context_words: Sequence[str], dictionary: Sequence[str], *keep: str) -> DataFrame:
@@ -138,7 +175,7 @@ def features(candidates: DataFrame, context_words: Sequence[str], dictionary: Se
 def score_candidates(candidates: DataFrame, forest: SecretForest, *keep: str) -> DataFrame:
     """The `keep` columns and `score`, the forest's probability that the candidate is a secret."""
     described = features(candidates, forest.context_words, forest.dictionary, *keep)
-    return described.select(*keep, F.expr(forest.expression).alias("score"))
+    return described.select(*keep, forest.probability(described.columns[len(keep) :]).alias("score"))
 
 
 def scan(documents: DataFrame, forest: SecretForest, path_column: str = "path", threshold: float = 0.5) -> DataFrame:
@@ -148,7 +185,7 @@ def scan(documents: DataFrame, forest: SecretForest, path_column: str = "path",
     """
     scored = score_candidates(find_candidates(documents, path_column), forest, "doc_id", "path", "start", "candidate")
     length, digest = F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("sha256")
-    # Written down, or a filter on the score would be pushed below the features and compute them for every split.
+    # Written down, or a filter on the score would be pushed down and walk the forest a second time.
     findings = materialize(scored.select("doc_id", "path", "start", length, digest, "score"))
     return findings.withColumn("is_secret", F.col("score") >= threshold)
 
@@ -168,16 +205,23 @@ def _context() -> Column:
     return F.array_distinct(F.concat(words("path"), before, after))
 
 
-def _as_sql(saved_nodes: DataFrame, names: Sequence[str]) -> str:
-    """The mean, over a saved forest's trees, of the share of secrets in the leaf that a row reaches."""
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved_nodes.collect()}
+def _constants(numbers: Sequence[int] | Sequence[float]) -> Column:
+    """An array that reaches Spark as one literal, not as an expression per element."""
+    kind = "int" if isinstance(numbers[0], int) else "double"
+    return F.split(F.lit(" ".join(map(repr, numbers))), " ").cast(f"array<{kind}>")
+
+
+def _node_table(saved_nodes: DataFrame) -> tuple[tuple[Node, ...], tuple[int, ...]]:
+    """The nodes of a saved forest, numbered through all trees, and the numbers of the roots."""
+    saved = {(row.treeID, row.nodeData.id): row.nodeData for row in saved_nodes.collect()}
+    place = {key: number for number, key in enumerate(sorted(saved))}
 
-    def subtree(tree: int, number: int) -> str:
-        node = nodes[tree, number]
+    def as_node(tree: int, number: int) -> Node:
+        node = saved[tree, number]
+        share = node.impurityStats[1] / sum(node.impurityStats)
         if node.leftChild < 0:
-            return f"{node.impurityStats[1] / sum(node.impurityStats)!r}D"
-        test = f"`{names[node.split.featureIndex]}` <= {node.split.leftCategoriesOrThreshold[0]!r}D"
-        return f"IF({test}, {subtree(tree, node.leftChild)}, {subtree(tree, node.rightChild)})"
+            return Node(0, 0.0, place[tree, number], place[tree, number], share)
+        children = place[tree, node.leftChild], place[tree, node.rightChild]
+        return Node(node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], *children, share)
 
-    trees = sorted({tree for tree, _ in nodes})
-    return f"({' + '.join(subtree(tree, 0) for tree in trees)}) / {len(trees)}"
+    return tuple(as_node(*key) for key in place), tuple(place[tree, number] for tree, number in place if number == 0)

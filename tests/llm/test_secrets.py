@@ -9,7 +9,6 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from tallyward.llm import secrets
 from tallyward.sources.tables import literal_rows
@@ -96,11 +95,24 @@ def test_the_forest_as_sql_gives_the_probabilities_of_the_fitted_model(spark, mo
     forest = secrets.fit_forest(made_up_findings(spark, 200, seed=3), trees=5, max_depth=4, context_words=8)
     table = secrets.features(made_up_findings(spark, 200, seed=4).dropna(), forest.context_words, forest.dictionary)
     fitted = models[0].transform(VectorAssembler(inputCols=table.columns, outputCol="features").transform(table))
-    both = fitted.select(F.expr(forest.expression).alias("sql"), vector_to_array("probability")[1].alias("model"))
+    walked = forest.probability(table.columns).alias("sql")
+    both = fitted.select(walked, vector_to_array("probability")[1].alias("model"))
     by_sql, by_model = zip(*rows_of(both))
     assert len(set(by_sql)) > 5 and by_sql == pytest.approx(by_model, abs=1e-12)
 
 
+def test_a_forest_of_many_thousand_nodes_still_compiles(spark, configure):
+    configure({"spark.sql.codegen.fallback": "false"})
+    nodes = []
+    for length in range(2000):
+        short, long = len(nodes) + 1, len(nodes) + 2
+        leaves = secrets.Node(0, 0.0, short, short, 0.0), secrets.Node(0, 0.0, long, long, 1.0)
+        nodes += [secrets.Node(0, float(length), short, long, 0.5), *leaves]
+    stumps = secrets.SecretForest(tuple(nodes), tuple(range(0, len(nodes), 3)), 2, (), secrets.DICTIONARY)
+    found = secrets.scan(as_documents(spark, [(1, KEY), (2, KEY * 100)]), stumps, "source")
+    assert rows_of(found, "doc_id", "score") == [(1, len(KEY) / 2000), (2, 1.0)]
+
+
 def test_a_scan_reports_decisions_but_no_secret_and_runs_no_python(spark, forest):
     rows = [(None, f"token = {KEY}", None, None), (2, f"commit = {KEY}"), (3, f"token = {KEY}", "en", "tests/a")]
     documents = as_documents(spark, rows)
