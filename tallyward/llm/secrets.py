@@ -64,19 +64,20 @@ class SecretForest:
 
         The nodes are constant arrays, so the code that Spark generates does not grow with the forest.
         """
-        feature, threshold, left, right, secret_share = map(_constants, zip(*self.nodes))
 
-        def mean_share(values: Column) -> Column:
+        def mean_share(given: Column) -> Column:
             def descend(node: Column, _: Column) -> Column:
-                return F.when(values[feature[node]] <= threshold[node], left[node]).otherwise(right[node])
+                goes_left = given.values[given.feature[node]] <= given.threshold[node]
+                return F.when(goes_left, given.left[node]).otherwise(given.right[node])
 
             def add_tree(total: Column, root: Column) -> Column:
-                return total + secret_share[F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)]
+                return total + given.secret_share[F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)]
 
             return F.aggregate(_constants(self.roots), F.lit(0.0), add_tree) / len(self.roots)
 
-        # As a lambda's argument the features are computed once. Named inside it, they would be at every step.
-        return F.transform(F.array(F.array(*feature_columns)), mean_share)[0]
+        fields = [_constants(numbers).alias(name) for name, numbers in zip(Node._fields, zip(*self.nodes))]
+        # As a lambda's argument these are computed once a row. Named inside it, they could be at every step.
+        return F.transform(F.array(F.struct(F.array(*feature_columns).alias("values"), *fields)), mean_share)[0]
 
 
 def find_candidates(documents: DataFrame, path_column: str = "path") -> DataFrame:
