@@ -125,7 +125,8 @@ def fit_forest(
     """Learn from `(candidate, path, before, after, is_secret)`, on a seeded sample of at most `max_findings`.
 
     Findings without a candidate or a label are skipped. If none is a false positive, nothing is learned
-    and every candidate counts as a secret.
+    and every candidate counts as a secret. The findings should cover every kind of secret and of harmless
+    string that a scan will meet: on other kinds the forest is unreliable.
     """
     labelled = findings.select("candidate", "path", "before", "after", F.col("is_secret").cast("double").alias("label"))
     labelled = labelled.dropna(subset=["candidate", "label"])
