@@ -2,6 +2,9 @@
 
 No closure is built: every step holds a row per node or per edge. Values spread along the edges and also
 along the paths that are known already, so a long chain or cycle takes far fewer steps than it has nodes.
+
+No join broadcasts. Spark judges each table's size alone, so it would collect a row per node on the driver
+in every one of the many steps.
 """
 
 from collections.abc import Callable
@@ -14,6 +17,8 @@ from tallyward.sources.tables import literal_rows
 from tallyward.sources.workspace import materialize
 
 _ENDS = ("source", "target")
+# Dead ends are dropped again only while less than this share of the links stays: a chain loses just two a time.
+_TRIM_AGAIN_BELOW = 0.9
 
 
 def condense(edges: DataFrame) -> DataFrame:
@@ -30,7 +35,7 @@ def condense(edges: DataFrame) -> DataFrame:
     nodes = materialize(shuffled.withColumn("id", 2 * F.monotonically_increasing_id()))
     links = materialize(_renamed(edges, nodes.select("node", "id")))
 
-    grouped = nodes.join(_components(links), "id", "left")
+    grouped = nodes.join(_components(links).hint("merge"), "id", "left")
     members = materialize(grouped.withColumn("component", F.coalesce("component", "id")))
     layers = _layers(materialize(_renamed(links, members.select("id", "component")).distinct()))
     groups = members.groupBy("component").agg(
@@ -38,8 +43,8 @@ def condense(edges: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         ((F.count("*") > 1) | F.bool_or("has_loop")).alias("in_cycle"),
     )
-    groups = groups.join(layers.toDF("component", "layer"), "component", "left").fillna(0, "layer")
-    return lookup(members.select("node", "component"), groups, ["component"]).drop("component")
+    groups = groups.join(layers.toDF("component", "layer").hint("merge"), "component", "left").fillna(0, "layer")
+    return _shuffled_lookup(members.select("node", "component"), groups, "component", "left").drop("component")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -49,7 +54,7 @@ def _components(links: DataFrame) -> DataFrame:
     that differ in either lies on no cycle. Where both are one node, the component is that node's.
     """
     found = literal_rows(links.sparkSession, [], "id bigint, component bigint")
-    while not (links := materialize(_without_dead_ends(links))).isEmpty():
+    while not (links := _without_dead_ends(links)).isEmpty():
         # The odd ids form a reversed copy of the graph, so that both directions spread in the same steps.
         both_ways = links.union(links.select(F.col("target") + 1, F.col("source") + 1))
         copy = F.col("id") % 2
@@ -64,9 +69,15 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _without_dead_ends(links: DataFrame) -> DataFrame:
-    """A link on a cycle has one before it and one after it."""
-    entered, left = (links.select(F.col(end).alias(other)).distinct() for end, other in (_ENDS[::-1], _ENDS))
-    return lookup(lookup(links, entered, ["source"], "left_semi"), left, ["target"], "left_semi")
+    """A link on a cycle has one before it and one after it. Dropping the others can lay bare new dead ends."""
+    kept = links.count()
+    while True:
+        entered, left = (links.select(F.col(end).alias(other)).distinct() for end, other in (_ENDS[::-1], _ENDS))
+        preceded = _shuffled_lookup(links, entered, "source", "left_semi")
+        links = materialize(_shuffled_lookup(preceded, left, "target", "left_semi"))
+        before, kept = kept, links.count()
+        if not 0 < kept < _TRIM_AGAIN_BELOW * before:
+            return links
 
 
 def _least_ancestors(links: DataFrame) -> DataFrame:
@@ -94,27 +105,34 @@ def _extend_paths(links: DataFrame, choose: Callable[[DataFrame], DataFrame]) ->
     """Each node holds one path to itself, as `(id, origin, length)`, until `choose` finds no better one for any.
 
     It is offered the paths of its predecessors, one link longer, and that of its own path's origin, joined to it.
+    An offer is made again only when one of its parts has become better.
     """
     ids = links.select(F.explode(F.array(*_ENDS)).alias("id")).distinct()
-    paths = ids.select("id", F.col("id").alias("origin"), F.lit(0).alias("length"))
+    paths = ids.select("id", F.col("id").alias("origin"), F.lit(0).alias("length"), F.lit(True).alias("is_better"))
     while True:
-        steps = links.withColumn("step", F.lit(1)).union(paths.where("origin <> id").select("origin", "id", "length"))
-        extended = lookup(steps, paths.withColumnRenamed("id", "source"), ["source"], "inner")
-        offers = extended.select("target", "origin", F.col("length") + F.col("step"), F.lit(False))
-        chosen = choose(paths.withColumn("is_held", F.lit(True)).union(offers))
-        chosen = materialize(chosen.toDF("id", "origin", "length", "is_better"))
-        paths = chosen.drop("is_better")
-        if not chosen.agg(F.bool_or("is_better")).first()[0]:
-            return paths
+        shortcuts = paths.where("origin <> id").select("origin", "id", "length", "is_better")
+        steps = links.withColumns({"step": F.lit(1), "is_new": F.lit(False)}).union(shortcuts)
+        extended = _shuffled_lookup(steps, paths.withColumnRenamed("id", "source"), "source", "inner")
+        unseen = extended.where("is_new OR is_better")
+        offers = unseen.select("target", "origin", F.col("length") + F.col("step"), F.lit(False))
+        chosen = choose(paths.drop("is_better").withColumn("is_held", F.lit(True)).union(offers))
+        paths = materialize(chosen.toDF("id", "origin", "length", "is_better"))
+        if not paths.agg(F.bool_or("is_better")).first()[0]:
+            return paths.drop("is_better")
 
 
 def _with_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
     """The edges whose ends are both in the first column of `values`, with its second as `of_source` and `of_target`."""
     for end in _ENDS:
-        edges = lookup(edges, values.toDF(end, f"of_{end}"), [end], "inner")
+        edges = _shuffled_lookup(edges, values.toDF(end, f"of_{end}"), end, "inner")
     return edges
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     """The edges between the new names of their ends, where those differ."""
     return _with_both_ends(edges, names).where("of_source <> of_target").select("of_source", "of_target").toDF(*_ENDS)
+
+
+def _shuffled_lookup(rows: DataFrame, values: DataFrame, key: str, how: str) -> DataFrame:
+    """A `lookup` that never broadcasts. Adaptive execution can still split the rows of a hub."""
+    return lookup(rows, values.hint("merge"), [key], how)

@@ -5,7 +5,7 @@ from itertools import pairwise
 from tallyward.catalog.dependencies import cycles_and_layers
 from tallyward.operators import cycles
 from tallyward.sources.tables import literal_rows
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def plain_condensation(edges: list[tuple]) -> list[tuple]:
@@ -43,6 +43,21 @@ def test_a_long_cycle_and_a_long_chain_take_few_steps(spark, monkeypatch):
     assert len(written) < 60
 
 
+def test_no_step_sends_nodes_or_edges_through_a_broadcast(spark, monkeypatch):
+    materialize = cycles.materialize
+
+    def checked(rows):
+        # Adaptive execution may turn to a broadcast late, which only a plan that has run shows.
+        rows.collect()
+        assert "BroadcastExchange" not in physical_plan(rows)
+        return rows
+
+    monkeypatch.setattr(cycles, "materialize", lambda rows: materialize(checked(rows)))
+    edges = [*pairwise(range(10)), (4, 3), (7, 6), (9, 9)]
+    found = cycles.condense(literal_rows(spark, edges, "source int, target int"))
+    assert rows_of(checked(found)) == plain_condensation(edges)
+
+
 def test_named_graphs_stay_apart_and_may_be_empty(spark):
     one, other, none = (literal_rows(spark, rows, "source string, target string") for rows in (["ab"], ["ba"], []))
     assert rows_of(cycles_and_layers({"X": one, "Y": other})) == [
